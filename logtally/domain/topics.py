@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators.lookup import lookup_join
 from logtally.operators.ranking import top_per_group
-from logtally.operators.scan import max_before, scan
+from logtally.operators.scan import max_before, running_sum, scan
 from logtally.operators.sizing import reusable
 from logtally.sources.records import POSITION
 
@@ -23,11 +23,12 @@ def partition_health(logs: Mapping[str, DataFrame]) -> DataFrame:
         rows.groupBy(*rows.columns).agg(F.count("*").alias("deliveries")),
         _PARTITION,
         ["log_offset"],
+        rows_so_far=running_sum("deliveries"),
         offset_before=max_before("log_offset"),
         latest_before=max_before("msg_ts"),
     )
     return records.groupBy(*_PARTITION).agg(
-        F.sum("deliveries").alias("n_rows"),
+        F.max("rows_so_far").alias("n_rows"),
         F.count("*").alias("n_records"),
         F.min("log_offset").alias("first_offset"),
         F.max("log_offset").alias("last_offset"),
