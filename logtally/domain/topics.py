@@ -60,18 +60,20 @@ def pending_records(logs: Mapping[str, DataFrame], commits: DataFrame) -> DataFr
     """Per application and partition, the records it has yet to read and the oldest one's time.
 
     Offsets have gaps, so the records are counted. Without a commit all of them are pending.
+    Only pending rows are shuffled to drop redeliveries, so the cost follows the lag.
     """
     commits = commits.where(F.col("topic").isin(*logs)).select(
         "app_id", F.col("topic").alias("log_name"), "partition_no", "next_offset"
     )
     readers = commits.select("log_name", "app_id").distinct()
     reading = ["app_id", *_PARTITION]
-    records = lookup_join(_stack(logs, "msg_ts").distinct(), readers, ["log_name"], "inner")
+    records = lookup_join(_stack(logs, "msg_ts"), readers, ["log_name"], "inner")
     records = lookup_join(records, commits, reading)
     is_pending = F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
     # The commits are added as rows without a record, so that they appear with nothing pending.
     return (
         records.where(is_pending)
+        .distinct()
         .unionByName(commits, allowMissingColumns=True)
         .groupBy(*reading, "next_offset")
         .agg(F.count("log_offset").alias("n_pending"), F.min("msg_ts").alias("oldest_pending_ts"))

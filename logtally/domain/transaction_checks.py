@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.domain.transactions import transactions as parse_once
+from logtally.domain.transactions import is_ok, parse_transactions
 from logtally.functions.instants import SECONDS_PER_HOUR, utc_date
 from logtally.operators.lookup import lookup_join
 from logtally.operators.ranking import exact_quantiles
-from logtally.operators.scan import running_max, running_sum, scan
+from logtally.operators.scan import running_max, running_min, running_sum, scan
 from logtally.operators.sizing import materialize, reusable
 from logtally.sources.records import POSITION, has_key_and_value, in_log_order
 
@@ -54,16 +54,12 @@ def resends(log: DataFrame) -> DataFrame:
     Repeats are found on the raw text, so only they have to be parsed.
     """
     content = ["msg_key", "msg_value"]
-    records = log.where(has_key_and_value()).select(*content, *POSITION)
-    repeated = (
-        records.groupBy(*content)
-        .agg(F.min(in_log_order()).alias("first"), F.max(in_log_order()).alias("last"))
-        .where(F.col("first") != F.col("last"))
-        .drop("last")
-    )
-    copies = lookup_join(records, reusable(repeated), content, "inner")
-    return parse_once(
-        copies.where(in_log_order() != F.col("first")),
+    records = log.where(has_key_and_value()).select(*content, *POSITION).distinct()
+    copies = scan(records, content, first=running_min(in_log_order()))
+    repeats = parse_transactions(copies.where(in_log_order() != F.col("first"))).where(is_ok())
+    return repeats.select(
+        *POSITION,
+        "customer",
         "amount",
         F.col("first.partition_no").alias("first_partition_no"),
         F.col("first.log_offset").alias("first_offset"),

@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.instants import format_instant, parse_instant, parse_instant_leniently
-from logtally.functions.json_values import (
-    is_parsed,
-    parse_object,
-    parsed_object,
-    quote_numbers,
-    whole_part,
+from logtally.functions.instants import (
+    CLOCK,
+    format_instant,
+    parse_instant,
+    parse_instant_leniently,
+    to_instant,
 )
+from logtally.functions.json_values import is_parsed, parse_object, quote_numbers, whole_part
 from logtally.functions.text import first_piece
 from logtally.operators.sizing import spread
 from logtally.sources.records import POSITION, has_key_and_value
@@ -27,7 +27,7 @@ UNREADABLE = ("bad_json", "no_amount", "bad_time")
 
 # The form in which producers write a transaction. It is valid JSON by construction.
 _PRODUCER_FORM = (
-    r'\A\{"name":"[^"\\\x00-\x1f]*+","amount":-?+(?:0|[1-9]\d*+),"time":"[-0-9T:.Z]*+"\}\z'
+    r'\A\{"name":"[^"\\\x00-\x1f]*+","amount":-?+(?:0|[1-9]\d{0,17}+),"time":"' + CLOCK + r'Z"\}\z'
 )
 
 
@@ -40,24 +40,27 @@ def parse_transactions(records: DataFrame, *, repair_times: bool = False) -> Dat
     `repair_times`, a time may have an offset or no zone instead of the final Z.
     """
     read_time = parse_instant_leniently if repair_times else parse_instant
-    fields, time = F.col("_fields"), F.col("_time")
+    value, plain, fields, time = map(F.col, ("msg_value", "_plain", "_fields", "_time"))
     status = (
         F.when(~has_key_and_value(), SKIPPED)
-        .when(~is_parsed(fields), "bad_json")
-        .when(fields["amount"].isNull(), "no_amount")
+        .when(plain.isNull() & ~is_parsed(fields), "bad_json")
+        .when(plain.isNull() & fields["amount"].isNull(), "no_amount")
         .when(time.isNull(), "bad_time")
         .otherwise(OK)
     )
+    amount = F.coalesce(plain["amount"], whole_part(fields["amount"]), F.lit(0))
     outcome = F.struct(
         status.alias("status"),
-        F.when(status == OK, F.coalesce(whole_part(fields["amount"]), F.lit(0))).alias("amount"),
+        F.when(status == OK, amount).alias("amount"),
         F.when(status == OK, time).alias("txn_time"),
     )
+    as_json = parse_object(quote_numbers(value, "amount"), "amount string, time string")
     # A one-row generator keeps filters on the status above the parser. Pushed below it, they
     # would get their own copies of the parser and read each value several times.
     return (
-        records.withColumn("_fields", _amount_and_time(F.col("msg_value")))
-        .withColumn("_time", read_time(fields["time"]))
+        records.withColumn("_plain", _cut_producer_form(value))
+        .withColumn("_fields", F.when(plain.isNull(), as_json))
+        .withColumn("_time", F.coalesce(plain["time"], read_time(fields["time"])))
         .select(*records.columns, F.col("msg_key").alias("customer"), F.inline(F.array(outcome)))
     )
 
@@ -83,6 +86,11 @@ def quarantined(parsed: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def doubtful(records: DataFrame) -> DataFrame:
+    """The records that might be unreadable: all but those that a glance shows to be fine."""
+    return records.where(_cut_producer_form(F.col("msg_value"))["time"].isNull())
+
+
 def generate_transactions(
     numbers: DataFrame,
     customers: Sequence[str],
@@ -112,11 +120,8 @@ def generate_transactions(
     )
 
 
-def _amount_and_time(value: Column) -> Column:
-    """Both fields as text. The producers' own form is cut directly, which is much faster."""
-    cut_out = parsed_object(
-        first_piece(F.substring_index(value, '"amount":', -1), ",").alias("amount"),
-        first_piece(F.substring_index(value, '"', -2), '"').alias("time"),
-    )
-    parsed = parse_object(quote_numbers(value, "amount"), "amount string, time string")
-    return F.when(value.rlike(_PRODUCER_FORM), cut_out).otherwise(parsed)
+def _cut_producer_form(value: Column) -> Column:
+    """``amount`` and ``time`` without a JSON reader, if the value has the producers' own form."""
+    amount = first_piece(F.substring_index(value, '"amount":', -1), ",").cast("bigint")
+    time = to_instant(first_piece(F.substring_index(value, '"', -2), '"'))
+    return F.when(value.rlike(_PRODUCER_FORM), F.struct(amount.alias("amount"), time.alias("time")))

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Parts of an ISO-8601 instant. Whether the date exists is left to the cast.
-_CLOCK = r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?"
+CLOCK = r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?"
 _OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 
 SECONDS_PER_HOUR = 3_600
@@ -18,15 +18,20 @@ def epoch() -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read ``yyyy-MM-ddTHH:mm:ss[.fraction]Z``, cut to milliseconds; anything else is null."""
-    return _to_milliseconds(F.when(text.rlike(rf"\A{_CLOCK}Z\z"), text))
+    return to_instant(F.when(text.rlike(rf"\A{CLOCK}Z\z"), text))
 
 
 def parse_instant_leniently(text: Column) -> Column:
     """Like `parse_instant`, but also take a ``+HH:MM`` offset, or no zone (read as UTC)."""
-    zoned = F.when(text.rlike(rf"\A{_CLOCK}(?:Z|{_OFFSET})\z"), text).when(
-        text.rlike(rf"\A{_CLOCK}\z"), F.concat(text, F.lit("Z"))
+    zoned = F.when(text.rlike(rf"\A{CLOCK}(?:Z|{_OFFSET})\z"), text).when(
+        text.rlike(rf"\A{CLOCK}\z"), F.concat(text, F.lit("Z"))
     )
-    return _to_milliseconds(zoned)
+    return to_instant(zoned)
+
+
+def to_instant(zoned_text: Column) -> Column:
+    """A `CLOCK` with a zone as an instant, cut to milliseconds; null if there is no such date."""
+    return F.date_trunc("millisecond", zoned_text.try_cast("timestamp"))
 
 
 def format_instant(instant: Column) -> Column:
@@ -49,9 +54,5 @@ def interval_start(instant: Column, seconds: int = SECONDS_PER_HOUR) -> Column:
     return F.timestamp_seconds(_floor_div(F.unix_seconds(instant), seconds) * seconds)
 
 
-def _to_milliseconds(zoned_text: Column) -> Column:
-    return F.date_trunc("millisecond", zoned_text.try_cast("timestamp"))
-
-
 def _floor_div(number: Column, divisor: int) -> Column:
     return F.floor(number / divisor)

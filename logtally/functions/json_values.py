@@ -26,11 +26,6 @@ def parse_object(text: Column, schema: str, **options: str) -> Column:
     return F.when(_ends_with_object(text), parsed)
 
 
-def parsed_object(*fields: Column) -> Column:
-    """A successful result of `parse_object`, made of fields that were read another way."""
-    return F.struct(*fields, F.lit(None).cast("string").alias(_UNPARSED))
-
-
 def is_parsed(parsed: Column) -> Column:
     """Whether `parse_object` succeeded."""
     return parsed.isNotNull() & parsed[_UNPARSED].isNull()

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.domain import balances
-from logtally.domain.transactions import is_ok, parse_transactions, quarantined, transactions
+from logtally.domain.transactions import (
+    doubtful,
+    is_ok,
+    parse_transactions,
+    quarantined,
+    transactions,
+)
 from logtally.jobs.catch_up import Offsets, save_offsets
 from logtally.sources.connectors import OutputLog
 from logtally.sources.records import LOG_ORDER, POSITION
@@ -42,13 +48,14 @@ class BalanceKeeper(Application):
         records = self._records("transactions")
         self._each_batch(
             "balances",
-            as_records(balances.balances(transaction_stream(records))),
+            as_records(balances.balances(transaction_stream(records, "txn_time"))),
             lambda batch: batch.publish(BALANCES_LOG, batch.rows),
             output_mode="update",
         )
+        unreadable = quarantined(parse_transactions(doubtful(records)), "topic")
         self._each_batch(
             "quarantine",
-            first_deliveries(quarantined(parse_transactions(records), "topic")),
+            first_deliveries(unreadable, *unreadable.columns),
             lambda batch: batch.publish(QUARANTINE_LOG, batch.rows),
         )
 
@@ -72,10 +79,11 @@ class _BalanceSteps(Application):
         """Publish whatever the job makes of a batch's steps."""
 
     def _start_queries(self) -> None:
-        self._each_batch("steps", transaction_stream(self._records("transactions")), self._fold)
+        stream = transaction_stream(self._records("transactions"), "txn_time", *POSITION)
+        self._each_batch("steps", stream, self._fold)
 
     def _fold(self, batch: Batch) -> None:
-        new = batch.keep(batch.rows.drop("topic"))
+        new = batch.keep(batch.rows)
         changes = add_transactions(batch.commit, new)
         self._publish(batch, balances.balance_steps(new, changes.select("customer", "previous.*")))
 
@@ -109,10 +117,10 @@ class BalanceAlerts(_BalanceSteps):
         return named.select(*POSITION, "customer", "alert", "balance")
 
 
-def transaction_stream(records: DataFrame) -> DataFrame:
-    """The transactions of a record stream, each once. Only their typed columns are shuffled."""
+def transaction_stream(records: DataFrame, *columns: str) -> DataFrame:
+    """The transactions of a record stream, each once: ``customer``, ``amount`` and `columns`."""
     parsed = parse_transactions(records).where(is_ok())
-    return first_deliveries(parsed.select("topic", *POSITION, "customer", "amount", "txn_time"))
+    return first_deliveries(parsed, "customer", "amount", *columns)
 
 
 def as_records(states: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ class ColorCounter(_VoteReader):
     job = "color_counter"
 
     def _start_queries(self) -> None:
-        self._each_batch("counts", first_deliveries(self._records("votes")), self._count)
+        statements = first_deliveries(self._records("votes"), *POSITION, "msg_ts", "msg_value")
+        self._each_batch("counts", statements, self._count)
 
     def _count(self, batch: Batch) -> None:
         records = batch.keep(batch.rows)

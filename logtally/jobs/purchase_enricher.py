@@ -57,10 +57,11 @@ class PurchaseEnricher(UserTableReader):
     def _start_queries(self) -> None:
         self._start_user_table()
         stream = enrichment.as_purchases(self._records("purchases"), "topic", "msg_ts")
-        self._each_batch("purchases", first_deliveries(stream), self._enrich)
+        purchases = first_deliveries(stream, *POSITION, "msg_ts", "user_name", "purchase")
+        self._each_batch("purchases", purchases, self._enrich)
 
     def _enrich(self, batch: Batch) -> None:
-        table, purchases = self.store("users").snapshot(), batch.keep(batch.rows)
+        table, purchases = batch.pin(self.store("users")), batch.keep(batch.rows)
         matched = batch.keep(enrichment.with_profile(purchases, current_users(table, purchases)))
         records = matched.withColumns(
             {

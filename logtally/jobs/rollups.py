@@ -44,7 +44,7 @@ class BalanceByColor(Application):
     input_names = ("transactions", "votes")
 
     def _start_queries(self) -> None:
-        amounts = transaction_stream(self._records("transactions")).select("customer", "amount")
+        amounts = transaction_stream(self._records("transactions"))
         votes = colors.votes(self._records("votes")).select(
             F.col("user_name").alias("customer"), in_log_order("color").alias("vote")
         )
@@ -93,7 +93,8 @@ class HourlyTierTotals(UserTableReader):
 
     def _start_queries(self) -> None:
         self._start_user_table()
-        self._each_batch("totals", transaction_stream(self._records("transactions")), self._add)
+        stream = transaction_stream(self._records("transactions"), "txn_time")
+        self._each_batch("totals", stream, self._add)
 
     def _add(self, batch: Batch) -> None:
         # Summing first leaves even the busiest customer with one row per hour in the join.

@@ -24,8 +24,8 @@ class TopicIngest(Application):
         if not isinstance(self.output, FolderSink):
             raise ValueError(f"{self.job} writes to a folder")
         key, value = F.col("msg_key"), F.col("msg_value")
-        records = first_deliveries(self.settings.inputs["wire"].wire_records(self.spark))
-        decoded = records.withColumns(
+        records = self.settings.inputs["wire"].wire_records(self.spark)
+        decoded = first_deliveries(records, *records.columns).withColumns(
             {
                 "msg_key": decode_text(key),
                 "msg_value": decode_text(value),

@@ -35,7 +35,8 @@ class WordCounter(Application):
     input_names = ("lines",)
 
     def _start_queries(self) -> None:
-        totals = words.count_words(words.keyed_by_word(first_deliveries(self._records("lines"))))
+        lines = first_deliveries(self._records("lines"), "msg_value")
+        totals = words.count_words(words.keyed_by_word(lines))
         self._each_batch(
             "totals",
             _as_records(totals, "occurrences"),
@@ -65,10 +66,11 @@ class WordChangelog(Application):
     input_names = ("lines",)
 
     def _start_queries(self) -> None:
-        self._each_batch("steps", first_deliveries(self._records("lines")), self._count)
+        lines = first_deliveries(self._records("lines"), *POSITION, "msg_value")
+        self._each_batch("steps", lines, self._count)
 
     def _count(self, batch: Batch) -> None:
-        found = words.keyed_by_word(batch.keep(batch.rows.select(*POSITION, "msg_value")))
+        found = words.keyed_by_word(batch.keep(batch.rows))
         changes = batch.commit.merge(TOTALS, words.count_words(found), add_up("occurrences"))
         before = changes.select("word", "previous.occurrences")
         batch.publish(STEPS_LOG, _as_records(words.count_steps(found, before), "running_count"))
@@ -91,7 +93,8 @@ class FrequentWords(Application):
     capacity = 2_000
 
     def _start_queries(self) -> None:
-        self._each_batch("summary", first_deliveries(self._records("lines")), self._summarize)
+        lines = first_deliveries(self._records("lines"), "msg_value")
+        self._each_batch("summary", lines, self._summarize)
 
     def _summarize(self, batch: Batch) -> None:
         counts = batch.keep(words.count_words(words.keyed_by_word(batch.rows)))

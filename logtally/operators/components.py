@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         is_loop = F.col("high") == F.col("low")
         edges = ordered.where(~is_loop)
         for step_no in count():
-            edges = reusable(_large_star(edges), f"{scratch}/large-{step_no}")
+            edges = reusable(_large_star(edges).distinct(), f"{scratch}/large-{step_no}")
             edges = materialize(_small_star(edges).distinct(), f"{scratch}/small-{step_no}")
             if _are_stars(edges):
                 break

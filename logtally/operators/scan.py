@@ -45,6 +45,11 @@ def running_max(value: Column | str) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
+def running_min(value: Column | str) -> Fold:
+    """The smallest value up to and including each row."""
+    return Fold(value, F.min, F.least)
+
+
 def max_before(value: Column | str) -> Fold:
     """The greatest earlier value. For a struct that starts with the order, the previous one."""
     return Fold(value, F.max, F.greatest, includes_own_row=False)

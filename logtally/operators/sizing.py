@@ -7,23 +7,29 @@ from logtally.sources.files import work_folder
 
 MEBIBYTE = 1 << 20
 
-# Session settings and their defaults.
+# Session settings.
 CHUNK_ROWS = "spark.logtally.chunkRows"
 BROADCAST_BYTES = "spark.logtally.broadcastBytes"
-_DEFAULTS = {CHUNK_ROWS: 200_000, BROADCAST_BYTES: 32 * MEBIBYTE}
+BATCH_BYTES = "spark.logtally.batchBytes"
 
 _STORED_BYTES_PER_ROW = 64
 _ROW_GROUP_BYTES = 128 * MEBIBYTE
+_SMALLEST_TASK_BYTES = MEBIBYTE // 2
 
 
 def chunk_rows(spark: SparkSession) -> int:
     """About how many rows of one key a task should get."""
-    return _setting(spark, CHUNK_ROWS)
+    return _setting(spark, CHUNK_ROWS, 200_000)
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most that an operator may copy to every executor."""
-    return _setting(spark, BROADCAST_BYTES)
+    return _setting(spark, BROADCAST_BYTES, 32 * MEBIBYTE)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """About how much of an archive one micro-batch should get."""
+    return _setting(spark, BATCH_BYTES, 256 * MEBIBYTE * spark.sparkContext.defaultParallelism)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -47,10 +53,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Share a small input between all cores; it may be one row group, which one task reads."""
-    if input_bytes(rows) > _ROW_GROUP_BYTES:
+    """Share a few small files between the cores; each may be one row group, read by one task."""
+    size = input_bytes(rows)
+    tasks = min(size // _SMALLEST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    if size > _ROW_GROUP_BYTES or tasks < 2 * max(len(rows.inputFiles()), 1):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    return rows.repartition(tasks, *columns)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -66,5 +74,5 @@ def reusable(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows if fits_one_task(rows) else materialize(rows, folder)
 
 
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+def _setting(spark: SparkSession, name: str, default: int) -> int:
+    return int(spark.conf.get(name, str(default)))

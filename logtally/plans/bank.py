@@ -21,7 +21,7 @@ from logtally.sources.connectors import FolderSink
 from logtally.sources.files import work_folder
 from logtally.sources.records import POSITION, read_archive, read_commits
 from logtally.sources.store import Store, save_table
-from logtally.streaming.replay import run_on_archive
+from logtally.streaming.replay import run_replayed
 
 TRANSACTIONS = "bank_transactions"
 GENERATED_CUSTOMERS = ("customer_a", "customer_b", "customer_c")
@@ -142,17 +142,17 @@ def txn_repair_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bank_balance_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the balance keeper as a stream, with a restart; return the last published states."""
-    return run_on_archive(BalanceKeeper, spark, transactions=_log(spark, sf_dir)).balances()
+    return run_replayed(BalanceKeeper, spark, transactions=_log(spark, sf_dir)).balances()
 
 
 def bank_balance_changelog_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the state after every transaction from a stream, with a restart; return the log."""
-    return run_on_archive(BalanceChangelog, spark, transactions=_log(spark, sf_dir)).steps()
+    return run_replayed(BalanceChangelog, spark, transactions=_log(spark, sf_dir)).steps()
 
 
 def balance_alerts_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish alerts on overdrawn and recovered balances from a stream; return them all."""
-    return run_on_archive(BalanceAlerts, spark, transactions=_log(spark, sf_dir)).alerts()
+    return run_replayed(BalanceAlerts, spark, transactions=_log(spark, sf_dir)).alerts()
 
 
 def _log(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ from logtally.operators.sizing import reusable
 from logtally.sources.files import work_folder
 from logtally.sources.records import POSITION, read_archive, read_commits
 from logtally.sources.store import Store, save_table
-from logtally.streaming.application import running
-from logtally.streaming.replay import replay, run_on_archive
+from logtally.streaming.replay import run_in_place, run_replayed
 
 VOTES = "color_votes"
 LOOKUP_COLORS = ("red", "green", "blue", "Blue", "yellow", "")
@@ -101,33 +100,27 @@ def fav_color_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fav_color_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the colour counter as a stream, with a restart; return the last published counts."""
-    return run_on_archive(ColorCounter, spark, votes=read_archive(spark, sf_dir, VOTES)).counts()
+    return run_replayed(ColorCounter, spark, votes=read_archive(spark, sf_dir, VOTES)).counts()
 
 
 def fav_color_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the colour counter, then look colours up in its store."""
-    counter = run_on_archive(ColorCounter, spark, votes=read_archive(spark, sf_dir, VOTES))
-    return counter.lookup(LOOKUP_COLORS)
+    return run_in_place(ColorCounter, spark, sf_dir, votes=VOTES).lookup(LOOKUP_COLORS)
 
 
 def fav_color_changelog_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish every retraction and addition from a stream, with a restart; return the log."""
-    return run_on_archive(ColorChangelog, spark, votes=read_archive(spark, sf_dir, VOTES)).steps()
+    return run_replayed(ColorChangelog, spark, votes=read_archive(spark, sf_dir, VOTES)).steps()
 
 
 def fav_color_reset_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the colour counter, reset it, replay with more colours allowed, and compare the counts."""
-    with replay(spark, votes=read_archive(spark, sf_dir, VOTES)) as feed:
-        settings = feed.settings(ColorCounter.job)
-        counter = ColorCounter(spark, settings)
-        feed.play(counter)
-        before = counter.counts()
-
-        counter = ColorCounter(spark, settings, allowed=MORE_COLORS)
-        counter.reset()
-        with running(counter):
-            counter.drain()
-    return _before_and_after(before, counter.counts())
+    first = run_in_place(ColorCounter, spark, sf_dir, votes=VOTES)
+    before = first.counts()
+    second = ColorCounter(spark, first.settings, allowed=MORE_COLORS)
+    second.reset()
+    second.run()
+    return _before_and_after(before, second.counts())
 
 
 def _votes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,11 +11,10 @@ from logtally.plans.bank import TRANSACTIONS
 from logtally.plans.colors import VOTES
 from logtally.plans.profiles import PROFILES
 from logtally.plans.purchases import PURCHASES
-from logtally.sources.connectors import FolderSource
 from logtally.sources.files import work_folder
 from logtally.sources.records import read_archive
 from logtally.sources.store import save_table
-from logtally.streaming.replay import run_on_archive
+from logtally.streaming.replay import archive_source, run_replayed
 
 
 def customer_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def balance_by_color_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep total balances per favourite colour from two streams; return the last published."""
-    rollup = run_on_archive(
+    rollup = run_replayed(
         BalanceByColor,
         spark,
         transactions=read_archive(spark, sf_dir, TRANSACTIONS),
@@ -61,11 +60,11 @@ def balance_by_color_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def txn_tier_hourly_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep hourly totals per customer tier from the transaction stream; return the table."""
-    rollup = run_on_archive(
+    rollup = run_replayed(
         HourlyTierTotals,
         spark,
         transactions=read_archive(spark, sf_dir, TRANSACTIONS),
-        profiles=FolderSource.of_archive(sf_dir, PROFILES),
+        profiles=archive_source(spark, sf_dir, PROFILES),
     )
     return rollup.totals()
 

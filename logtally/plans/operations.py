@@ -18,11 +18,11 @@ from logtally.plans.colors import VOTES
 from logtally.plans.profiles import PROFILES
 from logtally.plans.purchases import PURCHASES
 from logtally.plans.words import LINES
-from logtally.sources.connectors import FolderSource, Source
+from logtally.sources.connectors import Source
 from logtally.sources.records import WIRE_SCHEMA, has_key_and_value, read_archive, read_commits
 from logtally.streaming.application import Application, running
 from logtally.streaming.progress import progress_report
-from logtally.streaming.replay import SLICES, Replay, replay, run_on_archive
+from logtally.streaming.replay import Replay, archive_source, replay, run_replayed
 
 KEYED_LOGS = (TRANSACTIONS, PURCHASES, PROFILES)
 ALL_LOGS = (LINES, VOTES, *KEYED_LOGS)
@@ -47,7 +47,7 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
 def topic_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the byte stream ``wire_records`` as text per topic, with a restart; read it back."""
     wire = read_archive(spark, sf_dir, "wire_records", WIRE_SCHEMA)
-    return run_on_archive(TopicIngest, spark, wire=wire).records()
+    return run_replayed(TopicIngest, spark, wire=wire).records()
 
 
 def all_jobs_run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def job_progress_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     with replay(spark, **_inputs(spark, sf_dir)) as feed:
         applications = _main_applications(spark, feed)
         with running(*applications):
-            feed.step_through(range(1, SLICES + 1), *applications)
+            feed.step_through(feed.slices, *applications)
             return progress_report(spark, *applications)
 
 
@@ -97,7 +97,7 @@ def _inputs(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame | Source]:
         "votes": read_archive(spark, sf_dir, VOTES),
         "transactions": read_archive(spark, sf_dir, TRANSACTIONS),
         "purchases": read_archive(spark, sf_dir, PURCHASES),
-        "profiles": FolderSource.of_archive(sf_dir, PROFILES),
+        "profiles": archive_source(spark, sf_dir, PROFILES),
     }
 
 

@@ -7,7 +7,7 @@ from logtally.jobs.user_table import CityCounter, UserTableKeeper, lookup_users,
 from logtally.sources.files import work_folder
 from logtally.sources.records import read_archive
 from logtally.sources.store import Store, save_table
-from logtally.streaming.replay import run_on_archive
+from logtally.streaming.replay import run_replayed
 
 PROFILES = "user_profiles"
 LOOKUP_USERS = ("quorvane_pay", "tavmireth", "Oskelune", "oskelune", "hevlomar_old", "guest", "")
@@ -43,12 +43,12 @@ def profile_log_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def profile_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the stored user table current from a stream, with a restart; return the table."""
-    return run_on_archive(UserTableKeeper, spark, profiles=_log(spark, sf_dir)).users()
+    return run_replayed(UserTableKeeper, spark, profiles=_log(spark, sf_dir)).users()
 
 
 def users_per_city_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count users per city from a stream, with a restart; return the last published counts."""
-    return run_on_archive(CityCounter, spark, profiles=_log(spark, sf_dir)).counts()
+    return run_replayed(CityCounter, spark, profiles=_log(spark, sf_dir)).counts()
 
 
 def _log(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Plans that enrich ``user_purchases``."""
 
 from datetime import UTC, datetime
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,27 +13,15 @@ from logtally.jobs import purchase_enricher
 from logtally.jobs.purchase_enricher import LEFT_LOG, PurchaseEnricher
 from logtally.plans.bank import TRANSACTIONS
 from logtally.plans.profiles import PROFILES, latest_by_key
-from logtally.sources.connectors import FolderSource
 from logtally.sources.files import work_folder
 from logtally.sources.records import POSITION, read_archive
 from logtally.sources.store import Store
 from logtally.streaming.application import running
-from logtally.streaming.replay import replay, run_on_archive
+from logtally.streaming.replay import archive_source, replay, run_replayed
 
 PURCHASES = "user_purchases"
 LATER_PHASES_FROM = (datetime(2024, 3, 11, tzinfo=UTC), datetime(2024, 3, 21, tzinfo=UTC))
 
-# Which slice of which log arrives when.
-_IN_PHASES = [(name, phase) for phase in (1, 2, 3) for name in ("profiles", "purchases")]
-_AT_OWN_PACE = [
-    ("profiles", 1),
-    ("purchases", 1),
-    ("purchases", 2),
-    ("profiles", 2),
-    ("profiles", 3),
-    ("purchases", 3),
-]
-
 
 def enrich_inner(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each purchase with its buyer's current profile, leaving out buyers without one."""
@@ -87,11 +76,11 @@ def purchase_balance_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def enrich_purchases_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the user table, enrich a purchase stream with a restart; return both outputs."""
-    enricher = run_on_archive(
+    enricher = run_replayed(
         PurchaseEnricher,
         spark,
         purchases=read_archive(spark, sf_dir, PURCHASES),
-        profiles=FolderSource.of_archive(sf_dir, PROFILES),
+        profiles=archive_source(spark, sf_dir, PROFILES),
     )
     return enricher.both_outputs()
 
@@ -100,7 +89,12 @@ def enrich_refresh_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Enrich purchases in one run while profiles and then purchases arrive in three phases."""
     time = F.col("msg_ts")
     phase_no = sum(((time >= F.lit(start)).cast("int") for start in LATER_PHASES_FROM), F.lit(1))
-    enricher = _run_with_live_table(spark, sf_dir, _IN_PHASES, phase_no)
+    with replay(spark, phase_no, **_both_logs(spark, sf_dir)) as feed:
+        enricher = PurchaseEnricher(spark, feed.settings(PurchaseEnricher.job))
+        with running(enricher):
+            for phase, name in product((1, 2, 3), ("profiles", "purchases")):
+                feed.deliver(phase, name)
+                enricher.drain()
     return enricher.enriched(LEFT_LOG, phase_no.alias("phase_no"))
 
 
@@ -110,7 +104,16 @@ def enrich_live_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     Neither query waits for the other. Each row tells the ``table_version`` that it was matched
     against, so what was enriched from a stale table can be found later.
     """
-    return _run_with_live_table(spark, sf_dir, _AT_OWN_PACE).enriched(LEFT_LOG, "table_version")
+    with replay(spark, **_both_logs(spark, sf_dir)) as feed:
+        enricher = PurchaseEnricher(spark, feed.settings(PurchaseEnricher.job))
+        with running(enricher):
+            sides = ["profiles", "purchases"]
+            for slice_no in feed.slices:
+                for name in sides:
+                    feed.deliver(slice_no, name)
+                    enricher.drain()
+                sides.reverse()
+    return enricher.enriched(LEFT_LOG, "table_version")
 
 
 def _purchases(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
@@ -127,17 +130,6 @@ def _flagged(matched: DataFrame) -> DataFrame:
     return matched.select(*POSITION, "user_name", enriched_text(), flag)
 
 
-def _run_with_live_table(
-    spark: SparkSession,
-    sf_dir: str,
-    arrivals: list[tuple[str, int]],
-    slice_no: Column | None = None,
-) -> PurchaseEnricher:
-    purchases, profiles = (read_archive(spark, sf_dir, name) for name in (PURCHASES, PROFILES))
-    with replay(spark, slice_no, purchases=purchases, profiles=profiles) as feed:
-        enricher = PurchaseEnricher(spark, feed.settings(PurchaseEnricher.job))
-        with running(enricher):
-            for name, number in arrivals:
-                feed.deliver(number, name)
-                enricher.drain()
-    return enricher
+def _both_logs(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    logs = {"purchases": PURCHASES, "profiles": PROFILES}
+    return {name: read_archive(spark, sf_dir, log) for name, log in logs.items()}

@@ -9,7 +9,7 @@ from logtally.jobs.word_counter import TOTALS, FrequentWords, WordChangelog, Wor
 from logtally.sources.files import work_folder
 from logtally.sources.records import POSITION, read_archive, read_commits
 from logtally.sources.store import Store, save_table
-from logtally.streaming.replay import run_on_archive
+from logtally.streaming.replay import run_in_place, run_replayed
 
 LINES = "text_lines"
 LOOKUP_WORDS = ("va", "lo", "Va", "never seen", "")
@@ -92,21 +92,20 @@ def word_count_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the word counter as a stream, with a restart; return the last published totals."""
-    return run_on_archive(WordCounter, spark, lines=read_archive(spark, sf_dir, LINES)).totals()
+    return run_replayed(WordCounter, spark, lines=read_archive(spark, sf_dir, LINES)).totals()
 
 
 def word_count_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the word counter, then look words up in the state that Spark has saved for it."""
-    counter = run_on_archive(WordCounter, spark, lines=read_archive(spark, sf_dir, LINES))
-    return counter.lookup(LOOKUP_WORDS)
+    return run_in_place(WordCounter, spark, sf_dir, lines=LINES).lookup(LOOKUP_WORDS)
 
 
 def word_count_changelog_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish every step of the word counter from a stream, with a restart; return the log."""
-    return run_on_archive(WordChangelog, spark, lines=read_archive(spark, sf_dir, LINES)).steps()
+    return run_replayed(WordChangelog, spark, lines=read_archive(spark, sf_dir, LINES)).steps()
 
 
 def word_heavy_hitters_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that make up 0.2% of the stream, found with state of a fixed size."""
-    tracker = run_on_archive(FrequentWords, spark, lines=read_archive(spark, sf_dir, LINES))
+    tracker = run_replayed(FrequentWords, spark, lines=read_archive(spark, sf_dir, LINES))
     return tracker.frequent(min_share=0.002)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.wire import decode_text
 from logtally.operators.keyed import last_by_key
-from logtally.sources.files import list_names
+from logtally.sources.files import last_name
 from logtally.sources.records import RECORD_SCHEMA, WIRE_SCHEMA
 from logtally.sources.store import VERSION, Store, Table
 
@@ -41,12 +41,6 @@ class FolderSource:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    @classmethod
-    def of_archive(cls, folder: str, name: str) -> "FolderSource":
-        """An archived log, whether it is a folder or a single file."""
-        # As a pattern, the path need not be a folder.
-        return cls(f"{folder}/{{{name}.parquet}}")
-
     def records(self, spark: SparkSession) -> DataFrame:
         """The stream, with keys and values as text."""
         return self._stream(spark, RECORD_SCHEMA)
@@ -104,7 +98,7 @@ class FolderSink:
 
     def is_in_use(self, spark: SparkSession) -> bool:
         """Whether batch numbers have been used up here."""
-        return bool(list_names(spark, self.path))
+        return last_name(spark, self.path) is not None
 
     def publish(self, log: OutputLog, records: DataFrame, batch_id: int) -> None:
         """Append a batch, unless an earlier attempt already has."""

@@ -33,17 +33,25 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, greatest first and fetched as needed; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-    if not len(paths):
-        return []
-    # Fetched as one text, "{path,path}", instead of with several calls into the JVM per entry.
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
+    if file_system.exists(path):
+        entries = file_system.listStatus(path)
+        spark._jvm.java.util.Arrays.sort(entries)
+        for entry in reversed(entries):
+            yield entry.getPath().getName()
+
+
+def last_name(spark: SparkSession, folder: str) -> str | None:
+    """The greatest name in a folder, if it has any."""
+    return next(names_descending(spark, folder), None)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
 
 
 def create_marker(spark: SparkSession, file: str) -> None:

@@ -2,19 +2,21 @@
 
 A commit writes new folders and then creates one empty marker file::
 
-    <root>/<table>/<version>-<attempt>.whole     replaces everything before it
-    <root>/<table>/<version>-<attempt>.added     adds rows; in a keyed table, upserts them
-    <root>/_commits/<version>-<attempt>
+    <root>/<table>/<page>/<version>-<attempt>.whole     replaces everything before it
+    <root>/<table>/<page>/<version>-<attempt>.added     adds rows; in a keyed table, upserts them
+    <root>/_commits/<page>/<version>-<attempt>
 
 Readers see only folders that have a marker, so a failed attempt leaves nothing visible. Nothing
 is renamed, overwritten or deleted, which also makes this safe on object stores and for slow
-readers. A store has one writer at a time.
+readers. A page holds a hundred versions, so a stream's batches list only the newest pages,
+however long it has run. A store has one writer at a time.
 """
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from logtally.operators.keyed import PREVIOUS, Combine, last_by_key
 from logtally.operators.lookup import narrow_to_keys
-from logtally.sources.files import create_marker, list_names
+from logtally.sources.files import create_marker, names_descending
 from logtally.sources.records import few_rows
 
 VERSION = "commit_no"
@@ -31,7 +33,9 @@ VERSION = "commit_no"
 MAX_KEYED_FOLDERS = 16
 
 _WHOLE, _ADDED = "whole", "added"
+_COMMITS = "_commits"
 _RESULT = "rows"
+_VERSIONS_PER_PAGE = 100
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class Table:
     schema: str
     keys: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The column names, in order."""
         return StructType.fromDDL(self.schema).names
@@ -63,7 +67,9 @@ class Store:
     @property
     def version(self) -> int:
         """The number of the last commit, or -1 before the first."""
-        return max(self._commits(), default=-1)
+        if self._as_of is not None:
+            return self._as_of
+        return next(map(_version_of, self._entries(_COMMITS)), -1)
 
     @contextmanager
     def commit(self, version: int | None = None) -> Iterator["Commit"]:
@@ -78,7 +84,7 @@ class Store:
         yield commit
         if self.version != base:
             raise RuntimeError(f"another writer has committed to {self.root}")
-        create_marker(self.spark, f"{self.root}/_commits/{commit.name}")
+        create_marker(self.spark, f"{self.root}/{_COMMITS}/{commit.name}")
 
     def read(self, table: Table, needed: DataFrame | None = None) -> DataFrame:
         """A table's current rows. Later commits do not change the returned DataFrame.
@@ -92,37 +98,30 @@ class Store:
         return self._scan(table, self.folders(table.name))
 
     def folders(self, name: str) -> list[str]:
-        """The folders that make up a table now, oldest first."""
-        committed = set(self._commits().values())
-        live = []
-        for folder in list_names(self.spark, f"{self.root}/{name}"):
-            commit, _, kind = folder.partition(".")
-            if commit in committed:
-                if kind == _WHOLE:
-                    live.clear()
-                live.append(f"{self.root}/{name}/{folder}")
+        """The folders that make up a table, newest first."""
+        version, live = self.version, []
+        for page in names_descending(self.spark, f"{self.root}/{name}"):
+            committed = set(names_descending(self.spark, f"{self.root}/{_COMMITS}/{page}"))
+            for folder in names_descending(self.spark, f"{self.root}/{name}/{page}"):
+                commit, _, kind = folder.partition(".")
+                if commit in committed and _version_of(commit) <= version:
+                    live.append(f"{self.root}/{name}/{page}/{folder}")
+                    if kind == _WHOLE:
+                        return live
         return live
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for whoever manages retention."""
-        version, unused = self.version, []
-        for name in list_names(self.spark, self.root):
-            if name != "_commits":
-                settled = {
-                    f"{self.root}/{name}/{folder}"
-                    for folder in list_names(self.spark, f"{self.root}/{name}")
-                    if _version_of(folder) <= version
-                }
-                unused += sorted(settled - set(self.folders(name)))
-        return unused
-
-    def _commits(self) -> dict[int, str]:
-        names = list_names(self.spark, f"{self.root}/_commits")
-        return {
-            _version_of(name): name
-            for name in names
-            if self._as_of is None or _version_of(name) <= self._as_of
-        }
+        now, unused = self.snapshot(), set()
+        for name in set(names_descending(self.spark, self.root)) - {_COMMITS}:
+            settled = {path for path in self._entries(name) if _version_of(path) <= now.version}
+            unused |= settled - set(now.folders(name))
+        return sorted(unused)
+
+    def _entries(self, name: str) -> Iterator[str]:
+        for page in names_descending(self.spark, f"{self.root}/{name}"):
+            for entry in names_descending(self.spark, f"{self.root}/{name}/{page}"):
+                yield f"{self.root}/{name}/{page}/{entry}"
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         schema = f"{table.schema}, {VERSION} bigint"
@@ -145,7 +144,7 @@ class Commit:
     def __init__(self, store: Store, version: int):
         self.store = store
         self.version = version
-        self.name = f"{version:012d}-{uuid.uuid4().hex[:12]}"
+        self.name = f"{version // _VERSIONS_PER_PAGE:010d}/{version:012d}-{uuid.uuid4().hex[:12]}"
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
@@ -201,5 +200,5 @@ def load_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(*folders).drop(VERSION)
 
 
-def _version_of(name: str) -> int:
-    return int(name.partition("-")[0])
+def _version_of(path: str) -> int:
+    return int(path.rpartition("/")[2].partition("-")[0])

@@ -12,9 +12,10 @@ A reset begins a new generation and leaves the earlier ones readable.
 import re
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Event
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logtally.sources.connectors import OutputLog, Sink, Source
-from logtally.sources.files import create_marker, list_names
+from logtally.sources.files import create_marker, last_name
 from logtally.sources.store import Commit, Store
 
 # Used unless the session says otherwise: state on disk, checkpointed as changes only.
@@ -63,6 +64,7 @@ class Batch:
     rows: DataFrame
     commit: Commit
     _sink: Sink
+    _pins: str
     _cleanup: ExitStack
 
     @property
@@ -74,6 +76,15 @@ class Batch:
         """Send this batch's records of an output log."""
         self._sink.publish(log, records, self.commit.version)
 
+    def pin(self, store: Store) -> Store:
+        """A snapshot of a store that someone else writes, the same in every attempt of the batch."""
+        folder = f"{self._pins}/{self.commit.version // 1_000}/{self.commit.version}"
+        version = last_name(store.spark, folder)
+        if version is None:
+            version = store.version
+            create_marker(store.spark, f"{folder}/{version}")
+        return store.snapshot(int(version))
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are used more than once, until the batch ends."""
         self._cleanup.callback(rows.unpersist)
@@ -93,6 +104,7 @@ class Application(ABC):
         self.spark = spark
         self.settings = settings
         self.queries: dict[str, StreamingQuery] = {}
+        self._stop_requests_at_start = 0
 
     @abstractmethod
     def _start_queries(self) -> None:
@@ -102,6 +114,7 @@ class Application(ABC):
         """Start from the earliest record, or resume where the last run stopped."""
         self._claim_id()
         self.queries = {}
+        self._stop_requests_at_start = self._stop_requests()
         with ExitStack() as on_failure:
             on_failure.callback(self.stop, 0)
             self._start_queries()
@@ -130,6 +143,20 @@ class Application(ABC):
                 time.sleep(0.05)
             query.stop()
 
+    def run(self) -> None:
+        """Start, process the input that has arrived, and stop."""
+        with running(self):
+            self.drain()
+
+    def request_stop(self) -> None:
+        """Ask whichever process runs this application to stop it. Later starts are not affected."""
+        create_marker(self.spark, f"{self._home()}/_stop_requests/{self._stop_requests() + 1:06d}")
+
+    @property
+    def is_stop_requested(self) -> bool:
+        """Whether anyone has called `request_stop` since the start."""
+        return self._stop_requests() > self._stop_requests_at_start
+
     def reset(self) -> None:
         """Make the next start replay from the earliest record, with no state."""
         self._claim_id()
@@ -169,6 +196,7 @@ class Application(ABC):
         sink skips those it already has. If it has happened, there is nothing left to do.
         """
         root, sink = self.store(query_name).root, self.output
+        pins = f"{self._query_folder(query_name)}/pins"
 
         def run(rows: DataFrame, batch_id: int) -> None:
             store = Store(rows.sparkSession, root)
@@ -177,7 +205,7 @@ class Application(ABC):
                 rows.write.format("noop").mode("append").save()
                 return
             with ExitStack() as cleanup, store.commit(batch_id) as commit:
-                handle(Batch(rows, commit, sink, cleanup))
+                handle(Batch(rows, commit, sink, pins, cleanup))
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
         return self._start(query_name, writer, until_caught_up=until_caught_up)
@@ -207,10 +235,10 @@ class Application(ABC):
         app_id = self.settings.app_id
         if any((query.name or "").startswith(f"{app_id}/") for query in self.spark.streams.active):
             raise ValueError(f"the application {app_id} is running")
-        markers = self._generation_markers()
-        if not markers:
+        marker = self._generation_marker()
+        if marker is None:
             self._begin_generation(1)
-        elif (owner := markers[-1].partition("-")[2]) != self.job:
+        elif (owner := marker.partition("-")[2]) != self.job:
             raise ValueError(f"the application id {app_id} belongs to the job {owner}")
 
     def _begin_generation(self, number: int) -> None:
@@ -218,11 +246,15 @@ class Application(ABC):
             raise ValueError(f"{self.settings.app_id} has output that its state does not know of")
         create_marker(self.spark, f"{self._home()}/_generations/{number:06d}-{self.job}")
 
-    def _generation_markers(self) -> list[str]:
-        return list_names(self.spark, f"{self._home()}/_generations")
+    def _generation_marker(self) -> str | None:
+        return last_name(self.spark, f"{self._home()}/_generations")
 
     def _generation_no(self) -> int:
-        return max((int(name.partition("-")[0]) for name in self._generation_markers()), default=1)
+        marker = self._generation_marker()
+        return int(marker.partition("-")[0]) if marker else 1
+
+    def _stop_requests(self) -> int:
+        return int(last_name(self.spark, f"{self._home()}/_stop_requests") or 0)
 
     def _output_of(self, number: int) -> Sink:
         return self.settings.output.of_application(self.settings.app_id, f"generation-{number}")
@@ -248,6 +280,24 @@ def running(*applications: Application) -> Iterator[None]:
         yield
 
 
+def serve(applications: Sequence[Application], shutdown: Event, poll_seconds: float = 1) -> None:
+    """Run applications until `shutdown` is set, or each has caught up or was asked to stop.
+
+    If a query fails, all applications are stopped and its error is raised.
+    """
+    with running(*applications):
+        active = list(applications)
+        while active and not shutdown.wait(poll_seconds):
+            for application in list(active):
+                if application.is_stop_requested:
+                    application.stop()
+                if not any(query.isActive for query in application.queries.values()):
+                    active.remove(application)
+                for query in application.queries.values():
+                    if error := query.exception():
+                        raise error
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in conf}

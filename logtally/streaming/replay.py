@@ -1,6 +1,7 @@
 """Running streaming applications over archived logs.
 
-An archive has no arrival order. A replay writes it out once in consecutive ranges of offsets,
+An archive has no arrival order. A job that needs none can read its files where they are. A
+*replay* is for everything else: it writes the archive out once in consecutive ranges of offsets,
 each range as many files, and moves one range after the other into a folder that is read as a
 stream. So applications get the records in log order, in batches that are processed in parallel.
 """
@@ -8,23 +9,25 @@ stream. So applications get the records in log order, in batches that are proces
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.operators.sizing import MEBIBYTE, input_bytes
+from logtally.operators.sizing import MEBIBYTE, batch_bytes, input_bytes, spread
 from logtally.sources import files
 from logtally.sources.connectors import FolderSink, FolderSource, Source
+from logtally.sources.records import read_archive
 from logtally.streaming.application import Application, Settings, running
 
-SLICES = 3
+MIN_SLICES = 3
 
 App = TypeVar("App", bound=Application)
 
 
 class Replay:
-    """Inputs that arrive in `SLICES` slices. An input that already is a source is used as it is."""
+    """Inputs that arrive slice by slice. An input that already is a source is used as it is."""
 
     def __init__(
         self,
@@ -38,28 +41,28 @@ class Replay:
         self._home = files.work_folder(spark, "applications")
         self._logs = {name: log for name, log in inputs.items() if isinstance(log, DataFrame)}
         self._sources = dict(inputs)
+        self._size = max(map(input_bytes, self._logs.values()))
+        self.slices = range(1, max(MIN_SLICES, math.ceil(self._size / batch_bytes(spark))) + 1)
         for name, log in self._logs.items():
-            sliced = log.withColumn("slice", _offset_range(log) if slice_no is None else slice_no)
+            numbers = _offset_range(log, len(self.slices)) if slice_no is None else slice_no
+            sliced = spread(log).withColumn("slice", numbers)
+            if len(self.slices) > MIN_SLICES:
+                # Otherwise every task could write a small file for every slice.
+                sliced = sliced.hint("rebalance", "slice")
             sliced.write.partitionBy("slice").parquet(f"{scratch}/{name}/waiting")
             files.make_folder(spark, f"{scratch}/{name}/arrived")
             self._sources[name] = FolderSource(f"{scratch}/{name}/arrived")
 
     def settings(self, app_id: str) -> Settings:
         """Settings that read this replay and keep output and state in a new work folder."""
-        size = max(map(input_bytes, self._logs.values()))
-        # One partition per MiB until every core has one; then one per 64 MiB.
-        cores = self._spark.sparkContext.defaultParallelism
-        partitions = max(min(size // MEBIBYTE + 1, cores), math.ceil(size / (64 * MEBIBYTE)))
-        output = FolderSink(f"{self._home}/output")
-        return Settings(app_id, self._sources, output, f"{self._home}/state", partitions=partitions)
+        return _settings(self._spark, app_id, self._sources, self._home, self._size)
 
     def deliver(self, slice_no: int, *names: str) -> None:
-        """Let one slice, counted from 1, of the named logs arrive; by default of all logs."""
+        """Let one of the `slices` of the named logs arrive; by default of all logs."""
         for name in names or self._logs:
-            folder = f"{self._scratch}/{name}"
-            if f"slice={slice_no}" in files.list_names(self._spark, f"{folder}/waiting"):
-                waiting = f"{folder}/waiting/slice={slice_no}"
-                files.move(self._spark, waiting, f"{folder}/arrived/{slice_no}")
+            waiting = f"{self._scratch}/{name}/waiting/slice={slice_no}"
+            if files.exists(self._spark, waiting):
+                files.move(self._spark, waiting, f"{self._scratch}/{name}/arrived/{slice_no}")
 
     def step_through(self, slices: Iterable[int], *applications: Application) -> None:
         """Deliver slices one by one, each when the running applications are done with the last."""
@@ -70,7 +73,7 @@ class Replay:
 
     def play(self, *applications: Application) -> None:
         """Run applications over all slices, with a stop and a restart before the last one."""
-        for slices in (range(1, SLICES), [SLICES]):
+        for slices in (self.slices[:-1], self.slices[-1:]):
             with running(*applications):
                 self.step_through(slices, *applications)
 
@@ -84,15 +87,44 @@ def replay(
         yield Replay(spark, scratch, inputs, slice_no)
 
 
-def run_on_archive(job: type[App], spark: SparkSession, **inputs: DataFrame | Source) -> App:
-    """Run a job over archived logs and return it, stopped, for reading its results."""
+def run_replayed(job: type[App], spark: SparkSession, **inputs: DataFrame | Source) -> App:
+    """Run a job over a replay, with one restart, and return it for reading its results."""
     with replay(spark, **inputs) as feed:
         application = job(spark, feed.settings(job.job))
         feed.play(application)
     return application
 
 
-def _offset_range(log: DataFrame) -> Column:
-    """The number of a record's range of offsets, for ranges with about equally many rows."""
-    cuts = log.approxQuantile("log_offset", [n / SLICES for n in range(1, SLICES)], 0.01)
-    return sum(((F.col("log_offset") > cut).cast("int") for cut in cuts), F.lit(1))
+def run_in_place(job: type[App], spark: SparkSession, folder: str, **logs: str) -> App:
+    """Run a job that needs no order over the named logs of an archive, without copying them."""
+    sources = {name: archive_source(spark, folder, log) for name, log in logs.items()}
+    size = max(input_bytes(read_archive(spark, folder, log)) for log in logs.values())
+    settings = _settings(spark, job.job, sources, files.work_folder(spark, "applications"), size)
+    application = job(spark, replace(settings, until_caught_up=True))
+    application.run()
+    return application
+
+
+def archive_source(spark: SparkSession, folder: str, name: str) -> FolderSource:
+    """An archived log as a stream of its files, in bounded batches and in no particular order."""
+    # As a pattern, the path may be a single file as well as a folder.
+    pattern = f"{folder}/{{{name}.parquet}}"
+    return FolderSource(pattern, options={"maxBytesPerTrigger": str(batch_bytes(spark))})
+
+
+def _settings(
+    spark: SparkSession, app_id: str, sources: Mapping[str, Source], home: str, size: int
+) -> Settings:
+    # One partition per MiB until every core has one; then one per 64 MiB of a batch.
+    cores = spark.sparkContext.defaultParallelism
+    batch_size = min(size, batch_bytes(spark))
+    partitions = max(min(size // MEBIBYTE + 1, cores), math.ceil(batch_size / (64 * MEBIBYTE)))
+    output = FolderSink(f"{home}/output")
+    return Settings(app_id, sources, output, f"{home}/state", partitions=partitions)
+
+
+def _offset_range(log: DataFrame, n_ranges: int) -> Column:
+    """The number, from 1, of a record's range of offsets; ranges have about equally many rows."""
+    shares = [no / n_ranges for no in range(1, n_ranges)]
+    cuts = F.lit(log.approxQuantile("log_offset", shares, 0.05 / n_ranges)).cast("array<double>")
+    return F.size(F.filter(cuts, lambda cut: cut < F.col("log_offset"))) + 1
