@@ -33,19 +33,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder, greatest first and fetched as needed; none if it does not exist."""
+def names_descending(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, greatest first; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
-    if file_system.exists(path):
-        entries = file_system.listStatus(path)
-        spark._jvm.java.util.Arrays.sort(entries)
-        for entry in reversed(entries):
-            yield entry.getPath().getName()
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted((entry.getPath().getName() for entry in entries), reverse=True)
 
 
 def last_name(spark: SparkSession, folder: str) -> str | None:
     """The greatest name in a folder, if it has any."""
-    return next(names_descending(spark, folder), None)
+    return max(names_descending(spark, folder), default=None)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
