@@ -151,13 +151,15 @@ def project_shares(
     from one aggregate over all moves.
     """
     source, target, indexes = F.col("from_color"), F.col("color"), range(len(allowed))
+
+    def per_color(counted: Column, among: Column | bool = True) -> Column:
+        return F.array(*(F.count_if((counted == color) & among) for color in allowed))
+
     chain = moves.agg(
         F.count_if(source.isNull()).alias("voters"),
-        F.array(*(F.count_if(target == color) for color in allowed)).alias("entered"),
-        F.array(*(F.count_if(source == color) for color in allowed)).alias("left"),
-        F.array(
-            *(F.array(*(F.count_if((source == a) & (target == b)) for b in allowed)) for a in allowed)
-        ).alias("moved"),
+        per_color(target).alias("entered"),
+        per_color(source).alias("left"),
+        F.array(*(per_color(target, source == color) for color in allowed)).alias("moved"),
     ).where(F.col("voters") > 0)
     entered, left, moved = F.col("entered"), F.col("left"), F.col("moved")
 
@@ -166,7 +168,8 @@ def project_shares(
             chance = F.coalesce(F.try_divide(moved[a][b], left[a]), F.lit(float(a == b)))
             return F.element_at(history, -1)[a] * chance
 
-        return F.array_append(history, F.array(*(sum(flow(a, b) for a in indexes) for b in indexes)))
+        shares = F.array(*(sum(flow(a, b) for a in indexes) for b in indexes))
+        return F.array_append(history, shares)
 
     today = F.array(*((entered[i] - left[i]) / F.col("voters") for i in indexes))
     start = F.array(today).cast("array<array<double>>")

@@ -15,9 +15,8 @@ from logtally.sources.records import POSITION, has_key_and_value, in_log_order
 
 def as_purchases(records: DataFrame, *columns: str) -> DataFrame:
     """The records with a key and a value, as position, ``user_name`` and ``purchase``."""
-    return records.where(has_key_and_value()).select(
-        *POSITION, F.col("msg_key").alias("user_name"), F.col("msg_value").alias("purchase"), *columns
-    )
+    named = (F.col("msg_key").alias("user_name"), F.col("msg_value").alias("purchase"))
+    return records.where(has_key_and_value()).select(*POSITION, *named, *columns)
 
 
 def purchases(log: DataFrame, *columns: str) -> DataFrame:

@@ -13,9 +13,8 @@ from logtally.sources.records import POSITION, in_log_order
 
 def updates(records: DataFrame, *columns: str) -> DataFrame:
     """The records with a key, as ``user_name``, ``profile`` (null for a delete) and position."""
-    return records.where(F.col("msg_key").isNotNull()).select(
-        F.col("msg_key").alias("user_name"), F.col("msg_value").alias("profile"), *POSITION, *columns
-    )
+    named = (F.col("msg_key").alias("user_name"), F.col("msg_value").alias("profile"))
+    return records.where(F.col("msg_key").isNotNull()).select(*named, *POSITION, *columns)
 
 
 def last_updates(log: DataFrame, *columns: str) -> DataFrame:
@@ -85,8 +84,7 @@ def compact(log: DataFrame, keep_deletes: timedelta = timedelta(hours=24)) -> Da
     A delete stays only while it is within `keep_deletes` of the log's newest record, so that a
     slow reader still learns of it.
     """
-    horizon = log.agg(F.max(F.unix_micros("msg_ts"))).scalar() - keep_deletes // timedelta(
-        microseconds=1
-    )
+    newest = log.agg(F.max(F.unix_micros("msg_ts"))).scalar()
+    horizon = newest - keep_deletes // timedelta(microseconds=1)
     last = last_by_key(log.where(F.col("msg_key").isNotNull()), ["msg_key"])
     return last.where(F.col("msg_value").isNotNull() | (F.unix_micros("msg_ts") >= horizon))

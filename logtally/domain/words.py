@@ -90,10 +90,13 @@ def count_document_words(documents: DataFrame, text: str, group: str) -> DataFra
     split = spread(documents.select(group, text)).select(
         group, split_words(F.lower(text)).alias("words")
     )
+    # Exploding an expression, not a column, keeps Spark from inferring a filter for empty lists,
+    # which would split every text a second time while scanning.
+    entry = F.posexplode(F.concat("once", "words")).alias("entry_no", "word")
     entries = (
         split.withColumn("once", F.array_distinct("words"))
-        .select(group, F.size("once").alias("n_once"), F.concat("once", "words").alias("entries"))
-        .select(group, "n_once", F.posexplode("entries").alias("entry_no", "word"))
+        .withColumn("n_once", F.size("once"))
+        .select(group, "n_once", entry)
     )
     is_once = F.col("entry_no") < F.col("n_once")
     return entries.groupBy(group, "word").agg(

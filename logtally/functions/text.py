@@ -1,7 +1,5 @@
 """Cutting text payloads into words and fields."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,5 +26,6 @@ def last_piece(text: Column, delimiter: str) -> Column:
 
 def field(text: Column, name: str) -> Column:
     """The value of the first ``name=value`` piece between semicolons; null without one."""
-    pattern = f"(?:^|;){re.escape(name)}=([^;]*)"
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+    pieces, marker = F.concat(F.lit(";"), text), f";{name}="
+    rest = F.substr(pieces, F.instr(pieces, marker) + len(marker))
+    return F.when(pieces.contains(marker), first_piece(rest, ";"))

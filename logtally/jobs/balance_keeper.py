@@ -1,6 +1,7 @@
 """The balance keeper: as a stream of states, of single steps or of alerts, or in batches."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from logtally.domain.transactions import (
     quarantined,
     transactions,
 )
+from logtally.functions.instants import epoch
 from logtally.jobs.catch_up import Offsets, save_offsets
+from logtally.operators.lookup import point_lookup
 from logtally.sources.connectors import OutputLog
 from logtally.sources.records import LOG_ORDER, POSITION
 from logtally.sources.store import Commit, Store, Table
@@ -64,6 +67,16 @@ class BalanceKeeper(Application):
         published = self.output.read_last(self.spark, BALANCES_LOG)
         return from_records(published).withColumnRenamed("msg_value", "balance_json")
 
+    def lookup(self, wanted: Sequence[str]) -> DataFrame:
+        """The state of some customers, from what the query has saved; null for an unseen one."""
+        states = self._saved_state("balances").select(
+            "key.customer",
+            F.col("value.count").alias("n_txns"),
+            F.col("value.sum").alias("balance"),
+            F.greatest("value.max", epoch()).alias("last_time"),
+        )
+        return point_lookup(states, "customer", wanted)
+
     def quarantine(self) -> DataFrame:
         """The unreadable records so far."""
         return self.output.read(self.spark, QUARANTINE_LOG)

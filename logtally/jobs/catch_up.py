@@ -36,9 +36,9 @@ def pending(log: DataFrame, offsets: Offsets) -> DataFrame:
     if not offsets:
         return log
     offset = F.col("log_offset")
-    # The constant bound reaches the scan, which then skips the row groups of old records.
-    is_new = (offset >= min(offsets.values())) & (offset >= _next_offset(offsets))
-    return log.where(is_new | ~F.col("partition_no").isin(*offsets))
+    # Only the first filter can reach the scan, which then skips the row groups of old records.
+    may_be_new = (offset >= min(offsets.values())) | ~F.col("partition_no").isin(*offsets)
+    return log.where(may_be_new).where(offset >= F.coalesce(_next_offset(offsets), offset))
 
 
 def catch_up(store: Store, log: DataFrame, apply: Step, until: Offsets | None = None) -> bool:

@@ -34,7 +34,10 @@ class _VoteReader(Application):
     input_names = ("votes",)
 
     def __init__(
-        self, spark: SparkSession, settings: Settings, allowed: Sequence[str] = colors.ALLOWED_COLORS
+        self,
+        spark: SparkSession,
+        settings: Settings,
+        allowed: Sequence[str] = colors.ALLOWED_COLORS,
     ):
         super().__init__(spark, settings)
         self.allowed = tuple(allowed)

@@ -1,11 +1,13 @@
 """Enriching a purchase stream from the user table, and filling in profiles that came too late."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.domain import enrichment
 from logtally.domain.enrichment import enriched_text, has_profile
-from logtally.jobs.user_table import current_users, upsert_batch
+from logtally.jobs.user_table import current_users, lookup_users, upsert_batch
 from logtally.operators.sizing import materialize
 from logtally.sources.connectors import OutputLog
 from logtally.sources.files import scratch_folder
@@ -43,6 +45,10 @@ class UserTableReader(Application):
         if self.follow_profiles and not self.settings.until_caught_up:
             self._each_batch("users", updates, upsert_batch)
 
+    def lookup(self, wanted: Sequence[str]) -> DataFrame:
+        """The profiles that the application's own table has for some users."""
+        return lookup_users(self.store("users"), wanted)
+
 
 class PurchaseEnricher(UserTableReader):
     """Publishes each purchase with its buyer's profile at the time when it is processed.

@@ -34,6 +34,11 @@ def sort_records(commit: Commit, log: DataFrame) -> DataFrame:
         return commit.append(TRANSACTIONS, parsed.where(is_ok()))
 
 
+def book_records(commit: Commit, log: DataFrame) -> DataFrame:
+    """Sort new records and merge their transactions into the balances; a step for `catch_up`."""
+    return add_transactions(commit, sort_records(commit, log))
+
+
 def outcomes(store: Store) -> DataFrame:
     """The ``status`` of each sorted record, with amount and time if it is a transaction."""
     store = store.snapshot()

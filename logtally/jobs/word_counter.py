@@ -54,7 +54,7 @@ class WordCounter(Application):
 
     def lookup(self, wanted: Sequence[str]) -> DataFrame:
         """The totals of some words, from the query's saved state; null for an unseen word."""
-        state = self.spark.read.format("statestore").load(self.checkpoint("totals"))
+        state = self._saved_state("totals")
         totals = state.select("key.word", F.col("value.count").alias("occurrences"))
         return point_lookup(totals, "word", wanted)
 

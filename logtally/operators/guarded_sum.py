@@ -67,14 +67,14 @@ def _fold(chunks: DataFrame) -> DataFrame:
 
 def _settle(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold the chunks of hot keys until their openings agree with the closings before them."""
-    chunk_key = [*keys, CHUNK]
+    chunk_key, guess = [*keys, CHUNK], F.col("guess")
+    is_settled = guess == F.col("opening")
     with scratch_folder(chunks.sparkSession, "guarded-sum") as scratch:
         folded = _fold(chunks.withColumn("opening", _zero()))
         for pass_no in count():
             guessed = folded.withColumn("guess", _next_opening(keys))
             guessed = materialize(guessed, f"{scratch}/{pass_no}")
-            is_settled = F.col("guess") == F.col("opening")
-            reopened = guessed.where(~is_settled).select(*chunk_key, F.col("guess").alias("opening"))
+            reopened = guessed.where(~is_settled).select(*chunk_key, guess.alias("opening"))
             if reopened.isEmpty():
                 return materialize(guessed.drop("guess"))
             if fits_broadcast(reopened):

@@ -4,6 +4,7 @@ Spark ML's k-means cannot be given its starting centres, and its random ones dep
 rows are partitioned. Given starts make the result repeatable, and no worse than any of them.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -53,7 +54,7 @@ def fit_centres(
         by_start = [[c for c in clusters if c.start_no == no] for no in range(len(starts))]
         costs = [sum(c.cost for c in own) for own in by_start]
         # Starts that reach the same centres differ by rounding only; take the first of them.
-        best = previous[next(no for no, cost in enumerate(costs) if cost <= min(costs) * (1 + 1e-9))]
+        best = previous[[math.isclose(cost, min(costs)) for cost in costs].index(True)]
         if pass_no > 0 and all(
             sum(c.n_moved for c in own) <= tolerance * sum(c.size for c in own) for own in by_start
         ):

@@ -21,9 +21,10 @@ from logtally.sources.connectors import FolderSink
 from logtally.sources.files import work_folder
 from logtally.sources.records import POSITION, read_archive, read_commits
 from logtally.sources.store import Store, save_table
-from logtally.streaming.replay import run_replayed
+from logtally.streaming.replay import run_in_place, run_replayed
 
 TRANSACTIONS = "bank_transactions"
+LOOKUP_CUSTOMERS = ("quorvane_pay", "tavmireth", "TAVMIRETH", "never seen", "")
 GENERATED_CUSTOMERS = ("customer_a", "customer_b", "customer_c")
 GENERATED_FROM = datetime(2024, 4, 1, tzinfo=UTC)
 
@@ -45,10 +46,10 @@ def txn_generate(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def bank_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bank_balance(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the table of each customer's count, balance and latest time from the whole log."""
     table = balances.balances(transactions(_log(spark, sf_dir), "amount", "txn_time"))
-    return save_table(table, work_folder(spark, "balances"))
+    return save_table(table, output)
 
 
 def bank_balance_json(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,10 +69,10 @@ def bank_balance_no_overdraft(spark: SparkSession, sf_dir: str) -> DataFrame:
     return balances.balances_without_overdraft(transactions(_log(spark, sf_dir), "amount"))
 
 
-def bank_daily_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bank_daily_statement(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write each customer's daily statements."""
     statements = balances.daily_statements(transactions(_log(spark, sf_dir), "amount", "txn_time"))
-    return save_table(statements, work_folder(spark, "statements"))
+    return save_table(statements, output)
 
 
 def balance_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -129,8 +130,7 @@ def txn_repair_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store balances and quarantine, then merge in the records whose time can be repaired."""
     store = Store(spark, work_folder(spark, "balances"))
     with store.commit() as commit:
-        accepted = transaction_intake.sort_records(commit, _log(spark, sf_dir))
-        balance_keeper.add_transactions(commit, accepted)
+        transaction_intake.book_records(commit, _log(spark, sf_dir))
     transaction_intake.replay_quarantine(store)
     repaired = store.read(transaction_intake.REPAIRED).groupBy("customer").count()
     return (
@@ -145,6 +145,12 @@ def bank_balance_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_replayed(BalanceKeeper, spark, transactions=_log(spark, sf_dir)).balances()
 
 
+def bank_balance_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the balance keeper, then look customers up in the state that Spark has saved for it."""
+    keeper = run_in_place(BalanceKeeper, spark, sf_dir, transactions=TRANSACTIONS)
+    return keeper.lookup(LOOKUP_CUSTOMERS)
+
+
 def bank_balance_changelog_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the state after every transaction from a stream, with a restart; return the log."""
     return run_replayed(BalanceChangelog, spark, transactions=_log(spark, sf_dir)).steps()

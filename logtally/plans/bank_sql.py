@@ -27,6 +27,12 @@ BALANCE_RECORDS = f"SELECT customer AS msg_key, {_STATE_JSON} AS msg_value FROM
 
 PUBLISHED_BALANCES = f"SELECT *, {_STATE_JSON} AS balance_json FROM ({BALANCES})"
 
+BALANCE_LOOKUPS = f"""
+SELECT lookup_key, n_txns, balance, last_time
+FROM (SELECT unnest(['quorvane_pay', 'tavmireth', 'TAVMIRETH', 'never seen', '']) AS lookup_key)
+LEFT JOIN ({BALANCES}) ON customer = lookup_key
+"""
+
 BALANCE_STEPS = f"""
 WITH {TRANSACTIONS}, {_STEPS}
 SELECT partition_no, log_offset, customer, n_txns, balance,

@@ -35,20 +35,20 @@ def fav_filter_allowed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return valid.select(*POSITION, "msg_value", "color")
 
 
-def fav_user_color_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fav_user_color_log(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the valid votes as a log keyed by user. It keeps no state, so repeats stay."""
-    return save_table(_votes(spark, sf_dir), work_folder(spark, "vote-log"))
+    return save_table(_votes(spark, sf_dir), output)
 
 
-def fav_vote_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fav_vote_rejects(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine each record that the colour counter drops, with the reason."""
     rejects = colors.rejects(read_archive(spark, sf_dir, VOTES)).distinct()
-    return save_table(rejects, work_folder(spark, "vote-rejects"))
+    return save_table(rejects, output)
 
 
-def fav_user_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fav_user_table(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the table of each user's current favourite colour."""
-    return save_table(colors.favorites(_votes(spark, sf_dir)), work_folder(spark, "favorites"))
+    return save_table(colors.favorites(_votes(spark, sf_dir)), output)
 
 
 def fav_color_count(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,10 +76,10 @@ def fav_color_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return colors.project_shares(colors.moves(_votes(spark, sf_dir)), 20)
 
 
-def next_color_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def next_color_model(spark: SparkSession, sf_dir: str, model: str | None = None) -> DataFrame:
     """Hide each user's last vote, learn and save a model from the others, and predict it."""
     visible, hidden = hold_out_last(_votes(spark, sf_dir))
-    visible, folder = reusable(visible), work_folder(spark, "next-color-model")
+    visible, folder = reusable(visible), model or work_folder(spark, "next-color-model")
     NextColorModel.fit(visible).save(spark, folder)
     predicted = NextColorModel.load(spark, folder).predict(visible)
     actual = hidden.select("user_name", F.col("color").alias("actual_color"))
@@ -114,7 +114,7 @@ def fav_color_changelog_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fav_color_reset_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the colour counter, reset it, replay with more colours allowed, and compare the counts."""
+    """Run the colour counter, reset it, replay with more colours allowed; compare the counts."""
     first = run_in_place(ColorCounter, spark, sf_dir, votes=VOTES)
     before = first.counts()
     second = ColorCounter(spark, first.settings, allowed=MORE_COLORS)

@@ -17,7 +17,7 @@ from logtally.sources.store import save_table
 from logtally.streaming.replay import archive_source, run_replayed
 
 
-def customer_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
+def customer_overview(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write one row per user with profile, favourite colour, balance and purchases."""
     overview = customers.overview(
         profiles.user_table(read_archive(spark, sf_dir, PROFILES)),
@@ -25,7 +25,7 @@ def customer_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
         balances.balances(_transactions(spark, sf_dir, "amount", "txn_time")),
         enrichment.purchase_times(read_archive(spark, sf_dir, PURCHASES)),
     )
-    return save_table(overview, work_folder(spark, "customer-overview"))
+    return save_table(overview, output)
 
 
 def active_users_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,10 +39,10 @@ def gift_circles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return customers.circles(enrichment.as_purchases(read_archive(spark, sf_dir, PURCHASES)))
 
 
-def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, sf_dir: str, model: str | None = None) -> DataFrame:
     """Learn and save four segments of customers, and assign each customer by the saved model."""
     features = materialize(customer_features(_transactions(spark, sf_dir, "amount")))
-    folder = work_folder(spark, "segment-model")
+    folder = model or work_folder(spark, "segment-model")
     SegmentModel.fit(features).save(spark, folder)
     return SegmentModel.load(spark, folder).assign(features)
 

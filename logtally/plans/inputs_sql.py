@@ -96,7 +96,7 @@ readings AS (
                + to_milliseconds(rpad(written.fraction, 3, '0')::INT) AS local_time,
            CASE WHEN amount_type = 'BOOLEAN' AND amount_text = 'true' THEN 1
                 WHEN regexp_full_match(amount_text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-                THEN coalesce(try_cast(trunc(try_cast(amount_text AS DECIMAL(38, 18))) AS BIGINT), 0)
+                THEN coalesce(try(trunc(amount_text::DECIMAL(38, 18))::BIGINT), 0)
                 ELSE 0 END AS amount
     FROM time_parts
 ),

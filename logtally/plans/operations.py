@@ -102,4 +102,4 @@ def _inputs(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame | Source]:
 
 
 def _main_applications(spark: SparkSession, feed: Replay) -> list[Application]:
-    return [create(spark, job, feed.settings(app_id=job)) for job in MAIN_JOBS]
+    return [create(spark, job, feed.settings(job)) for job in MAIN_JOBS]

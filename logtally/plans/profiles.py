@@ -30,15 +30,17 @@ def profile_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiles.changes(_log(spark, sf_dir))
 
 
-def profile_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+def profile_history(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the versions of each user's profile, with when each began and ended."""
     history = profiles.version_history(_log(spark, sf_dir))
-    return save_table(history, work_folder(spark, "profile-history"))
+    return save_table(history, output)
 
 
-def profile_log_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+def profile_log_compaction(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write a copy of the log with only the newest record per key and the recent deletes."""
-    return save_table(profiles.compact(_log(spark, sf_dir)), work_folder(spark, "compacted-log"))
+    return save_table(profiles.compact(_log(spark, sf_dir)), output)
 
 
 def profile_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def enrich_inner(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def enrich_left(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each purchase with its buyer's current profile, keeping buyers without one."""
-    return _flagged(enrichment.with_profile(_purchases(spark, sf_dir), latest_by_key(spark, sf_dir)))
+    users = latest_by_key(spark, sf_dir)
+    return _flagged(enrichment.with_profile(_purchases(spark, sf_dir), users))
 
 
 def enrich_by_value_key(spark: SparkSession, sf_dir: str) -> DataFrame:

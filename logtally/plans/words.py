@@ -32,10 +32,10 @@ def word_rekey(spark: SparkSession, sf_dir: str) -> DataFrame:
     return keyed.select(*POSITION, "msg_ts", "word_pos", "word")
 
 
-def word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+def word_count(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the table of word totals from the whole log."""
     totals = words.count_words(words.occurrences(read_archive(spark, sf_dir, LINES)))
-    return save_table(totals, work_folder(spark, "word-totals"))
+    return save_table(totals, output)
 
 
 def word_count_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from logtally.operators.keyed import PREVIOUS, Combine, last_by_key
 from logtally.operators.lookup import narrow_to_keys
-from logtally.sources.files import create_marker, names_descending
+from logtally.sources.files import create_marker, names_descending, work_folder
 from logtally.sources.records import few_rows
 
 VERSION = "commit_no"
@@ -186,9 +186,13 @@ class Commit:
         return f"{self.store.root}/{table.name}/{self.name}.{kind}"
 
 
-def save_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a result table, replacing an earlier one as a whole, and return it as read back."""
-    with Store(rows.sparkSession, folder).commit() as commit:
+def save_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write a result table, replacing an earlier one as a whole, and return it as read back.
+
+    Without a `folder`, the table goes to a new work folder.
+    """
+    spark = rows.sparkSession
+    with Store(spark, folder or work_folder(spark, "table")).commit() as commit:
         return commit.replace(Table(_RESULT, rows.schema.toDDL()), rows)
 
 

@@ -15,7 +15,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from threading import Event
+from threading import Event, Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,8 @@ from logtally.sources.connectors import OutputLog, Sink, Source
 from logtally.sources.files import create_marker, last_name
 from logtally.sources.store import Commit, Store
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Used unless the session says otherwise: state on disk, checkpointed as changes only.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,6 +36,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Held while a session carries the settings of a query that is about to start.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -77,7 +82,7 @@ class Batch:
         self._sink.publish(log, records, self.commit.version)
 
     def pin(self, store: Store) -> Store:
-        """A snapshot of a store that someone else writes, the same in every attempt of the batch."""
+        """A snapshot of another query's store, the same in every attempt of the batch."""
         folder = f"{self._pins}/{self.commit.version // 1_000}/{self.commit.version}"
         version = last_name(store.spark, folder)
         if version is None:
@@ -103,17 +108,23 @@ class Application(ABC):
             raise ValueError(f"{self.job} needs the inputs {', '.join(missing)}")
         self.spark = spark
         self.settings = settings
-        self.queries: dict[str, StreamingQuery] = {}
+        # Every query since the last start, with its name; one that has ended may have a successor.
+        self.started: list[tuple[str, StreamingQuery]] = []
         self._stop_requests_at_start = 0
 
     @abstractmethod
     def _start_queries(self) -> None:
         """Start the job's queries, with `_each_batch` or `_start`."""
 
+    @property
+    def queries(self) -> dict[str, StreamingQuery]:
+        """The latest query of each name."""
+        return dict(self.started)
+
     def start(self) -> None:
         """Start from the earliest record, or resume where the last run stopped."""
         self._claim_id()
-        self.queries = {}
+        self.started = []
         self._stop_requests_at_start = self._stop_requests()
         with ExitStack() as on_failure:
             on_failure.callback(self.stop, 0)
@@ -175,6 +186,10 @@ class Application(ABC):
         """The checkpoint folder of a query."""
         return f"{self._query_folder(query_name)}/checkpoint"
 
+    def _saved_state(self, query_name: str) -> DataFrame:
+        """The ``key`` and ``value`` of each group in the last aggregate of a query."""
+        return self.spark.read.format("statestore").load(self.checkpoint(query_name))
+
     def _records(self, input_name: str) -> DataFrame:
         """An input as a stream that reports its newest record's time with each batch."""
         records = self.settings.inputs[input_name].records(self.spark)
@@ -219,16 +234,13 @@ class Application(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=settings.interval)
-        conf = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        if settings.partitions:
-            conf["spark.sql.shuffle.partitions"] = str(settings.partitions)
-        # A query copies the session's settings as it starts.
-        with _session_settings(self.spark, conf):
-            self.queries[query_name] = writer.start(
+        with _query_settings(self.spark, settings.partitions):
+            query = writer.start(
                 queryName=f"{settings.app_id}/{query_name}",
                 checkpointLocation=self.checkpoint(query_name),
             )
-        return self.queries[query_name]
+        self.started.append((query_name, query))
+        return query
 
     def _claim_id(self) -> None:
         """Make sure that the id is not running and has never been another job's."""
@@ -280,7 +292,12 @@ def running(*applications: Application) -> Iterator[None]:
         yield
 
 
-def serve(applications: Sequence[Application], shutdown: Event, poll_seconds: float = 1) -> None:
+def serve(
+    applications: Sequence[Application],
+    shutdown: Event,
+    on_poll: Callable[[], None] = lambda: None,
+    poll_seconds: float = 1,
+) -> None:
     """Run applications until `shutdown` is set, or each has caught up or was asked to stop.
 
     If a query fails, all applications are stopped and its error is raised.
@@ -296,21 +313,21 @@ def serve(applications: Sequence[Application], shutdown: Event, poll_seconds: fl
                 for query in application.queries.values():
                     if error := query.exception():
                         raise error
+            on_poll()
 
 
 @contextmanager
-def _session_settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's settings during a block. A query copies them as it starts."""
+    with _STARTING, ExitStack() as restore:
+        for key, value in _STATE_DEFAULTS.items():
+            if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
+                restore.callback(spark.conf.unset, key)
+        if partitions:
+            restore.callback(spark.conf.set, _PARTITIONS, spark.conf.get(_PARTITIONS))
+            spark.conf.set(_PARTITIONS, partitions)
+        yield
 
 
 def _last_batch_id(query: StreamingQuery) -> int | None:

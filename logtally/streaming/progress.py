@@ -1,7 +1,10 @@
 """Monitoring: what the queries of running applications have done lately."""
 
-from collections.abc import Iterator
+import json
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
+from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,16 +28,41 @@ def progress_report(spark: SparkSession, *applications: Application) -> DataFram
     the query's own tables. Spark remembers ``spark.sql.streaming.numRecentProgressUpdates``
     updates per query.
     """
-    rows = [row for application in applications for row in _batches(application)]
+    rows = [row for application in applications for row in recent_batches(application)]
     return few_rows(spark, rows, PROGRESS_SCHEMA)
 
 
-def _batches(application: Application) -> Iterator[dict]:
-    for name, query in application.queries.items():
+class ProgressLog:
+    """Writes each batch of some applications once, as a line of JSON, whenever it is called."""
+
+    def __init__(self, applications: Sequence[Application], out: TextIO):
+        self._applications = applications
+        self._out = out
+        self._written: dict[str, dict[str, int]] = defaultdict(dict)
+
+    def __call__(self) -> None:
+        for application in self._applications:
+            written = self._written[application.settings.app_id]
+            for batch in recent_batches(application, after=written):
+                print(json.dumps(batch, default=datetime.isoformat), file=self._out, flush=True)
+                written[batch["query_name"]] = batch["batch_id"]
+
+
+def recent_batches(
+    application: Application, after: Mapping[str, int] | None = None
+) -> Iterator[dict]:
+    """The rows of `progress_report`; with `after`, only those past each query's batch number."""
+    for name, query in application.started:
+        known = (after or {}).get(name, -1)
+        batches = [
+            batch
+            for batch in query.recentProgress
+            if batch.batchId > known and "addBatch" in batch.durationMs
+        ]
+        if not batches:
+            continue
         table_bytes = folder_bytes(application.spark, application.store(name).root)
-        for batch in query.recentProgress:
-            if "addBatch" not in batch.durationMs:
-                continue
+        for batch in batches:
             started_at = datetime.fromisoformat(batch.timestamp)
             duration_ms = batch.durationMs["triggerExecution"]
             ended_ms = int(started_at.timestamp() * 1000) + duration_ms

@@ -7,6 +7,7 @@ stream. So applications get the records in log order, in batches that are proces
 """
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
@@ -23,6 +24,9 @@ from logtally.streaming.application import Application, Settings, running
 
 MIN_SLICES = 3
 
+# An archive in log order gives each slice few files. Small row groups let many tasks share one.
+_ROW_GROUP_BYTES = 4 * MEBIBYTE
+
 App = TypeVar("App", bound=Application)
 
 
@@ -49,13 +53,14 @@ class Replay:
             if len(self.slices) > MIN_SLICES:
                 # Otherwise every task could write a small file for every slice.
                 sliced = sliced.hint("rebalance", "slice")
-            sliced.write.partitionBy("slice").parquet(f"{scratch}/{name}/waiting")
+            writer = sliced.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.partitionBy("slice").parquet(f"{scratch}/{name}/waiting")
             files.make_folder(spark, f"{scratch}/{name}/arrived")
             self._sources[name] = FolderSource(f"{scratch}/{name}/arrived")
 
-    def settings(self, app_id: str) -> Settings:
-        """Settings that read this replay and keep output and state in a new work folder."""
-        return _settings(self._spark, app_id, self._sources, self._home, self._size)
+    def settings(self, job: str) -> Settings:
+        """Settings that read this replay under a new id, with output and state in a work folder."""
+        return _settings(self._spark, job, self._sources, self._home, self._size)
 
     def deliver(self, slice_no: int, *names: str) -> None:
         """Let one of the `slices` of the named logs arrive; by default of all logs."""
@@ -113,13 +118,13 @@ def archive_source(spark: SparkSession, folder: str, name: str) -> FolderSource:
 
 
 def _settings(
-    spark: SparkSession, app_id: str, sources: Mapping[str, Source], home: str, size: int
+    spark: SparkSession, job: str, sources: Mapping[str, Source], home: str, size: int
 ) -> Settings:
     # One partition per MiB until every core has one; then one per 64 MiB of a batch.
     cores = spark.sparkContext.defaultParallelism
     batch_size = min(size, batch_bytes(spark))
     partitions = max(min(size // MEBIBYTE + 1, cores), math.ceil(batch_size / (64 * MEBIBYTE)))
-    output = FolderSink(f"{home}/output")
+    app_id, output = f"{job}-{uuid.uuid4().hex[:8]}", FolderSink(f"{home}/output")
     return Settings(app_id, sources, output, f"{home}/state", partitions=partitions)
 
 
