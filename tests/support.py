@@ -54,6 +54,12 @@ def arrive(folder: Path, *records: dict, schema: str = RECORD_SCHEMA) -> None:
     write_rows(folder / f"{uuid4().hex}.parquet", records, schema)
 
 
+def read_records(archive: str, name: str) -> list[dict]:
+    """The records of an archived log, each once."""
+    rows = pq.read_table(f"{archive}/{name}.parquet").to_pylist()
+    return list({tuple(row.values()): row for row in rows}.values())
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """All rows as tuples, sorted with nulls first, and with times in UTC."""
     table = _sorted((frame.select(*columns) if columns else frame).toArrow())
