@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logtally.domain.colors import ALLOWED_COLORS, favorites
 from logtally.operators.lookup import lookup_join
 from logtally.operators.scan import max_before, running_sum, scan
-from logtally.operators.sizing import materialize
+from logtally.operators.sizing import materialize, reusable
 from logtally.sources.records import POSITION, few_rows, in_log_order
 from logtally.sources.store import load_table, save_table
 
@@ -20,12 +20,15 @@ from logtally.sources.store import load_table, save_table
 _SMOOTHING = (0.5, 1.0, 1.5, 2.0, 3.0, 4.5, 7.0, 12.0, 25.0)
 _STICKINESS = (0.0, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.55, 0.7, 0.85, 0.95)
 
+# Training scales longer histories down to this many votes, which bounds the number of cases.
+_LONG_HISTORY = 200
+
 _MODEL_SCHEMA = "first_shares array<double>, smoothing double, stickiness double"
 
 
 def hold_out_last(votes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split votes, each taken once, into all but each user's last one, and those last ones."""
-    last = favorites(votes)
+    last = reusable(favorites(votes))
     last_at = last.select("user_name", in_log_order().alias("last_at"))
     unique = votes.select(*POSITION, "user_name", "color").distinct()
     marked = lookup_join(unique, last_at, ["user_name"], "inner")
@@ -47,8 +50,8 @@ class NextColorModel:
         A vote counts less the longer its history is, so that a few heavy voters do not decide.
         """
         cases = materialize(_cases(votes))
-        n_before, n_votes = F.col("n_before"), F.col("n_votes")
-        firsts = dict(cases.where(n_before == 0).select("color_no", n_votes).collect())
+        n_before = F.col("n_before")
+        firsts = dict(cases.where(n_before == 0).select("color_no", "weight").collect())
         total = sum(firsts.values()) + len(ALLOWED_COLORS)
         shares = [(firsts.get(no, 0) + 1) / total for no in range(len(ALLOWED_COLORS))]
 
@@ -65,7 +68,7 @@ class NextColorModel:
             .withColumn("smoothing", F.explode(F.lit(list(_SMOOTHING))))
             .withColumn("stickiness", F.explode(F.lit(list(_STICKINESS))))
             .groupBy("smoothing", "stickiness")
-            .agg(F.sum(-F.ln(chance) * n_votes / n_before).alias("loss"))
+            .agg(F.sum(-F.ln(chance) * F.col("weight")).alias("loss"))
             .orderBy("loss", "smoothing", "stickiness")
             .first()
         )
@@ -107,14 +110,16 @@ def _chance(
 
 
 def _cases(votes: DataFrame) -> DataFrame:
-    """The votes counted by all that the model sees of them and of their history."""
+    """The ``weight`` of the votes, grouped by what the model sees of them and of their history."""
     color = F.col("color")
     so_far = {f"n_{name}": running_sum((color == name).cast("int")) for name in ALLOWED_COLORS}
     scanned = scan(votes, ["user_name"], before=max_before(in_log_order("color")), **so_far)
     color_no = (F.array_position(F.lit(list(ALLOWED_COLORS)), color) - 1).cast("int")
+    n_same, n_before = F.get(F.array(*so_far), color_no) - 1, sum(map(F.col, so_far)) - 1
+    scale = _LONG_HISTORY / F.greatest(n_before, F.lit(_LONG_HISTORY))
     return scanned.groupBy(
         color_no.alias("color_no"),
-        (F.get(F.array(*so_far), color_no) - 1).alias("n_same"),
-        (sum(map(F.col, so_far)) - 1).alias("n_before"),
+        F.rint(n_same * scale).alias("n_same"),
+        F.rint(n_before * scale).alias("n_before"),
         color.eqNullSafe(F.col("before.color")).alias("is_repeat"),
-    ).agg(F.count("*").alias("n_votes"))
+    ).agg(F.sum(1 / F.greatest(n_before, F.lit(1))).alias("weight"))

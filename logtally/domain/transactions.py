@@ -18,7 +18,6 @@ from logtally.functions.instants import (
 )
 from logtally.functions.json_values import is_parsed, parse_object, quote_numbers, whole_part
 from logtally.functions.text import first_piece
-from logtally.operators.sizing import spread
 from logtally.sources.records import POSITION, has_key_and_value
 
 OK = "ok"
@@ -75,7 +74,7 @@ def transactions(log: DataFrame, *columns: str | Column) -> DataFrame:
 
     Parsing comes first, so that only the few typed columns are shuffled to drop redeliveries.
     """
-    parsed = parse_transactions(spread(log, *POSITION)).where(is_ok())
+    parsed = parse_transactions(log).where(is_ok())
     return parsed.select(*POSITION, "customer", *columns).distinct()
 
 

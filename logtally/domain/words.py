@@ -11,7 +11,6 @@ from logtally.functions.instants import SECONDS_PER_HOUR, interval_start, utc_da
 from logtally.functions.text import split_words
 from logtally.operators.ranking import top_per_group
 from logtally.operators.scan import running_count, scan
-from logtally.operators.sizing import spread
 from logtally.operators.sketches import distinct_sketch
 from logtally.sources.records import LOG_ORDER, POSITION
 
@@ -87,9 +86,7 @@ def count_document_words(documents: DataFrame, text: str, group: str) -> DataFra
     """Per `group` and word: its ``occurrences`` and the ``n_documents`` that hold it."""
     # A document's distinct words are listed ahead of all its words. So both numbers are plain
     # counts, and no pair of document and word is shuffled.
-    split = spread(documents.select(group, text)).select(
-        group, split_words(F.lower(text)).alias("words")
-    )
+    split = documents.select(group, split_words(F.lower(text)).alias("words"))
     # Exploding an expression, not a column, keeps Spark from inferring a filter for empty lists,
     # which would split every text a second time while scanning.
     entry = F.posexplode(F.concat("once", "words")).alias("entry_no", "word")

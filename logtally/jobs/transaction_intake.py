@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logtally.domain.transactions import OK, SKIPPED, is_ok, parse_transactions, quarantined
 from logtally.jobs.balance_keeper import add_transactions
-from logtally.operators.sizing import materialize, spread
+from logtally.operators.sizing import materialize
 from logtally.sources.files import scratch_folder
 from logtally.sources.records import POSITION
 from logtally.sources.store import Commit, Store, Table
@@ -24,7 +24,7 @@ def sort_records(commit: Commit, log: DataFrame) -> DataFrame:
 
     Returns the added transactions. This is also a step for `catch_up`.
     """
-    parsed = parse_transactions(spread(log.select(*POSITION, "msg_key", "msg_value"), *POSITION))
+    parsed = parse_transactions(log.select(*POSITION, "msg_key", "msg_value"))
     # Only the quarantine needs the raw text, so the transactions leave it behind.
     raw = {name: F.when(~is_ok(), F.col(name)) for name in ("msg_key", "msg_value")}
     with scratch_folder(log.sparkSession, "parsed") as scratch:

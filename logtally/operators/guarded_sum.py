@@ -1,13 +1,14 @@
 """A running sum that refuses every amount that would take it below zero.
 
 The rule depends on the sum so far, so it is no aggregate: each key's amounts must be folded in
-order. A hot key is cut into chunks that are folded side by side from *guessed* opening sums.
-The guesses are then corrected from the results, and the chunks whose opening changed are folded
-again, until each chunk opens with what the one before it closed with. That state is the
-sequential result.
-
-Each pass settles at least one more chunk of every key, and usually most of them: a chunk that
-refused nothing passes a correction straight through to the next.
+order. A hot key is cut into chunks that are folded side by side from *guessed* opening sums. A
+fold also finds how far its opening may be off without changing what it refuses. If the net
+changes of the chunks before it add up to an opening in that range, and the same holds for all of
+them, it is the sequential result. Chunks that fail this test are folded again from better guesses.
+
+Two passes are enough for a sum that moves away from zero, or that keeps returning to it and
+thereby forgets its opening. Where guessing does not work, each pass still settles a growing, but
+bounded, run of chunks from the first one whose opening is known.
 """
 
 from collections.abc import Sequence
@@ -17,10 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.operators.hot_keys import CHUNK, IS_HOT, cut_hot_keys
-from logtally.operators.sizing import fits_broadcast, materialize
+from logtally.operators.sizing import chunk_rows, materialize
 from logtally.sources.files import scratch_folder
 from logtally.sources.records import LOG_ORDER, POSITION
 
+# The longest run of chunks that is folded in one piece, in multiples of `chunk_rows`.
+_LONGEST_RUN = 64
+
 
 def guarded_sum(
     rows: DataFrame,
@@ -31,12 +35,12 @@ def guarded_sum(
     identity: Sequence[str] = POSITION,
 ) -> DataFrame:
     """Per key: ``n_applied``, ``n_refused``, the final ``balance`` and the ``refused_amount``."""
-    in_order = F.sort_array(F.collect_list(F.struct(*order, amount)))[amount].alias("amounts")
+    amounts = _in_order(order, amount).alias("amounts")
     chunked = cut_hot_keys(rows, keys, order, identity)
     if chunked is None:
-        folded = _fold(rows.groupBy(*keys).agg(in_order, _zero().alias("opening")))
+        folded = _fold(rows.groupBy(*keys).agg(amounts, _zero().alias("opening")))
     else:
-        chunks = materialize(chunked.groupBy(*keys, CHUNK, IS_HOT).agg(in_order))
+        chunks = materialize(chunked.groupBy(*keys, CHUNK, IS_HOT).agg(amounts))
         whole_keys = chunks.where(~F.col(IS_HOT)).drop(IS_HOT).withColumn("opening", _zero())
         folded = _fold(whole_keys).unionByName(_settle(chunks.where(IS_HOT).drop(IS_HOT), keys))
     return folded.groupBy(*keys).agg(
@@ -48,52 +52,83 @@ def guarded_sum(
 
 
 def _fold(chunks: DataFrame) -> DataFrame:
-    """Replace each chunk's ``amounts`` by what they make of its ``opening``."""
+    """Replace each chunk's ``amounts`` by what they make of its ``opening``.
+
+    ``lowest`` is the smallest sum reached, and ``nearest_miss`` the greatest of the negative sums
+    that refused amounts would have given.
+    """
+
+    def state(*values: Column) -> Column:
+        names = ("closing", "lowest", "n_refused", "refused_amount", "nearest_miss")
+        return F.struct(*(value.alias(name) for name, value in zip(names, values, strict=True)))
 
-    def state(closing: Column, n_refused: Column, refused: Column) -> Column:
-        return F.struct(
-            closing.alias("closing"), n_refused.alias("n_refused"), refused.alias("refused_amount")
+    def step(old: Column, amount: Column) -> Column:
+        total = old.closing + amount
+        lowest, miss = F.least(old.lowest, total), F.greatest(old.nearest_miss, total)
+        applied = state(total, lowest, old.n_refused, old.refused_amount, old.nearest_miss)
+        refused = state(
+            old.closing, old.lowest, old.n_refused + 1, old.refused_amount + amount, miss
         )
+        return F.when(total >= 0, applied).otherwise(refused)
 
-    def step(so_far: Column, amount: Column) -> Column:
-        applied = state(so_far.closing + amount, so_far.n_refused, so_far.refused_amount)
-        refused = state(so_far.closing, so_far.n_refused + 1, so_far.refused_amount + amount)
-        return F.when(so_far.closing + amount >= 0, applied).otherwise(refused)
+    opening = F.col("opening")
+    start = state(opening, opening, _zero(), _zero(), F.lit(None).cast("bigint"))
+    result = F.inline(F.array(F.aggregate("amounts", start, step)))
+    return chunks.select("*", F.size("amounts").alias("n_amounts"), result).drop("amounts")
 
-    result = F.aggregate("amounts", state(F.col("opening"), _zero(), _zero()), step)
-    folded = chunks.select("*", F.size("amounts").alias("n_amounts"), F.inline(F.array(result)))
-    return folded.drop("amounts")
+
+def _holds_from(opening: Column) -> Column:
+    """Whether a fold would refuse the very same amounts from another opening."""
+    less, miss = F.col("opening") - opening, F.col("nearest_miss")
+    return (less <= F.col("lowest")) & (miss.isNull() | (less > miss))
 
 
 def _settle(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold the chunks of hot keys until their openings agree with the closings before them."""
-    chunk_key, guess = [*keys, CHUNK], F.col("guess")
-    is_settled = guess == F.col("opening")
-    with scratch_folder(chunks.sparkSession, "guarded-sum") as scratch:
+    """Fold the chunks of hot keys until each holds from the net changes before it."""
+    spark = chunks.sparkSession
+    with scratch_folder(spark, "guarded-sum") as scratch:
         folded = _fold(chunks.withColumn("opening", _zero()))
         for pass_no in count():
-            guessed = folded.withColumn("guess", _next_opening(keys))
-            guessed = materialize(guessed, f"{scratch}/{pass_no}")
-            reopened = guessed.where(~is_settled).select(*chunk_key, guess.alias("opening"))
+            run_length = chunk_rows(spark) * min(4**pass_no, _LONGEST_RUN)
+            planned = materialize(_plan_refolds(folded, keys, run_length), f"{scratch}/{pass_no}")
+            kept = planned.where(F.col("run").isNull()).select(*folded.columns)
+            reopened = planned.dropna(subset="run").select(*keys, CHUNK, "run", "guess")
             if reopened.isEmpty():
-                return materialize(guessed.drop("guess"))
-            if fits_broadcast(reopened):
-                reopened = F.broadcast(reopened)
-            refolded = _fold(chunks.join(reopened, chunk_key))
-            folded = guessed.where(is_settled).drop("guess").unionByName(refolded)
+                return materialize(kept)
+            runs = chunks.join(reopened, [*keys, CHUNK]).groupBy(*keys, "run")
+            runs = runs.agg(
+                F.flatten(_in_order([CHUNK], "amounts")).alias("amounts"),
+                F.min_by("guess", CHUNK).alias("opening"),
+            )
+            folded = kept.unionByName(_fold(runs.withColumnRenamed("run", CHUNK)))
 
 
-def _next_opening(keys: Sequence[str]) -> Column:
-    """The closing of the last chunk that refused something, plus the net change since then.
+def _plan_refolds(folded: DataFrame, keys: Sequence[str], run_length: int) -> DataFrame:
+    """Add a better ``guess`` of each opening, and the ``run`` to fold the chunk again in, if any.
 
-    Refusals happen near zero, where the sum forgets its opening, so such a closing is likely
-    to stand. A chunk without refusals is likely to keep its net change instead.
+    A chunk that refused something and no longer holds was near zero, so its closing is likely to
+    stand. Any other chunk is likely to keep its net change instead.
     """
-    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    net_before = F.coalesce(F.sum(F.col("closing") - F.col("opening")).over(earlier), _zero())
-    anchor = F.when(F.col("n_refused") > 0, F.col("opening") - net_before)
-    last_anchor = F.coalesce(F.last(anchor, ignorenulls=True).over(earlier), _zero())
-    return F.greatest(last_anchor + net_before, _zero())
+    so_far = Window.partitionBy(*keys).orderBy(CHUNK)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    opening, net_before, first_wrong = map(F.col, ("opening", "net_before", "first_wrong"))
+    is_wrong = ~_holds_from(net_before)
+
+    anchor = F.when(is_wrong & (F.col("n_refused") > 0), opening - net_before)
+    correction = F.coalesce(F.last(anchor, ignorenulls=True).over(earlier), _zero())
+    ahead = F.sum(F.when(first_wrong.isNotNull(), F.col("n_amounts"))).over(so_far)
+    run = F.when(ahead <= run_length, first_wrong).when(~_holds_from(F.col("guess")), F.col(CHUNK))
+    net = F.sum(F.col("closing") - opening).over(earlier)
+    return (
+        folded.withColumn("net_before", F.coalesce(net, _zero()))
+        .withColumn("first_wrong", F.min(F.when(is_wrong, F.col(CHUNK))).over(so_far))
+        .withColumn("guess", F.greatest(net_before + correction, _zero()))
+        .withColumn("run", run)
+    )
+
+
+def _in_order(order: Sequence[str], value: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*order, value)))[value]
 
 
 def _zero() -> Column:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.operators.sizing import chunk_rows, fits_one_task
+from logtally.operators.sizing import chunk_rows, estimated_rows, fits_one_task
 
 PROBES_PER_CHUNK = 8
 MAX_PROBES = 2_000_000
@@ -25,6 +25,7 @@ IS_HOT = "_is_hot"
 N_SALTS = "_n_salts"
 
 _KEY_HASH = "_key_hash"
+_CHUNKS_PER_CORE = 16
 
 
 def cut_hot_keys(
@@ -82,7 +83,7 @@ def _probes(
     rows: DataFrame, keys: Sequence[str], identity: Sequence[str], *columns: Column
 ) -> DataFrame:
     draw = F.xxhash64(*identity)
-    rows_per_chunk = max(chunk_rows(rows.sparkSession), PROBES_PER_CHUNK)
+    rows_per_chunk = max(_rows_per_chunk(rows), PROBES_PER_CHUNK)
     highest_draw = -(2**63) + (2**64 - 1) * PROBES_PER_CHUNK // rows_per_chunk
     return (
         rows.where(draw <= highest_draw)
@@ -92,6 +93,16 @@ def _probes(
     )
 
 
+def _rows_per_chunk(rows: DataFrame) -> int:
+    """`chunk_rows`, but fewer to keep all cores busy and more to stay near `MAX_PROBES`."""
+    spark, total = rows.sparkSession, estimated_rows(rows)
+    usual = chunk_rows(spark)
+    if total is None:
+        return usual
+    balanced = total // (_CHUNKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return max(min(usual, balanced), usual // 10, total * PROBES_PER_CHUNK // MAX_PROBES)
+
+
 def _with_plan(rows: DataFrame, keys: Sequence[str], plan: DataFrame) -> DataFrame:
     planned = rows.join(F.broadcast(plan), F.xxhash64(*keys) == F.col(_KEY_HASH), "left")
     return planned.drop(_KEY_HASH)

@@ -13,12 +13,13 @@ BROADCAST_BYTES = "spark.logtally.broadcastBytes"
 BATCH_BYTES = "spark.logtally.batchBytes"
 
 _STORED_BYTES_PER_ROW = 64
+_BEYOND_ANY_TABLE = 1 << 55
 _ROW_GROUP_BYTES = 128 * MEBIBYTE
 _SMALLEST_TASK_BYTES = MEBIBYTE // 2
 
 
 def chunk_rows(spark: SparkSession) -> int:
-    """About how many rows of one key a task should get."""
+    """About how many rows of one key a task can take without holding up the others."""
     return _setting(spark, CHUNK_ROWS, 200_000)
 
 
@@ -38,6 +39,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def estimated_rows(rows: DataFrame) -> int | None:
+    """Roughly how many records a DataFrame reads; None if its source does not tell its size."""
+    size = input_bytes(rows)
+    return size // _STORED_BYTES_PER_ROW if size < _BEYOND_ANY_TABLE else None
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the whole input is no larger than one chunk, so that no key of it can be hot."""
     return input_bytes(rows) <= chunk_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
@@ -52,13 +59,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Share a few small files between the cores; each may be one row group, read by one task."""
+def spread(rows: DataFrame) -> DataFrame:
+    """Share the scan of a few small Parquet files between the cores.
+
+    Each of them may be one row group, which only one task can read. Larger inputs stay as they are.
+    """
     size = input_bytes(rows)
     tasks = min(size // _SMALLEST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
     if size > _ROW_GROUP_BYTES or tasks < 2 * max(len(rows.inputFiles()), 1):
         return rows
-    return rows.repartition(tasks, *columns)
+    # Unlike a round robin, this needs no sort to send each row the same way in a retry.
+    return rows.repartition(tasks, "_metadata.row_index")
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -17,11 +17,12 @@ from logtally.jobs.balance_keeper import (
 )
 from logtally.jobs.catch_up import catch_up_fully, committed_offsets, merge_action, processed
 from logtally.jobs.producer import TRANSACTIONS_LOG, produce
+from logtally.operators.sizing import spread
 from logtally.sources.connectors import FolderSink
 from logtally.sources.files import work_folder
 from logtally.sources.records import POSITION, read_archive, read_commits
 from logtally.sources.store import Store, save_table
-from logtally.streaming.replay import run_in_place, run_replayed
+from logtally.streaming.replay import in_any_order, run_in_place, run_replayed
 
 TRANSACTIONS = "bank_transactions"
 LOOKUP_CUSTOMERS = ("quorvane_pay", "tavmireth", "TAVMIRETH", "never seen", "")
@@ -33,7 +34,7 @@ def txn_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sort the records into a typed table and a quarantine; return each record's status."""
     store = Store(spark, work_folder(spark, "transactions"))
     with store.commit() as commit:
-        transaction_intake.sort_records(commit, _log(spark, sf_dir))
+        transaction_intake.sort_records(commit, spread(_log(spark, sf_dir)))
     return transaction_intake.outcomes(store)
 
 
@@ -48,51 +49,51 @@ def txn_generate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bank_balance(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the table of each customer's count, balance and latest time from the whole log."""
-    table = balances.balances(transactions(_log(spark, sf_dir), "amount", "txn_time"))
+    table = balances.balances(_transactions(spark, sf_dir, "amount", "txn_time"))
     return save_table(table, output)
 
 
 def bank_balance_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The final balances in the form in which they are published: customer and JSON state."""
-    table = balances.balances(transactions(_log(spark, sf_dir), "amount", "txn_time"))
+    table = balances.balances(_transactions(spark, sf_dir, "amount", "txn_time"))
     return balance_keeper.as_records(table).select("msg_key", "msg_value")
 
 
 def bank_balance_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every intermediate balance: the customer's state after each transaction."""
-    steps = balances.balance_steps(transactions(_log(spark, sf_dir), "amount", "txn_time"))
+    steps = balances.balance_steps(_transactions(spark, sf_dir, "amount", "txn_time"))
     return steps.select(*POSITION, "customer", *balances.STATE)
 
 
 def bank_balance_no_overdraft(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The balances if withdrawals that the balance does not cover are refused."""
-    return balances.balances_without_overdraft(transactions(_log(spark, sf_dir), "amount"))
+    return balances.balances_without_overdraft(_transactions(spark, sf_dir, "amount"))
 
 
 def bank_daily_statement(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write each customer's daily statements."""
-    statements = balances.daily_statements(transactions(_log(spark, sf_dir), "amount", "txn_time"))
+    statements = balances.daily_statements(_transactions(spark, sf_dir, "amount", "txn_time"))
     return save_table(statements, output)
 
 
 def balance_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's balance trend, and the balance that it gives one week ahead."""
-    return balances.forecast(transactions(_log(spark, sf_dir), "amount", "msg_ts"))
+    return balances.forecast(_transactions(spark, sf_dir, "amount", "msg_ts"))
 
 
 def bank_balance_overflow_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers whose balance a 32-bit balance keeper has published wrongly."""
-    return transaction_checks.overflows(transactions(_log(spark, sf_dir), "amount"))
+    return transaction_checks.overflows(_transactions(spark, sf_dir, "amount"))
 
 
 def txn_amount_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The transactions whose amount is far from what is usual for their customer."""
-    return transaction_checks.amount_outliers(transactions(_log(spark, sf_dir), "amount"))
+    return transaction_checks.amount_outliers(_transactions(spark, sf_dir, "amount"))
 
 
 def txn_amount_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily median and upper quantiles of the amounts."""
-    dated = transactions(_log(spark, sf_dir), "amount", "txn_time")
+    dated = _transactions(spark, sf_dir, "amount", "txn_time")
     return transaction_checks.daily_amount_quantiles(dated, p50=0.5, p90=0.9, p99=0.99)
 
 
@@ -103,7 +104,7 @@ def txn_resends(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def txn_late_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per customer, how many transactions arrive out of time order, and by how much."""
-    return transaction_checks.lateness(transactions(_log(spark, sf_dir), "txn_time"))
+    return transaction_checks.lateness(_transactions(spark, sf_dir, "txn_time"))
 
 
 def bank_balance_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def bank_balance_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
     log, folder = _log(spark, sf_dir), work_folder(spark, "balances")
     output, store = FolderSink(f"{folder}/output"), Store(spark, f"{folder}/tables")
     committed = committed_offsets(read_commits(spark, sf_dir), BalanceKeeper.job, TRANSACTIONS)
-    old = balances.balances(transactions(processed(log, committed), "amount", "txn_time"))
+    old = balances.balances(transactions(processed(spread(log), committed), "amount", "txn_time"))
     output.publish(BALANCES_LOG, balance_keeper.as_records(old), batch_id=0)
 
     published = output.read_last(spark, BALANCES_LOG)
@@ -130,7 +131,7 @@ def txn_repair_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store balances and quarantine, then merge in the records whose time can be repaired."""
     store = Store(spark, work_folder(spark, "balances"))
     with store.commit() as commit:
-        transaction_intake.book_records(commit, _log(spark, sf_dir))
+        transaction_intake.book_records(commit, spread(_log(spark, sf_dir)))
     transaction_intake.replay_quarantine(store)
     repaired = store.read(transaction_intake.REPAIRED).groupBy("customer").count()
     return (
@@ -142,7 +143,8 @@ def txn_repair_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bank_balance_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the balance keeper as a stream, with a restart; return the last published states."""
-    return run_replayed(BalanceKeeper, spark, transactions=_log(spark, sf_dir)).balances()
+    log = in_any_order(spark, sf_dir, TRANSACTIONS)
+    return run_replayed(BalanceKeeper, spark, transactions=log).balances()
 
 
 def bank_balance_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -163,3 +165,7 @@ def balance_alerts_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_archive(spark, sf_dir, TRANSACTIONS)
+
+
+def _transactions(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
+    return transactions(spread(_log(spark, sf_dir)), *columns)

@@ -17,7 +17,7 @@ from logtally.operators.sizing import reusable
 from logtally.sources.files import work_folder
 from logtally.sources.records import POSITION, read_archive, read_commits
 from logtally.sources.store import Store, save_table
-from logtally.streaming.replay import run_in_place, run_replayed
+from logtally.streaming.replay import in_any_order, run_in_place, run_replayed
 
 VOTES = "color_votes"
 LOOKUP_COLORS = ("red", "green", "blue", "Blue", "yellow", "")
@@ -100,7 +100,7 @@ def fav_color_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fav_color_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the colour counter as a stream, with a restart; return the last published counts."""
-    return run_replayed(ColorCounter, spark, votes=read_archive(spark, sf_dir, VOTES)).counts()
+    return run_replayed(ColorCounter, spark, votes=in_any_order(spark, sf_dir, VOTES)).counts()
 
 
 def fav_color_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from logtally.domain import balances, colors, customers, enrichment, profiles
 from logtally.domain.segments import SegmentModel, customer_features
 from logtally.domain.transactions import transactions
 from logtally.jobs.rollups import BalanceByColor, HourlyTierTotals
-from logtally.operators.sizing import materialize
+from logtally.operators.sizing import materialize, spread
 from logtally.plans.bank import TRANSACTIONS
 from logtally.plans.colors import VOTES
 from logtally.plans.profiles import PROFILES
@@ -14,7 +14,7 @@ from logtally.plans.purchases import PURCHASES
 from logtally.sources.files import work_folder
 from logtally.sources.records import read_archive
 from logtally.sources.store import save_table
-from logtally.streaming.replay import archive_source, run_replayed
+from logtally.streaming.replay import archive_source, in_any_order, replay, run_replayed
 
 
 def customer_overview(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -52,22 +52,21 @@ def balance_by_color_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     rollup = run_replayed(
         BalanceByColor,
         spark,
-        transactions=read_archive(spark, sf_dir, TRANSACTIONS),
-        votes=read_archive(spark, sf_dir, VOTES),
+        transactions=in_any_order(spark, sf_dir, TRANSACTIONS),
+        votes=in_any_order(spark, sf_dir, VOTES),
     )
     return rollup.totals()
 
 
 def txn_tier_hourly_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep hourly totals per customer tier from the transaction stream; return the table."""
-    rollup = run_replayed(
-        HourlyTierTotals,
-        spark,
-        transactions=read_archive(spark, sf_dir, TRANSACTIONS),
-        profiles=archive_source(spark, sf_dir, PROFILES),
-    )
+    users = archive_source(spark, sf_dir, PROFILES)
+    stream = in_any_order(spark, sf_dir, TRANSACTIONS)
+    with replay(spark, profiles=users, transactions=stream) as feed:
+        rollup = HourlyTierTotals(spark, feed.settings(HourlyTierTotals.job), follow_profiles=False)
+        feed.play(rollup)
     return rollup.totals()
 
 
 def _transactions(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
-    return transactions(read_archive(spark, sf_dir, TRANSACTIONS), *columns)
+    return transactions(spread(read_archive(spark, sf_dir, TRANSACTIONS)), *columns)

@@ -1,6 +1,6 @@
 """The results of the customer plans in DuckDB SQL."""
 
-from logtally.plans.inputs_sql import PURCHASES, TRANSACTIONS, USERS, VOTES, field, utc
+from logtally.plans.inputs_sql import PURCHASES, TRANSACTIONS, USERS, VOTES, field
 
 CUSTOMER_OVERVIEW = f"""
 WITH {USERS}, {VOTES}, {TRANSACTIONS}, {PURCHASES}
@@ -43,16 +43,3 @@ reached AS (
 SELECT *, count(*) OVER (PARTITION BY circle_id) AS circle_size
 FROM (SELECT user_name, min(origin) AS circle_id FROM reached GROUP BY user_name)
 """
-
-EXACT_ACTIVE_USERS = f"""
-WITH active AS (
-    SELECT DISTINCT {utc("msg_ts")}::DATE AS day, msg_key
-    FROM (SELECT * FROM bank_transactions UNION ALL SELECT * FROM user_purchases)
-    WHERE msg_key IS NOT NULL
-)
-SELECT log_date, count(*) FILTER (day = log_date) AS day_users,
-       count(DISTINCT msg_key) AS week_users
-FROM (SELECT DISTINCT day AS log_date FROM active)
-JOIN active ON day BETWEEN log_date - 6 AND log_date
-GROUP BY log_date
-"""

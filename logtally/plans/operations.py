@@ -18,11 +18,17 @@ from logtally.plans.colors import VOTES
 from logtally.plans.profiles import PROFILES
 from logtally.plans.purchases import PURCHASES
 from logtally.plans.words import LINES
-from logtally.sources.connectors import Source
 from logtally.sources.records import WIRE_SCHEMA, has_key_and_value, read_archive, read_commits
 from logtally.streaming.application import Application, running
 from logtally.streaming.progress import progress_report
-from logtally.streaming.replay import Replay, archive_source, replay, run_replayed
+from logtally.streaming.replay import (
+    Input,
+    Replay,
+    archive_source,
+    in_any_order,
+    replay,
+    run_replayed,
+)
 
 KEYED_LOGS = (TRANSACTIONS, PURCHASES, PROFILES)
 ALL_LOGS = (LINES, VOTES, *KEYED_LOGS)
@@ -46,7 +52,7 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def topic_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the byte stream ``wire_records`` as text per topic, with a restart; read it back."""
-    wire = read_archive(spark, sf_dir, "wire_records", WIRE_SCHEMA)
+    wire = in_any_order(spark, sf_dir, "wire_records", WIRE_SCHEMA)
     return run_replayed(TopicIngest, spark, wire=wire).records()
 
 
@@ -55,8 +61,7 @@ def all_jobs_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Returns, per job, the records of its stream, those it could use, and the rows it published.
     """
-    inputs = _inputs(spark, sf_dir)
-    with replay(spark, **inputs) as feed:
+    with replay(spark, **_inputs(spark, sf_dir)) as feed:
         applications = _main_applications(spark, feed)
         feed.play(*applications)
         with running(*applications):
@@ -64,12 +69,13 @@ def all_jobs_run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 application.drain()
 
     word_counter, color_counter, balance_keeper, enricher = applications
-    parsed = parse_transactions(inputs["transactions"])
+    logs = _logs(spark, sf_dir, ALL_LOGS)
+    parsed = parse_transactions(logs[TRANSACTIONS])
     accounts = {
-        "word_count_job": (inputs["lines"], words.has_words(), word_counter.totals()),
-        "fav_color_job": (inputs["votes"], colors.is_vote(), color_counter.counts()),
+        "word_count_job": (logs[LINES], words.has_words(), word_counter.totals()),
+        "fav_color_job": (logs[VOTES], colors.is_vote(), color_counter.counts()),
         "bank_balance_job": (parsed, is_ok(), balance_keeper.balances()),
-        "enrich_purchases_job": (inputs["purchases"], has_key_and_value(), enricher.both_outputs()),
+        "enrich_purchases_job": (logs[PURCHASES], has_key_and_value(), enricher.both_outputs()),
     }
     rows = (
         topics.reconcile(*account).select(F.lit(name).alias("job_name"), "*")
@@ -91,12 +97,12 @@ def _logs(spark: SparkSession, sf_dir: str, names: tuple[str, ...]) -> dict[str,
     return {name: read_archive(spark, sf_dir, name) for name in names}
 
 
-def _inputs(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame | Source]:
+def _inputs(spark: SparkSession, sf_dir: str) -> dict[str, Input]:
     return {
-        "lines": read_archive(spark, sf_dir, LINES),
-        "votes": read_archive(spark, sf_dir, VOTES),
-        "transactions": read_archive(spark, sf_dir, TRANSACTIONS),
-        "purchases": read_archive(spark, sf_dir, PURCHASES),
+        "lines": in_any_order(spark, sf_dir, LINES),
+        "votes": in_any_order(spark, sf_dir, VOTES),
+        "transactions": in_any_order(spark, sf_dir, TRANSACTIONS),
+        "purchases": in_any_order(spark, sf_dir, PURCHASES),
         "profiles": archive_source(spark, sf_dir, PROFILES),
     }
 

@@ -7,7 +7,7 @@ from logtally.jobs.user_table import CityCounter, UserTableKeeper, lookup_users,
 from logtally.sources.files import work_folder
 from logtally.sources.records import read_archive
 from logtally.sources.store import Store, save_table
-from logtally.streaming.replay import run_replayed
+from logtally.streaming.replay import in_any_order, run_replayed
 
 PROFILES = "user_profiles"
 LOOKUP_USERS = ("quorvane_pay", "tavmireth", "Oskelune", "oskelune", "hevlomar_old", "guest", "")
@@ -45,12 +45,14 @@ def profile_log_compaction(
 
 def profile_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the stored user table current from a stream, with a restart; return the table."""
-    return run_replayed(UserTableKeeper, spark, profiles=_log(spark, sf_dir)).users()
+    log = in_any_order(spark, sf_dir, PROFILES)
+    return run_replayed(UserTableKeeper, spark, profiles=log).users()
 
 
 def users_per_city_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count users per city from a stream, with a restart; return the last published counts."""
-    return run_replayed(CityCounter, spark, profiles=_log(spark, sf_dir)).counts()
+    log = in_any_order(spark, sf_dir, PROFILES)
+    return run_replayed(CityCounter, spark, profiles=log).counts()
 
 
 def _log(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from datetime import UTC, datetime
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.domain import enrichment
@@ -11,13 +11,14 @@ from logtally.domain.enrichment import enriched_text, has_profile
 from logtally.domain.transactions import transactions
 from logtally.jobs import purchase_enricher
 from logtally.jobs.purchase_enricher import LEFT_LOG, PurchaseEnricher
+from logtally.operators.sizing import spread
 from logtally.plans.bank import TRANSACTIONS
 from logtally.plans.profiles import PROFILES, latest_by_key
 from logtally.sources.files import work_folder
 from logtally.sources.records import POSITION, read_archive
 from logtally.sources.store import Store
 from logtally.streaming.application import running
-from logtally.streaming.replay import archive_source, replay, run_replayed
+from logtally.streaming.replay import archive_source, in_any_order, replay
 
 PURCHASES = "user_purchases"
 LATER_PHASES_FROM = (datetime(2024, 3, 11, tzinfo=UTC), datetime(2024, 3, 21, tzinfo=UTC))
@@ -71,18 +72,17 @@ def city_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 def purchase_balance_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each purchase with its buyer's balance at that moment."""
     moments = enrichment.purchase_times(read_archive(spark, sf_dir, PURCHASES))
-    paid = transactions(read_archive(spark, sf_dir, TRANSACTIONS), "amount", "txn_time")
+    paid = transactions(spread(read_archive(spark, sf_dir, TRANSACTIONS)), "amount", "txn_time")
     return enrichment.with_balance_as_of(moments, paid).drop("msg_ts")
 
 
 def enrich_purchases_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the user table, enrich a purchase stream with a restart; return both outputs."""
-    enricher = run_replayed(
-        PurchaseEnricher,
-        spark,
-        purchases=read_archive(spark, sf_dir, PURCHASES),
-        profiles=archive_source(spark, sf_dir, PROFILES),
-    )
+    users, stream = archive_source(spark, sf_dir, PROFILES), in_any_order(spark, sf_dir, PURCHASES)
+    with replay(spark, profiles=users, purchases=stream) as feed:
+        settings = feed.settings(PurchaseEnricher.job)
+        enricher = PurchaseEnricher(spark, settings, follow_profiles=False)
+        feed.play(enricher)
     return enricher.both_outputs()
 
 

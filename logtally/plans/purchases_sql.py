@@ -4,20 +4,21 @@ from logtally.plans.inputs_sql import PURCHASES, TRANSACTIONS, USERS, field, utc
 
 _BUYER = "partition_no, log_offset, user_name"
 _ENRICHED = "'Purchase=' || purchase || ',UserInfo=' || coalesce(profile, 'null') AS enriched"
+_DAY = f"{utc('msg_ts')}::DATE"
+_PHASE = f"CASE WHEN {_DAY} < '2024-03-11' THEN 1 WHEN {_DAY} < '2024-03-21' THEN 2 ELSE 3 END"
 
 
-def _phase(time: str) -> str:
-    later = (f"({utc(time)} >= TIMESTAMP '{day}')::INT" for day in ("2024-03-11", "2024-03-21"))
-    return f"1 + {' + '.join(later)}"
-
-
-def _with_last_profile(condition: str) -> str:
+def _with_last_profile(moment: str) -> str:
     return f"""
+    versions AS (
+        SELECT DISTINCT msg_key, {moment} AS since,
+               arg_max_null(msg_value, (log_offset, partition_no))
+                   OVER (PARTITION BY msg_key ORDER BY {moment}) AS profile
+        FROM user_profiles
+    ),
     matched AS (
-        SELECT p.*, u.msg_value AS profile
-        FROM purchases p LEFT JOIN user_profiles u ON u.msg_key = p.user_name AND {condition}
-        QUALIFY row_number() OVER (PARTITION BY p.partition_no, p.log_offset
-                                   ORDER BY u.log_offset DESC, u.partition_no DESC) = 1
+        SELECT purchases.*, profile
+        FROM purchases ASOF LEFT JOIN versions ON msg_key = user_name AND {moment} >= since
     )"""
 
 
@@ -47,17 +48,17 @@ WHERE recipient IS NOT NULL
 """
 
 ENRICHED_AS_OF = f"""
-WITH {PURCHASES}, {_with_last_profile("u.msg_ts <= p.msg_ts")}
+WITH {PURCHASES}, {_with_last_profile("msg_ts")}
 SELECT {_BUYER}, {_ENRICHED}, profile IS NOT NULL AS has_profile FROM matched
 """
 
 ENRICHED_BY_PHASE = f"""
-WITH {PURCHASES}, {_with_last_profile(_phase("u.msg_ts") + " <= " + _phase("p.msg_ts"))}
-SELECT {_BUYER}, {_phase("msg_ts")} AS phase_no, {_ENRICHED} FROM matched
+WITH {PURCHASES}, {_with_last_profile(_PHASE)}
+SELECT {_BUYER}, {_PHASE} AS phase_no, {_ENRICHED} FROM matched
 """
 
 BACKFILLED_PURCHASES = f"""
-WITH {PURCHASES}, {USERS}, {_with_last_profile("u.msg_ts <= p.msg_ts")},
+WITH {PURCHASES}, {USERS}, {_with_last_profile("msg_ts")},
 filled AS (
     SELECT {_BUYER}, purchase, coalesce(matched.profile, users.profile) AS profile,
            CASE WHEN matched.profile IS NOT NULL THEN 'matched'
@@ -92,9 +93,11 @@ GROUP BY city, product QUALIFY place <= 3
 """
 
 BALANCE_AT_PURCHASE = f"""
-WITH {PURCHASES}, {TRANSACTIONS}
-SELECT p.partition_no, p.log_offset, user_name, count(amount) AS n_txns,
-       coalesce(sum(amount), 0)::BIGINT AS balance
-FROM purchases p LEFT JOIN txns ON customer = user_name AND txn_time <= {utc("p.msg_ts")}
-GROUP BY ALL
+WITH {PURCHASES}, {TRANSACTIONS},
+states AS (
+    SELECT DISTINCT customer, txn_time, count(*) OVER so_far AS n, sum(amount) OVER so_far AS total
+    FROM txns WINDOW so_far AS (PARTITION BY customer ORDER BY txn_time)
+)
+SELECT {_BUYER}, coalesce(n, 0) AS n_txns, coalesce(total, 0)::BIGINT AS balance
+FROM purchases ASOF LEFT JOIN states ON customer = user_name AND {utc("msg_ts")} >= txn_time
 """

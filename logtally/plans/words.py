@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from logtally.domain import words
 from logtally.jobs.catch_up import catch_up, catch_up_fully, committed_offsets, merge_action
 from logtally.jobs.word_counter import TOTALS, FrequentWords, WordChangelog, WordCounter, add_lines
+from logtally.operators.sizing import spread
 from logtally.sources.files import work_folder
 from logtally.sources.records import POSITION, read_archive, read_commits
 from logtally.sources.store import Store, save_table
-from logtally.streaming.replay import run_in_place, run_replayed
+from logtally.streaming.replay import in_any_order, run_in_place, run_replayed
 
 LINES = "text_lines"
 LOOKUP_WORDS = ("va", "lo", "Va", "never seen", "")
@@ -52,7 +53,7 @@ def word_count_coalesced(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_count_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The word counter over long documents, by language, with the documents that hold a word."""
     documents = read_archive(spark, sf_dir, "documents", "text string, lang string")
-    return words.count_document_words(documents, "text", "lang")
+    return words.count_document_words(spread(documents), "text", "lang")
 
 
 def word_top(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def word_count_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the word counter as a stream, with a restart; return the last published totals."""
-    return run_replayed(WordCounter, spark, lines=read_archive(spark, sf_dir, LINES)).totals()
+    return run_replayed(WordCounter, spark, lines=in_any_order(spark, sf_dir, LINES)).totals()
 
 
 def word_count_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -75,14 +75,3 @@ SELECT log_date, (row_number() OVER (PARTITION BY log_date ORDER BY gain DESC, w
        word, occurrences, gain
 FROM gains WHERE gain > 0 QUALIFY place <= 10
 """
-
-EXACT_VOCABULARY_GROWTH = f"""
-WITH {WORDS},
-seen AS (
-    SELECT log_date, log_date = min(log_date) OVER (PARTITION BY word) AS is_new
-    FROM (SELECT DISTINCT {utc("msg_ts")}::DATE AS log_date, word FROM words)
-)
-SELECT log_date, count(*) AS day_words,
-       (sum(count(*) FILTER (is_new)) OVER (ORDER BY log_date))::BIGINT AS total_words
-FROM seen GROUP BY log_date
-"""

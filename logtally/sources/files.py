@@ -51,6 +51,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file, as opposed to a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file; fail if it exists."""
     file_system, path = _resolve(spark, file)
@@ -82,5 +88,5 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

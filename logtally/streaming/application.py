@@ -26,6 +26,7 @@ from logtally.sources.connectors import OutputLog, Sink, Source
 from logtally.sources.files import create_marker, last_name
 from logtally.sources.store import Commit, Store
 
+_POLL_SECONDS = 0.05
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Used unless the session says otherwise: state on disk, checkpointed as changes only.
@@ -139,6 +140,12 @@ class Application(ABC):
             else:
                 query.processAllAvailable()
 
+    def await_first_batches(self) -> None:
+        """Wait until each query has finished a batch or found no input; raise if one has failed."""
+        for query in self.queries.values():
+            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+                pass
+
     def stop(self, grace_seconds: float = 60) -> None:
         """Let running batches finish, then stop. A batch that is cut off is redone on restart."""
         deadline = time.monotonic() + grace_seconds
@@ -151,7 +158,7 @@ class Application(ABC):
                 and _last_batch_id(query) == finished
                 and time.monotonic() < deadline
             ):
-                time.sleep(0.05)
+                time.sleep(_POLL_SECONDS)
             query.stop()
 
     def run(self) -> None:

@@ -1,9 +1,9 @@
 """Running streaming applications over archived logs.
 
-An archive has no arrival order. A job that needs none can read its files where they are. A
-*replay* is for everything else: it writes the archive out once in consecutive ranges of offsets,
-each range as many files, and moves one range after the other into a folder that is read as a
-stream. So applications get the records in log order, in batches that are processed in parallel.
+An archive has no arrival order. A job that needs none reads the files where they are. For any
+other job, or if the files are too few for several batches, the log is written out once in
+consecutive ranges of offsets, and one such *slice* after the other is moved into a folder that is
+read as a stream. The records then come in log order, in batches that are processed in parallel.
 """
 
 import math
@@ -16,10 +16,10 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.operators.sizing import MEBIBYTE, batch_bytes, input_bytes, spread
+from logtally.operators.sizing import MEBIBYTE, batch_bytes, input_bytes
 from logtally.sources import files
-from logtally.sources.connectors import FolderSink, FolderSource, Source
-from logtally.sources.records import read_archive
+from logtally.sources.connectors import FolderSink, FolderSource
+from logtally.sources.records import RECORD_SCHEMA, read_archive
 from logtally.streaming.application import Application, Settings, running
 
 MIN_SLICES = 3
@@ -29,42 +29,42 @@ _ROW_GROUP_BYTES = 4 * MEBIBYTE
 
 App = TypeVar("App", bound=Application)
 
+# Rows to be cut into slices, or files to be read in place.
+Input = DataFrame | FolderSource
+
 
 class Replay:
-    """Inputs that arrive slice by slice. An input that already is a source is used as it is."""
+    """The inputs of applications that run over an archive."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        scratch: str,
-        inputs: Mapping[str, DataFrame | Source],
-        slice_no: Column | None,
+        self, spark: SparkSession, scratch: str, inputs: Mapping[str, Input], by: Column | None
     ):
         self._spark = spark
         self._scratch = scratch
-        self._home = files.work_folder(spark, "applications")
-        self._logs = {name: log for name, log in inputs.items() if isinstance(log, DataFrame)}
-        self._sources = dict(inputs)
-        self._size = max(map(input_bytes, self._logs.values()))
+        self._size = max(_size_of(spark, log) for log in inputs.values())
         self.slices = range(1, max(MIN_SLICES, math.ceil(self._size / batch_bytes(spark))) + 1)
-        for name, log in self._logs.items():
-            numbers = _offset_range(log, len(self.slices)) if slice_no is None else slice_no
-            sliced = spread(log).withColumn("slice", numbers)
-            if len(self.slices) > MIN_SLICES:
-                # Otherwise every task could write a small file for every slice.
-                sliced = sliced.hint("rebalance", "slice")
-            writer = sliced.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-            writer.partitionBy("slice").parquet(f"{scratch}/{name}/waiting")
-            files.make_folder(spark, f"{scratch}/{name}/arrived")
-            self._sources[name] = FolderSource(f"{scratch}/{name}/arrived")
+        self._sources = {
+            name: self._cut(name, log, by) if isinstance(log, DataFrame) else log
+            for name, log in inputs.items()
+        }
 
     def settings(self, job: str) -> Settings:
         """Settings that read this replay under a new id, with output and state in a work folder."""
-        return _settings(self._spark, job, self._sources, self._home, self._size)
+        # One partition per MiB until every core has one; then one per 64 MiB of a batch.
+        cores = self._spark.sparkContext.defaultParallelism
+        mebibytes = min(self._size, batch_bytes(self._spark)) // MEBIBYTE + 1
+        home = files.work_folder(self._spark, "application")
+        return Settings(
+            f"{job}-{uuid.uuid4().hex[:8]}",
+            self._sources,
+            FolderSink(f"{home}/output"),
+            f"{home}/state",
+            partitions=max(min(mebibytes, cores), mebibytes // 64),
+        )
 
     def deliver(self, slice_no: int, *names: str) -> None:
         """Let one of the `slices` of the named logs arrive; by default of all logs."""
-        for name in names or self._logs:
+        for name in names or self._sources:
             waiting = f"{self._scratch}/{name}/waiting/slice={slice_no}"
             if files.exists(self._spark, waiting):
                 files.move(self._spark, waiting, f"{self._scratch}/{name}/arrived/{slice_no}")
@@ -77,22 +77,33 @@ class Replay:
                 application.drain()
 
     def play(self, *applications: Application) -> None:
-        """Run applications over all slices, with a stop and a restart before the last one."""
-        for slices in (self.slices[:-1], self.slices[-1:]):
-            with running(*applications):
-                self.step_through(slices, *applications)
+        """Run applications over all input, with a stop and a restart after their first batch."""
+        self.deliver(self.slices[0])
+        with running(*applications):
+            for application in applications:
+                application.await_first_batches()
+        with running(*applications):
+            self.step_through(self.slices[1:], *applications)
+
+    def _cut(self, name: str, log: DataFrame, by: Column | None) -> FolderSource:
+        sliced = log.withColumn("slice", _offset_range(log, len(self.slices)) if by is None else by)
+        if len(self.slices) > MIN_SLICES:
+            # Otherwise every task could write a small file for every slice.
+            sliced = sliced.hint("rebalance", "slice")
+        writer = sliced.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("slice").parquet(f"{self._scratch}/{name}/waiting")
+        files.make_folder(self._spark, f"{self._scratch}/{name}/arrived")
+        return FolderSource(f"{self._scratch}/{name}/arrived")
 
 
 @contextmanager
-def replay(
-    spark: SparkSession, slice_no: Column | None = None, **inputs: DataFrame | Source
-) -> Iterator[Replay]:
-    """Prepare a replay, cut by offset or else by `slice_no`. Its copy lasts for the block."""
+def replay(spark: SparkSession, by: Column | None = None, **inputs: Input) -> Iterator[Replay]:
+    """Prepare a replay whose slices last for the block; `by` numbers them in place of offsets."""
     with files.scratch_folder(spark, "replay") as scratch:
-        yield Replay(spark, scratch, inputs, slice_no)
+        yield Replay(spark, scratch, inputs, by)
 
 
-def run_replayed(job: type[App], spark: SparkSession, **inputs: DataFrame | Source) -> App:
+def run_replayed(job: type[App], spark: SparkSession, **inputs: Input) -> App:
     """Run a job over a replay, with one restart, and return it for reading its results."""
     with replay(spark, **inputs) as feed:
         application = job(spark, feed.settings(job.job))
@@ -101,31 +112,40 @@ def run_replayed(job: type[App], spark: SparkSession, **inputs: DataFrame | Sour
 
 
 def run_in_place(job: type[App], spark: SparkSession, folder: str, **logs: str) -> App:
-    """Run a job that needs no order over the named logs of an archive, without copying them."""
+    """Run a job that needs no order straight through the named logs of an archive."""
     sources = {name: archive_source(spark, folder, log) for name, log in logs.items()}
-    size = max(input_bytes(read_archive(spark, folder, log)) for log in logs.values())
-    settings = _settings(spark, job.job, sources, files.work_folder(spark, "applications"), size)
-    application = job(spark, replace(settings, until_caught_up=True))
-    application.run()
+    with replay(spark, **sources) as feed:
+        application = job(spark, replace(feed.settings(job.job), until_caught_up=True))
+        application.run()
     return application
 
 
-def archive_source(spark: SparkSession, folder: str, name: str) -> FolderSource:
+def in_any_order(spark: SparkSession, folder: str, name: str, schema: str = RECORD_SCHEMA) -> Input:
+    """An archived log for a job that needs no order: in place, unless its files are too few."""
+    log = read_archive(spark, folder, name, schema)
+    size = input_bytes(log)
+    if size < batch_bytes(spark) and len(log.inputFiles()) < MIN_SLICES:
+        return log
+    return archive_source(spark, folder, name, min(size // MIN_SLICES, batch_bytes(spark)))
+
+
+def archive_source(
+    spark: SparkSession, folder: str, name: str, batch_size: int | None = None
+) -> FolderSource:
     """An archived log as a stream of its files, in bounded batches and in no particular order."""
-    # As a pattern, the path may be a single file as well as a folder.
-    pattern = f"{folder}/{{{name}.parquet}}"
-    return FolderSource(pattern, options={"maxBytesPerTrigger": str(batch_bytes(spark))})
-
-
-def _settings(
-    spark: SparkSession, job: str, sources: Mapping[str, Source], home: str, size: int
-) -> Settings:
-    # One partition per MiB until every core has one; then one per 64 MiB of a batch.
-    cores = spark.sparkContext.defaultParallelism
-    batch_size = min(size, batch_bytes(spark))
-    partitions = max(min(size // MEBIBYTE + 1, cores), math.ceil(batch_size / (64 * MEBIBYTE)))
-    app_id, output = f"{job}-{uuid.uuid4().hex[:8]}", FolderSink(f"{home}/output")
-    return Settings(app_id, sources, output, f"{home}/state", partitions=partitions)
+    path = f"{folder}/{name}.parquet"
+    if files.is_file(spark, path):
+        # A stream takes a single file only as a pattern.
+        path = f"{folder}/{{{name}.parquet}}"
+    limit = str(batch_size or batch_bytes(spark))
+    # Subfolders are partitions here, as they are for `read_archive`.
+    return FolderSource(path, options={"maxBytesPerTrigger": limit, "recursiveFileLookup": "false"})
+
+
+def _size_of(spark: SparkSession, log: Input) -> int:
+    if isinstance(log, FolderSource):
+        log = spark.read.load(log.path, log.format, RECORD_SCHEMA)
+    return input_bytes(log)
 
 
 def _offset_range(log: DataFrame, n_ranges: int) -> Column:

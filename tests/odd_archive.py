@@ -46,7 +46,7 @@ DELAYS = [
 
 
 def write_archive(folder: Path, records_per_log: int) -> str:
-    """Write all tables, each as a folder of two files, and return the archive's path."""
+    """Write all tables, each as a folder of three files, and return the archive's path."""
     rng = random.Random(7)
 
     def line() -> str:
@@ -108,5 +108,5 @@ def write_archive(folder: Path, records_per_log: int) -> str:
 
 def _write(folder: Path, name: str, rows: list[dict], *schema: str) -> None:
     rows = random.Random(0).sample(rows, len(rows))
-    for part in (0, 1):
-        write_rows(folder / f"{name}.parquet" / f"{part}.parquet", rows[part::2], *schema)
+    for part in range(3):
+        write_rows(folder / f"{name}.parquet" / f"{part}.parquet", rows[part::3], *schema)

@@ -1,5 +1,6 @@
 """The operators against brute force, both with whole keys and with hot keys split."""
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -16,7 +17,13 @@ from logtally.operators.hot_keys import CHUNK, cut_hot_keys
 from logtally.operators.lookup import lookup_join, narrow_to_keys, point_lookup
 from logtally.operators.ranking import exact_quantiles, top_per_group
 from logtally.operators.scan import max_before, running_count, running_min, running_sum, scan
-from logtally.operators.sizing import BROADCAST_BYTES, CHUNK_ROWS, chunk_rows, fits_broadcast
+from logtally.operators.sizing import (
+    BROADCAST_BYTES,
+    CHUNK_ROWS,
+    chunk_rows,
+    fits_broadcast,
+    spread,
+)
 from logtally.operators.sketches import shrink_counters
 from logtally.sources.records import LOG_ORDER, POSITION, few_rows
 from tests.support import START, rows_of
@@ -101,13 +108,18 @@ def test_as_of_folds_see_the_events_up_to_each_fact(either_spark):
     assert rows_of(folded, *LOG_ORDER, "total") == expected
 
 
-@pytest.mark.parametrize(
-    "amounts",
-    [range(-50, 50), range(-20, 90), range(-90, 20), [-1_000, *[7] * 30]],
-    ids=["level", "rising", "falling", "rare_large_withdrawals"],
-)
-def test_guarded_sum_equals_a_loop_over_each_key(either_spark, amounts):
-    rows, expected = skewed_rows(900, amounts=amounts), []
+AMOUNTS = {
+    "level": range(-50, 50),
+    "rising": range(-20, 90),
+    "falling": range(-9, 3),
+    "never_covered": [-(10**12), *range(10)],
+    "never_forgetting": range(-(10**12), 10**11),
+}
+
+
+@pytest.mark.parametrize("kind", AMOUNTS)
+def test_guarded_sum_equals_a_loop_over_each_key(either_spark, kind):
+    rows, expected = skewed_rows(900, amounts=AMOUNTS[kind]), []
     for key, own in amounts_by_key(rows).items():
         balance, refused = 0, []
         for amount in own:
@@ -119,6 +131,14 @@ def test_guarded_sum_equals_a_loop_over_each_key(either_spark, amounts):
     assert rows_of(guarded_sum(shuffled(either_spark, rows), ["key"], "amount")) == sorted(expected)
 
 
+@pytest.mark.parametrize(("kind", "most"), [("never_covered", 1), ("never_forgetting", 5)])
+def test_guarded_sum_needs_few_passes_for_many_chunks(tight_spark, monkeypatch, kind, most):
+    passes = itertools.count()
+    monkeypatch.setattr("logtally.operators.guarded_sum.count", lambda: passes)
+    guarded_sum(shuffled(tight_spark, skewed_rows(6_000, amounts=AMOUNTS[kind])), ["key"], "amount")
+    assert next(passes) <= most
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_equals_a_plain_join(either_spark, how):
     facts = shuffled(either_spark, skewed_rows(900))
@@ -148,6 +168,15 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_
     assert fits_broadcast(session.read.parquet(folder).select("id"))
 
 
+def test_spreading_shares_out_one_file_even_if_a_third_of_it_is_copies(spark, tmp_path):
+    text = F.sha2(F.greatest("id", F.lit(30_000)).cast("string"), 256).alias("text")
+    spark.range(90_000, numPartitions=1).select(text).write.parquet(str(tmp_path / "table"))
+    shared = spread(spark.read.parquet(str(tmp_path / "table")))
+    tasks = dict(rows_of(shared.groupBy(F.spark_partition_id()).count()))
+    assert shared.columns == ["text"] and sum(tasks.values()) == 90_000
+    assert max(tasks.values()) < 1.1 * 90_000 / min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_narrowing_keeps_every_wanted_key(spark):
     session = spark.newSession()
     session.conf.set(CHUNK_ROWS, 40)
