@@ -32,6 +32,12 @@ CATCH_UP_STEPS: dict[str, Step] = {
     "users": user_table.upsert_users,
 }
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording where each column was built slows down the planning of every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -177,7 +183,7 @@ def _parser() -> ArgumentParser:
 
 
 def _spark() -> SparkSession:
-    return SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.config(map=_SESSION_SETTINGS).getOrCreate()
 
 
 def _log(path: str) -> DataFrame:

@@ -49,17 +49,16 @@ def parse_transactions(records: DataFrame, *, repair_times: bool = False) -> Dat
     )
     amount = F.coalesce(plain["amount"], whole_part(fields["amount"]), F.lit(0))
     outcome = F.struct(
-        status.alias("status"),
-        F.when(status == OK, amount).alias("amount"),
-        F.when(status == OK, time).alias("txn_time"),
+        "status", F.when(is_ok(), amount).alias("amount"), F.when(is_ok(), time).alias("txn_time")
     )
-    as_json = parse_object(quote_numbers(value, "amount"), "amount string, time string")
-    # A one-row generator keeps filters on the status above the parser. Pushed below it, they
-    # would get their own copies of the parser and read each value several times.
+    # Each step is a column of its own so that it is computed once. The one-row generator keeps
+    # filters on the status above the steps; below them, each would get its own copy of the parser.
     return (
         records.withColumn("_plain", _cut_producer_form(value))
-        .withColumn("_fields", F.when(plain.isNull(), as_json))
+        .withColumn("_quoted", F.when(plain.isNull(), quote_numbers(value, "amount")))
+        .withColumn("_fields", parse_object(F.col("_quoted"), "amount string, time string"))
         .withColumn("_time", F.coalesce(plain["time"], read_time(fields["time"])))
+        .withColumn("status", status)
         .select(*records.columns, F.col("msg_key").alias("customer"), F.inline(F.array(outcome)))
     )
 

@@ -7,6 +7,8 @@ whatever follows the first value, and passes decimals through a double.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logtally.functions.text import first_piece
+
 _UNPARSED = "_unparsed"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -61,9 +63,9 @@ def whole_part(text: Column) -> Column:
         length = F.greatest(F.lit(0), F.least(length, F.lit(_LONG_DIGITS + 1))).cast("int")
         return F.concat(sign, F.lit("0"), F.rpad(digits, length, "0")).try_cast("bigint")
 
-    return F.when(text.rlike(r"\A-?\d{1,18}\z"), text.cast("bigint")).when(
-        text.rlike(_DECIMAL), move_point(text)
-    )
+    is_short = text.rlike(r"\A-?\d{1,18}(?:\.\d*)?\z")
+    before_point = first_piece(text, ".").cast("bigint")
+    return F.when(is_short, before_point).when(text.rlike(_DECIMAL), move_point(text))
 
 
 def _ends_with_object(text: Column) -> Column:

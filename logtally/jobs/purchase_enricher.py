@@ -39,11 +39,12 @@ class UserTableReader(Application):
         super().__init__(spark, settings)
         self.follow_profiles = follow_profiles
 
-    def _start_user_table(self) -> None:
+    def _start_user_table(self) -> Store:
         updates = self._records("profiles")
         self._each_batch("users", updates, upsert_batch, until_caught_up=True).awaitTermination()
         if self.follow_profiles and not self.settings.until_caught_up:
             self._each_batch("users", updates, upsert_batch)
+        return self.store("users")
 
     def lookup(self, wanted: Sequence[str]) -> DataFrame:
         """The profiles that the application's own table has for some users."""
@@ -61,13 +62,13 @@ class PurchaseEnricher(UserTableReader):
     input_names = ("purchases", "profiles")
 
     def _start_queries(self) -> None:
-        self._start_user_table()
+        users = self._start_user_table()
         stream = enrichment.as_purchases(self._records("purchases"), "topic", "msg_ts")
         purchases = first_deliveries(stream, *POSITION, "msg_ts", "user_name", "purchase")
-        self._each_batch("purchases", purchases, self._enrich)
+        self._each_batch("purchases", purchases, lambda batch: self._enrich(batch, users))
 
-    def _enrich(self, batch: Batch) -> None:
-        table, purchases = batch.pin(self.store("users")), batch.keep(batch.rows)
+    def _enrich(self, batch: Batch, users: Store) -> None:
+        table, purchases = batch.pin(users), batch.keep(batch.rows)
         matched = batch.keep(enrichment.with_profile(purchases, current_users(table, purchases)))
         records = matched.withColumns(
             {

@@ -14,7 +14,7 @@ from logtally.jobs.user_table import current_users
 from logtally.operators.keyed import add_up, field_by_field, really_changed, with_retractions
 from logtally.sources.connectors import OutputLog
 from logtally.sources.records import in_log_order
-from logtally.sources.store import Table
+from logtally.sources.store import Store, Table
 from logtally.streaming.application import Application, Batch
 
 _VOTE = "struct<log_offset: bigint, partition_no: int, color: string>"
@@ -92,11 +92,11 @@ class HourlyTierTotals(UserTableReader):
     input_names = ("transactions", "profiles")
 
     def _start_queries(self) -> None:
-        self._start_user_table()
+        users = self._start_user_table()
         stream = transaction_stream(self._records("transactions"), "txn_time")
-        self._each_batch("totals", stream, self._add)
+        self._each_batch("totals", stream, lambda batch: self._add(batch, users))
 
-    def _add(self, batch: Batch) -> None:
+    def _add(self, batch: Batch, users: Store) -> None:
         # Summing first leaves even the busiest customer with one row per hour in the join.
         hour = interval_start(F.col("txn_time")).alias("hour_start")
         hourly = batch.keep(
@@ -104,7 +104,7 @@ class HourlyTierTotals(UserTableReader):
                 F.count("*").alias("n_txns"), F.sum("amount").alias("total_amount")
             )
         )
-        tiers = current_users(self.store("users"), hourly).select(
+        tiers = current_users(users, hourly).select(
             "user_name", field(F.col("profile"), "tier").alias("tier")
         )
         measures = ("n_txns", "total_amount")

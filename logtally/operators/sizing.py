@@ -60,13 +60,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share the scan of a few small Parquet files between the cores.
+    """Share a small Parquet input between the cores if it has too few row groups for them.
 
-    Each of them may be one row group, which only one task can read. Larger inputs stay as they are.
+    A row group is read by one task. An input larger than a full row group stays as it is.
     """
     size = input_bytes(rows)
     tasks = min(size // _SMALLEST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    if size > _ROW_GROUP_BYTES or tasks < 2 * max(len(rows.inputFiles()), 1):
+    if size > _ROW_GROUP_BYTES or tasks <= 2 * max(len(rows.inputFiles()), 1):
+        return rows
+    if not fits_one_task(rows) and tasks <= 2 * _tasks_with_rows(rows):
         return rows
     # Unlike a round robin, this needs no sort to send each row the same way in a retry.
     return rows.repartition(tasks, "_metadata.row_index")
@@ -85,5 +87,9 @@ def reusable(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows if fits_one_task(rows) else materialize(rows, folder)
 
 
+def _tasks_with_rows(rows: DataFrame) -> int:
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
 def _setting(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(name, str(default)))

@@ -33,7 +33,8 @@ class FolderSource:
     """Files of records that arrive below a folder, read from the earliest one.
 
     `topic` picks one topic from a folder that holds several. `options` go to Spark's file
-    source; ``maxBytesPerTrigger`` bounds the batches of a backlog.
+    source; ``maxBytesPerTrigger`` bounds the batches of a backlog. A damaged file stops the
+    stream; `json_lines.import_topic` quarantines damaged lines beforehand.
     """
 
     path: str
@@ -51,8 +52,8 @@ class FolderSource:
 
     def _stream(self, spark: SparkSession, schema: str) -> DataFrame:
         # By default Spark ignores a file that is a week older than the newest one.
-        options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **self.options}
-        stream = spark.readStream.load(self.path, self.format, schema, **options)
+        defaults = {"maxFileAge": "36500d", "recursiveFileLookup": "true", "mode": "FAILFAST"}
+        stream = spark.readStream.load(self.path, self.format, schema, **defaults | self.options)
         if self.topic is not None:
             stream = stream.where(F.col("topic") == self.topic)
         return stream.select(*_RECORD_COLUMNS)
@@ -100,12 +101,14 @@ class FolderSink:
         """Whether batch numbers have been used up here."""
         return last_name(spark, self.path) is not None
 
-    def publish(self, log: OutputLog, records: DataFrame, batch_id: int) -> None:
-        """Append a batch, unless an earlier attempt already has."""
+    def publish(self, log: OutputLog, records: DataFrame, batch_id: int) -> bool:
+        """Append a batch. Returns False, without reading it, if an earlier attempt already has."""
         store = self._store(records.sparkSession, log)
-        if store.version != batch_id:
-            with store.commit(batch_id) as commit:
-                commit.append(Table("records", log.schema), records)
+        if store.version == batch_id:
+            return False
+        with store.commit(batch_id) as commit:
+            commit.append(Table("records", log.schema), records)
+        return True
 
     def read(self, spark: SparkSession, log: OutputLog) -> DataFrame:
         """Everything that was published, with the number of its batch as `VERSION`."""
@@ -142,8 +145,8 @@ class BrokerSink:
         """Never: a broker knows nothing of batch numbers."""
         return False
 
-    def publish(self, log: OutputLog, records: DataFrame, batch_id: int) -> None:
-        """Send a batch."""
+    def publish(self, log: OutputLog, records: DataFrame, batch_id: int) -> bool:
+        """Send a batch. Returns True, as a broker cannot tell whether it has been sent before."""
         if log.order:
             # A key has one broker partition, which keeps order only for a single sender.
             records = records.repartition("msg_key").sortWithinPartitions(*log.order)
@@ -165,6 +168,7 @@ class BrokerSink:
             **self.options,
         }
         messages.write.format(self.format).options(**options).mode("append").save()
+        return True
 
 
 Source = FolderSource | BrokerSource

@@ -80,7 +80,8 @@ class Batch:
 
     def publish(self, log: OutputLog, records: DataFrame) -> None:
         """Send this batch's records of an output log."""
-        self._sink.publish(log, records, self.commit.version)
+        if not self._sink.publish(log, records, self.commit.version):
+            _advance_state(self.rows)
 
     def pin(self, store: Store) -> Store:
         """A snapshot of another query's store, the same in every attempt of the batch."""
@@ -223,8 +224,7 @@ class Application(ABC):
         def run(rows: DataFrame, batch_id: int) -> None:
             store = Store(rows.sparkSession, root)
             if store.version == batch_id:
-                # Spark saves the state of the operators upstream only if their rows are read.
-                rows.write.format("noop").mode("append").save()
+                _advance_state(rows)
                 return
             with ExitStack() as cleanup, store.commit(batch_id) as commit:
                 handle(Batch(rows, commit, sink, pins, cleanup))
@@ -337,6 +337,11 @@ def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[Non
         yield
 
 
+def _advance_state(rows: DataFrame) -> None:
+    """Read a batch that is not needed again, as Spark saves upstream state only if it is read."""
+    rows.write.format("noop").mode("append").save()
+
+
 def _last_batch_id(query: StreamingQuery) -> int | None:
     progress = query.lastProgress
     return progress.batchId if progress and progress.numInputRows else None

@@ -5,6 +5,7 @@ from pathlib import Path
 from threading import Event
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from logtally.jobs.color_counter import ColorChangelog
@@ -41,6 +42,7 @@ def test_redeliveries_are_dropped_in_any_order_and_across_restarts(spark, deploy
     first = [record(offset, None if offset == 5 else "v") for offset in offsets]
     late = [
         record(4, "an earlier offset"),
+        record(2**62 + 1, "an offset that no double can hold"),
         record(5, "another partition", partition=1),
         record(5, "another topic", topic="other", time=START.replace(year=9999)),
     ]
@@ -53,21 +55,40 @@ def test_redeliveries_are_dropped_in_any_order_and_across_restarts(spark, deploy
     assert echo.published(*log.columns) == rows_of(log)
 
 
-@pytest.mark.parametrize("has_published", [False, True], ids=["before_output", "after_output"])
-def test_a_batch_that_fails_halfway_takes_effect_once(deploy, tmp_path, monkeypatch, has_published):
-    changelog, publish = deploy(ColorChangelog), FolderSink.publish
-    arrive(tmp_path / "votes", record(0, "ada,red"))
-    changelog.run()
+@pytest.fixture(params=["before_output", "after_output"])
+def run_and_fail(request, monkeypatch):
+    """Runs an application that fails just before or just after it publishes a batch."""
+    publish = FolderSink.publish
 
     def fail(*arguments):
-        if has_published:
+        if request.param == "after_output":
             publish(*arguments)
         raise OSError("lost the cluster")
 
+    def run(application):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+            patch.setattr(FolderSink, "publish", fail)
+            application.run()
+
+    return run
+
+
+def test_a_failed_batch_reaches_spark_state_once(spark, deploy, tmp_path, run_and_fail):
+    counter = deploy(WordCounter)
+    arrive(tmp_path / "lines", record(0, "a b a"))
+    run_and_fail(counter)
+    arrive(tmp_path / "lines", record(0, "a b a"), record(1, "a"))
+    counter.run()
+    assert rows_of(counter.totals(), "word", "occurrences") == [("a", 3), ("b", 1)]
+    assert counter.output.read(spark, TOTALS_LOG).count() == 3
+
+
+def test_a_failed_batch_reaches_stored_tables_once(deploy, tmp_path, run_and_fail):
+    changelog = deploy(ColorChangelog)
+    arrive(tmp_path / "votes", record(0, "ada,red"))
+    changelog.run()
     arrive(tmp_path / "votes", record(1, "ada,blue"))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
-        patch.setattr(FolderSink, "publish", fail)
-        changelog.run()
+    run_and_fail(changelog)
     arrive(tmp_path / "votes", record(2, "bo,blue"))
     changelog.run()
 
@@ -75,6 +96,24 @@ def test_a_batch_that_fails_halfway_takes_effect_once(deploy, tmp_path, monkeypa
     assert steps == [(0, 1, "red", 1), (1, 0, "red", 0), (1, 1, "blue", 1), (2, 1, "blue", 2)]
 
 
+def test_retried_tasks_neither_lose_nor_repeat_records(deploy, tmp_path, monkeypatch):
+    echo, publish = deploy(Echo), FolderSink.publish
+
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost the executor")
+
+    def publish_shakily(sink, log, records, batch_id):
+        return publish(sink, log, records.mapInArrow(fail_first_attempt, records.schema), batch_id)
+
+    monkeypatch.setattr(FolderSink, "publish", publish_shakily)
+    for offsets in (range(5), range(3, 8)):
+        arrive(tmp_path / "records", *(record(offset, "v") for offset in offsets))
+        echo.run()
+    assert echo.published("log_offset") == [(offset,) for offset in range(8)]
+
+
 def test_a_finished_batch_that_spark_repeats_changes_nothing(spark, deploy, tmp_path):
     counter = deploy(WordCounter)
     arrive(tmp_path / "lines", record(0, "a b a"))

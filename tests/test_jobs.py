@@ -146,13 +146,24 @@ def test_enricher_follows_the_table_and_leaves_earlier_output_alone(deploy, tmp_
     assert rows_of(enricher.lookup(["ada", "bo"])) == [("ada", None), ("bo", "Bo")]
 
 
+def test_a_reset_from_elsewhere_leaves_a_running_enricher_its_table(spark, deploy, tmp_path):
+    enricher = deploy(PurchaseEnricher, until_caught_up=False, follow_profiles=False)
+    output = enricher.output
+    arrive(tmp_path / "profiles", record(0, "Ada", "ada"))
+    with running(enricher):
+        PurchaseEnricher(spark.newSession(), enricher.settings).reset()
+        arrive(tmp_path / "purchases", record(0, "p", "ada"))
+        enricher.drain()
+    assert rows_of(output.read(spark, LEFT_LOG), "msg_value") == [("Purchase=p,UserInfo=Ada",)]
+
+
 def test_both_outputs_of_a_repeated_batch_see_the_same_table(deploy, tmp_path, monkeypatch):
     enricher, publish = deploy(PurchaseEnricher), FolderSink.publish
 
     def fail_between_outputs(sink, log, *arguments):
         if log is INNER_LOG:
             raise OSError("lost the cluster")
-        publish(sink, log, *arguments)
+        return publish(sink, log, *arguments)
 
     arrive(tmp_path / "profiles", record(0, "before", "ada"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):

@@ -169,12 +169,12 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_
 
 
 def test_spreading_shares_out_one_file_even_if_a_third_of_it_is_copies(spark, tmp_path):
-    text = F.sha2(F.greatest("id", F.lit(30_000)).cast("string"), 256).alias("text")
-    spark.range(90_000, numPartitions=1).select(text).write.parquet(str(tmp_path / "table"))
+    text = F.sha2(F.greatest("id", F.lit(40_000)).cast("string"), 256).alias("text")
+    spark.range(120_000, numPartitions=1).select(text).write.parquet(str(tmp_path / "table"))
     shared = spread(spark.read.parquet(str(tmp_path / "table")))
     tasks = dict(rows_of(shared.groupBy(F.spark_partition_id()).count()))
-    assert shared.columns == ["text"] and sum(tasks.values()) == 90_000
-    assert max(tasks.values()) < 1.1 * 90_000 / min(spark.sparkContext.defaultParallelism, 8)
+    assert shared.columns == ["text"] and sum(tasks.values()) == 120_000
+    assert max(tasks.values()) < 1.1 * 120_000 / min(spark.sparkContext.defaultParallelism, 8)
 
 
 def test_narrowing_keeps_every_wanted_key(spark):
