@@ -16,7 +16,9 @@ from logtally.operators.keyed import last_by_key
 from logtally.operators.scan import max_before, running_sum, scan
 from logtally.sources.records import LOG_ORDER, POSITION, in_log_order
 
+# The colours that can be voted for unless a caller names others.
 ALLOWED_COLORS = ("red", "green", "blue")
+# Stands in reports for the colour of a user who has not voted.
 NO_COLOR = "none"
 
 

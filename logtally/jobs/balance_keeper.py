@@ -18,13 +18,12 @@ from logtally.functions.instants import epoch
 from logtally.jobs.catch_up import Offsets, save_offsets
 from logtally.operators.lookup import point_lookup
 from logtally.sources.connectors import OutputLog
-from logtally.sources.records import LOG_ORDER, POSITION
+from logtally.sources.records import LOG_ORDER, POSITION, POSITION_SCHEMA
 from logtally.sources.store import Commit, Store, Table
 from logtally.streaming.application import Application, Batch
 from logtally.streaming.redeliveries import first_deliveries
 
 _RECORD = "msg_key string, msg_value string"
-_POSITION = "partition_no int, log_offset bigint"
 
 BALANCES = Table(
     "balances",
@@ -33,9 +32,9 @@ BALANCES = Table(
 )
 
 BALANCES_LOG = OutputLog("balances", _RECORD)
-QUARANTINE_LOG = OutputLog("quarantine", f"{_RECORD}, {_POSITION}, reason string")
-STEPS_LOG = OutputLog("balance_steps", f"{_RECORD}, {_POSITION}", order=LOG_ORDER)
-ALERTS_LOG = OutputLog("alerts", f"{_RECORD}, {_POSITION}, balance bigint", order=LOG_ORDER)
+QUARANTINE_LOG = OutputLog("quarantine", f"{_RECORD}, {POSITION_SCHEMA}, reason string")
+STEPS_LOG = OutputLog("balance_steps", f"{_RECORD}, {POSITION_SCHEMA}", order=LOG_ORDER)
+ALERTS_LOG = OutputLog("alerts", f"{_RECORD}, {POSITION_SCHEMA}, balance bigint", order=LOG_ORDER)
 
 
 class BalanceKeeper(Application):

@@ -61,9 +61,9 @@ def catch_up(store: Store, log: DataFrame, apply: Step, until: Offsets | None =
     return True
 
 
-def catch_up_fully(store: Store, log: DataFrame, apply: Step) -> None:
-    """Catch up again and again, until a run finds nothing new."""
-    while catch_up(store, log, apply):
+def until_unchanged(run: Callable[..., bool], *arguments: object) -> None:
+    """Repeat an incremental job, such as `catch_up`, until a run finds nothing to do."""
+    while run(*arguments):
         pass
 
 

@@ -10,22 +10,22 @@ from logtally.functions.wire import decode_long, encode_long
 from logtally.operators.keyed import add_up, count_changes, keep_newest, really_changed
 from logtally.operators.lookup import point_lookup
 from logtally.sources.connectors import OutputLog
-from logtally.sources.records import POSITION
+from logtally.sources.records import POSITION, POSITION_SCHEMA
 from logtally.sources.store import Commit, Table
 from logtally.streaming.application import Application, Batch, Settings
 from logtally.streaming.redeliveries import first_deliveries
 
-_POSITION = "partition_no int, log_offset bigint"
-
-FAVORITES = Table("favorites", f"user_name string, color string, {_POSITION}", keys=("user_name",))
+FAVORITES = Table(
+    "favorites", f"user_name string, color string, {POSITION_SCHEMA}", keys=("user_name",)
+)
 COUNTS = Table("color_counts", "color string, n_users bigint", keys=("color",))
-REJECTS = Table("rejects", f"{_POSITION}, msg_value string, reason string")
-VOTE_LOG = Table("votes", f"user_name string, color string, {_POSITION}, msg_ts timestamp")
+REJECTS = Table("rejects", f"{POSITION_SCHEMA}, msg_value string, reason string")
+VOTE_LOG = Table("votes", f"user_name string, color string, {POSITION_SCHEMA}, msg_ts timestamp")
 
 COUNTS_LOG = OutputLog("color_counts", "msg_key string, msg_value binary")
 STEPS_LOG = OutputLog(
     "color_steps",
-    f"msg_key string, msg_value binary, {_POSITION}, step_no int, user_name string",
+    f"msg_key string, msg_value binary, {POSITION_SCHEMA}, step_no int, user_name string",
     order=("log_offset", "partition_no", "step_no"),
 )
 

@@ -11,20 +11,22 @@ from logtally.jobs.user_table import current_users, lookup_users, upsert_batch
 from logtally.operators.sizing import materialize
 from logtally.sources.connectors import OutputLog
 from logtally.sources.files import scratch_folder
-from logtally.sources.records import LOG_ORDER, POSITION
+from logtally.sources.records import LOG_ORDER, POSITION, POSITION_SCHEMA
 from logtally.sources.store import Store, Table
 from logtally.streaming.application import Application, Batch, Settings
 from logtally.streaming.redeliveries import first_deliveries
 
-_POSITION = "partition_no int, log_offset bigint"
-_ENRICHED = f"msg_key string, msg_value string, {_POSITION}, msg_ts timestamp, table_version bigint"
+_OUTPUT = (
+    f"msg_key string, msg_value string, {POSITION_SCHEMA}, msg_ts timestamp, table_version bigint"
+)
 
-INNER_LOG = OutputLog("inner", _ENRICHED, order=LOG_ORDER)
-LEFT_LOG = OutputLog("left", _ENRICHED, order=LOG_ORDER)
+INNER_LOG = OutputLog("inner", _OUTPUT, order=LOG_ORDER)
+LEFT_LOG = OutputLog("left", _OUTPUT, order=LOG_ORDER)
 
-# Stored enriched purchases are two tables, so that a backfill touches only the incomplete ones.
-_PURCHASE = f"{_POSITION}, user_name string, purchase string"
-COMPLETE = Table("complete", f"{_PURCHASE}, profile string, fill_state string")
+# Purchases without a profile are also listed in `INCOMPLETE`, so a backfill touches only them. It
+# takes the repaired ones off that list and adds their new rows to `ENRICHED`.
+_PURCHASE = f"{POSITION_SCHEMA}, user_name string, purchase string"
+ENRICHED = Table("enriched", f"{_PURCHASE}, profile string, fill_state string")
 INCOMPLETE = Table("incomplete", _PURCHASE)
 
 
@@ -100,10 +102,9 @@ class PurchaseEnricher(UserTableReader):
 
 def store_enriched(store: Store, matched: DataFrame) -> None:
     """Add purchases, each with its ``profile`` or null, to the stored enriched purchases."""
-    with scratch_folder(store.spark, "enriched") as scratch, store.commit() as commit:
-        matched = materialize(matched, f"{scratch}/matched")
-        commit.append(COMPLETE, _complete(matched, "matched"))
-        commit.append(INCOMPLETE, matched.where(~has_profile()))
+    with store.commit() as commit:
+        written = commit.append(ENRICHED, _with_state(matched, "matched"))
+        commit.append(INCOMPLETE, written.where(~has_profile()))
 
 
 def backfill(store: Store, users: DataFrame) -> bool:
@@ -117,7 +118,7 @@ def backfill(store: Store, users: DataFrame) -> bool:
         if retried.where(has_profile()).isEmpty():
             return False
         with store.commit() as commit:
-            commit.append(COMPLETE, _complete(retried, "backfilled"))
+            commit.append(ENRICHED, _with_state(retried.where(has_profile()), "backfilled"))
             commit.replace(INCOMPLETE, retried.where(~has_profile()))
     return True
 
@@ -126,9 +127,9 @@ def stored_enriched(store: Store) -> DataFrame:
     """All stored purchases, with the ``fill_state`` ``matched``, ``backfilled`` or ``missing``."""
     store = store.snapshot()
     missing = store.read(INCOMPLETE).withColumn("fill_state", F.lit("missing"))
-    both = store.read(COMPLETE).unionByName(missing, allowMissingColumns=True)
+    both = store.read(ENRICHED).where(has_profile()).unionByName(missing, allowMissingColumns=True)
     return both.select(*POSITION, "user_name", enriched_text(), "fill_state")
 
 
-def _complete(matched: DataFrame, fill_state: str) -> DataFrame:
-    return matched.where(has_profile()).withColumn("fill_state", F.lit(fill_state))
+def _with_state(matched: DataFrame, if_found: str) -> DataFrame:
+    return matched.withColumn("fill_state", F.when(has_profile(), if_found).otherwise("missing"))

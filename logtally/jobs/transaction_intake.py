@@ -7,16 +7,17 @@ from logtally.domain.transactions import OK, SKIPPED, is_ok, parse_transactions,
 from logtally.jobs.balance_keeper import add_transactions
 from logtally.operators.sizing import materialize
 from logtally.sources.files import scratch_folder
-from logtally.sources.records import POSITION
+from logtally.sources.records import POSITION, POSITION_SCHEMA
 from logtally.sources.store import Commit, Store, Table
 
-_POSITION = "partition_no int, log_offset bigint"
-_TYPED = f"{_POSITION}, customer string, amount bigint, txn_time timestamp"
+_TYPED = f"{POSITION_SCHEMA}, customer string, amount bigint, txn_time timestamp"
 
 TRANSACTIONS = Table("transactions", _TYPED)
 REPAIRED = Table("repaired", _TYPED)
-QUARANTINE = Table("quarantine", f"{_POSITION}, msg_key string, msg_value string, reason string")
-SKIPPED_RECORDS = Table("skipped", f"{_POSITION}, customer string")
+QUARANTINE = Table(
+    "quarantine", f"{POSITION_SCHEMA}, msg_key string, msg_value string, reason string"
+)
+SKIPPED_RECORDS = Table("skipped", f"{POSITION_SCHEMA}, customer string")
 
 
 def sort_records(commit: Commit, log: DataFrame) -> DataFrame:

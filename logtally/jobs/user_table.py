@@ -11,17 +11,20 @@ from logtally.functions.wire import decode_long, encode_long
 from logtally.operators.keyed import add_up, count_changes, keep_newest, last_by_key, really_changed
 from logtally.operators.lookup import point_lookup
 from logtally.sources.connectors import OutputLog
+from logtally.sources.records import POSITION_SCHEMA
 from logtally.sources.store import Commit, Store, Table
 from logtally.streaming.application import Application, Batch
 
-_POSITION = "partition_no int, log_offset bigint"
-
 # A deleted user keeps a row, with a null profile: its position stops older records, which can
 # arrive late or again, from bringing the user back.
 USERS = Table(
-    "users", f"user_name string, profile string, {_POSITION}, msg_ts timestamp", keys=("user_name",)
+    "users",
+    f"user_name string, profile string, {POSITION_SCHEMA}, msg_ts timestamp",
+    keys=("user_name",),
+)
+RESIDENTS = Table(
+    "residents", f"user_name string, city string, {POSITION_SCHEMA}", keys=("user_name",)
 )
-RESIDENTS = Table("residents", f"user_name string, city string, {_POSITION}", keys=("user_name",))
 CITY_COUNTS = Table("city_counts", "city string, n_users bigint", keys=("city",))
 
 CITY_LOG = OutputLog("city_counts", "msg_key string, msg_value binary")

@@ -86,6 +86,7 @@ def _holds_from(opening: Column) -> Column:
 def _settle(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold the chunks of hot keys until each holds from the net changes before it."""
     spark = chunks.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     with scratch_folder(spark, "guarded-sum") as scratch:
         folded = _fold(chunks.withColumn("opening", _zero()))
         for pass_no in count():
@@ -95,8 +96,9 @@ def _settle(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
             reopened = planned.dropna(subset="run").select(*keys, CHUNK, "run", "guess")
             if reopened.isEmpty():
                 return materialize(kept)
-            runs = chunks.join(reopened, [*keys, CHUNK]).groupBy(*keys, "run")
-            runs = runs.agg(
+            # Amounts compress so well that Spark would give all of them to a few tasks.
+            runs = chunks.join(reopened, [*keys, CHUNK]).repartition(cores, *keys, "run")
+            runs = runs.groupBy(*keys, "run").agg(
                 F.flatten(_in_order([CHUNK], "amounts")).alias("amounts"),
                 F.min_by("guess", CHUNK).alias("opening"),
             )

@@ -15,7 +15,13 @@ from logtally.jobs.balance_keeper import (
     BalanceChangelog,
     BalanceKeeper,
 )
-from logtally.jobs.catch_up import catch_up_fully, committed_offsets, merge_action, processed
+from logtally.jobs.catch_up import (
+    catch_up,
+    committed_offsets,
+    merge_action,
+    processed,
+    until_unchanged,
+)
 from logtally.jobs.producer import TRANSACTIONS_LOG, produce
 from logtally.operators.sizing import spread
 from logtally.sources.connectors import FolderSink
@@ -119,7 +125,7 @@ def bank_balance_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
     before = balance_keeper.restore_balances(store, published, committed).select(
         "customer", F.col("n_txns").alias("n_before"), F.col("balance").alias("balance_before")
     )
-    catch_up_fully(store, log, balance_keeper.add_records)
+    until_unchanged(catch_up, store, log, balance_keeper.add_records)
     return (
         store.read(BALANCES)
         .join(before, "customer", "left")
@@ -132,7 +138,7 @@ def txn_repair_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = Store(spark, work_folder(spark, "balances"))
     with store.commit() as commit:
         transaction_intake.book_records(commit, spread(_log(spark, sf_dir)))
-    transaction_intake.replay_quarantine(store)
+    until_unchanged(transaction_intake.replay_quarantine, store)
     repaired = store.read(transaction_intake.REPAIRED).groupBy("customer").count()
     return (
         store.read(BALANCES)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logtally.domain import colors
 from logtally.domain.next_color import NextColorModel, hold_out_last
-from logtally.jobs.catch_up import catch_up, catch_up_fully, committed_offsets
+from logtally.jobs.catch_up import catch_up, committed_offsets, until_unchanged
 from logtally.jobs.color_counter import (
     COUNTS,
     FAVORITES,
@@ -92,7 +92,7 @@ def fav_color_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
     committed = committed_offsets(read_commits(spark, sf_dir), ColorCounter.job, VOTES)
     catch_up(store, log, add_statements, until=committed)
     before = store.snapshot()
-    catch_up_fully(store, log, add_statements)
+    until_unchanged(catch_up, store, log, add_statements)
     turnover = colors.turnover(before.read(FAVORITES), store.read(FAVORITES))
     counts = _before_and_after(before.read(COUNTS), store.read(COUNTS))
     return counts.join(turnover, "color", "left").fillna(0)

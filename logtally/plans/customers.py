@@ -14,7 +14,7 @@ from logtally.plans.purchases import PURCHASES
 from logtally.sources.files import work_folder
 from logtally.sources.records import read_archive
 from logtally.sources.store import save_table
-from logtally.streaming.replay import archive_source, in_any_order, replay, run_replayed
+from logtally.streaming.replay import all_at_start, in_any_order, replay, run_replayed
 
 
 def customer_overview(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def balance_by_color_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def txn_tier_hourly_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep hourly totals per customer tier from the transaction stream; return the table."""
-    users = archive_source(spark, sf_dir, PROFILES)
+    users = all_at_start(spark, sf_dir, PROFILES)
     stream = in_any_order(spark, sf_dir, TRANSACTIONS)
     with replay(spark, profiles=users, transactions=stream) as feed:
         rollup = HourlyTierTotals(spark, feed.settings(HourlyTierTotals.job), follow_profiles=False)

@@ -24,7 +24,7 @@ from logtally.streaming.progress import progress_report
 from logtally.streaming.replay import (
     Input,
     Replay,
-    archive_source,
+    all_at_start,
     in_any_order,
     replay,
     run_replayed,
@@ -103,7 +103,7 @@ def _inputs(spark: SparkSession, sf_dir: str) -> dict[str, Input]:
         "votes": in_any_order(spark, sf_dir, VOTES),
         "transactions": in_any_order(spark, sf_dir, TRANSACTIONS),
         "purchases": in_any_order(spark, sf_dir, PURCHASES),
-        "profiles": archive_source(spark, sf_dir, PROFILES),
+        "profiles": all_at_start(spark, sf_dir, PROFILES),
     }
 
 

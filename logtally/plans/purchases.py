@@ -10,15 +10,16 @@ from logtally.domain import enrichment
 from logtally.domain.enrichment import enriched_text, has_profile
 from logtally.domain.transactions import transactions
 from logtally.jobs import purchase_enricher
+from logtally.jobs.catch_up import until_unchanged
 from logtally.jobs.purchase_enricher import LEFT_LOG, PurchaseEnricher
-from logtally.operators.sizing import spread
+from logtally.operators.sizing import reusable, spread
 from logtally.plans.bank import TRANSACTIONS
 from logtally.plans.profiles import PROFILES, latest_by_key
 from logtally.sources.files import work_folder
 from logtally.sources.records import POSITION, read_archive
 from logtally.sources.store import Store
 from logtally.streaming.application import running
-from logtally.streaming.replay import archive_source, in_any_order, replay
+from logtally.streaming.replay import all_at_start, in_any_order, replay
 
 PURCHASES = "user_purchases"
 LATER_PHASES_FROM = (datetime(2024, 3, 11, tzinfo=UTC), datetime(2024, 3, 21, tzinfo=UTC))
@@ -53,7 +54,7 @@ def enrich_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store purchases enriched as of their time, then fill in the profiles that came later."""
     store = Store(spark, work_folder(spark, "enriched-purchases"))
     purchase_enricher.store_enriched(store, _matched_as_of(spark, sf_dir))
-    purchase_enricher.backfill(store, latest_by_key(spark, sf_dir))
+    until_unchanged(purchase_enricher.backfill, store, reusable(latest_by_key(spark, sf_dir)))
     return purchase_enricher.stored_enriched(store)
 
 
@@ -78,7 +79,7 @@ def purchase_balance_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def enrich_purchases_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the user table, enrich a purchase stream with a restart; return both outputs."""
-    users, stream = archive_source(spark, sf_dir, PROFILES), in_any_order(spark, sf_dir, PURCHASES)
+    users, stream = all_at_start(spark, sf_dir, PROFILES), in_any_order(spark, sf_dir, PURCHASES)
     with replay(spark, profiles=users, purchases=stream) as feed:
         settings = feed.settings(PurchaseEnricher.job)
         enricher = PurchaseEnricher(spark, settings, follow_profiles=False)

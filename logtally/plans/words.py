@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.domain import words
-from logtally.jobs.catch_up import catch_up, catch_up_fully, committed_offsets, merge_action
+from logtally.jobs.catch_up import catch_up, committed_offsets, merge_action, until_unchanged
 from logtally.jobs.word_counter import TOTALS, FrequentWords, WordChangelog, WordCounter, add_lines
 from logtally.operators.sizing import spread
 from logtally.sources.files import work_folder
@@ -78,7 +78,7 @@ def word_count_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
     committed = committed_offsets(read_commits(spark, sf_dir), WordCounter.job, LINES)
     catch_up(store, log, add_lines, until=committed)
     before = store.read(TOTALS).withColumnRenamed("occurrences", "old")
-    catch_up_fully(store, log, add_lines)
+    until_unchanged(catch_up, store, log, add_lines)
     return (
         store.read(TOTALS)
         .join(before, "word", "left")

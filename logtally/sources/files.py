@@ -33,16 +33,23 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def names_descending(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, greatest first; none if it does not exist."""
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, greatest first and fetched as needed; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
-    entries = file_system.listStatus(path) if file_system.exists(path) else []
-    return sorted((entry.getPath().getName() for entry in entries), reverse=True)
+    if not file_system.exists(path):
+        return
+    # Fetching a name from the JVM takes several calls, so the entries are sorted there.
+    listed, jvm = file_system.listStatus(path), spark._jvm
+    entries = spark.sparkContext._gateway.new_array(jvm.Object, len(listed))
+    jvm.System.arraycopy(listed, 0, entries, 0, len(entries))
+    getattr(jvm, "java.util.Arrays").sort(entries)
+    for entry in reversed(entries):
+        yield entry.getPath().getName()
 
 
 def last_name(spark: SparkSession, folder: str) -> str | None:
     """The greatest name in a folder, if it has any."""
-    return max(names_descending(spark, folder), default=None)
+    return next(names_descending(spark, folder), None)
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_PLACE = "topic string, partition_no int, log_offset bigint, msg_ts timestamp"
+POSITION_SCHEMA = "partition_no int, log_offset bigint"
+_PLACE = f"topic string, {POSITION_SCHEMA}, msg_ts timestamp"
 RECORD_SCHEMA = f"msg_key string, msg_value string, {_PLACE}"
 WIRE_SCHEMA = f"msg_key binary, msg_value binary, {_PLACE}"
 COMMITS_SCHEMA = (

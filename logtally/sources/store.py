@@ -80,7 +80,7 @@ class Store:
         version = base + 1 if version is None else version
         if version <= base:
             raise ValueError(f"{self.root} is at version {base} and cannot commit {version}")
-        commit = Commit(self, version)
+        commit = Commit(self.snapshot(base), version)
         yield commit
         if self.version != base:
             raise RuntimeError(f"another writer has committed to {self.root}")
@@ -139,7 +139,10 @@ class Store:
 
 
 class Commit:
-    """The writes of one commit. Each returns what it wrote, read back from the files."""
+    """The writes of one commit. Each returns what it wrote, read back from the files.
+
+    `store` has the tables as they were before the commit. A table can be written once per commit.
+    """
 
     def __init__(self, store: Store, version: int):
         self.store = store

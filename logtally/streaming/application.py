@@ -9,14 +9,15 @@ An application is one or more streaming queries. Everything it owns lies under i
 A reset begins a new generation and leaves the earlier ones readable.
 """
 
+import copy
 import re
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Event, Lock
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from logtally.sources.connectors import OutputLog, Sink, Source
 from logtally.sources.files import create_marker, last_name
 from logtally.sources.store import Commit, Store
 
+_GRACE_SECONDS = 60
 _POLL_SECONDS = 0.05
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -112,6 +114,7 @@ class Application(ABC):
         self.settings = settings
         # Every query since the last start, with its name; one that has ended may have a successor.
         self.started: list[tuple[str, StreamingQuery]] = []
+        self._handling: set[str] = set()
         self._stop_requests_at_start = 0
 
     @abstractmethod
@@ -123,10 +126,16 @@ class Application(ABC):
         """The latest query of each name."""
         return dict(self.started)
 
+    def with_inputs(self, inputs: Mapping[str, Source]) -> Self:
+        """The same application, with its id and state, reading from other sources."""
+        other = copy.copy(self)
+        other.settings = replace(self.settings, inputs=inputs)
+        return other
+
     def start(self) -> None:
         """Start from the earliest record, or resume where the last run stopped."""
         self._claim_id()
-        self.started = []
+        self.started, self._handling = [], set()
         self._stop_requests_at_start = self._stop_requests()
         with ExitStack() as on_failure:
             on_failure.callback(self.stop, 0)
@@ -141,26 +150,9 @@ class Application(ABC):
             else:
                 query.processAllAvailable()
 
-    def await_first_batches(self) -> None:
-        """Wait until each query has finished a batch or found no input; raise if one has failed."""
-        for query in self.queries.values():
-            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
-                pass
-
-    def stop(self, grace_seconds: float = 60) -> None:
+    def stop(self, grace_seconds: float = _GRACE_SECONDS) -> None:
         """Let running batches finish, then stop. A batch that is cut off is redone on restart."""
-        deadline = time.monotonic() + grace_seconds
-        for query in self.queries.values():
-            finished = _last_batch_id(query)
-            while (
-                query.isActive
-                and query.status["isDataAvailable"]
-                and query.status["isTriggerActive"]
-                and _last_batch_id(query) == finished
-                and time.monotonic() < deadline
-            ):
-                time.sleep(_POLL_SECONDS)
-            query.stop()
+        _stop_together([self], grace_seconds)
 
     def run(self) -> None:
         """Start, process the input that has arrived, and stop."""
@@ -222,12 +214,15 @@ class Application(ABC):
         pins = f"{self._query_folder(query_name)}/pins"
 
         def run(rows: DataFrame, batch_id: int) -> None:
-            store = Store(rows.sparkSession, root)
-            if store.version == batch_id:
-                _advance_state(rows)
-                return
-            with ExitStack() as cleanup, store.commit(batch_id) as commit:
-                handle(Batch(rows, commit, sink, pins, cleanup))
+            with ExitStack() as cleanup:
+                self._handling.add(query_name)
+                cleanup.callback(self._handling.discard, query_name)
+                store = Store(rows.sparkSession, root)
+                if store.version == batch_id:
+                    _advance_state(rows)
+                    return
+                with store.commit(batch_id) as commit:
+                    handle(Batch(rows, commit, sink, pins, cleanup))
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
         return self._start(query_name, writer, until_caught_up=until_caught_up)
@@ -292,11 +287,14 @@ def running(*applications: Application) -> Iterator[None]:
     shared = sorted({app_id for app_id in ids if ids.count(app_id) > 1})
     if shared:
         raise ValueError(f"more than one job has the application id {', '.join(shared)}")
-    with ExitStack() as started:
+    started = []
+    try:
         for application in applications:
             application.start()
-            started.callback(application.stop)
+            started.append(application)
         yield
+    finally:
+        _stop_together(started, _GRACE_SECONDS)
 
 
 def serve(
@@ -312,17 +310,44 @@ def serve(
     with running(*applications):
         active = list(applications)
         while active and not shutdown.wait(poll_seconds):
-            for application in list(active):
-                if application.is_stop_requested:
-                    application.stop()
-                if not any(query.isActive for query in application.queries.values()):
-                    active.remove(application)
-                for query in application.queries.values():
-                    if error := query.exception():
-                        raise error
+            for query in _queries_of(active):
+                if error := query.exception():
+                    raise error
+            leaving = [application for application in active if _is_done(application)]
+            _stop_together(leaving, _GRACE_SECONDS)
+            active = [application for application in active if application not in leaving]
             on_poll()
 
 
+def _queries_of(applications: Sequence[Application]) -> list[StreamingQuery]:
+    return [query for application in applications for query in application.queries.values()]
+
+
+def _is_done(application: Application) -> bool:
+    ended = (not query.isActive and not query.exception() for query in _queries_of([application]))
+    return all(ended) or application.is_stop_requested
+
+
+def _stop_together(applications: Sequence[Application], grace_seconds: float) -> None:
+    """Stop each query when it is next seen between two batches, or else when the time is up."""
+    deadline = time.monotonic() + grace_seconds
+    waiting = {
+        query: (application, name, _last_batch_id(query))
+        for application in applications
+        for name, query in application.queries.items()
+    }
+    while waiting:
+        for query, (application, name, finished) in list(waiting.items()):
+            status = query.status
+            is_busy = query.isActive and status["isDataAvailable"] and status["isTriggerActive"]
+            is_committed = not is_busy or _last_batch_id(query) != finished
+            if (is_committed and name not in application._handling) or time.monotonic() >= deadline:
+                query.stop()
+                del waiting[query]
+        if waiting:
+            time.sleep(_POLL_SECONDS)
+
+
 @contextmanager
 def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Change the session's settings during a block. A query copies them as it starts."""

@@ -7,12 +7,14 @@ read as a stream. The records then come in log order, in batches that are proces
 """
 
 import math
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,17 @@ _ROW_GROUP_BYTES = 4 * MEBIBYTE
 
 App = TypeVar("App", bound=Application)
 
-# Rows to be cut into slices, or files to be read in place.
-Input = DataFrame | FolderSource
+
+class InPlace(NamedTuple):
+    """Files that are streamed where they are. The `opening` is the part read before a restart."""
+
+    source: FolderSource
+    opening: FolderSource
+    size: int
+
+
+# A DataFrame is cut into slices.
+Input = DataFrame | InPlace
 
 
 class Replay:
@@ -41,12 +52,16 @@ class Replay:
     ):
         self._spark = spark
         self._scratch = scratch
-        self._size = max(_size_of(spark, log) for log in inputs.values())
+        self._size = max(
+            log.size if isinstance(log, InPlace) else input_bytes(log) for log in inputs.values()
+        )
         self.slices = range(1, max(MIN_SLICES, math.ceil(self._size / batch_bytes(spark))) + 1)
-        self._sources = {
-            name: self._cut(name, log, by) if isinstance(log, DataFrame) else log
-            for name, log in inputs.items()
-        }
+        self._sources, self._openings = {}, {}
+        for name, log in inputs.items():
+            if isinstance(log, InPlace):
+                self._sources[name], self._openings[name] = log.source, log.opening
+            else:
+                self._sources[name] = self._openings[name] = self._cut(name, log, by)
 
     def settings(self, job: str) -> Settings:
         """Settings that read this replay under a new id, with output and state in a work folder."""
@@ -77,16 +92,15 @@ class Replay:
                 application.drain()
 
     def play(self, *applications: Application) -> None:
-        """Run applications over all input, with a stop and a restart after their first batch."""
-        self.deliver(self.slices[0])
-        with running(*applications):
-            for application in applications:
-                application.await_first_batches()
+        """Run applications over the first slice or file, stop them, and restart for the rest."""
+        beginners = [application.with_inputs(self._openings) for application in applications]
+        with running(*beginners):
+            self.step_through(self.slices[:1], *beginners)
         with running(*applications):
             self.step_through(self.slices[1:], *applications)
 
     def _cut(self, name: str, log: DataFrame, by: Column | None) -> FolderSource:
-        sliced = log.withColumn("slice", _offset_range(log, len(self.slices)) if by is None else by)
+        sliced = _by_offset(log, len(self.slices)) if by is None else log.withColumn("slice", by)
         if len(self.slices) > MIN_SLICES:
             # Otherwise every task could write a small file for every slice.
             sliced = sliced.hint("rebalance", "slice")
@@ -113,7 +127,7 @@ def run_replayed(job: type[App], spark: SparkSession, **inputs: Input) -> App:
 
 def run_in_place(job: type[App], spark: SparkSession, folder: str, **logs: str) -> App:
     """Run a job that needs no order straight through the named logs of an archive."""
-    sources = {name: archive_source(spark, folder, log) for name, log in logs.items()}
+    sources = {name: all_at_start(spark, folder, log) for name, log in logs.items()}
     with replay(spark, **sources) as feed:
         application = job(spark, replace(feed.settings(job.job), until_caught_up=True))
         application.run()
@@ -124,32 +138,35 @@ def in_any_order(spark: SparkSession, folder: str, name: str, schema: str = RECO
     """An archived log for a job that needs no order: in place, unless its files are too few."""
     log = read_archive(spark, folder, name, schema)
     size = input_bytes(log)
-    if size < batch_bytes(spark) and len(log.inputFiles()) < MIN_SLICES:
+    has_few_files = size < batch_bytes(spark) and len(log.inputFiles()) < MIN_SLICES
+    first = None if has_few_files else log.select("_metadata.file_name").first()
+    if first is None:
         return log
-    return archive_source(spark, folder, name, min(size // MIN_SLICES, batch_bytes(spark)))
+    source = _files_of(spark, folder, name, min(size // MIN_SLICES, batch_bytes(spark)))
+    only_first = {**source.options, "pathGlobFilter": re.escape(first.file_name)}
+    return InPlace(source, replace(source, options=only_first), size)
+
+
+def all_at_start(spark: SparkSession, folder: str, name: str) -> InPlace:
+    """An archived log that is complete from the first start, such as that of a lookup table."""
+    source = _files_of(spark, folder, name, batch_bytes(spark))
+    return InPlace(source, source, input_bytes(read_archive(spark, folder, name)))
 
 
-def archive_source(
-    spark: SparkSession, folder: str, name: str, batch_size: int | None = None
-) -> FolderSource:
-    """An archived log as a stream of its files, in bounded batches and in no particular order."""
+def _files_of(spark: SparkSession, folder: str, name: str, batch_size: int) -> FolderSource:
     path = f"{folder}/{name}.parquet"
     if files.is_file(spark, path):
         # A stream takes a single file only as a pattern.
         path = f"{folder}/{{{name}.parquet}}"
-    limit = str(batch_size or batch_bytes(spark))
     # Subfolders are partitions here, as they are for `read_archive`.
-    return FolderSource(path, options={"maxBytesPerTrigger": limit, "recursiveFileLookup": "false"})
-
-
-def _size_of(spark: SparkSession, log: Input) -> int:
-    if isinstance(log, FolderSource):
-        log = spark.read.load(log.path, log.format, RECORD_SCHEMA)
-    return input_bytes(log)
+    options = {"maxBytesPerTrigger": str(batch_size), "recursiveFileLookup": "false"}
+    return FolderSource(path, options=options)
 
 
-def _offset_range(log: DataFrame, n_ranges: int) -> Column:
-    """The number, from 1, of a record's range of offsets; ranges have about equally many rows."""
-    shares = [no / n_ranges for no in range(1, n_ranges)]
-    cuts = F.lit(log.approxQuantile("log_offset", shares, 0.05 / n_ranges)).cast("array<double>")
-    return F.size(F.filter(cuts, lambda cut: cut < F.col("log_offset"))) + 1
+def _by_offset(log: DataFrame, n_slices: int) -> DataFrame:
+    """Add ``slice``, which numbers ranges of offsets with about equally many rows from 1."""
+    shares = [no / n_slices for no in range(1, n_slices)]
+    lasts = log.approxQuantile("log_offset", shares, 0.05 / n_slices) or [0]
+    splits = [-math.inf, *sorted({math.nextafter(last, math.inf) for last in lasts}), math.inf]
+    ranged = Bucketizer(splits=splits, inputCol="log_offset", outputCol="slice").transform(log)
+    return ranged.withColumn("slice", F.col("slice").cast("int") + 1)

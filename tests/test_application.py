@@ -11,12 +11,12 @@ from pyspark.errors import StreamingQueryException
 from logtally.jobs.color_counter import ColorChangelog
 from logtally.jobs.user_table import CityCounter, UserTableKeeper
 from logtally.jobs.word_counter import TOTALS_LOG, WordCounter
-from logtally.sources.connectors import FolderSink, FolderSource, OutputLog
+from logtally.sources.connectors import FolderSink, OutputLog
 from logtally.sources.records import RECORD_SCHEMA
 from logtally.streaming.application import Application, running, serve
 from logtally.streaming.progress import progress_report
 from logtally.streaming.redeliveries import BLOCK_BITS, first_deliveries
-from logtally.streaming.replay import in_any_order, replay, run_replayed
+from logtally.streaming.replay import InPlace, in_any_order, replay, run_replayed
 from tests.support import START, arrive, log_of, record, rows_of
 
 ECHO_LOG = OutputLog("echo", RECORD_SCHEMA)
@@ -219,12 +219,12 @@ def test_a_replay_delivers_an_archive_whole_and_in_log_order(spark):
 
 
 def test_an_archive_of_many_files_is_streamed_in_place_and_in_several_batches(spark, tmp_path):
-    log = log_of(spark, (record(0, "v", partition=no % 6) for no in range(12)))
-    log.coalesce(1).write.partitionBy("partition_no").parquet(str(tmp_path / "log.parquet"))
+    log = log_of(spark, (record(no, "v", partition=no % 6) for no in range(12)))
+    log.repartition(6).write.partitionBy("partition_no").parquet(str(tmp_path / "log.parquet"))
     source = in_any_order(spark, str(tmp_path), "log")
-    assert isinstance(source, FolderSource)
+    assert isinstance(source, InPlace)
     echo = run_replayed(Echo, spark, records=source)
-    partitions, batches = zip(*echo.published("partition_no", "commit_no"))
-    assert partitions == tuple(range(6)) and len(set(batches)) >= 3
+    assert echo.published(*log.columns) == rows_of(log)
+    assert len(set(echo.published("commit_no"))) >= 3
     after_restart = rows_of(progress_report(spark, echo), "batch_id")
     assert after_restart and (0,) not in after_restart
