@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.operators.sizing import chunk_rows, estimated_rows, fits_one_task
+from logtally.sources.records import LOG_ORDER
 
 PROBES_PER_CHUNK = 8
 MAX_PROBES = 2_000_000
@@ -38,28 +39,29 @@ def cut_hot_keys(
     """
     if fits_one_task(rows):
         return None
-    place = F.struct(*order)
+    place, cuts = F.struct(*order), F.col("_cuts")
     probe_no = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy("_cut"))
-    cuts = (
+    plan = (
         _probes(rows, keys, identity, place.alias("_cut"))
         .withColumn("_is_cut", probe_no % PROBES_PER_CHUNK == 0)
         .where("_is_cut")
         .groupBy(_KEY_HASH)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .withColumn("_has_ties", F.size(F.array_distinct(cuts[order[0]])) < F.size(cuts))
         .toArrow()
     )
-    if not cuts.num_rows:
+    if not plan.num_rows:
         return None
+    most_cuts = pc.max(pc.list_value_length(plan["_cuts"])).as_py()
+    has_ties = pc.any(plan["_has_ties"]).as_py()
+    plan = rows.sparkSession.createDataFrame(plan).drop("_has_ties")
 
-    chunked = _with_plan(rows, keys, rows.sparkSession.createDataFrame(cuts))
-    chunked = chunked.withColumn(CHUNK, F.lit(0))
-    # A binary search for the number of cuts up to the row, unrolled to stay in generated code.
-    most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(CHUNK) + (1 << bit)
-        is_past = F.get("_cuts", further - 1) <= place
-        chunked = chunked.withColumn(CHUNK, F.when(is_past, further).otherwise(F.col(CHUNK)))
-    return chunked.withColumn(IS_HOT, F.col("_cuts").isNotNull()).drop("_cuts")
+    # One column is much cheaper to search than a struct. It is enough unless it is tied over a
+    # whole chunk, and an offset is tied by no more than one record of each partition.
+    if tuple(order[:2]) == LOG_ORDER or not has_ties:
+        place, plan = F.col(order[0]), plan.withColumn("_cuts", cuts[order[0]])
+    chunked = _count_cuts_up_to(place, _with_plan(rows, keys, plan), most_cuts)
+    return chunked.withColumn(IS_HOT, cuts.isNotNull()).drop("_cuts")
 
 
 def plan_salts(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame | None:
@@ -79,6 +81,16 @@ def with_salt_count(rows: DataFrame, keys: Sequence[str], salts: DataFrame) -> D
     return _with_plan(rows, keys, salts).fillna({N_SALTS: 1})
 
 
+def _count_cuts_up_to(place: Column, rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Add `CHUNK` by a binary search in ``_cuts``, unrolled to stay in generated code."""
+    rows = rows.withColumn(CHUNK, F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col(CHUNK) + (1 << bit)
+        is_past = F.get("_cuts", further - 1) <= place
+        rows = rows.withColumn(CHUNK, F.when(is_past, further).otherwise(F.col(CHUNK)))
+    return rows
+
+
 def _probes(
     rows: DataFrame, keys: Sequence[str], identity: Sequence[str], *columns: Column
 ) -> DataFrame:

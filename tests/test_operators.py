@@ -83,9 +83,10 @@ def test_scan_equals_a_loop_over_each_key(either_spark, earlier):
     assert rows_of(scanned, *LOG_ORDER, "n", "sum", "min", "max") == expected
 
 
-def test_chunks_of_a_hot_key_are_consecutive_and_small(tight_spark):
-    chunked = cut_hot_keys(shuffled(tight_spark, skewed_rows(6_000)), ["key"], LOG_ORDER, POSITION)
-    chunks = [row[-1] for row in rows_of(chunked.where("key = 'hot'"), *LOG_ORDER, CHUNK)]
+@pytest.mark.parametrize("order", [LOG_ORDER, ("time", *LOG_ORDER)], ids=["gaps", "ties"])
+def test_chunks_of_a_hot_key_are_consecutive_and_small(tight_spark, order):
+    chunked = cut_hot_keys(shuffled(tight_spark, skewed_rows(6_000)), ["key"], order, POSITION)
+    chunks = [row[-1] for row in rows_of(chunked.where("key = 'hot'"), *order, CHUNK)]
     assert chunks == sorted(chunks)
     assert max(Counter(chunks).values()) <= 3 * chunk_rows(tight_spark)
 
