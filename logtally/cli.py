@@ -56,12 +56,15 @@ def _list(_args: Namespace) -> None:
 def _run(args: Namespace) -> None:
     """Run a plan over a folder of archived logs, and save its result or show the first rows."""
     plan = PLANS[args.plan]
+    takes = inspect.signature(plan).parameters
+    if args.model and "model" not in takes:
+        raise SystemExit(f"the plan {args.plan} learns no model")
+    folders = {name: getattr(args, name) for name in ("output", "model") if name in takes}
+    result = plan(_spark(), args.archive, **folders)
     if args.output is None:
-        plan(_spark(), args.archive).show()
-    elif "output" in inspect.signature(plan).parameters:
-        plan(_spark(), args.archive, args.output)
-    else:
-        save_table(plan(_spark(), args.archive), args.output)
+        result.show()
+    elif "output" not in takes:
+        save_table(result, args.output)
 
 
 def _start(args: Namespace) -> None:
@@ -150,6 +153,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("plan", choices=PLANS, metavar="plan")
     run.add_argument("archive", help="folder with one <log>.parquet per log")
     run.add_argument("--output", help="folder of the result table, which is replaced as a whole")
+    run.add_argument("--model", help="folder for the model, if the plan learns one")
 
     start = add("start", _start, "deployment")
     start.add_argument("app_ids", nargs="*", help="by default, all applications")

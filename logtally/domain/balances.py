@@ -29,11 +29,14 @@ def balances(transactions: DataFrame) -> DataFrame:
     )
 
 
-def balance_steps(transactions: DataFrame, start: DataFrame | None = None) -> DataFrame:
+def balance_steps(
+    transactions: DataFrame, start: DataFrame | None = None, *, outline: DataFrame | None = None
+) -> DataFrame:
     """Add the customer's `STATE` after each transaction, going on from the balances `start`."""
     return scan(
         transactions,
         ["customer"],
+        outline=outline,
         start=start,
         n_txns=running_count(),
         balance=running_sum("amount"),
@@ -65,9 +68,11 @@ def state_from_json(text: Column) -> list[Column]:
     ]
 
 
-def balances_without_overdraft(transactions: DataFrame) -> DataFrame:
+def balances_without_overdraft(
+    transactions: DataFrame, *, outline: DataFrame | None = None
+) -> DataFrame:
     """Final balances if every withdrawal that the balance so far does not cover is refused."""
-    return guarded_sum(transactions, ["customer"], "amount")
+    return guarded_sum(transactions, ["customer"], "amount", outline=outline)
 
 
 def daily_statements(transactions: DataFrame) -> DataFrame:

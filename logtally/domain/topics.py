@@ -23,6 +23,7 @@ def partition_health(logs: Mapping[str, DataFrame]) -> DataFrame:
         rows.groupBy(*rows.columns).agg(F.count("*").alias("deliveries")),
         _PARTITION,
         ["log_offset"],
+        # Summed here so that both passes of the scan need it, and so share the shuffle before it.
         rows_so_far=running_sum("deliveries"),
         offset_before=max_before("log_offset"),
         latest_before=max_before("msg_ts"),

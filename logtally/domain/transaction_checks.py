@@ -14,12 +14,12 @@ from logtally.sources.records import POSITION, has_key_and_value, in_log_order
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
-def overflows(transactions: DataFrame) -> DataFrame:
+def overflows(transactions: DataFrame, *, outline: DataFrame | None = None) -> DataFrame:
     """The customers whose running sum ever leaves 32 bits: where it first does, and how often.
 
     ``wrapped_balance`` is what a 32-bit sum shows in place of the exact ``balance``.
     """
-    sums = scan(transactions, ["customer"], running=running_sum("amount"))
+    sums = scan(transactions, ["customer"], outline=outline, running=running_sum("amount"))
     is_wrong = ~F.col("running").between(_INT_MIN, _INT_MAX)
     customers = sums.groupBy("customer").agg(
         F.min(F.when(is_wrong, in_log_order())).alias("first"),
@@ -36,9 +36,9 @@ def overflows(transactions: DataFrame) -> DataFrame:
     )
 
 
-def lateness(transactions: DataFrame) -> DataFrame:
+def lateness(transactions: DataFrame, *, outline: DataFrame | None = None) -> DataFrame:
     """Per customer, how many transactions are older than one before them in the log."""
-    timed = scan(transactions, ["customer"], latest=running_max("txn_time"))
+    timed = scan(transactions, ["customer"], outline=outline, latest=running_max("txn_time"))
     delay_ms = F.unix_millis("latest") - F.unix_millis("txn_time")
     return timed.groupBy("customer").agg(
         F.count("*").alias("n_txns"),

@@ -77,6 +77,11 @@ def transactions(log: DataFrame, *columns: str | Column) -> DataFrame:
     return parsed.select(*POSITION, "customer", *columns).distinct()
 
 
+def outline_of(log: DataFrame) -> DataFrame:
+    """Position and ``customer`` of each record: enough to find hot customers without payloads."""
+    return log.select(*POSITION, F.col("msg_key").alias("customer")).dropna().distinct()
+
+
 def quarantined(parsed: DataFrame, *columns: str) -> DataFrame:
     """The unreadable ones of parsed records, with their raw key and value and a ``reason``."""
     return parsed.where(F.col("status").isin(*UNREADABLE)).select(

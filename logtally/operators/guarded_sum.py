@@ -33,10 +33,11 @@ def guarded_sum(
     order: Sequence[str] = LOG_ORDER,
     *,
     identity: Sequence[str] = POSITION,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Per key: ``n_applied``, ``n_refused``, the final ``balance`` and the ``refused_amount``."""
     amounts = _in_order(order, amount).alias("amounts")
-    chunked = cut_hot_keys(rows, keys, order, identity)
+    chunked = cut_hot_keys(rows, keys, order, identity, outline)
     if chunked is None:
         folded = _fold(rows.groupBy(*keys).agg(amounts, _zero().alias("opening")))
     else:

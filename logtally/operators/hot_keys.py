@@ -30,19 +30,26 @@ _CHUNKS_PER_CORE = 16
 
 
 def cut_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    identity: Sequence[str],
+    outline: DataFrame | None = None,
 ) -> DataFrame | None:
     """Add `CHUNK`, which numbers consecutive runs of a key's rows in `order`, and `IS_HOT`.
 
     The cuts are quantiles of each hot key's own rows, so bursts, gaps and ties in the order
     make no chunk larger. Other keys have only chunk 0. Returns None if no key is hot.
+
+    An `outline` is probed in place of the rows. It has the keys, order and identity of about the
+    same rows, but is cheaper to read.
     """
     if fits_one_task(rows):
         return None
     place, cuts = F.struct(*order), F.col("_cuts")
     probe_no = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy("_cut"))
     plan = (
-        _probes(rows, keys, identity, place.alias("_cut"))
+        _probes(rows if outline is None else outline, keys, identity, place.alias("_cut"))
         .withColumn("_is_cut", probe_no % PROBES_PER_CHUNK == 0)
         .where("_is_cut")
         .groupBy(_KEY_HASH)

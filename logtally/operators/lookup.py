@@ -12,7 +12,8 @@ from logtally.sources.records import POSITION, few_rows
 
 JoinType = Literal["inner", "left"]
 
-_HASH_BYTES = 8
+# About what one hash takes in a broadcast table.
+_HASH_BYTES = 32
 
 
 def lookup_join(

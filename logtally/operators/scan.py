@@ -61,21 +61,22 @@ def scan(
     order: Sequence[str] = LOG_ORDER,
     *,
     identity: Sequence[str] = POSITION,
+    outline: DataFrame | None = None,
     start: DataFrame | None = None,
     **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold, taken over each key's rows in `order`.
 
     A row with a null key belongs to no key and is left out. `order` must be unique within a key.
-    `identity` names columns that few rows share; they pick the probes. `start` has one row per
-    key, with a column for each fold, and gives the values reached before these rows, such as a
-    stream's saved state.
+    `identity` names columns that few rows share; they pick the probes, from the `outline` if there
+    is one (see `cut_hot_keys`). `start` has one row per key, with a column for each fold, and gives
+    the values reached before these rows, such as a stream's saved state.
     """
     # Spark would infer this filter for the chunk totals alone, and then compute their input
     # again instead of sharing its shuffle.
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
-    chunked = cut_hot_keys(rows, keys, order, identity)
+    chunked = cut_hot_keys(rows, keys, order, identity, outline)
     if chunked is None:
         chunked, group, carried = rows, list(keys), start
     else:

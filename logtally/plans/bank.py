@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.domain import balances, transaction_checks
-from logtally.domain.transactions import parse_transactions, transactions
+from logtally.domain.transactions import outline_of, parse_transactions, transactions
 from logtally.jobs import balance_keeper, transaction_intake
 from logtally.jobs.balance_keeper import (
     BALANCES,
@@ -67,13 +67,15 @@ def bank_balance_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bank_balance_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every intermediate balance: the customer's state after each transaction."""
-    steps = balances.balance_steps(_transactions(spark, sf_dir, "amount", "txn_time"))
+    paid = _transactions(spark, sf_dir, "amount", "txn_time")
+    steps = balances.balance_steps(paid, outline=outline_of(_log(spark, sf_dir)))
     return steps.select(*POSITION, "customer", *balances.STATE)
 
 
 def bank_balance_no_overdraft(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The balances if withdrawals that the balance does not cover are refused."""
-    return balances.balances_without_overdraft(_transactions(spark, sf_dir, "amount"))
+    paid = _transactions(spark, sf_dir, "amount")
+    return balances.balances_without_overdraft(paid, outline=outline_of(_log(spark, sf_dir)))
 
 
 def bank_daily_statement(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -89,7 +91,8 @@ def balance_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bank_balance_overflow_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers whose balance a 32-bit balance keeper has published wrongly."""
-    return transaction_checks.overflows(_transactions(spark, sf_dir, "amount"))
+    paid = _transactions(spark, sf_dir, "amount")
+    return transaction_checks.overflows(paid, outline=outline_of(_log(spark, sf_dir)))
 
 
 def txn_amount_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,7 +113,8 @@ def txn_resends(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def txn_late_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per customer, how many transactions arrive out of time order, and by how much."""
-    return transaction_checks.lateness(_transactions(spark, sf_dir, "txn_time"))
+    paid = _transactions(spark, sf_dir, "txn_time")
+    return transaction_checks.lateness(paid, outline=outline_of(_log(spark, sf_dir)))
 
 
 def bank_balance_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -100,19 +100,23 @@ class Replay:
             self.step_through(self.slices[1:], *applications)
 
     def _cut(self, name: str, log: DataFrame, by: Column | None) -> FolderSource:
-        sliced = _by_offset(log, len(self.slices)) if by is None else log.withColumn("slice", by)
-        if len(self.slices) > MIN_SLICES:
-            # Otherwise every task could write a small file for every slice.
-            sliced = sliced.hint("rebalance", "slice")
+        if by is None:
+            # A slice has no order within it, so it must stay one batch.
+            sliced, options = _by_offset(log, len(self.slices)), {}
+        else:
+            sliced, options = log.withColumn("slice", by), _batches_of(batch_bytes(self._spark))
         writer = sliced.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.partitionBy("slice").parquet(f"{self._scratch}/{name}/waiting")
         files.make_folder(self._spark, f"{self._scratch}/{name}/arrived")
-        return FolderSource(f"{self._scratch}/{name}/arrived")
+        return FolderSource(f"{self._scratch}/{name}/arrived", options=options)
 
 
 @contextmanager
 def replay(spark: SparkSession, by: Column | None = None, **inputs: Input) -> Iterator[Replay]:
-    """Prepare a replay whose slices last for the block; `by` numbers them in place of offsets."""
+    """Prepare a replay whose slices last for the block.
+
+    `by` numbers the slices in place of the offsets. Such a slice may take several batches.
+    """
     with files.scratch_folder(spark, "replay") as scratch:
         yield Replay(spark, scratch, inputs, by)
 
@@ -159,8 +163,11 @@ def _files_of(spark: SparkSession, folder: str, name: str, batch_size: int) -> F
         # A stream takes a single file only as a pattern.
         path = f"{folder}/{{{name}.parquet}}"
     # Subfolders are partitions here, as they are for `read_archive`.
-    options = {"maxBytesPerTrigger": str(batch_size), "recursiveFileLookup": "false"}
-    return FolderSource(path, options=options)
+    return FolderSource(path, options=_batches_of(batch_size) | {"recursiveFileLookup": "false"})
+
+
+def _batches_of(size: int) -> dict[str, str]:
+    return {"maxBytesPerTrigger": str(size)}
 
 
 def _by_offset(log: DataFrame, n_slices: int) -> DataFrame:
@@ -169,4 +176,6 @@ def _by_offset(log: DataFrame, n_slices: int) -> DataFrame:
     lasts = log.approxQuantile("log_offset", shares, 0.05 / n_slices) or [0]
     splits = [-math.inf, *sorted({math.nextafter(last, math.inf) for last in lasts}), math.inf]
     ranged = Bucketizer(splits=splits, inputCol="log_offset", outputCol="slice").transform(log)
-    return ranged.withColumn("slice", F.col("slice").cast("int") + 1)
+    ranged = ranged.withColumn("slice", F.col("slice").cast("int") + 1)
+    # With many slices and no shuffle, every task could write a small file for each of them.
+    return ranged.hint("rebalance", "slice") if n_slices > MIN_SLICES else ranged

@@ -91,6 +91,12 @@ def test_chunks_of_a_hot_key_are_consecutive_and_small(tight_spark, order):
     assert max(Counter(chunks).values()) <= 3 * chunk_rows(tight_spark)
 
 
+def test_an_outline_decides_only_where_keys_are_cut(tight_spark):
+    rows, other = (shuffled(tight_spark, skewed_rows(n, seed=n)) for n in (900, 500))
+    scans = (scan(rows, ["key"], outline=one, sum=running_sum("amount")) for one in (None, other))
+    assert rows_of(next(scans)) == rows_of(next(scans))
+
+
 def test_as_of_folds_see_the_events_up_to_each_fact(either_spark):
     facts, events = skewed_rows(300, seed=1), skewed_rows(600, seed=2)
 
