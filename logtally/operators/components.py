@@ -11,28 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.lookup import lookup_join
-from logtally.operators.sizing import materialize, reusable
+from logtally.operators.sizing import materialize
 from logtally.sources.files import scratch_folder
 
 _EDGE = ("high", "low")
 
 
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Each ``node`` of the links with its ``component``, the smallest node connected to it."""
+def connected_components(
+    links: DataFrame, left: str, right: str, folder: str | None = None
+) -> DataFrame:
+    """Each ``node`` of the links with its ``component``, the smallest node connected to it.
+
+    The result is stored in `folder`, or else in a new work folder.
+    """
     ordered = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     with scratch_folder(links.sparkSession, "components") as scratch:
         ordered = materialize(ordered.distinct(), f"{scratch}/links")
         is_loop = F.col("high") == F.col("low")
         edges = ordered.where(~is_loop)
         for step_no in count():
-            edges = reusable(_large_star(edges).distinct(), f"{scratch}/large-{step_no}")
+            edges = materialize(_large_star(edges).distinct(), f"{scratch}/large-{step_no}")
             edges = materialize(_small_star(edges).distinct(), f"{scratch}/small-{step_no}")
             if _are_stars(edges):
                 break
         members = edges.unionByName(ordered.where(is_loop)).select(
             F.explode(F.array(*_EDGE)).alias("node"), "low"
         )
-        return materialize(members.groupBy("node").agg(F.min("low").alias("component")))
+        return materialize(members.groupBy("node").agg(F.min("low").alias("component")), folder)
 
 
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:

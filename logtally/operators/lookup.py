@@ -31,8 +31,6 @@ def lookup_join(
     `identity` to as many tasks as they need, and only those keys' table rows are copied.
     """
     keys = list(keys)
-    if fits_one_task(facts):
-        return facts.join(table, keys, how)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
     salts = plan_salts(facts, keys, identity)
