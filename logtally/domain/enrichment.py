@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from logtally.domain import profiles
 from logtally.functions.text import field
 from logtally.operators.as_of import fold_as_of
-from logtally.operators.lookup import JoinType, lookup_join
+from logtally.operators.hot_keys import JoinType
+from logtally.operators.lookup import lookup_join
 from logtally.operators.ranking import top_per_group
 from logtally.operators.scan import running_max, running_sum
 from logtally.operators.sizing import reusable
@@ -36,6 +37,17 @@ def with_profile(
     return lookup_join(purchases, users.select(F.col("user_name").alias(by), "profile"), [by], how)
 
 
+def with_current_profile(
+    delivered: DataFrame, profile_log: DataFrame, how: JoinType = "left", by: str = "user_name"
+) -> DataFrame:
+    """Each of the delivered purchases once, with the ``profile`` that a whole log leaves its user.
+
+    The table of a long log is stored first, so that its own size decides about a broadcast.
+    """
+    users = profiles.user_table(profile_log).select(F.col("user_name").alias(by), "profile")
+    return lookup_join(delivered, reusable(users), [by], how, drop_copies=True)
+
+
 def with_recipient(purchases: DataFrame) -> DataFrame:
     """The purchases that are gifts, with the ``recipient`` from their field ``for``."""
     gifts = purchases.withColumn("recipient", field(F.col("purchase"), "for"))

@@ -14,6 +14,8 @@ from logtally.operators.scan import running_count, scan
 from logtally.operators.sketches import distinct_sketch
 from logtally.sources.records import LOG_ORDER, POSITION
 
+WORD_ORDER = (*LOG_ORDER, "word_pos")
+
 
 def lowercase_values(records: DataFrame) -> DataFrame:
     """The same records with their values in lower case."""
@@ -49,8 +51,9 @@ def count_words(words: DataFrame, *groups: str) -> DataFrame:
 def count_steps(words: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Give each occurrence its word's ``running_count``, going on from earlier `totals`."""
     start = None if totals is None else totals.withColumnRenamed("occurrences", "running_count")
-    order = [*LOG_ORDER, "word_pos"]
-    return scan(words, ["word"], order, start=start, running_count=running_count())
+    # Probing by word, not by line, also finds a word that a few very long lines repeat.
+    counting = {"start": start, "running_count": running_count()}
+    return scan(words, ["word"], WORD_ORDER, identity=WORD_ORDER, **counting)
 
 
 def coalesced_counts(log: DataFrame, seconds: int = SECONDS_PER_HOUR) -> DataFrame:

@@ -8,22 +8,26 @@ them, it is the sequential result. Chunks that fail this test are folded again f
 
 Two passes are enough for a sum that moves away from zero, or that keeps returning to it and
 thereby forgets its opening. Where guessing does not work, each pass still settles a growing, but
-bounded, run of chunks from the first one whose opening is known.
+bounded, run of chunks from the first one whose opening is known. No array ever holds more than a
+chunk.
 """
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import count, groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from logtally.operators.hot_keys import CHUNK, IS_HOT, cut_hot_keys
 from logtally.operators.sizing import chunk_rows, materialize
 from logtally.sources.files import scratch_folder
 from logtally.sources.records import LOG_ORDER, POSITION
 
-# The longest run of chunks that is folded in one piece, in multiples of `chunk_rows`.
+# The longest run of chunks that one task folds in a pass, in multiples of `chunk_rows`.
 _LONGEST_RUN = 64
+_OUTCOME = ("closing", "lowest", "n_refused", "refused_amount", "nearest_miss")
 
 
 def guarded_sum(
@@ -60,8 +64,7 @@ def _fold(chunks: DataFrame) -> DataFrame:
     """
 
     def state(*values: Column) -> Column:
-        names = ("closing", "lowest", "n_refused", "refused_amount", "nearest_miss")
-        return F.struct(*(value.alias(name) for name, value in zip(names, values, strict=True)))
+        return F.struct(*(value.alias(name) for name, value in zip(_OUTCOME, values, strict=True)))
 
     def step(old: Column, amount: Column) -> Column:
         total = old.closing + amount
@@ -99,11 +102,40 @@ def _settle(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
                 return materialize(kept)
             # Amounts compress so well that Spark would give all of them to a few tasks.
             runs = chunks.join(reopened, [*keys, CHUNK]).repartition(cores, *keys, "run")
-            runs = runs.groupBy(*keys, "run").agg(
-                F.flatten(_in_order([CHUNK], "amounts")).alias("amounts"),
-                F.min_by("guess", CHUNK).alias("opening"),
-            )
-            folded = kept.unionByName(_fold(runs.withColumnRenamed("run", CHUNK)))
+            folded = kept.unionByName(_fold_runs(runs, keys))
+
+
+def _fold_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`_fold` each run of chunks from its first ``guess``, as the chunks stream through its task.
+
+    The function for the tasks is nested, so that executors need not have this package.
+    """
+    names = ["opening", "n_amounts", *_OUTCOME]
+    ordered = runs.sortWithinPartitions(*keys, "run", CHUNK).select(
+        F.struct(*keys, F.col("run").alias(CHUNK)).alias("run"), "guess", "amounts"
+    )
+    schema = ordered.select("run", *(F.lit(None).cast("bigint").alias(n) for n in names)).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (chunk for batch in batches for chunk in zip(*batch.columns))
+        for run, own in groupby(chunks, key=lambda chunk: chunk[0].as_py()):
+            opening, miss, n_amounts, n_refused, refused = None, None, 0, 0, 0
+            for _, guess, amounts in own:
+                if opening is None:
+                    opening = closing = lowest = guess.as_py()
+                n_amounts += len(amounts)
+                for amount in amounts.values.to_numpy().tolist():
+                    if (total := closing + amount) >= 0:
+                        closing, lowest = total, min(lowest, total)
+                    else:
+                        n_refused, refused = n_refused + 1, refused + amount
+                        miss = total if miss is None else max(miss, total)
+            values = (opening, n_amounts, closing, lowest, n_refused, refused, miss)
+            row = dict(zip(names, values), run=run)
+            yield pa.RecordBatch.from_pylist([row], arrow_schema)
+
+    return ordered.mapInArrow(fold, schema).select("run.*", *names)
 
 
 def _plan_refolds(folded: DataFrame, keys: Sequence[str], run_length: int) -> DataFrame:

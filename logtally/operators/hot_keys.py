@@ -2,31 +2,35 @@
 
 Hot keys are found from *probes*: a few rows per chunk, picked by a hash of the row's identity.
 Spark pushes that test down to the scan, so probing neither parses nor shuffles the other rows.
+Every input is probed, however small its files are, and chunks have the same size at any scale.
 Probes only decide where rows are processed. Every row is processed, and results are the same
 whichever rows were probed.
-
-At most `MAX_PROBES` probes are used, so the plans that are broadcast here have at most
-``MAX_PROBES / PROBES_PER_CHUNK`` short entries at any input size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import Literal
 
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.operators.sizing import chunk_rows, estimated_rows, fits_one_task
+from logtally.operators.sizing import chunk_rows, materialize
 from logtally.sources.records import LOG_ORDER
 
+JoinType = Literal["inner", "left"]
+
 PROBES_PER_CHUNK = 8
-MAX_PROBES = 2_000_000
+# A key's cuts are worked out in sections of about this many chunks, each by a task of its own.
+CHUNKS_PER_SECTION = 1024
+# The most cuts, or keys with salts, that are broadcast.
+MAX_BROADCAST_ENTRIES = 500_000
 
 CHUNK = "_chunk"
 IS_HOT = "_is_hot"
-N_SALTS = "_n_salts"
 
 _KEY_HASH = "_key_hash"
-_CHUNKS_PER_CORE = 16
+_N_SALTS = "_n_salts"
+_SECTION = "_section"
 
 
 def cut_hot_keys(
@@ -44,84 +48,128 @@ def cut_hot_keys(
     An `outline` is probed in place of the rows. It has the keys, order and identity of about the
     same rows, but is cheaper to read.
     """
-    if fits_one_task(rows):
-        return None
     place, cuts = F.struct(*order), F.col("_cuts")
-    probe_no = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy("_cut"))
-    plan = (
-        _probes(rows if outline is None else outline, keys, identity, place.alias("_cut"))
-        .withColumn("_is_cut", probe_no % PROBES_PER_CHUNK == 0)
-        .where("_is_cut")
-        .groupBy(_KEY_HASH)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        .withColumn("_has_ties", F.size(F.array_distinct(cuts[order[0]])) < F.size(cuts))
-        .toArrow()
-    )
-    if not plan.num_rows:
-        return None
-    most_cuts = pc.max(pc.list_value_length(plan["_cuts"])).as_py()
-    has_ties = pc.any(plan["_has_ties"]).as_py()
-    plan = rows.sparkSession.createDataFrame(plan).drop("_has_ties")
-
+    with _probes(rows if outline is None else outline, keys, identity, *order) as probes:
+        opens_section = F.pmod("_draw", PROBES_PER_CHUNK * CHUNKS_PER_SECTION) == 0
+        starts = F.sort_array(F.collect_list(F.when(opens_section, place))).alias("_cuts")
+        hot = probes.groupBy(_KEY_HASH).agg(F.count("*").alias("_n"), starts)
+        hot = hot.where(F.col("_n") >= PROBES_PER_CHUNK)
+        n_probes, most_starts = hot.agg(F.sum("_n"), F.max(F.size(cuts))).first()
+        if not n_probes:
+            return None
+        # One entry per section, which is some 200 million rows by default.
+        sections = _local(hot.where(F.size(cuts) > 0).drop("_n")) if most_starts else None
+
+        def with_sections(hashed: DataFrame) -> DataFrame:
+            if sections is None:
+                return hashed.withColumns({_SECTION: F.lit(0), IS_HOT: F.lit(False)})
+            found = hashed.join(F.broadcast(sections), _KEY_HASH, "left")
+            found = _count_cuts_up_to(place, found, most_starts, _SECTION)
+            return found.withColumn(IS_HOT, cuts.isNotNull()).drop("_cuts")
+
+        in_order = F.sort_array(F.collect_list(place))
+        every_few = F.filter(in_order, lambda _, no: (no + 1) % PROBES_PER_CHUNK == 0)
+        plan = with_sections(probes).groupBy(_KEY_HASH, _SECTION).agg(every_few.alias("_cuts"))
+        is_small = n_probes // PROBES_PER_CHUNK <= MAX_BROADCAST_ENTRIES
+        plan = (_local if is_small else materialize)(plan.where(F.size(cuts) > 0))
+
+    tied = F.size(F.array_distinct(cuts[order[0]])) < F.size(cuts)
+    most_cuts, has_ties = plan.agg(F.max(F.size(cuts)), F.bool_or(tied)).first()
     # One column is much cheaper to search than a struct. It is enough unless it is tied over a
     # whole chunk, and an offset is tied by no more than one record of each partition.
+    searched = place
     if tuple(order[:2]) == LOG_ORDER or not has_ties:
-        place, plan = F.col(order[0]), plan.withColumn("_cuts", cuts[order[0]])
-    chunked = _count_cuts_up_to(place, _with_plan(rows, keys, plan), most_cuts)
-    return chunked.withColumn(IS_HOT, cuts.isNotNull()).drop("_cuts")
-
-
-def plan_salts(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame | None:
-    """How many tasks each hot key needs, for `with_salt_count`. Returns None if no key is hot."""
-    salts = (
-        _probes(rows, keys, identity)
-        .groupBy(_KEY_HASH)
-        .agg(F.ceil(F.count("*") / PROBES_PER_CHUNK).cast("int").alias(N_SALTS))
-        .where(F.col(N_SALTS) > 1)
-        .toArrow()
+        searched, plan = F.col(order[0]), plan.withColumn("_cuts", cuts[order[0]])
+
+    sectioned = with_sections(_hashed(rows, keys))
+    if is_small:
+        planned = sectioned.join(F.broadcast(plan), [_KEY_HASH, _SECTION], "left")
+    else:
+        sides = (side.withColumnRenamed(_KEY_HASH, "_key") for side in (sectioned, plan))
+        planned = salted_join(*sides, ["_key", _SECTION], "left", identity)
+    return _count_cuts_up_to(searched, planned, most_cuts or 0, CHUNK).select(
+        *rows.columns,
+        (F.shiftleft(F.col(_SECTION).cast("long"), 32) + F.col(CHUNK)).alias(CHUNK),
+        (F.col(IS_HOT) | cuts.isNotNull()).alias(IS_HOT),
     )
-    return rows.sparkSession.createDataFrame(salts) if salts.num_rows else None
 
 
-def with_salt_count(rows: DataFrame, keys: Sequence[str], salts: DataFrame) -> DataFrame:
-    """Add `N_SALTS`, which is 1 for keys that are not hot."""
-    return _with_plan(rows, keys, salts).fillna({N_SALTS: 1})
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: JoinType,
+    identity: Sequence[str],
+    *,
+    drop_copies: bool = False,
+) -> DataFrame:
+    """Join by a shuffle that deals the facts of each hot key out to as many tasks as they need.
+
+    Only the table rows of those keys are copied. With `drop_copies`, repeated facts are dropped
+    within that shuffle, where they meet anyway.
+    """
+    on, salts = list(keys), _plan_salts(facts, keys, identity)
+    if salts is not None:
+
+        def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+            planned = _hashed(rows, keys).join(F.broadcast(salts), _KEY_HASH, "left")
+            return planned.select(*rows.columns, salt.alias("_salt"))
+
+        n_salts = F.coalesce(_N_SALTS, F.lit(1))
+        facts = with_salt(facts, F.pmod(F.hash(*identity), n_salts))
+        table = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        on.append("_salt")
+    if drop_copies:
+        facts = facts.repartition(*on).distinct()
+    return facts.join(table, on, how).drop("_salt")
+
+
+def has_flood(rows: DataFrame, identity: Sequence[str]) -> bool:
+    """Whether the copies of a single row seem to fill a chunk. No hash of the row would tell."""
+    share = min(PROBES_PER_CHUNK / chunk_rows(rows.sparkSession), 1.0)
+    copies = rows.select(*identity).sample(share, seed=0).groupBy(*identity).count()
+    return not copies.where(F.col("count") >= PROBES_PER_CHUNK // 2).isEmpty()
+
+
+def _plan_salts(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame | None:
+    """How many tasks each hot key needs; None if no key is hot."""
+    with _probes(rows, keys, identity) as probes:
+        # A join streams its facts, so it can leave the milder keys whole if there are too many.
+        most_for_one = max(PROBES_PER_CHUNK, probes.count() // MAX_BROADCAST_ENTRIES)
+        n_salts = F.ceil(F.col("count") / PROBES_PER_CHUNK).cast("int").alias(_N_SALTS)
+        hot = probes.groupBy(_KEY_HASH).count().where(F.col("count") > most_for_one)
+        salts = hot.select(_KEY_HASH, n_salts).toArrow()
+    return rows.sparkSession.createDataFrame(salts) if salts.num_rows else None
 
 
-def _count_cuts_up_to(place: Column, rows: DataFrame, most_cuts: int) -> DataFrame:
-    """Add `CHUNK` by a binary search in ``_cuts``, unrolled to stay in generated code."""
-    rows = rows.withColumn(CHUNK, F.lit(0))
+def _count_cuts_up_to(place: Column, rows: DataFrame, most_cuts: int, name: str) -> DataFrame:
+    """Add a column by a binary search in ``_cuts``, unrolled to stay in generated code."""
+    rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(CHUNK) + (1 << bit)
+        further = F.col(name) + (1 << bit)
         is_past = F.get("_cuts", further - 1) <= place
-        rows = rows.withColumn(CHUNK, F.when(is_past, further).otherwise(F.col(CHUNK)))
+        rows = rows.withColumn(name, F.when(is_past, further).otherwise(F.col(name)))
     return rows
 
 
+@contextmanager
 def _probes(
-    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], *columns: Column
-) -> DataFrame:
+    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], *columns: str
+) -> Iterator[DataFrame]:
     draw = F.xxhash64(*identity)
-    rows_per_chunk = max(_rows_per_chunk(rows), PROBES_PER_CHUNK)
+    rows_per_chunk = max(chunk_rows(rows.sparkSession), PROBES_PER_CHUNK)
     highest_draw = -(2**63) + (2**64 - 1) * PROBES_PER_CHUNK // rows_per_chunk
-    return (
-        rows.where(draw <= highest_draw)
-        .select(draw.alias("_draw"), F.xxhash64(*keys).alias(_KEY_HASH), *columns)
-        .orderBy("_draw")
-        .limit(MAX_PROBES)
-    )
+    drawn = _hashed(rows.where(draw <= highest_draw), keys)
+    probes = drawn.select(draw.alias("_draw"), _KEY_HASH, *columns).persist()
+    try:
+        yield probes
+    finally:
+        probes.unpersist()
 
 
-def _rows_per_chunk(rows: DataFrame) -> int:
-    """`chunk_rows`, but fewer to keep all cores busy and more to stay near `MAX_PROBES`."""
-    spark, total = rows.sparkSession, estimated_rows(rows)
-    usual = chunk_rows(spark)
-    if total is None:
-        return usual
-    balanced = total // (_CHUNKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return max(min(usual, balanced), usual // 10, total * PROBES_PER_CHUNK // MAX_PROBES)
+def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
 
 
-def _with_plan(rows: DataFrame, keys: Sequence[str], plan: DataFrame) -> DataFrame:
-    planned = rows.join(F.broadcast(plan), F.xxhash64(*keys) == F.col(_KEY_HASH), "left")
-    return planned.drop(_KEY_HASH)
+def _local(plan: DataFrame) -> DataFrame:
+    return plan.sparkSession.createDataFrame(plan.toArrow())

@@ -6,6 +6,7 @@ rows are partitioned. Given starts make the result repeatable, and no worse than
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +26,12 @@ def nearest_centre(point: Sequence[Column], centres: Column, k: int) -> Column:
     )
 
 
-def fit_centres(
-    points: DataFrame, starts: Sequence[Centres], tolerance: float = 0.01, max_passes: int = 100
-) -> Centres:
+def fit_centres(points: DataFrame, starts: Sequence[Centres], tolerance: float = 0.01) -> Centres:
     """Refine each start and return the centres with the smallest sum of squared distances.
 
     Every column of `points` is a coordinate. Refining stops once moving the centres to the means
     of their points would send at most the share `tolerance` of the points to another centre.
+    It always comes to that, since every pass that moves a point lowers the sum.
     """
     k, point = len(starts[0]), [F.col(name) for name in points.columns]
     settled, moved = (nearest_centre(point, F.col("_pair")[side], k) for side in (0, 1))
@@ -42,7 +42,7 @@ def fit_centres(
         F.array(*map(F.avg, point)).alias("mean"),
     ]
     previous = current = list(starts)
-    for pass_no in range(max_passes):
+    for pass_no in count():
         pairs = _literal([list(pair) for pair in zip(previous, current)])
         clusters = (
             points.select("*", F.posexplode(pairs).alias("start_no", "_pair"))
@@ -58,11 +58,10 @@ def fit_centres(
         if pass_no > 0 and all(
             sum(c.n_moved for c in own) <= tolerance * sum(c.size for c in own) for own in by_start
         ):
-            break
+            return best
         previous, current = current, [list(centres) for centres in current]
         for cluster in clusters:
             current[cluster.start_no][cluster.cluster_no] = cluster.mean
-    return best
 
 
 def _literal(pairs: list[list[Centres]]) -> Column:

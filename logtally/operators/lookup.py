@@ -1,17 +1,14 @@
 """Joins against keyed tables, and point lookups."""
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.operators.hot_keys import N_SALTS, plan_salts, with_salt_count
-from logtally.operators.sizing import broadcast_bytes, fits_broadcast, fits_one_task
+from logtally.operators.hot_keys import JoinType, has_flood, salted_join
+from logtally.operators.sizing import broadcast_bytes, fits_broadcast, is_cheap_to_read
 from logtally.sources.records import POSITION, few_rows
 
-JoinType = Literal["inner", "left"]
-
 # About what one hash takes in a broadcast table.
 _HASH_BYTES = 32
 
@@ -23,25 +20,22 @@ def lookup_join(
     how: JoinType = "left",
     *,
     identity: Sequence[str] = POSITION,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Join facts, whose keys may be hot, to a table with one or a few rows per key.
 
     A table that is measured to be small is broadcast, and the facts are not shuffled at all.
     Beyond that size both sides are shuffled: the facts of each hot key are dealt out by their
     `identity` to as many tasks as they need, and only those keys' table rows are copied.
+
+    `drop_copies` takes repeated facts once, with a single shuffle of the facts either way. Only a
+    flood of one fact is thinned out by a shuffle of its own, so that it reaches no single task.
     """
-    keys = list(keys)
     if fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys, how)
-    salts = plan_salts(facts, keys, identity)
-    if salts is None:
-        return facts.join(table, keys, how)
-
-    one_salt = F.pmod(F.hash(*identity), F.col(N_SALTS))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col(N_SALTS) - 1))
-    dealt = with_salt_count(facts, keys, salts).withColumn("_salt", one_salt)
-    copied = with_salt_count(table, keys, salts).withColumn("_salt", every_salt)
-    return dealt.drop(N_SALTS).join(copied.drop(N_SALTS), [*keys, "_salt"], how).drop("_salt")
+        return (facts.distinct() if drop_copies else facts).join(F.broadcast(table), [*keys], how)
+    if drop_copies and has_flood(facts, identity):
+        facts, drop_copies = facts.distinct(), False
+    return salted_join(facts, table, keys, how, identity, drop_copies=drop_copies)
 
 
 def narrow_to_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,7 +44,7 @@ def narrow_to_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     Other rows may remain, so an exact join must follow. This keeps a small batch from
     shuffling a large table: only the hashes of the batch's keys travel, after a size check.
     """
-    if fits_one_task(table):
+    if is_cheap_to_read(table):
         return table
     hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
     if hashes.count() * _HASH_BYTES > broadcast_bytes(table.sparkSession):
@@ -58,11 +52,16 @@ def narrow_to_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
-def point_lookup(table: DataFrame, key: str, wanted: Sequence[str]) -> DataFrame:
+def point_lookup(table: DataFrame, key: str, wanted: Sequence[str] | DataFrame) -> DataFrame:
     """One row per wanted ``lookup_key``, with nulls if the table does not have it.
 
-    The keys are pushed into the scan, so files and row groups without them are skipped.
+    A list of keys is pushed into the scan, so files and row groups without them are skipped. Of a
+    DataFrame, the distinct values of the first column are wanted, except null.
     """
-    asked = few_rows(table.sparkSession, [{"lookup_key": k} for k in wanted], "lookup_key string")
-    found = table.where(F.col(key).isin(list(wanted))).withColumnRenamed(key, "lookup_key")
-    return asked.join(found, "lookup_key", "left")
+    if isinstance(wanted, DataFrame):
+        asked = wanted.select(wanted[0].cast("string").alias("lookup_key")).dropna().distinct()
+    else:
+        rows = [{"lookup_key": one} for one in wanted]
+        asked = few_rows(table.sparkSession, rows, "lookup_key string")
+        table = table.where(F.col(key).isin(list(wanted)))
+    return asked.join(table.withColumnRenamed(key, "lookup_key"), "lookup_key", "left")

@@ -1,9 +1,15 @@
 """Size checks that choose between a direct plan and one that is safe at any size."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.sources.files import work_folder
+from logtally.sources.files import scratch_folder, work_folder
 
 MEBIBYTE = 1 << 20
 
@@ -12,11 +18,12 @@ CHUNK_ROWS = "spark.logtally.chunkRows"
 BROADCAST_BYTES = "spark.logtally.broadcastBytes"
 BATCH_BYTES = "spark.logtally.batchBytes"
 
-_STORED_BYTES_PER_ROW = 64
-_BEYOND_ANY_TABLE = 1 << 55
 _ROW_GROUP_BYTES = 128 * MEBIBYTE
 _SMALLEST_TASK_BYTES = MEBIBYTE // 2
 
+_NEW_STAGE: ContextVar[Callable[[SparkSession], str] | None] = ContextVar("new_stage", default=None)
+_Arguments = ParamSpec("_Arguments")
+
 
 def chunk_rows(spark: SparkSession) -> int:
     """About how many rows of one key a task can take without holding up the others."""
@@ -39,15 +46,9 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def estimated_rows(rows: DataFrame) -> int | None:
-    """Roughly how many records a DataFrame reads; None if its source does not tell its size."""
-    size = input_bytes(rows)
-    return size // _STORED_BYTES_PER_ROW if size < _BEYOND_ANY_TABLE else None
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the whole input is no larger than one chunk, so that no key of it can be hot."""
-    return input_bytes(rows) <= chunk_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+def is_cheap_to_read(rows: DataFrame) -> bool:
+    """Whether reading the input again costs less than a job to avoid it. Says nothing of rows."""
+    return input_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -68,23 +69,51 @@ def spread(rows: DataFrame) -> DataFrame:
     tasks = min(size // _SMALLEST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
     if size > _ROW_GROUP_BYTES or tasks <= 2 * max(len(rows.inputFiles()), 1):
         return rows
-    if not fits_one_task(rows) and tasks <= 2 * _tasks_with_rows(rows):
+    if not is_cheap_to_read(rows) and tasks <= 2 * _tasks_with_rows(rows):
         return rows
     # Unlike a round robin, this needs no sort to send each row the same way in a retry.
     return rows.repartition(tasks, "_metadata.row_index")
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Cut lineage with a table in the shared folder, where it outlives any executor."""
+    """Cut lineage with a table in the shared folder, where it outlives any executor.
+
+    Without a `folder` it is a *stage*: it gets a new work folder, which `removes_its_stages`
+    cleans up if the call comes from within such a function.
+    """
     spark = rows.sparkSession
-    folder = folder or work_folder(spark, "stage")
+    if folder is None:
+        new_stage = _NEW_STAGE.get()
+        folder = new_stage(spark) if new_stage else work_folder(spark, "result")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def reusable(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Materialize rows that will be read several times, unless computing them again is cheap."""
-    return rows if fits_one_task(rows) else materialize(rows, folder)
+    return rows if is_cheap_to_read(rows) else materialize(rows, folder)
+
+
+def removes_its_stages(compute: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Let a function that has written stages store its result and then remove them."""
+
+    @wraps(compute)
+    def compute_and_clean_up(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        stages = []
+        with ExitStack() as cleanup:
+
+            def new_stage(spark: SparkSession) -> str:
+                stages.append(cleanup.enter_context(scratch_folder(spark, "stage")))
+                return f"{stages[-1]}/rows"
+
+            outer = _NEW_STAGE.set(new_stage)
+            try:
+                result = compute(*args, **kwargs)
+            finally:
+                _NEW_STAGE.reset(outer)
+            return materialize(result) if stages else result
+
+    return compute_and_clean_up
 
 
 def _tasks_with_rows(rows: DataFrame) -> int:

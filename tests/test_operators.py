@@ -9,7 +9,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.operators import keyed
+from logtally.domain import words
+from logtally.operators import hot_keys, keyed
 from logtally.operators.as_of import fold_as_of
 from logtally.operators.components import connected_components
 from logtally.operators.guarded_sum import guarded_sum
@@ -26,7 +27,7 @@ from logtally.operators.sizing import (
 )
 from logtally.operators.sketches import shrink_counters
 from logtally.sources.records import LOG_ORDER, POSITION, few_rows
-from tests.support import START, rows_of
+from tests.support import START, log_of, record, rows_of
 
 SCHEMA = "log_offset bigint, partition_no int, key string, amount bigint, time timestamp"
 
@@ -91,6 +92,30 @@ def test_chunks_of_a_hot_key_are_consecutive_and_small(tight_spark, order):
     assert max(Counter(chunks).values()) <= 3 * chunk_rows(tight_spark)
 
 
+def test_a_tiny_file_that_holds_many_rows_of_one_key_is_split(spark, tmp_path):
+    lines = log_of(spark, (record(no, "la " * 100) for no in range(8_000)))
+    lines.write.parquet(str(tmp_path / "log"))
+    found = words.occurrences(spark.read.parquet(str(tmp_path / "log")))
+    chunked = cut_hot_keys(found, ["word"], words.WORD_ORDER, words.WORD_ORDER)
+    sizes = [size for _, size in rows_of(chunked.groupBy(CHUNK).count())]
+    assert sum(sizes) == 800_000 and max(sizes) <= 2 * chunk_rows(spark)
+
+
+@pytest.mark.parametrize("broadcast_entries", [10**6, 20], ids=["broadcast", "joined"])
+def test_cuts_are_worked_out_in_sections_and_keep_their_distance(
+    tight_spark, monkeypatch, broadcast_entries
+):
+    monkeypatch.setattr(hot_keys, "CHUNKS_PER_SECTION", 4)
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_ENTRIES", broadcast_entries)
+    rows = shuffled(tight_spark, skewed_rows(6_000))
+    sizes = rows_of(cut_hot_keys(rows, ["key"], LOG_ORDER, POSITION).groupBy("key", CHUNK).count())
+    assert len({chunk >> 32 for _, chunk, _ in sizes}) > 5
+    assert max(size for *_, size in sizes) <= 3 * chunk_rows(tight_spark)
+    counted = scan(rows, ["key"], n=running_count()).where("key = 'hot'")
+    counts = [row[-1] for row in rows_of(counted, *LOG_ORDER, "n")]
+    assert counts == list(range(1, len(counts) + 1))
+
+
 def test_an_outline_decides_only_where_keys_are_cut(tight_spark):
     rows, other = (shuffled(tight_spark, skewed_rows(n, seed=n)) for n in (900, 500))
     scans = (scan(rows, ["key"], outline=one, sum=running_sum("amount")) for one in (None, other))
@@ -167,6 +192,17 @@ def test_lookup_join_deals_a_hot_key_out_to_many_tasks(spark):
     assert max(tasks.values()) < 6_000 / 4
 
 
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (500, 2)], ids=["usual", "flood"])
+def test_copies_are_dropped_within_the_shuffle_of_a_join(tight_spark, capsys, copies, shuffles):
+    rows = skewed_rows(900)
+    facts = few_rows(tight_spark, rows + rows[:1] * copies, shuffled(tight_spark, []).schema.toDDL())
+    table = few_rows(tight_spark, [{"key": "hot", "value": "v"}], "key string, value string")
+    joined = lookup_join(facts, table, ["key"], drop_copies=True)
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles + 1
+    assert rows_of(joined) == rows_of(facts.distinct().join(table, "key", "left"))
+
+
 def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_path):
     session, folder = spark.newSession(), str(tmp_path / "table")
     session.conf.set(BROADCAST_BYTES, 100_000)
@@ -186,7 +222,7 @@ def test_spreading_shares_out_one_file_even_if_a_third_of_it_is_copies(spark, tm
 
 def test_narrowing_keeps_every_wanted_key(spark):
     session = spark.newSession()
-    session.conf.set(CHUNK_ROWS, 40)
+    session.conf.set(BROADCAST_BYTES, 10_000)
     table, wanted = session.range(10_000), session.range(9_990, 10_010)
     assert rows_of(narrow_to_keys(table, wanted, ["id"])) == [(n,) for n in range(9_990, 10_000)]
     session.conf.set(BROADCAST_BYTES, 8)
