@@ -20,9 +20,6 @@ from logtally.sources.store import load_table, save_table
 _SMOOTHING = (0.5, 1.0, 1.5, 2.0, 3.0, 4.5, 7.0, 12.0, 25.0)
 _STICKINESS = (0.0, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.55, 0.7, 0.85, 0.95)
 
-# Training scales longer histories down to this many votes, which bounds the number of cases.
-_LONG_HISTORY = 200
-
 _MODEL_SCHEMA = "first_shares array<double>, smoothing double, stickiness double"
 
 
@@ -116,10 +113,9 @@ def _cases(votes: DataFrame) -> DataFrame:
     scanned = scan(votes, ["user_name"], before=max_before(in_log_order("color")), **so_far)
     color_no = (F.array_position(F.lit(list(ALLOWED_COLORS)), color) - 1).cast("int")
     n_same, n_before = F.get(F.array(*so_far), color_no) - 1, sum(map(F.col, so_far)) - 1
-    scale = _LONG_HISTORY / F.greatest(n_before, F.lit(_LONG_HISTORY))
     return scanned.groupBy(
         color_no.alias("color_no"),
-        F.rint(n_same * scale).alias("n_same"),
-        F.rint(n_before * scale).alias("n_before"),
+        n_same.alias("n_same"),
+        n_before.alias("n_before"),
         color.eqNullSafe(F.col("before.color")).alias("is_repeat"),
     ).agg(F.sum(1 / F.greatest(n_before, F.lit(1))).alias("weight"))
