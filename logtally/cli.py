@@ -1,8 +1,8 @@
 """The ``logtally`` command: run plans, operate streaming applications, move and produce topics."""
 
 import inspect
+import json
 import signal
-import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -21,8 +21,7 @@ from logtally.sources.connectors import BrokerSink, FolderSink
 from logtally.sources.json_lines import export_topic, import_topic
 from logtally.sources.records import RECORD_SCHEMA
 from logtally.sources.store import Store, save_table
-from logtally.streaming.application import Application, serve
-from logtally.streaming.progress import ProgressLog
+from logtally.streaming.application import AlreadyRunning, Application, serve
 
 CATCH_UP_STEPS: dict[str, Step] = {
     "words": add_lines,
@@ -42,7 +41,10 @@ _SESSION_SETTINGS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
-    args.command(args)
+    try:
+        args.command(args)
+    except AlreadyRunning as refusal:
+        raise SystemExit(str(refusal)) from None
 
 
 def _list(_args: Namespace) -> None:
@@ -70,8 +72,20 @@ def _run(args: Namespace) -> None:
 def _start(args: Namespace) -> None:
     """Run applications of a deployment side by side, and report each batch as a line of JSON."""
     applications = _applications(args.deployment, args.app_ids)
+    for application in applications:
+        application.observers.append(_report_batch)
     with _shutdown_signal() as shutdown:
-        serve(applications, shutdown, ProgressLog(applications, sys.stdout), args.poll_seconds)
+        while not shutdown.is_set():
+            try:
+                return serve(applications, shutdown, poll_seconds=args.poll_seconds)
+            except AlreadyRunning:
+                if not args.standby:
+                    raise
+                shutdown.wait(args.poll_seconds)
+
+
+def _report_batch(record: dict) -> None:
+    print(json.dumps(record), flush=True)
 
 
 def _stop(args: Namespace) -> None:
@@ -94,6 +108,18 @@ def _lookup(args: Namespace) -> None:
         application.lookup(args.keys).show(len(args.keys), truncate=False)
 
 
+def _lookup_users(args: Namespace) -> None:
+    """Look keys up in a user table that `catch-up users` has stored."""
+    if bool(args.keys) == bool(args.keys_table):
+        raise SystemExit("give either keys or --keys-table")
+    wanted = args.keys or _spark().read.parquet(args.keys_table)
+    found = user_table.lookup_users(Store(_spark(), args.store), wanted)
+    if args.output:
+        save_table(found, args.output)
+    else:
+        found.show(len(args.keys) or 20, truncate=False)
+
+
 def _catch_up(args: Namespace) -> None:
     """Merge the records that are new in an archived log into stored tables."""
     changed = catch_up(Store(_spark(), args.store), _log(args.log), CATCH_UP_STEPS[args.tables])
@@ -113,18 +139,19 @@ def _superseded(args: Namespace) -> None:
 
 
 def _produce(args: Namespace) -> None:
-    """Publish random transactions: a given number, or a steady flow until interrupted."""
+    """Append random transactions: a given number at once, or a steady flow."""
     output = FolderSink(args.output) if args.output else BrokerSink(args.servers)
-    if args.count is not None:
-        producer.produce(_spark(), args.count, args.customers, args.start, args.seed, output)
-        return
-    with _shutdown_signal() as shutdown:
-        query = producer.start_producing(
-            _spark(), args.per_second, args.customers, args.seed, output, args.checkpoint
-        )
-        while not query.awaitTermination(1):
-            if shutdown.is_set():
-                query.stop()
+    if args.checkpoint:
+        flow = (_spark(), args.per_second, args.customers, args.seed, output, args.checkpoint)
+        with _shutdown_signal() as shutdown:
+            query = producer.start_producing(*flow, count=args.count, start=args.start)
+            producer.stop_producing(query, args.count, shutdown.is_set)
+    elif args.count is None:
+        raise SystemExit("give --count, --checkpoint or both")
+    else:
+        start = args.start or datetime.now(UTC)
+        is_new = producer.produce(_spark(), args.count, args.customers, start, args.seed, output)
+        print(f"added {args.count} records" if is_new else "this run is there already")
 
 
 def _export(args: Namespace) -> None:
@@ -158,6 +185,7 @@ def _parser() -> ArgumentParser:
     start = add("start", _start, "deployment")
     start.add_argument("app_ids", nargs="*", help="by default, all applications")
     start.add_argument("--poll-seconds", type=float, default=5)
+    start.add_argument("--standby", action="store_true", help="wait while another process runs them")
     add("stop", _stop, "deployment").add_argument("app_ids", nargs="*")
     add("reset", _reset, "deployment", "app_id")
     add("lookup", _lookup, "deployment", "app_id").add_argument("keys", nargs="+")
@@ -166,6 +194,10 @@ def _parser() -> ArgumentParser:
     incremental.add_argument("tables", choices=CATCH_UP_STEPS)
     incremental.add_argument("log", help="Parquet file or folder of records")
     incremental.add_argument("store", help="folder of the tables and their offsets")
+    users = add("lookup-users", _lookup_users, "store")
+    users.add_argument("keys", nargs="*")
+    users.add_argument("--keys-table", help="Parquet table with the keys in its first column")
+    users.add_argument("--output", help="folder for the answers; by default the first are shown")
     add("repair", _repair, "store")
     add("superseded", _superseded, "store")
 
@@ -175,10 +207,9 @@ def _parser() -> ArgumentParser:
     target = produce.add_mutually_exclusive_group(required=True)
     target.add_argument("--output", help="folder to publish to")
     target.add_argument("--servers", help="broker to publish to")
-    extent = produce.add_mutually_exclusive_group(required=True)
-    extent.add_argument("--count", type=int, help="publish this many, from the time --start")
-    extent.add_argument("--checkpoint", help="publish --per-second, with progress kept here")
-    produce.add_argument("--start", type=datetime.fromisoformat, default=datetime.now(UTC))
+    produce.add_argument("--count", type=int, help="publish this many")
+    produce.add_argument("--checkpoint", help="publish --per-second, with progress kept here")
+    produce.add_argument("--start", type=datetime.fromisoformat, help="first time; by default now")
     produce.add_argument("--per-second", type=int, default=10)
 
     add("export", _export, "log", "lines")

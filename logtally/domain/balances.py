@@ -2,6 +2,9 @@
 
 A customer starts at count 0, balance 0 and the epoch. The fold is made of a count, a sum and a
 maximum, so it needs no order and late transactions need no special care.
+
+Sums are wide decimals, so they may pass 64 bits on the way and come back, in any order of the
+amounts. Only reports are narrowed, by `in_64_bits`.
 """
 
 import operator
@@ -16,15 +19,26 @@ from logtally.operators.scan import running_count, running_max, running_sum, sca
 from logtally.sources.records import POSITION
 
 STATE = ("n_txns", "balance", "last_time")
+WIDE = "decimal(38,0)"
 
 add_balances = field_by_field(n_txns=operator.add, balance=operator.add, last_time=F.greatest)
 
 
+def wide_amount() -> Column:
+    """``amount`` in a type whose sums cannot overflow."""
+    return F.col("amount").cast(WIDE)
+
+
+def in_64_bits(rows: DataFrame, column: str = "balance") -> DataFrame:
+    """Narrow a sum for a report. One beyond 64 bits becomes null, and spoils no other row."""
+    return rows.withColumn(column, F.col(column).try_cast("bigint"))
+
+
 def balances(transactions: DataFrame) -> DataFrame:
     """Each customer's `STATE`, from a table or stream of transactions."""
     return transactions.groupBy("customer").agg(
         F.count("*").alias("n_txns"),
-        F.sum("amount").alias("balance"),
+        F.sum(wide_amount()).alias("balance"),
         F.greatest(F.max("txn_time"), epoch()).alias("last_time"),
     )
 
@@ -39,7 +53,7 @@ def balance_steps(
         outline=outline,
         start=start,
         n_txns=running_count(),
-        balance=running_sum("amount"),
+        balance=running_sum(wide_amount()),
         last_time=running_max(F.greatest("txn_time", epoch())),
     )
 
@@ -60,7 +74,7 @@ def state_to_json() -> Column:
 
 def state_from_json(text: Column) -> list[Column]:
     """The `STATE` columns of a published text."""
-    state = F.from_json(text, "count bigint, balance bigint, time string", {"mode": "FAILFAST"})
+    state = F.from_json(text, f"count bigint, balance {WIDE}, time string", {"mode": "FAILFAST"})
     return [
         state["count"].alias("n_txns"),
         state["balance"].alias("balance"),

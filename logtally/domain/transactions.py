@@ -94,14 +94,7 @@ def doubtful(records: DataFrame) -> DataFrame:
     return records.where(_cut_producer_form(F.col("msg_value"))["time"].isNull())
 
 
-def generate_transactions(
-    numbers: DataFrame,
-    customers: Sequence[str],
-    seed: int,
-    *,
-    topic: str = "bank_transactions",
-    partitions: int = 24,
-) -> DataFrame:
+def generate_transactions(numbers: DataFrame, customers: Sequence[str], seed: int) -> DataFrame:
     """Make one transaction record for each ``seq_no`` and ``msg_ts`` of a table or stream.
 
     Customers take turns and amounts are uniform from 0 to 99. An amount is a hash of seed and
@@ -113,14 +106,7 @@ def generate_transactions(
     name = F.get(F.lit(list(customers)), F.pmod(seq_no, len(customers)).cast("int"))
     amount = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), seq_no), 100)
     value = F.struct(name.alias("name"), amount.alias("amount"), format_instant(time).alias("time"))
-    return numbers.select(
-        name.alias("msg_key"),
-        F.to_json(value).alias("msg_value"),
-        F.lit(topic).alias("topic"),
-        F.pmod(F.hash(name), partitions).alias("partition_no"),
-        seq_no.alias("log_offset"),
-        time,
-    )
+    return numbers.select(name.alias("msg_key"), F.to_json(value).alias("msg_value"), time, seq_no)
 
 
 def _cut_producer_form(value: Column) -> Column:

@@ -18,23 +18,27 @@ from logtally.functions.instants import epoch
 from logtally.jobs.catch_up import Offsets, save_offsets
 from logtally.operators.lookup import point_lookup
 from logtally.sources.connectors import OutputLog
-from logtally.sources.records import LOG_ORDER, POSITION, POSITION_SCHEMA
+from logtally.sources.records import LOG_ORDER, POSITION, POSITION_SCHEMA, keys_of
 from logtally.sources.store import Commit, Store, Table
 from logtally.streaming.application import Application, Batch
+from logtally.streaming.keyed_state import Lookup
 from logtally.streaming.redeliveries import first_deliveries
+from logtally.streaming.saved_state import saved_groups
 
 _RECORD = "msg_key string, msg_value string"
 
 BALANCES = Table(
     "balances",
-    "customer string, n_txns bigint, balance bigint, last_time timestamp",
+    f"customer string, n_txns bigint, balance {balances.WIDE}, last_time timestamp",
     keys=("customer",),
 )
 
 BALANCES_LOG = OutputLog("balances", _RECORD)
-QUARANTINE_LOG = OutputLog("quarantine", f"{_RECORD}, {POSITION_SCHEMA}, reason string")
+QUARANTINE_LOG = OutputLog("quarantine", f"{_RECORD}, {POSITION_SCHEMA}, reason string", LOG_ORDER)
 STEPS_LOG = OutputLog("balance_steps", f"{_RECORD}, {POSITION_SCHEMA}", order=LOG_ORDER)
-ALERTS_LOG = OutputLog("alerts", f"{_RECORD}, {POSITION_SCHEMA}, balance bigint", order=LOG_ORDER)
+ALERTS_LOG = OutputLog(
+    "alerts", f"{_RECORD}, {POSITION_SCHEMA}, balance {balances.WIDE}", order=LOG_ORDER
+)
 
 
 class BalanceKeeper(Application):
@@ -45,6 +49,7 @@ class BalanceKeeper(Application):
 
     job = "balance_keeper"
     input_names = ("transactions",)
+    output_logs = (BALANCES_LOG, QUARANTINE_LOG)
 
     def _start_queries(self) -> None:
         records = self._records("transactions")
@@ -64,17 +69,21 @@ class BalanceKeeper(Application):
     def balances(self) -> DataFrame:
         """Each customer's last published state, decoded and as ``balance_json``."""
         published = self.output.read_last(self.spark, BALANCES_LOG)
-        return from_records(published).withColumnRenamed("msg_value", "balance_json")
+        states = balances.in_64_bits(from_records(published))
+        return states.withColumnRenamed("msg_value", "balance_json")
 
     def lookup(self, wanted: Sequence[str]) -> DataFrame:
         """The state of some customers, from what the query has saved; null for an unseen one."""
-        states = self._saved_state("balances").select(
-            "key.customer",
-            F.col("value.count").alias("n_txns"),
-            F.col("value.sum").alias("balance"),
-            F.greatest("value.max", epoch()).alias("last_time"),
-        )
-        return point_lookup(states, "customer", wanted)
+        states = saved_groups(
+            self.spark,
+            self.checkpoint("balances"),
+            wanted,
+            f"customer string, n_txns bigint, balance {balances.WIDE}, last_time bigint",
+            "value.count",
+            "value.sum",
+            F.unix_micros(F.greatest("value.max", epoch())),
+        ).withColumn("last_time", F.timestamp_micros("last_time"))
+        return point_lookup(balances.in_64_bits(states), "customer", wanted)
 
     def quarantine(self) -> DataFrame:
         """The unreadable records so far."""
@@ -91,12 +100,13 @@ class _BalanceSteps(Application):
         """Publish whatever the job makes of a batch's steps."""
 
     def _start_queries(self) -> None:
-        stream = transaction_stream(self._records("transactions"), "txn_time", *POSITION)
-        self._each_batch("steps", stream, self._fold)
+        records = self._records("transactions")
+        stream = transaction_stream(records, "txn_time", *POSITION)
+        self._each_batch("steps", stream, self._fold, Lookup(BALANCES, keys_of(records, "customer")))
 
     def _fold(self, batch: Batch) -> None:
-        new = batch.keep(batch.rows)
-        changes = add_transactions(batch.commit, new)
+        new = batch.rows
+        changes = batch.merge(balances.balances(new), balances.add_balances)
         self._publish(batch, balances.balance_steps(new, changes.select("customer", "previous.*")))
 
 
@@ -104,19 +114,22 @@ class BalanceChangelog(_BalanceSteps):
     """Publishes the customer's state after every single transaction."""
 
     job = "balance_changelog"
+    output_logs = (STEPS_LOG,)
 
     def _publish(self, batch: Batch, steps: DataFrame) -> None:
         batch.publish(STEPS_LOG, as_records(steps))
 
     def steps(self) -> DataFrame:
         """Every published state, with the position of its transaction."""
-        return from_records(self.output.read(self.spark, STEPS_LOG), *POSITION).drop("msg_value")
+        steps = from_records(self.output.read(self.spark, STEPS_LOG), *POSITION)
+        return balances.in_64_bits(steps).drop("msg_value")
 
 
 class BalanceAlerts(_BalanceSteps):
     """Publishes an alert whenever a balance drops below zero or recovers."""
 
     job = "balance_alerts"
+    output_logs = (ALERTS_LOG,)
 
     def _publish(self, batch: Batch, steps: DataFrame) -> None:
         names = {"customer": "msg_key", "alert": "msg_value"}
@@ -126,7 +139,7 @@ class BalanceAlerts(_BalanceSteps):
         """Every published alert, with the position of its transaction."""
         published = self.output.read(self.spark, ALERTS_LOG)
         named = published.withColumnsRenamed({"msg_key": "customer", "msg_value": "alert"})
-        return named.select(*POSITION, "customer", "alert", "balance")
+        return balances.in_64_bits(named).select(*POSITION, "customer", "alert", "balance")
 
 
 def transaction_stream(records: DataFrame, *columns: str) -> DataFrame:

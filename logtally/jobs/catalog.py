@@ -2,7 +2,7 @@
 
 A deployment has one ``[[application]]`` table per application. Settings at the top of the file
 are defaults for all of them. A source or a sink is a folder's path, or a table of the fields of
-`FolderSource`, `BrokerSource` or `BrokerSink`. ``options`` go to the job's constructor.
+one of the classes in `connectors`. ``options`` go to the job's constructor.
 """
 
 import tomllib
@@ -12,7 +12,13 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from logtally.jobs.balance_keeper import BalanceAlerts, BalanceChangelog, BalanceKeeper
-from logtally.jobs.color_counter import ColorChangelog, ColorCounter
+from logtally.jobs.color_counter import (
+    ColorChangelog,
+    ColorCounter,
+    VotePublisher,
+    VoteTopicCounter,
+)
+from logtally.jobs.output_collector import OutputCollector
 from logtally.jobs.purchase_enricher import PurchaseEnricher
 from logtally.jobs.rollups import BalanceByColor, HourlyTierTotals
 from logtally.jobs.topic_ingest import TopicIngest
@@ -29,6 +35,8 @@ JOBS: dict[str, type[Application]] = {
         FrequentWords,
         ColorCounter,
         ColorChangelog,
+        VotePublisher,
+        VoteTopicCounter,
         BalanceKeeper,
         BalanceChangelog,
         BalanceAlerts,
@@ -38,6 +46,7 @@ JOBS: dict[str, type[Application]] = {
         BalanceByColor,
         HourlyTierTotals,
         TopicIngest,
+        OutputCollector,
     )
 }
 

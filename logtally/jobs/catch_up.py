@@ -23,12 +23,17 @@ def committed_offsets(commits: DataFrame, app_id: str, topic: str) -> Offsets:
     return _as_offsets(own)
 
 
-def processed(log: DataFrame, offsets: Offsets) -> DataFrame:
-    """The records before the offsets."""
+def is_processed(offsets: Offsets) -> Column:
+    """True for a record before the offsets; false or null for any other."""
     if not offsets:
-        return log.limit(0)
+        return F.lit(False)
     offset = F.col("log_offset")
-    return log.where((offset < max(offsets.values())) & (offset < _next_offset(offsets)))
+    return (offset < max(offsets.values())) & (offset < _next_offset(offsets))
+
+
+def processed(log: DataFrame, offsets: Offsets) -> DataFrame:
+    """The records before the offsets."""
+    return log.where(is_processed(offsets))
 
 
 def pending(log: DataFrame, offsets: Offsets) -> DataFrame:

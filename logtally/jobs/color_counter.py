@@ -10,9 +10,10 @@ from logtally.functions.wire import decode_long, encode_long
 from logtally.operators.keyed import add_up, count_changes, keep_newest, really_changed
 from logtally.operators.lookup import point_lookup
 from logtally.sources.connectors import OutputLog
-from logtally.sources.records import POSITION, POSITION_SCHEMA
+from logtally.sources.records import LOG_ORDER, POSITION, POSITION_SCHEMA
 from logtally.sources.store import Commit, Table
 from logtally.streaming.application import Application, Batch, Settings
+from logtally.streaming.keyed_state import Lookup
 from logtally.streaming.redeliveries import first_deliveries
 
 FAVORITES = Table(
@@ -20,8 +21,10 @@ FAVORITES = Table(
 )
 COUNTS = Table("color_counts", "color string, n_users bigint", keys=("color",))
 REJECTS = Table("rejects", f"{POSITION_SCHEMA}, msg_value string, reason string")
-VOTE_LOG = Table("votes", f"user_name string, color string, {POSITION_SCHEMA}, msg_ts timestamp")
 
+VOTES_LOG = OutputLog(
+    "votes", f"msg_key string, msg_value string, {POSITION_SCHEMA}, msg_ts timestamp", LOG_ORDER
+)
 COUNTS_LOG = OutputLog("color_counts", "msg_key string, msg_value binary")
 STEPS_LOG = OutputLog(
     "color_steps",
@@ -42,25 +45,28 @@ class _VoteReader(Application):
         super().__init__(spark, settings)
         self.allowed = tuple(allowed)
 
+    def _publish_votes(self, batch: Batch) -> DataFrame:
+        """Store a batch's rejects and publish its votes; return the votes."""
+        records = batch.keep(batch.rows)
+        batch.commit.append(REJECTS, colors.rejects(records, self.allowed))
+        votes = colors.votes(records, self.allowed)
+        keyed = votes.withColumnsRenamed({"user_name": "msg_key", "color": "msg_value"})
+        batch.publish(VOTES_LOG, keyed)
+        return votes
 
-class ColorCounter(_VoteReader):
-    """Publishes the number of users of each colour whenever a batch has changed it.
 
-    Its store also has the rejected records and the log of valid votes. A change of the `allowed`
-    colours affects only later votes, unless the application is reset.
-    """
+class _Counter(Application):
+    """Keeps `FAVORITES` in Spark's state, and `COUNTS` in a store that others can read."""
 
-    job = "color_counter"
-
-    def _start_queries(self) -> None:
-        statements = first_deliveries(self._records("votes"), *POSITION, "msg_ts", "msg_value")
-        self._each_batch("counts", statements, self._count)
+    def _publish_counts(self, batch: Batch, votes: DataFrame) -> None:
+        users = batch.merge(colors.favorites(votes), keep_newest)
+        counts = _correct_counts(batch.commit, users, votes)
+        batch.publish(COUNTS_LOG, _as_records(really_changed(counts)))
 
-    def _count(self, batch: Batch) -> None:
-        records = batch.keep(batch.rows)
-        batch.commit.append(REJECTS, colors.rejects(records, self.allowed))
-        logged = batch.commit.append(VOTE_LOG, colors.votes(records, self.allowed))
-        batch.publish(COUNTS_LOG, _as_records(really_changed(apply_votes(batch.commit, logged))))
+    def users(self) -> DataFrame:
+        """The ``color`` of each ``user_name`` that has one."""
+        table = FAVORITES.newest(self.changelog("counts").read(FAVORITES.schema))
+        return table.select("user_name", "color").dropna()
 
     def counts(self) -> DataFrame:
         """The last published ``n_users`` of each ``color``."""
@@ -71,19 +77,73 @@ class ColorCounter(_VoteReader):
         return point_lookup(self.store("counts").read(COUNTS), "color", wanted)
 
 
+class ColorCounter(_VoteReader, _Counter):
+    """Publishes the number of users of each colour whenever a batch has changed it.
+
+    It also publishes the valid votes keyed by user, and its store has the rejected records. A
+    change of the `allowed` colours affects only later votes, unless the application is reset.
+    """
+
+    job = "color_counter"
+    output_logs = (VOTES_LOG, COUNTS_LOG)
+
+    def _start_queries(self) -> None:
+        records = self._records("votes")
+        self._each_batch(
+            "counts",
+            first_deliveries(records, *POSITION, "msg_ts", "msg_value"),
+            lambda batch: self._publish_counts(batch, self._publish_votes(batch)),
+            Lookup(FAVORITES, colors.votes(records, self.allowed)),
+        )
+
+
+class VotePublisher(_VoteReader):
+    """Publishes each valid vote once, with the user as its key and the colour as its value."""
+
+    job = "vote_publisher"
+    output_logs = (VOTES_LOG,)
+
+    def _start_queries(self) -> None:
+        statements = first_deliveries(self._records("votes"), *POSITION, "msg_ts", "msg_value")
+        self._each_batch("votes", statements, self._publish_votes)
+
+
+class VoteTopicCounter(_Counter):
+    """Reads a topic of colours keyed by user as an upsert table, and publishes its counts.
+
+    The topic's own offsets decide which record of a user is the last; a null deletes the user.
+    """
+
+    job = "vote_topic_counter"
+    input_names = ("votes",)
+    output_logs = (COUNTS_LOG,)
+
+    def _start_queries(self) -> None:
+        keyed = self._records("votes").dropna(subset="msg_key")
+        votes = keyed.select("msg_key", "msg_value", *POSITION).toDF("user_name", "color", *POSITION)
+        self._each_batch(
+            "counts",
+            votes,
+            lambda batch: self._publish_counts(batch, batch.rows),
+            Lookup(FAVORITES, votes),
+        )
+
+
 class ColorChangelog(_VoteReader):
     """Publishes a colour's count after every single retraction and addition."""
 
     job = "color_changelog"
+    output_logs = (STEPS_LOG,)
 
     def _start_queries(self) -> None:
         # A redelivered vote is never newer than its user's favourite, so `moves` drops it.
-        self._each_batch("steps", colors.votes(self._records("votes"), self.allowed), self._count)
+        votes = colors.votes(self._records("votes"), self.allowed)
+        self._each_batch("steps", votes, self._count, Lookup(FAVORITES, votes))
 
     def _count(self, batch: Batch) -> None:
-        votes = batch.keep(batch.rows)
-        users = batch.commit.merge(FAVORITES, colors.favorites(votes), keep_newest)
-        counts = batch.commit.merge(COUNTS, _count_changes(users, votes), add_up("n_users"))
+        votes = batch.rows
+        users = batch.merge(colors.favorites(votes), keep_newest)
+        counts = _correct_counts(batch.commit, users, votes)
         known = users.dropna(subset="previous").select("user_name", "previous.*")
         moves = batch.keep(colors.moves(votes, known))
         steps = colors.count_steps(moves, counts.select("color", "previous.n_users"))
@@ -98,7 +158,7 @@ class ColorChangelog(_VoteReader):
 def apply_votes(commit: Commit, votes: DataFrame) -> DataFrame:
     """Upsert votes into `FAVORITES` and correct `COUNTS`; returns the changes of the counts."""
     users = commit.merge(FAVORITES, colors.favorites(votes), keep_newest)
-    return commit.merge(COUNTS, _count_changes(users, votes), add_up("n_users"))
+    return _correct_counts(commit, users, votes)
 
 
 def add_statements(commit: Commit, log: DataFrame) -> DataFrame:
@@ -106,8 +166,9 @@ def add_statements(commit: Commit, log: DataFrame) -> DataFrame:
     return apply_votes(commit, colors.votes(log))
 
 
-def _count_changes(users: DataFrame, votes: DataFrame) -> DataFrame:
-    return count_changes(users, "color", "n_users", named=votes)
+def _correct_counts(commit: Commit, users: DataFrame, votes: DataFrame) -> DataFrame:
+    net = count_changes(users, "color", "n_users", named=votes)
+    return commit.merge(COUNTS, net, add_up("n_users"))
 
 
 def _as_records(counts: DataFrame) -> DataFrame:

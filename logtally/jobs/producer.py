@@ -1,20 +1,33 @@
-"""Producing random transactions as input for the balance keeper, in bulk or at a steady rate."""
+"""Producing random transactions as input for the balance keeper, in bulk or at a steady rate.
 
-from collections.abc import Sequence
+Records are appended after whatever the topic has, so every send is a new record. A folder sink
+knows a run by its parameters: the same run again adds nothing, and any other is added in full. A
+broker cannot tell, and gets every bulk run that is sent to it.
+"""
+
+import hashlib
+import json
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.domain.transactions import generate_transactions
 from logtally.sources.connectors import OutputLog, Sink
-from logtally.sources.records import RECORD_SCHEMA
+from logtally.streaming.stopping import BatchGate, stop_between_batches
 
-TRANSACTIONS_LOG = OutputLog("bank_transactions", RECORD_SCHEMA)
+TRANSACTIONS_LOG = OutputLog(
+    "bank_transactions",
+    "msg_key string, msg_value string, msg_ts timestamp, seq_no bigint",
+    order=("seq_no",),
+    is_numbered=True,
+)
 
 _SPACING_MS = 100
 _RECORDS_PER_TASK = 5_000_000
+_POLL_SECONDS = 0.05
 
 
 def produce(
@@ -24,15 +37,13 @@ def produce(
     start: datetime,
     seed: int,
     output: Sink,
-) -> None:
-    """Publish `count` transactions, 100 ms apart. A folder that has them already is left as is."""
-    if start.tzinfo is None:
-        raise ValueError("the start time needs a time zone")
+) -> bool:
+    """Publish `count` transactions, 100 ms apart. Returns False if this run was there already."""
     tasks = max(spark.sparkContext.defaultParallelism, count // _RECORDS_PER_TASK)
     numbers = spark.range(count, numPartitions=tasks).toDF("seq_no")
-    time = F.timestamp_millis(F.unix_millis(F.lit(start)) + F.col("seq_no") * _SPACING_MS)
-    records = generate_transactions(numbers.withColumn("msg_ts", time), customers, seed)
-    output.publish(TRANSACTIONS_LOG, records, batch_id=0)
+    records = generate_transactions(numbers.withColumn("msg_ts", _spaced(start)), customers, seed)
+    run = _run_name(count, list(customers), start.timestamp(), seed)
+    return output.publish(TRANSACTIONS_LOG, records, 0, run)
 
 
 def start_producing(
@@ -42,11 +53,53 @@ def start_producing(
     seed: int,
     output: Sink,
     checkpoint: str,
+    *,
+    count: int | None = None,
+    start: datetime | None = None,
 ) -> StreamingQuery:
-    """Publish transactions stamped with the current time until the returned query is stopped."""
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
-    numbers = ticks.select(F.col("value").alias("seq_no"), F.col("timestamp").alias("msg_ts"))
-    writer = generate_transactions(numbers, customers, seed).writeStream.foreachBatch(
-        lambda records, batch_id: output.publish(TRANSACTIONS_LOG, records, batch_id)
-    )
-    return writer.start(checkpointLocation=checkpoint)
+    """Publish a batch of `per_second` transactions every second, but no more than `count` in all.
+
+    They are stamped with the present time, or 100 ms apart from `start`. A flow is known by its
+    `checkpoint`: started again with the same one, it goes on with nothing lost or sent twice.
+    """
+    time = F.current_timestamp() if start is None else _spaced(start)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", per_second).load()
+    numbers = ticks.select(F.col("value").alias("seq_no")).withColumn("msg_ts", time)
+    if count is not None:
+        numbers = numbers.where(F.col("seq_no") < count)
+
+    def send(records: DataFrame, batch_id: int) -> None:
+        query_id = records.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        output.publish(TRANSACTIONS_LOG, records, batch_id, _run_name(checkpoint, query_id))
+
+    gate = BatchGate(send)
+    writer = generate_transactions(numbers, customers, seed).writeStream.foreachBatch(gate)
+    writer = writer.trigger(processingTime="1 second")
+    return gate.guard(writer.start(checkpointLocation=checkpoint))
+
+
+def stop_producing(
+    flow: StreamingQuery, after: int | None = None, is_cancelled: Callable[[], bool] = lambda: False
+) -> None:
+    """Wait until a flow has sent `after` records in all its runs, or is cancelled, and stop it."""
+    try:
+        while not is_cancelled() and (after is None or _records_sent(flow) < after):
+            if flow.awaitTermination(_POLL_SECONDS):
+                break
+    finally:
+        stop_between_batches({flow: None})
+
+
+def _records_sent(flow: StreamingQuery) -> int:
+    progress = flow.lastProgress
+    return json.loads(progress.json)["sources"][0]["endOffset"]["offset"] if progress else 0
+
+
+def _spaced(start: datetime) -> Column:
+    if start.tzinfo is None:
+        raise ValueError("the start time needs a time zone")
+    return F.timestamp_millis(F.unix_millis(F.lit(start)) + F.col("seq_no") * _SPACING_MS)
+
+
+def _run_name(*parameters: object) -> str:
+    return hashlib.sha256(json.dumps(parameters).encode()).hexdigest()[:32]

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from logtally.domain import enrichment
 from logtally.domain.enrichment import enriched_text, has_profile
-from logtally.jobs.user_table import current_users, lookup_users, upsert_batch
+from logtally.jobs.user_table import USERS, lookup_users, upsert_batch
 from logtally.operators.sizing import materialize
 from logtally.sources.connectors import OutputLog
 from logtally.sources.files import scratch_folder
 from logtally.sources.records import LOG_ORDER, POSITION, POSITION_SCHEMA
 from logtally.sources.store import Store, Table
 from logtally.streaming.application import Application, Batch, Settings
+from logtally.streaming.keyed_state import Lookup
 from logtally.streaming.redeliveries import first_deliveries
 
 _OUTPUT = (
@@ -33,20 +34,37 @@ INCOMPLETE = Table("incomplete", _PURCHASE)
 class UserTableReader(Application):
     """An application that looks users up in a table which it builds from the input ``profiles``.
 
-    Each start brings the table up to date before anything is looked up. With `follow_profiles`,
-    a query of its own then keeps it current; without, it stands until the next start.
+    With `load_first`, each start brings the table up to date before anything is looked up. With
+    `follow_profiles`, a query of its own keeps it current, every `profile_interval` if that is
+    given; neither query waits for the other. Without, the table stands until the next start.
     """
 
-    def __init__(self, spark: SparkSession, settings: Settings, follow_profiles: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: Settings,
+        follow_profiles: bool = True,
+        load_first: bool = True,
+        profile_interval: str | None = None,
+    ):
         super().__init__(spark, settings)
         self.follow_profiles = follow_profiles
+        self.load_first = load_first
+        self.profile_interval = profile_interval
+
+    def _start_user_table(self, asked: DataFrame) -> Lookup:
+        """Start keeping the table; return the lookup of a stream's ``user_name`` in it."""
+
+        def keep(batch: Batch) -> None:
+            batch.remember(upsert_batch(batch))
 
-    def _start_user_table(self) -> Store:
         updates = self._records("profiles")
-        self._each_batch("users", updates, upsert_batch, until_caught_up=True).awaitTermination()
-        if self.follow_profiles and not self.settings.until_caught_up:
-            self._each_batch("users", updates, upsert_batch)
-        return self.store("users")
+        follows = self.follow_profiles and not self.settings.until_caught_up
+        if self.load_first or not follows:
+            self._each_batch("users", updates, keep, until_caught_up=True).awaitTermination()
+        if follows:
+            self._each_batch("users", updates, keep, interval=self.profile_interval)
+        return Lookup(USERS, asked, kept_by="users")
 
     def lookup(self, wanted: Sequence[str]) -> DataFrame:
         """The profiles that the application's own table has for some users."""
@@ -62,21 +80,20 @@ class PurchaseEnricher(UserTableReader):
 
     job = "purchase_enricher"
     input_names = ("purchases", "profiles")
+    output_logs = (INNER_LOG, LEFT_LOG)
 
     def _start_queries(self) -> None:
-        users = self._start_user_table()
         stream = enrichment.as_purchases(self._records("purchases"), "topic", "msg_ts")
         purchases = first_deliveries(stream, *POSITION, "msg_ts", "user_name", "purchase")
-        self._each_batch("purchases", purchases, lambda batch: self._enrich(batch, users))
+        self._each_batch("purchases", purchases, self._enrich, self._start_user_table(stream))
 
-    def _enrich(self, batch: Batch, users: Store) -> None:
-        table, purchases = batch.pin(users), batch.keep(batch.rows)
-        matched = batch.keep(enrichment.with_profile(purchases, current_users(table, purchases)))
+    def _enrich(self, batch: Batch) -> None:
+        matched = batch.keep(enrichment.with_profile(batch.rows, batch.known.rows))
         records = matched.withColumns(
             {
                 "msg_key": F.col("user_name"),
                 "msg_value": enriched_text(),
-                "table_version": F.lit(table.version).cast("bigint"),
+                "table_version": F.lit(batch.known.version).cast("bigint"),
             }
         )
         batch.publish(LEFT_LOG, records)

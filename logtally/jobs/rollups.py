@@ -6,27 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.domain import colors
+from logtally.domain.balances import WIDE, in_64_bits, wide_amount
 from logtally.functions.instants import interval_start
 from logtally.functions.text import field
 from logtally.jobs.balance_keeper import transaction_stream
 from logtally.jobs.purchase_enricher import UserTableReader
-from logtally.jobs.user_table import current_users
 from logtally.operators.keyed import add_up, field_by_field, really_changed, with_retractions
 from logtally.sources.connectors import OutputLog
-from logtally.sources.records import in_log_order
-from logtally.sources.store import Store, Table
+from logtally.sources.records import in_log_order, keys_of
+from logtally.sources.store import Table
 from logtally.streaming.application import Application, Batch
+from logtally.streaming.keyed_state import Lookup
 
 _VOTE = "struct<log_offset: bigint, partition_no: int, color: string>"
-_TOTALS = "n_customers bigint, n_txns bigint, balance bigint"
+_TOTALS = f"n_customers bigint, n_txns bigint, balance {WIDE}"
 
 CUSTOMERS = Table(
-    "customers", f"customer string, n_txns bigint, balance bigint, vote {_VOTE}", keys=("customer",)
+    "customers", f"customer string, n_txns bigint, balance {WIDE}, vote {_VOTE}", keys=("customer",)
 )
 COLOR_TOTALS = Table("color_totals", f"color string, {_TOTALS}", keys=("color",))
 TIER_TOTALS = Table(
     "tier_totals",
-    "hour_start timestamp, tier string, n_txns bigint, total_amount bigint",
+    f"hour_start timestamp, tier string, n_txns bigint, total_amount {WIDE}",
     keys=("hour_start", "tier"),
 )
 
@@ -42,22 +43,25 @@ class BalanceByColor(Application):
 
     job = "balance_by_color"
     input_names = ("transactions", "votes")
+    output_logs = (COLOR_TOTALS_LOG,)
 
     def _start_queries(self) -> None:
-        amounts = transaction_stream(self._records("transactions"))
+        records = self._records("transactions")
         votes = colors.votes(self._records("votes")).select(
             F.col("user_name").alias("customer"), in_log_order("color").alias("vote")
         )
-        self._each_batch("totals", amounts.unionByName(votes, allowMissingColumns=True), self._add)
+        both = transaction_stream(records).unionByName(votes, allowMissingColumns=True)
+        asked = keys_of(records, "customer").unionByName(votes.select("customer"))
+        self._each_batch("totals", both, self._add, Lookup(CUSTOMERS, asked))
 
     def _add(self, batch: Batch) -> None:
         updates = batch.rows.groupBy("customer").agg(
             F.count("amount").alias("n_txns"),
-            F.coalesce(F.sum("amount"), F.lit(0)).alias("balance"),
+            F.coalesce(F.sum(wide_amount()), F.lit(0)).alias("balance"),
             F.max("vote").alias("vote"),
         )
         combine = field_by_field(n_txns=operator.add, balance=operator.add, vote=F.greatest)
-        customers = batch.commit.merge(CUSTOMERS, batch.keep(updates), combine)
+        customers = batch.merge(updates, combine)
         sign = F.col("sign")
         net = (
             with_retractions(customers)
@@ -79,7 +83,7 @@ class BalanceByColor(Application):
         published = self.output.read_last(self.spark, COLOR_TOTALS_LOG)
         decoded = published.withColumn("totals", F.from_json("msg_value", _TOTALS))
         groups = decoded.select(F.col("msg_key").alias("color"), "totals.*")
-        return groups.where(F.col("n_customers") > 0)
+        return in_64_bits(groups).where(F.col("n_customers") > 0)
 
 
 class HourlyTierTotals(UserTableReader):
@@ -92,21 +96,17 @@ class HourlyTierTotals(UserTableReader):
     input_names = ("transactions", "profiles")
 
     def _start_queries(self) -> None:
-        users = self._start_user_table()
-        stream = transaction_stream(self._records("transactions"), "txn_time")
-        self._each_batch("totals", stream, lambda batch: self._add(batch, users))
+        records = self._records("transactions")
+        users = self._start_user_table(keys_of(records, "user_name"))
+        self._each_batch("totals", transaction_stream(records, "txn_time"), self._add, users)
 
-    def _add(self, batch: Batch, users: Store) -> None:
+    def _add(self, batch: Batch) -> None:
         # Summing first leaves even the busiest customer with one row per hour in the join.
         hour = interval_start(F.col("txn_time")).alias("hour_start")
-        hourly = batch.keep(
-            batch.rows.groupBy(F.col("customer").alias("user_name"), hour).agg(
-                F.count("*").alias("n_txns"), F.sum("amount").alias("total_amount")
-            )
-        )
-        tiers = current_users(users, hourly).select(
-            "user_name", field(F.col("profile"), "tier").alias("tier")
+        hourly = batch.rows.groupBy(F.col("customer").alias("user_name"), hour).agg(
+            F.count("*").alias("n_txns"), F.sum(wide_amount()).alias("total_amount")
         )
+        tiers = batch.known.rows.select("user_name", field(F.col("profile"), "tier").alias("tier"))
         measures = ("n_txns", "total_amount")
         added = (
             hourly.join(tiers, "user_name", "left")
@@ -118,4 +118,4 @@ class HourlyTierTotals(UserTableReader):
 
     def totals(self) -> DataFrame:
         """The stored totals."""
-        return self.store("totals").read(TIER_TOTALS)
+        return in_64_bits(self.store("totals").read(TIER_TOTALS), "total_amount")

@@ -11,16 +11,19 @@ from logtally.functions.wire import decode_long, encode_long
 from logtally.operators.keyed import add_up, count_changes, keep_newest, last_by_key, really_changed
 from logtally.operators.lookup import point_lookup
 from logtally.sources.connectors import OutputLog
-from logtally.sources.records import POSITION_SCHEMA
+from logtally.sources.records import LOG_ORDER, POSITION_SCHEMA
 from logtally.sources.store import Commit, Store, Table
 from logtally.streaming.application import Application, Batch
+from logtally.streaming.keyed_state import Lookup
 
 # A deleted user keeps a row, with a null profile: its position stops older records, which can
-# arrive late or again, from bringing the user back.
+# arrive late or again, from bringing the user back. Updates are only appended, without reading the
+# table; readers take the last in log order.
 USERS = Table(
     "users",
     f"user_name string, profile string, {POSITION_SCHEMA}, msg_ts timestamp",
     keys=("user_name",),
+    order=LOG_ORDER,
 )
 RESIDENTS = Table(
     "residents", f"user_name string, city string, {POSITION_SCHEMA}", keys=("user_name",)
@@ -54,15 +57,16 @@ class CityCounter(Application):
 
     job = "city_counter"
     input_names = ("profiles",)
+    output_logs = (CITY_LOG,)
 
     def _start_queries(self) -> None:
         updates = profiles.updates(self._records("profiles"))
         moves = updates.withColumn("city", field(F.col("profile"), "city")).drop("profile")
-        self._each_batch("counts", moves, self._count)
+        self._each_batch("counts", moves, self._count, Lookup(RESIDENTS, moves))
 
     def _count(self, batch: Batch) -> None:
-        moves = batch.keep(batch.rows)
-        residents = batch.commit.merge(RESIDENTS, last_by_key(moves, ["user_name"]), keep_newest)
+        moves = batch.rows
+        residents = batch.merge(last_by_key(moves, ["user_name"]), keep_newest)
         net = count_changes(residents, "city", "n_users", named=moves)
         counts = really_changed(batch.commit.merge(CITY_COUNTS, net, add_up("n_users")))
         value = encode_long(F.col("n_users")).alias("msg_value")
@@ -77,7 +81,7 @@ class CityCounter(Application):
 
 def upsert_users(commit: Commit, log: DataFrame) -> DataFrame:
     """Merge the inserts, updates and deletes of new records into `USERS`; a step for `catch_up`."""
-    return commit.merge(USERS, profiles.last_updates(log, "msg_ts"), keep_newest)
+    return commit.append(USERS, profiles.last_updates(log, "msg_ts"))
 
 
 def rebuild_users(store: Store, log: DataFrame) -> None:
@@ -86,16 +90,16 @@ def rebuild_users(store: Store, log: DataFrame) -> None:
         commit.replace(USERS, profiles.last_updates(log, "msg_ts").orderBy("user_name"))
 
 
-def upsert_batch(batch: Batch) -> None:
-    """Merge a batch of a profile stream into `USERS`."""
-    upsert_users(batch.commit, batch.keep(batch.rows))
+def upsert_batch(batch: Batch) -> DataFrame:
+    """Merge a batch of a profile stream into `USERS`; returns each touched user's last update."""
+    return upsert_users(batch.commit, batch.rows)
 
 
-def current_users(store: Store, needed: DataFrame | None = None) -> DataFrame:
-    """The stored users who are not deleted; with `needed`, at least those that it names."""
-    return profiles.without_deleted(store.read(USERS, needed))
+def current_users(store: Store) -> DataFrame:
+    """The stored users who are not deleted."""
+    return profiles.without_deleted(store.read(USERS))
 
 
-def lookup_users(store: Store, wanted: Sequence[str]) -> DataFrame:
-    """The ``profile`` of each wanted key; null if it is deleted or unknown."""
+def lookup_users(store: Store, wanted: Sequence[str] | DataFrame) -> DataFrame:
+    """The ``profile`` of each key of a list or table; null if it is deleted or unknown."""
     return point_lookup(store.read(USERS).select("user_name", "profile"), "user_name", wanted)

@@ -14,7 +14,9 @@ from logtally.sources.connectors import OutputLog
 from logtally.sources.records import POSITION
 from logtally.sources.store import Commit, Table
 from logtally.streaming.application import Application, Batch
+from logtally.streaming.keyed_state import Lookup
 from logtally.streaming.redeliveries import first_deliveries
+from logtally.streaming.saved_state import saved_groups
 
 TOTALS = Table("word_totals", "word string, occurrences bigint", keys=("word",))
 COUNTERS = Table("counters", "word string, occurrences bigint")
@@ -33,6 +35,7 @@ class WordCounter(Application):
 
     job = "word_counter"
     input_names = ("lines",)
+    output_logs = (TOTALS_LOG,)
 
     def _start_queries(self) -> None:
         lines = first_deliveries(self._records("lines"), "msg_value")
@@ -54,8 +57,8 @@ class WordCounter(Application):
 
     def lookup(self, wanted: Sequence[str]) -> DataFrame:
         """The totals of some words, from the query's saved state; null for an unseen word."""
-        state = self._saved_state("totals")
-        totals = state.select("key.word", F.col("value.count").alias("occurrences"))
+        checkpoint = self.checkpoint("totals")
+        totals = saved_groups(self.spark, checkpoint, wanted, TOTALS.schema, "value.count")
         return point_lookup(totals, "word", wanted)
 
 
@@ -64,14 +67,16 @@ class WordChangelog(Application):
 
     job = "word_changelog"
     input_names = ("lines",)
+    output_logs = (STEPS_LOG,)
 
     def _start_queries(self) -> None:
-        lines = first_deliveries(self._records("lines"), *POSITION, "msg_value")
-        self._each_batch("steps", lines, self._count)
+        records = self._records("lines")
+        lines = first_deliveries(records, *POSITION, "msg_value")
+        self._each_batch("steps", lines, self._count, Lookup(TOTALS, words.keyed_by_word(records)))
 
     def _count(self, batch: Batch) -> None:
-        found = words.keyed_by_word(batch.keep(batch.rows))
-        changes = batch.commit.merge(TOTALS, words.count_words(found), add_up("occurrences"))
+        found = words.keyed_by_word(batch.rows)
+        changes = batch.merge(words.count_words(found), add_up("occurrences"))
         before = changes.select("word", "previous.occurrences")
         batch.publish(STEPS_LOG, _as_records(words.count_steps(found, before), "running_count"))
 

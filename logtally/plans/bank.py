@@ -23,7 +23,7 @@ from logtally.jobs.catch_up import (
     until_unchanged,
 )
 from logtally.jobs.producer import TRANSACTIONS_LOG, produce
-from logtally.operators.sizing import spread
+from logtally.operators.sizing import removes_its_stages, spread
 from logtally.sources.connectors import FolderSink
 from logtally.sources.files import work_folder
 from logtally.sources.records import POSITION, read_archive, read_commits
@@ -34,6 +34,7 @@ TRANSACTIONS = "bank_transactions"
 LOOKUP_CUSTOMERS = ("quorvane_pay", "tavmireth", "TAVMIRETH", "never seen", "")
 GENERATED_CUSTOMERS = ("customer_a", "customer_b", "customer_c")
 GENERATED_FROM = datetime(2024, 4, 1, tzinfo=UTC)
+GENERATED_SEED = 42
 
 
 def txn_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,16 +48,16 @@ def txn_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
 def txn_generate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Produce and publish as many random transactions as the log has rows; read them back."""
     output = FolderSink(work_folder(spark, "produced"))
-    produce(spark, _log(spark, sf_dir).count(), GENERATED_CUSTOMERS, GENERATED_FROM, 42, output)
-    return parse_transactions(output.read(spark, TRANSACTIONS_LOG)).select(
-        F.col("log_offset").alias("seq_no"), "msg_key", "txn_time", "amount", "msg_value"
-    )
+    count = _log(spark, sf_dir).count()
+    produce(spark, count, GENERATED_CUSTOMERS, GENERATED_FROM, GENERATED_SEED, output)
+    produced = parse_transactions(output.read(spark, TRANSACTIONS_LOG))
+    return produced.select("seq_no", "msg_key", "txn_time", "amount", "msg_value")
 
 
 def bank_balance(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the table of each customer's count, balance and latest time from the whole log."""
     table = balances.balances(_transactions(spark, sf_dir, "amount", "txn_time"))
-    return save_table(table, output)
+    return save_table(balances.in_64_bits(table), output)
 
 
 def bank_balance_json(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,9 +70,10 @@ def bank_balance_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every intermediate balance: the customer's state after each transaction."""
     paid = _transactions(spark, sf_dir, "amount", "txn_time")
     steps = balances.balance_steps(paid, outline=outline_of(_log(spark, sf_dir)))
-    return steps.select(*POSITION, "customer", *balances.STATE)
+    return balances.in_64_bits(steps).select(*POSITION, "customer", *balances.STATE)
 
 
+@removes_its_stages
 def bank_balance_no_overdraft(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The balances if withdrawals that the balance does not cover are refused."""
     paid = _transactions(spark, sf_dir, "amount")
@@ -95,11 +97,13 @@ def bank_balance_overflow_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return transaction_checks.overflows(paid, outline=outline_of(_log(spark, sf_dir)))
 
 
+@removes_its_stages
 def txn_amount_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The transactions whose amount is far from what is usual for their customer."""
     return transaction_checks.amount_outliers(_transactions(spark, sf_dir, "amount"))
 
 
+@removes_its_stages
 def txn_amount_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily median and upper quantiles of the amounts."""
     dated = _transactions(spark, sf_dir, "amount", "txn_time")
@@ -126,12 +130,13 @@ def bank_balance_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
     output.publish(BALANCES_LOG, balance_keeper.as_records(old), batch_id=0)
 
     published = output.read_last(spark, BALANCES_LOG)
-    before = balance_keeper.restore_balances(store, published, committed).select(
+    restored = balance_keeper.restore_balances(store, published, committed)
+    before = balances.in_64_bits(restored).select(
         "customer", F.col("n_txns").alias("n_before"), F.col("balance").alias("balance_before")
     )
     until_unchanged(catch_up, store, log, balance_keeper.add_records)
     return (
-        store.read(BALANCES)
+        balances.in_64_bits(store.read(BALANCES))
         .join(before, "customer", "left")
         .select("customer", "balance_before", *balances.STATE, merge_action("n_before", "n_txns"))
     )
@@ -145,7 +150,7 @@ def txn_repair_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     until_unchanged(transaction_intake.replay_quarantine, store)
     repaired = store.read(transaction_intake.REPAIRED).groupBy("customer").count()
     return (
-        store.read(BALANCES)
+        balances.in_64_bits(store.read(BALANCES))
         .join(repaired, "customer", "left")
         .select("customer", F.coalesce("count", F.lit(0)).alias("n_repaired"), *balances.STATE)
     )

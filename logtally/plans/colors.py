@@ -13,7 +13,7 @@ from logtally.jobs.color_counter import (
     ColorCounter,
     add_statements,
 )
-from logtally.operators.sizing import reusable
+from logtally.operators.sizing import removes_its_stages, reusable
 from logtally.sources.files import work_folder
 from logtally.sources.records import POSITION, read_archive, read_commits
 from logtally.sources.store import Store, save_table
@@ -56,6 +56,7 @@ def fav_color_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     return colors.count_favorites(_votes(spark, sf_dir))
 
 
+@removes_its_stages
 def fav_color_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every step of the colour counts, with a retraction before each replacement."""
     return colors.count_steps(reusable(colors.moves(_votes(spark, sf_dir))))
@@ -76,6 +77,7 @@ def fav_color_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return colors.project_shares(colors.moves(_votes(spark, sf_dir)), 20)
 
 
+@removes_its_stages
 def next_color_model(spark: SparkSession, sf_dir: str, model: str | None = None) -> DataFrame:
     """Hide each user's last vote, learn and save a model from the others, and predict it."""
     visible, hidden = hold_out_last(_votes(spark, sf_dir))

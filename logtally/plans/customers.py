@@ -6,11 +6,10 @@ from logtally.domain import balances, colors, customers, enrichment, profiles
 from logtally.domain.segments import SegmentModel, customer_features
 from logtally.domain.transactions import transactions
 from logtally.jobs.rollups import BalanceByColor, HourlyTierTotals
-from logtally.operators.sizing import materialize, spread
+from logtally.operators.sizing import materialize, removes_its_stages, spread
 from logtally.plans.bank import TRANSACTIONS
 from logtally.plans.colors import VOTES
-from logtally.plans.profiles import PROFILES
-from logtally.plans.purchases import PURCHASES
+from logtally.plans.profiles import PROFILES, PURCHASES
 from logtally.sources.files import work_folder
 from logtally.sources.records import read_archive
 from logtally.sources.store import save_table
@@ -22,7 +21,7 @@ def customer_overview(spark: SparkSession, sf_dir: str, output: str | None = Non
     overview = customers.overview(
         profiles.user_table(read_archive(spark, sf_dir, PROFILES)),
         colors.favorites(colors.votes(read_archive(spark, sf_dir, VOTES))),
-        balances.balances(_transactions(spark, sf_dir, "amount", "txn_time")),
+        balances.in_64_bits(balances.balances(_transactions(spark, sf_dir, "amount", "txn_time"))),
         enrichment.purchase_times(read_archive(spark, sf_dir, PURCHASES)),
     )
     return save_table(overview, output)
@@ -34,11 +33,13 @@ def active_users_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     return customers.active_users(paying.unionByName(buying))
 
 
+@removes_its_stages
 def gift_circles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of users who are linked, directly or through others, by gifts."""
     return customers.circles(enrichment.as_purchases(read_archive(spark, sf_dir, PURCHASES)))
 
 
+@removes_its_stages
 def customer_segments(spark: SparkSession, sf_dir: str, model: str | None = None) -> DataFrame:
     """Learn and save four segments of customers, and assign each customer by the saved model."""
     features = materialize(customer_features(_transactions(spark, sf_dir, "amount")))

@@ -13,14 +13,13 @@ from logtally.jobs.color_counter import ColorCounter
 from logtally.jobs.purchase_enricher import PurchaseEnricher
 from logtally.jobs.topic_ingest import TopicIngest
 from logtally.jobs.word_counter import WordCounter
+from logtally.operators.sizing import removes_its_stages
 from logtally.plans.bank import TRANSACTIONS
 from logtally.plans.colors import VOTES
-from logtally.plans.profiles import PROFILES
-from logtally.plans.purchases import PURCHASES
+from logtally.plans.profiles import PROFILES, PURCHASES
 from logtally.plans.words import LINES
 from logtally.sources.records import WIRE_SCHEMA, has_key_and_value, read_archive, read_commits
-from logtally.streaming.application import Application, running
-from logtally.streaming.progress import progress_report
+from logtally.streaming.application import Application, run_together, running
 from logtally.streaming.replay import (
     Input,
     Replay,
@@ -30,6 +29,14 @@ from logtally.streaming.replay import (
     run_replayed,
 )
 
+WIRE = "wire_records"
+INPUT_LOGS = {
+    "lines": LINES,
+    "votes": VOTES,
+    "transactions": TRANSACTIONS,
+    "purchases": PURCHASES,
+    "profiles": PROFILES,
+}
 KEYED_LOGS = (TRANSACTIONS, PURCHASES, PROFILES)
 ALL_LOGS = (LINES, VOTES, *KEYED_LOGS)
 MAIN_JOBS = (WordCounter.job, ColorCounter.job, BalanceKeeper.job, PurchaseEnricher.job)
@@ -40,6 +47,7 @@ def topic_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     return topics.partition_health(_logs(spark, sf_dir, ALL_LOGS))
 
 
+@removes_its_stages
 def topic_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten keys that dominate each keyed log."""
     return topics.busiest_keys(_logs(spark, sf_dir, KEYED_LOGS), 10)
@@ -52,7 +60,7 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def topic_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the byte stream ``wire_records`` as text per topic, with a restart; read it back."""
-    wire = in_any_order(spark, sf_dir, "wire_records", WIRE_SCHEMA)
+    wire = in_any_order(spark, sf_dir, WIRE, WIRE_SCHEMA)
     return run_replayed(TopicIngest, spark, wire=wire).records()
 
 
@@ -64,9 +72,7 @@ def all_jobs_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with replay(spark, **_inputs(spark, sf_dir)) as feed:
         applications = _main_applications(spark, feed)
         feed.play(*applications)
-        with running(*applications):
-            for application in applications:
-                application.drain()
+        run_together(*applications)
 
     word_counter, color_counter, balance_keeper, enricher = applications
     logs = _logs(spark, sf_dir, ALL_LOGS)
@@ -90,7 +96,7 @@ def job_progress_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         applications = _main_applications(spark, feed)
         with running(*applications):
             feed.step_through(feed.slices, *applications)
-            return progress_report(spark, *applications)
+            return reduce(DataFrame.unionByName, (one.progress() for one in applications))
 
 
 def _logs(spark: SparkSession, sf_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
@@ -99,11 +105,8 @@ def _logs(spark: SparkSession, sf_dir: str, names: tuple[str, ...]) -> dict[str,
 
 def _inputs(spark: SparkSession, sf_dir: str) -> dict[str, Input]:
     return {
-        "lines": in_any_order(spark, sf_dir, LINES),
-        "votes": in_any_order(spark, sf_dir, VOTES),
-        "transactions": in_any_order(spark, sf_dir, TRANSACTIONS),
-        "purchases": in_any_order(spark, sf_dir, PURCHASES),
-        "profiles": all_at_start(spark, sf_dir, PROFILES),
+        name: (all_at_start if log == PROFILES else in_any_order)(spark, sf_dir, log)
+        for name, log in INPUT_LOGS.items()
     }
 
 

@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.domain import profiles
-from logtally.jobs.user_table import CityCounter, UserTableKeeper, lookup_users, rebuild_users
+from logtally.jobs.catch_up import catch_up, committed_offsets
+from logtally.jobs.user_table import (
+    CityCounter,
+    UserTableKeeper,
+    lookup_users,
+    rebuild_users,
+    upsert_users,
+)
+from logtally.operators.sizing import removes_its_stages
 from logtally.sources.files import work_folder
-from logtally.sources.records import read_archive
+from logtally.sources.records import read_archive, read_commits
 from logtally.sources.store import Store, save_table
 from logtally.streaming.replay import in_any_order, run_replayed
 
 PROFILES = "user_profiles"
+PURCHASES = "user_purchases"
+PROFILE_READER = "audit_reader"
 LOOKUP_USERS = ("quorvane_pay", "tavmireth", "Oskelune", "oskelune", "hevlomar_old", "guest", "")
 
 
@@ -25,11 +35,27 @@ def user_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lookup_users(store, LOOKUP_USERS)
 
 
+def user_table_lookup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the user table in two batch runs, and look all buyers up in the store after each.
+
+    The first run ends at the committed offsets of `PROFILE_READER`.
+    """
+    log, store = _log(spark, sf_dir), Store(spark, work_folder(spark, "users"))
+    buyers = read_archive(spark, sf_dir, PURCHASES).select("msg_key")
+    committed = committed_offsets(read_commits(spark, sf_dir), PROFILE_READER, PROFILES)
+    catch_up(store, log, upsert_users, until=committed)
+    before = lookup_users(store, buyers).withColumnRenamed("profile", "profile_before")
+    catch_up(store, log, upsert_users)
+    after = lookup_users(store, buyers).withColumnRenamed("profile", "profile_after")
+    return before.join(after, "lookup_key")
+
+
 def profile_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The user table as a stream of changes, with the old and the new value of every update."""
     return profiles.changes(_log(spark, sf_dir))
 
 
+@removes_its_stages
 def profile_history(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the versions of each user's profile, with when each began and ended."""
     history = profiles.version_history(_log(spark, sf_dir))

@@ -1,6 +1,6 @@
 """The results of the profile plans in DuckDB SQL."""
 
-from logtally.plans.inputs_sql import USERS, field
+from logtally.plans.inputs_sql import LAST_IN_LOG, USERS, field, is_old
 
 _CHANGES = """
 changes AS (
@@ -68,3 +68,15 @@ SELECT city, count(user_name) AS n_users
 FROM cities LEFT JOIN (SELECT user_name, {field("profile", "city")} AS city FROM users) USING (city)
 WHERE city IS NOT NULL GROUP BY city
 """
+
+BUYER_PROFILES_BEFORE_AND_AFTER = f"""
+WITH {USERS},
+earlier AS (
+    SELECT msg_key AS lookup_key, msg_value AS profile_before FROM user_profiles
+    WHERE {is_old("user_profiles", "audit_reader", "user_profiles")}
+    QUALIFY row_number() OVER (PARTITION BY msg_key {LAST_IN_LOG}) = 1
+)
+SELECT lookup_key, profile_before, profile AS profile_after
+FROM (SELECT DISTINCT msg_key AS lookup_key FROM user_purchases WHERE msg_key IS NOT NULL)
+LEFT JOIN earlier USING (lookup_key) LEFT JOIN users ON user_name = lookup_key
+"""

@@ -1,6 +1,7 @@
 """Plans that enrich ``user_purchases``."""
 
 from datetime import UTC, datetime
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,36 +13,39 @@ from logtally.domain.transactions import transactions
 from logtally.jobs import purchase_enricher
 from logtally.jobs.catch_up import until_unchanged
 from logtally.jobs.purchase_enricher import LEFT_LOG, PurchaseEnricher
-from logtally.operators.sizing import reusable, spread
+from logtally.operators.sizing import removes_its_stages, reusable, spread
 from logtally.plans.bank import TRANSACTIONS
-from logtally.plans.profiles import PROFILES, latest_by_key
+from logtally.plans.profiles import PROFILES, PURCHASES, latest_by_key
 from logtally.sources.files import work_folder
 from logtally.sources.records import POSITION, read_archive
 from logtally.sources.store import Store
 from logtally.streaming.application import running
-from logtally.streaming.replay import all_at_start, in_any_order, replay
+from logtally.streaming.replay import all_at_start, in_any_order, replay, run_side_by_side
 
-PURCHASES = "user_purchases"
 LATER_PHASES_FROM = (datetime(2024, 3, 11, tzinfo=UTC), datetime(2024, 3, 21, tzinfo=UTC))
 
 
+@removes_its_stages
 def enrich_inner(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each purchase with its buyer's current profile, leaving out buyers without one."""
-    users = latest_by_key(spark, sf_dir)
-    matched = enrichment.with_profile(_purchases(spark, sf_dir), users, "inner")
+    bought, profile_log = _both_logs(spark, sf_dir).values()
+    matched = enrichment.with_current_profile(enrichment.as_purchases(bought), profile_log, "inner")
     return matched.select(*POSITION, "user_name", enriched_text())
 
 
+@removes_its_stages
 def enrich_left(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each purchase with its buyer's current profile, keeping buyers without one."""
-    users = latest_by_key(spark, sf_dir)
-    return _flagged(enrichment.with_profile(_purchases(spark, sf_dir), users))
+    bought, profile_log = _both_logs(spark, sf_dir).values()
+    return _flagged(enrichment.with_current_profile(enrichment.as_purchases(bought), profile_log))
 
 
+@removes_its_stages
 def enrich_by_value_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each gift with the current profile of its recipient, a key taken from the payload."""
-    gifts = enrichment.with_recipient(_purchases(spark, sf_dir))
-    matched = enrichment.with_profile(gifts, latest_by_key(spark, sf_dir), by="recipient")
+    bought, profile_log = _both_logs(spark, sf_dir).values()
+    gifts = enrichment.with_recipient(enrichment.as_purchases(bought))
+    matched = enrichment.with_current_profile(gifts, profile_log, by="recipient")
     return matched.select(*POSITION, "user_name", "recipient", enriched_text())
 
 
@@ -50,6 +54,7 @@ def enrich_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _flagged(_matched_as_of(spark, sf_dir))
 
 
+@removes_its_stages
 def enrich_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store purchases enriched as of their time, then fill in the profiles that came later."""
     store = Store(spark, work_folder(spark, "enriched-purchases"))
@@ -64,6 +69,7 @@ def enrich_unmatched(spark: SparkSession, sf_dir: str) -> DataFrame:
     return enrichment.unmatched_buyers(*logs)
 
 
+@removes_its_stages
 def city_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three most bought products in each city."""
     log = read_archive(spark, sf_dir, PURCHASES)
@@ -101,20 +107,17 @@ def enrich_refresh_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrich_live_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Enrich purchases while the stream that feeds the user table falls behind and catches up.
+    """Enrich purchases while a second stream feeds the user table, each at its own pace.
 
     Neither query waits for the other. Each row tells the ``table_version`` that it was matched
     against, so what was enriched from a stale table can be found later.
     """
-    with replay(spark, **_both_logs(spark, sf_dir)) as feed:
-        enricher = PurchaseEnricher(spark, feed.settings(PurchaseEnricher.job))
-        with running(enricher):
-            sides = ["profiles", "purchases"]
-            for slice_no in feed.slices:
-                for name in sides:
-                    feed.deliver(slice_no, name)
-                    enricher.drain()
-                sides.reverse()
+    enricher = run_side_by_side(
+        partial(PurchaseEnricher, load_first=False),
+        spark,
+        purchases=in_any_order(spark, sf_dir, PURCHASES),
+        profiles=in_any_order(spark, sf_dir, PROFILES),
+    )
     return enricher.enriched(LEFT_LOG, "table_version")
 
 

@@ -1,19 +1,28 @@
 """Sources and sinks of record streams. An application works the same with folders or a broker."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from logtally.functions.wire import decode_text
 from logtally.operators.keyed import last_by_key
-from logtally.sources.files import last_name
-from logtally.sources.records import RECORD_SCHEMA, WIRE_SCHEMA
-from logtally.sources.store import VERSION, Store, Table
+from logtally.operators.scan import running_count, scan
+from logtally.operators.sizing import chunk_rows
+from logtally.sources.batch_folder import OWNER, STREAM_OPTIONS, BatchFolder
+from logtally.sources.files import last_name, make_folder
+from logtally.sources.records import POSITION, RECORD_SCHEMA, WIRE_SCHEMA
+from logtally.sources.store import VERSION
 
 _RECORD_COLUMNS = ("msg_key", "msg_value", "topic", "partition_no", "log_offset", "msg_ts")
+_STORED_AS = {name: f"source_{name}" for name in ("topic", *POSITION)}
+_PARTITION, _NUMBER = "_partition", "_number"
 
 
 @dataclass(frozen=True)
@@ -21,11 +30,18 @@ class OutputLog:
     """An output's name and DDL schema: ``msg_key``, ``msg_value`` and any further columns.
 
     If a batch can hold several updates of one key, `order` names the columns that order them.
+    A log `is_numbered` if that is one column of consecutive numbers, which saves counting.
     """
 
     name: str
     schema: str
     order: Sequence[str] = ()
+    is_numbered: bool = False
+
+    @cached_property
+    def columns(self) -> list[str]:
+        """The column names, in order."""
+        return StructType.fromDDL(self.schema).names
 
 
 @dataclass(frozen=True)
@@ -44,19 +60,22 @@ class FolderSource:
 
     def records(self, spark: SparkSession) -> DataFrame:
         """The stream, with keys and values as text."""
-        return self._stream(spark, RECORD_SCHEMA)
+        return self._load(spark.readStream, RECORD_SCHEMA)
 
     def wire_records(self, spark: SparkSession) -> DataFrame:
         """The stream, with keys and values as bytes."""
-        return self._stream(spark, WIRE_SCHEMA)
+        return self._load(spark.readStream, WIRE_SCHEMA)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records that have arrived so far, as a table."""
+        return self._load(spark.read, RECORD_SCHEMA)
 
-    def _stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        # By default Spark ignores a file that is a week older than the newest one.
-        defaults = {"maxFileAge": "36500d", "recursiveFileLookup": "true", "mode": "FAILFAST"}
-        stream = spark.readStream.load(self.path, self.format, schema, **defaults | self.options)
+    def _load(self, reader: DataFrameReader | DataStreamReader, schema: str) -> DataFrame:
+        options = STREAM_OPTIONS | {"mode": "FAILFAST", **self.options}
+        records = reader.load(self.path, self.format, schema, **options)
         if self.topic is not None:
-            stream = stream.where(F.col("topic") == self.topic)
-        return stream.select(*_RECORD_COLUMNS)
+            records = records.where(F.col("topic") == self.topic)
+        return records.select(*_RECORD_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -89,37 +108,80 @@ class BrokerSource:
 
 @dataclass(frozen=True)
 class FolderSink:
-    """Output logs as Parquet below a folder. Each batch appears whole and exactly once."""
+    """Output logs as topics below a folder. Each batch appears whole and exactly once.
+
+    A topic has the six record columns, so any job can read it with a `FolderSource`. A key stays
+    in one of its `partitions`, where its records have rising offsets. If a log has a position of
+    its own, such as that of the input record, its columns are stored as ``source_<name>``.
+    """
 
     path: str
+    partitions: int = 24
 
     def of_application(self, app_id: str, generation: str) -> "FolderSink":
         """The part of this sink that belongs to one generation of an application."""
-        return FolderSink(f"{self.path}/{app_id}/{generation}")
+        return replace(self, path=f"{self.path}/{app_id}/{generation}")
 
     def is_in_use(self, spark: SparkSession) -> bool:
         """Whether batch numbers have been used up here."""
         return last_name(spark, self.path) is not None
 
-    def publish(self, log: OutputLog, records: DataFrame, batch_id: int) -> bool:
-        """Append a batch. Returns False, without reading it, if an earlier attempt already has."""
-        store = self._store(records.sparkSession, log)
-        if store.version == batch_id:
+    def prepare(self, spark: SparkSession, log: OutputLog) -> None:
+        """Create an empty topic, so that its readers can start before its first batch."""
+        make_folder(spark, self.source(log).path)
+
+    def source(self, log: OutputLog) -> FolderSource:
+        """A log as the input of another application."""
+        return FolderSource(f"{self.path}/{log.name}")
+
+    def publish(
+        self, log: OutputLog, records: DataFrame, batch_id: int, writer: str = OWNER
+    ) -> bool:
+        """Append a writer's batch. Returns False, without reading it, if it has been before."""
+        batches = self._batches(records.sparkSession, log)
+        if batches.has(batch_id, writer):
             return False
-        with store.commit(batch_id) as commit:
-            commit.append(Table("records", log.schema), records)
+        last = batches.last()
+        first_offset = last.end if last else self._end_of_loose_files(batches.spark, log)
+        with _numbered(log, records, self.partitions) as (numbered, n_offsets):
+            placed = numbered.withColumnsRenamed(_STORED_AS).withColumns(
+                {
+                    "topic": F.lit(log.name),
+                    "partition_no": F.col(_PARTITION),
+                    "log_offset": F.col(_NUMBER).cast("bigint") + first_offset,
+                    "msg_ts": F.col("msg_ts") if "msg_ts" in log.columns else F.current_timestamp(),
+                }
+            )
+            attempt = batches.write_attempt(placed.drop(_PARTITION, _NUMBER), batch_id)
+        self._commit(batches, attempt, last, batch_id, writer, first_offset + n_offsets)
         return True
 
+    def load(self, log: OutputLog, records: DataFrame) -> None:
+        """Begin a new topic with the records of an archived log, at the positions they have."""
+        batches = self._batches(records.sparkSession, log)
+        attempt = batches.write_attempt(records.select(*_RECORD_COLUMNS), 0)
+        self._commit(batches, attempt, None, 0, "archive", _end_of(records))
+
     def read(self, spark: SparkSession, log: OutputLog) -> DataFrame:
-        """Everything that was published, with the number of its batch as `VERSION`."""
-        return self._store(spark, log).history(Table("records", log.schema))
+        """Everything that was published, in the log's columns, and its batch as `VERSION`."""
+        fields = StructType.fromDDL(log.schema)
+        stored = StructType([StructField(_STORED_AS.get(f.name, f.name), f.dataType) for f in fields])
+        return self._batches(spark, log).read(stored.toDDL()).toDF(*log.columns, VERSION)
 
     def read_last(self, spark: SparkSession, log: OutputLog) -> DataFrame:
         """The last published record of each key."""
         return last_by_key(self.read(spark, log), ["msg_key"], [VERSION, *log.order])
 
-    def _store(self, spark: SparkSession, log: OutputLog) -> Store:
-        return Store(spark, f"{self.path}/{log.name}")
+    def _batches(self, spark: SparkSession, log: OutputLog) -> BatchFolder:
+        return BatchFolder(spark, self.source(log).path)
+
+    def _commit(self, batches: BatchFolder, *arguments) -> None:
+        batches.commit(*arguments)
+
+    def _end_of_loose_files(self, spark: SparkSession, log: OutputLog) -> int:
+        """Where to go on in a folder whose records so far were not written by a sink."""
+        source = self.source(log)
+        return _end_of(source.read(spark)) if last_name(spark, source.path) else 0
 
 
 @dataclass(frozen=True)
@@ -145,14 +207,19 @@ class BrokerSink:
         """Never: a broker knows nothing of batch numbers."""
         return False
 
-    def publish(self, log: OutputLog, records: DataFrame, batch_id: int) -> bool:
+    def prepare(self, spark: SparkSession, log: OutputLog) -> None:
+        """Nothing to do: a broker's topics are made by the broker or its operators."""
+
+    def publish(
+        self, log: OutputLog, records: DataFrame, batch_id: int, writer: str = OWNER
+    ) -> bool:
         """Send a batch. Returns True, as a broker cannot tell whether it has been sent before."""
         if log.order:
             # A key has one broker partition, which keeps order only for a single sender.
             records = records.repartition("msg_key").sortWithinPartitions(*log.order)
         headers = [
             F.struct(F.lit(name), F.col(name).cast("string").cast("binary"))
-            for name in Table(log.name, log.schema).columns
+            for name in log.columns
             if name not in ("msg_key", "msg_value")
         ]
         messages = records.select(
@@ -173,3 +240,29 @@ class BrokerSink:
 
 Source = FolderSource | BrokerSource
 Sink = FolderSink | BrokerSink
+
+
+@contextmanager
+def _numbered(log: OutputLog, records: DataFrame, partitions: int) -> Iterator[tuple]:
+    """Records with their partition and their number in it, and a number above all of those."""
+    rows = records.select(*log.columns, F.pmod(F.hash("msg_key"), partitions).alias(_PARTITION))
+    if log.is_numbered:
+        (number,) = map(F.col, log.order)
+        lowest, highest = (n or 0 for n in rows.agg(F.min(number), F.max(number)).first())
+        yield rows.withColumn(_NUMBER, number - lowest), highest - lowest + 1
+        return
+    order = [*log.order, "msg_key"]
+    try:
+        count = rows.persist().count()
+        if count <= chunk_rows(rows.sparkSession):
+            in_order = Window.partitionBy(_PARTITION).orderBy(*order)
+            counted = rows.withColumn(_NUMBER, F.row_number().over(in_order))
+        else:
+            counted = scan(rows, [_PARTITION], order, identity=order, **{_NUMBER: running_count()})
+        yield counted.withColumn(_NUMBER, F.col(_NUMBER) - 1), count
+    finally:
+        rows.unpersist()
+
+
+def _end_of(records: DataFrame) -> int:
+    return records.agg(F.max("log_offset") + 1).first()[0] or 0

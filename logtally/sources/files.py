@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -70,6 +71,45 @@ def create_marker(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+def try_create_marker(spark: SparkSession, file: str) -> bool:
+    """Create an empty file; return False if it exists, as when someone else was faster."""
+    try:
+        create_marker(spark, file)
+    except Py4JJavaError:
+        if not exists(spark, file):
+            raise
+        return False
+    return True
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small file, which readers see whole or not at all."""
+    unfinished = f"{file.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, unfinished)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+    move(spark, unfinished, file)
+
+
+def first_match(spark: SparkSession, folder: str, pattern: str) -> str:
+    """The name of a file in a folder that matches a glob pattern."""
+    file_system, path = _resolve(spark, folder)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return file_system.listStatus(path, matching)[0].getPath().getName()
+
+
+def modified_at(spark: SparkSession, file: str) -> float:
+    """A file's modification time, in seconds since the epoch."""
+    file_system, path = _resolve(spark, file)
+    return file_system.getFileStatus(path).getModificationTime() / 1000
+
+
+def set_modified_at(spark: SparkSession, file: str, seconds: float) -> None:
+    """Change a file's modification time."""
+    file_system, path = _resolve(spark, file)
+    file_system.setTimes(path, int(seconds * 1000), -1)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder."""
     file_system, path = _resolve(spark, source)

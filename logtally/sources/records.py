@@ -48,6 +48,11 @@ def in_log_order(*columns: str | Column) -> Column:
     return F.struct(*LOG_ORDER, *columns)
 
 
+def keys_of(records: DataFrame, name: str) -> DataFrame:
+    """The keys that records have, in one column of that name. No payload is parsed for it."""
+    return records.select(F.col("msg_key").alias(name)).dropna()
+
+
 def has_key_and_value() -> Column:
     """Whether a record can take part in a keyed fold or join."""
     return F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull()

@@ -24,13 +24,14 @@ from pyspark.sql.types import StructType
 
 from logtally.operators.keyed import PREVIOUS, Combine, last_by_key
 from logtally.operators.lookup import narrow_to_keys
-from logtally.sources.files import create_marker, names_descending, work_folder
+from logtally.sources.files import create_marker, folder_bytes, names_descending, work_folder
 from logtally.sources.records import few_rows
 
 VERSION = "commit_no"
 
-# A keyed table is rewritten as one folder when it has this many, which bounds the cost of reads.
-MAX_KEYED_FOLDERS = 16
+# Once in so many commits, a keyed table is rewritten as one folder if the rows added since the
+# last time are as large as those before. Rewrites thus cost no more than the additions did.
+COMMITS_PER_COMPACTION = 16
 
 _WHOLE, _ADDED = "whole", "added"
 _COMMITS = "_commits"
@@ -40,17 +41,30 @@ _VERSIONS_PER_PAGE = 100
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and DDL schema. With `keys`, a later row replaces the one with its key."""
+    """A table's name and DDL schema. Of rows with equal `keys`, the last in `order` holds."""
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
+    order: tuple[str, ...] = (VERSION,)
 
     @cached_property
     def columns(self) -> list[str]:
         """The column names, in order."""
         return StructType.fromDDL(self.schema).names
 
+    def newest(self, rows: DataFrame) -> DataFrame:
+        """The row that holds for each key."""
+        return last_by_key(rows, self.keys, self.order)
+
+    def changes(self, stored: DataFrame, updates: DataFrame, combine: Combine) -> DataFrame:
+        """The new row of each updated key, with the values that it replaces in `PREVIOUS`."""
+        keys, previous = list(self.keys), F.col(PREVIOUS)
+        values = F.struct(*(name for name in self.columns if name not in keys))
+        merged = F.when(previous.isNull(), values).otherwise(combine(previous, values))
+        matched = updates.join(stored.select(*keys, values.alias(PREVIOUS)), keys, "left")
+        return matched.withColumn("_merged", merged).select(*keys, "_merged.*", PREVIOUS)
+
 
 class Store:
     """The tables below one folder."""
@@ -134,7 +148,7 @@ class Store:
         if needed is not None:
             rows = narrow_to_keys(rows, needed, table.keys)
         if table.keys and len(folders) > 1:
-            rows = last_by_key(rows, table.keys, [VERSION])
+            rows = table.newest(rows)
         return rows.drop(VERSION)
 
 
@@ -163,19 +177,16 @@ class Commit:
         Only the touched keys are written. Returns their new rows, with the replaced values
         in the column `PREVIOUS`.
         """
-        keys = list(table.keys)
-        values = F.struct(*(name for name in table.columns if name not in keys))
-        stored = self.store.read(table, needed=updates).select(*keys, values.alias(PREVIOUS))
-        previous = F.col(PREVIOUS)
-        merged = F.when(previous.isNull(), values).otherwise(combine(previous, values))
-        changes = updates.join(stored, keys, "left").withColumn("_merged", merged)
-        return self._add(table, changes.select(*keys, "_merged.*", PREVIOUS))
+        stored = self.store.read(table, needed=updates)
+        return self._add(table, table.changes(stored, updates, combine))
 
     def _add(self, table: Table, rows: DataFrame) -> DataFrame:
         written = self._write(table, rows, _ADDED)
-        if table.keys:
-            folders = [*self.store.folders(table.name), self._folder(table, _ADDED)]
-            if len(folders) >= MAX_KEYED_FOLDERS:
+        versions = (max(self.store.version, 0), self.version)
+        if table.keys and len({version // COMMITS_PER_COMPACTION for version in versions}) > 1:
+            folders = [self._folder(table, _ADDED), *self.store.folders(table.name)]
+            *added, base = (folder_bytes(self.store.spark, folder) for folder in folders)
+            if sum(added) >= base:
                 current = self.store._current(table, folders, needed=None)
                 self.replace(table, current.sortWithinPartitions(*table.keys))
         return written

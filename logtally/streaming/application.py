@@ -4,9 +4,12 @@ An application is one or more streaming queries. Everything it owns lies under i
 
     <state>/<app id>/<generation>/<query>/checkpoint     Spark's offsets and state
     <state>/<app id>/<generation>/<query>/tables         a `Store` that others can read
+    <state>/<app id>/<generation>/<query>/changelog      the changes of a table in Spark's state
+    <state>/<app id>/<generation>/_progress              a record of every batch
     <output>/<app id>/<generation>/<log>                 with a folder sink
 
-A reset begins a new generation and leaves the earlier ones readable.
+A reset begins a new generation and leaves the earlier ones readable. An id has one live owner,
+among all processes that share its state folder.
 """
 
 import copy
@@ -23,12 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logtally.operators.keyed import Combine
+from logtally.sources.batch_folder import BatchFolder
 from logtally.sources.connectors import OutputLog, Sink, Source
-from logtally.sources.files import create_marker, last_name
+from logtally.sources.files import create_marker, last_name, make_folder
 from logtally.sources.store import Commit, Store
+from logtally.streaming.keyed_state import Known, Lookup
+from logtally.streaming.lease import Lease
+from logtally.streaming.progress import PROGRESS_SCHEMA, ProgressRecorder
+from logtally.streaming.stopping import BatchGate, stop_between_batches
 
-_GRACE_SECONDS = 60
-_POLL_SECONDS = 0.05
+_STANDBY_POLL_SECONDS = 0.5
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Used unless the session says otherwise: state on disk, checkpointed as changes only.
@@ -43,6 +51,10 @@ _STATE_DEFAULTS = {
 _STARTING = Lock()
 
 
+class AlreadyRunning(ValueError):
+    """An application id has a live owner, in this process or another."""
+
+
 @dataclass(frozen=True)
 class Settings:
     """Who an application is and where it reads, writes and keeps its state.
@@ -50,6 +62,9 @@ class Settings:
     With `until_caught_up` it processes what is there and ends; otherwise it starts a batch every
     `interval`. `partitions` replaces the session's number of shuffle partitions. For state kept
     by Spark, that number is fixed by the first start.
+
+    A stop waits for the running batch, or for at most `stop_seconds`. If the process dies, another
+    can take over the id after `lease_seconds`.
     """
 
     app_id: str
@@ -59,6 +74,8 @@ class Settings:
     until_caught_up: bool = False
     interval: str = "0 seconds"
     partitions: int | None = None
+    stop_seconds: float | None = None
+    lease_seconds: float = 60
 
     def __post_init__(self):
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", self.app_id):
@@ -67,12 +84,16 @@ class Settings:
 
 @dataclass
 class Batch:
-    """One micro-batch: its rows, its query's tables as of the batch before, and the outputs."""
+    """One micro-batch: its rows, its query's tables as of the batch before, and the outputs.
+
+    `known` has the stored rows that the query's `Lookup` asked for, if it has one.
+    """
 
     rows: DataFrame
     commit: Commit
+    known: Known | None
     _sink: Sink
-    _pins: str
+    _changelog: BatchFolder
     _cleanup: ExitStack
 
     @property
@@ -85,14 +106,19 @@ class Batch:
         if not self._sink.publish(log, records, self.commit.version):
             _advance_state(self.rows)
 
-    def pin(self, store: Store) -> Store:
-        """A snapshot of another query's store, the same in every attempt of the batch."""
-        folder = f"{self._pins}/{self.commit.version // 1_000}/{self.commit.version}"
-        version = last_name(store.spark, folder)
-        if version is None:
-            version = store.version
-            create_marker(store.spark, f"{folder}/{version}")
-        return store.snapshot(int(version))
+    def remember(self, rows: DataFrame) -> DataFrame:
+        """Upsert rows into the query's table in Spark's state, once per batch; read them back."""
+        changelog, batch_id = self._changelog, self.commit.version
+        last = changelog.last()
+        if last and last.batch_id == batch_id:
+            folder = last.folder
+        else:
+            folder = changelog.commit(changelog.write_attempt(rows, batch_id), last, batch_id)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def merge(self, updates: DataFrame, combine: Combine) -> DataFrame:
+        """Combine updates, one per key, with the `known` rows; see `Table.changes`."""
+        return self.remember(self.known.table.changes(self.known.rows, updates, combine))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are used more than once, until the batch ends."""
@@ -105,6 +131,7 @@ class Application(ABC):
 
     job: ClassVar[str]
     input_names: ClassVar[tuple[str, ...]]
+    output_logs: ClassVar[tuple[OutputLog, ...]] = ()
 
     def __init__(self, spark: SparkSession, settings: Settings):
         missing = [name for name in self.input_names if name not in settings.inputs]
@@ -114,7 +141,12 @@ class Application(ABC):
         self.settings = settings
         # Every query since the last start, with its name; one that has ended may have a successor.
         self.started: list[tuple[str, StreamingQuery]] = []
-        self._handling: set[str] = set()
+        # These are shown the record of each batch as it ends; see `progress`.
+        self.observers: list[Callable[[dict], None]] = []
+        self._lease: Lease | None = None
+        self._recorder: ProgressRecorder | None = None
+        self._while_running = ExitStack()
+        self._is_starting = False
         self._stop_requests_at_start = 0
 
     @abstractmethod
@@ -132,15 +164,25 @@ class Application(ABC):
         other.settings = replace(self.settings, inputs=inputs)
         return other
 
-    def start(self) -> None:
-        """Start from the earliest record, or resume where the last run stopped."""
-        self._claim_id()
-        self.started, self._handling = [], set()
-        self._stop_requests_at_start = self._stop_requests()
-        with ExitStack() as on_failure:
-            on_failure.callback(self.stop, 0)
+    def start(self, stand_by: bool = False) -> None:
+        """Start from the earliest record, or resume where the last run stopped.
+
+        While the id has a live owner, raise `AlreadyRunning`, or with `stand_by` wait for its end.
+        """
+        with ExitStack() as held, self._starting():
+            self._lease = held.enter_context(self._owned_id(stand_by))
+            self.started, self._stop_requests_at_start = [], self._stop_requests()
+            for log in self.output_logs:
+                self.output.prepare(self.spark, log)
+            self._recorder = ProgressRecorder(
+                self.spark, self.settings.app_id, self.job, self._progress_folder(), self.observers
+            )
+            self.spark.streams.addListener(self._recorder)
+            held.callback(self.spark.streams.removeListener, self._recorder)
+            held.callback(lambda: self._recorder.wait_for(query for _, query in self.started))
+            held.callback(lambda: stop_between_batches(dict.fromkeys(self.queries.values(), 0)))
             self._start_queries()
-            on_failure.pop_all()
+            self._while_running = held.pop_all()
 
     def drain(self) -> None:
         """Wait until all input that has arrived is processed; raise if a query has failed."""
@@ -150,14 +192,13 @@ class Application(ABC):
             else:
                 query.processAllAvailable()
 
-    def stop(self, grace_seconds: float = _GRACE_SECONDS) -> None:
+    def stop(self) -> None:
         """Let running batches finish, then stop. A batch that is cut off is redone on restart."""
-        _stop_together([self], grace_seconds)
+        _stop_together([self])
 
     def run(self) -> None:
         """Start, process the input that has arrived, and stop."""
-        with running(self):
-            self.drain()
+        run_together(self)
 
     def request_stop(self) -> None:
         """Ask whichever process runs this application to stop it. Later starts are not affected."""
@@ -170,8 +211,22 @@ class Application(ABC):
 
     def reset(self) -> None:
         """Make the next start replay from the earliest record, with no state."""
-        self._claim_id()
-        self._begin_generation(self._generation_no() + 1)
+        with self._owned_id():
+            self._begin_generation(self._generation_no() + 1)
+
+    def progress(self) -> DataFrame:
+        """One row for each batch of each query of this generation, whoever has run it.
+
+        ``delay_ms`` is the age of the batch's newest record when the batch ended. ``state_rows``
+        and ``state_bytes`` describe the state that Spark keeps. ``is_active`` tells whether the
+        run that made the batch is still going on in this session.
+        """
+        if self._recorder:
+            self._recorder.wait_for(query for _, query in self.started)
+        reader = self.spark.read.schema(PROGRESS_SCHEMA)
+        batches = reader.json(self._progress_folder(), recursiveFileLookup=True)
+        active = [query.runId for query in self.spark.streams.active]
+        return batches.withColumn("is_active", F.col("run_id").isin(active))
 
     @property
     def output(self) -> Sink:
@@ -186,56 +241,71 @@ class Application(ABC):
         """The checkpoint folder of a query."""
         return f"{self._query_folder(query_name)}/checkpoint"
 
-    def _saved_state(self, query_name: str) -> DataFrame:
-        """The ``key`` and ``value`` of each group in the last aggregate of a query."""
-        return self.spark.read.format("statestore").load(self.checkpoint(query_name))
+    def changelog(self, query_name: str) -> BatchFolder:
+        """Every change of the table that a query keeps in Spark's state."""
+        return BatchFolder(self.spark, f"{self._query_folder(query_name)}/changelog")
 
     def _records(self, input_name: str) -> DataFrame:
-        """An input as a stream that reports its newest record's time with each batch."""
+        """An input as a stream that reports its size and its newest time with each batch."""
+        newest = F.max(F.unix_millis("msg_ts")).alias("newest_ms")
         records = self.settings.inputs[input_name].records(self.spark)
-        return records.observe(input_name, F.max(F.unix_millis("msg_ts")).alias("newest_ms"))
+        return records.observe(input_name, F.count("*").alias("n_records"), newest)
 
     def _each_batch(
         self,
         query_name: str,
         stream: DataFrame,
         handle: Callable[[Batch], None],
+        lookup: Lookup | None = None,
         *,
         output_mode: str = "append",
-        until_caught_up: bool = False,
+        **trigger,
     ) -> StreamingQuery:
         """Start a query that lets `handle` take effect exactly once for each batch.
 
         The tables are committed last, under the batch's number. If that has not happened, a
-        repeated batch finds the same rows and tables, so it makes the same outputs, and a folder
-        sink skips those it already has. If it has happened, there is nothing left to do.
+        repeated batch finds the same rows and tables, so it makes the same outputs, and folders
+        skip those they already have. If it has happened, there is nothing left to do.
         """
-        root, sink = self.store(query_name).root, self.output
-        pins = f"{self._query_folder(query_name)}/pins"
+        root, sink, lease = self.store(query_name).root, self.output, self._lease
+        changelog = self.changelog(query_name)
+        if lookup:
+            stream = lookup.attach(stream, self.changelog(lookup.kept_by or query_name))
+            output_mode = "update"
 
         def run(rows: DataFrame, batch_id: int) -> None:
+            lease.check()
+            store, known = Store(rows.sparkSession, root), None
+            if store.version == batch_id:
+                _advance_state(rows)
+                return
             with ExitStack() as cleanup:
-                self._handling.add(query_name)
-                cleanup.callback(self._handling.discard, query_name)
-                store = Store(rows.sparkSession, root)
-                if store.version == batch_id:
-                    _advance_state(rows)
-                    return
+                if lookup:
+                    cleanup.callback(rows.persist().unpersist)
+                    if (parts := lookup.detach(rows, changelog, batch_id)) is None:
+                        return
+                    rows, known = parts
                 with store.commit(batch_id) as commit:
-                    handle(Batch(rows, commit, sink, pins, cleanup))
+                    handle(Batch(rows, commit, known, sink, changelog, cleanup))
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
-        return self._start(query_name, writer, until_caught_up=until_caught_up)
+        gate = BatchGate(run)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(gate)
+        return gate.guard(self._start(query_name, writer, **trigger))
 
     def _start(
-        self, query_name: str, writer: DataStreamWriter, *, until_caught_up: bool = False
+        self,
+        query_name: str,
+        writer: DataStreamWriter,
+        *,
+        until_caught_up: bool = False,
+        interval: str | None = None,
     ) -> StreamingQuery:
         """Start a query under this application's id, with a checkpoint of its own."""
         settings = self.settings
         if until_caught_up or settings.until_caught_up:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=settings.interval)
+            writer = writer.trigger(processingTime=interval or settings.interval)
         with _query_settings(self.spark, settings.partitions):
             query = writer.start(
                 queryName=f"{settings.app_id}/{query_name}",
@@ -244,16 +314,35 @@ class Application(ABC):
         self.started.append((query_name, query))
         return query
 
-    def _claim_id(self) -> None:
-        """Make sure that the id is not running and has never been another job's."""
-        app_id = self.settings.app_id
-        if any((query.name or "").startswith(f"{app_id}/") for query in self.spark.streams.active):
-            raise ValueError(f"the application {app_id} is running")
-        marker = self._generation_marker()
-        if marker is None:
-            self._begin_generation(1)
-        elif (owner := marker.partition("-")[2]) != self.job:
-            raise ValueError(f"the application id {app_id} belongs to the job {owner}")
+    @contextmanager
+    def _starting(self) -> Iterator[None]:
+        self._is_starting = True
+        try:
+            yield
+        finally:
+            self._is_starting = False
+
+    def _is_alive(self) -> bool:
+        return self._is_starting or any(query.isActive for query in self.queries.values())
+
+    @contextmanager
+    def _owned_id(self, stand_by: bool = False) -> Iterator[Lease]:
+        """Own the id during a block. It must not be running, and never have been another job's."""
+        app_id, seconds = self.settings.app_id, self.settings.lease_seconds
+        lease = Lease(self.spark, f"{self._home()}/_owners", seconds, self._is_alive)
+        while not lease.acquire():
+            if not stand_by:
+                raise AlreadyRunning(f"the application {app_id} is running")
+            time.sleep(_STANDBY_POLL_SECONDS)
+        try:
+            marker = self._generation_marker()
+            if marker is None:
+                self._begin_generation(1)
+            elif (owner := marker.partition("-")[2]) != self.job:
+                raise ValueError(f"the application id {app_id} belongs to the job {owner}")
+            yield lease
+        finally:
+            lease.release()
 
     def _begin_generation(self, number: int) -> None:
         if self._output_of(number).is_in_use(self.spark):
@@ -276,12 +365,17 @@ class Application(ABC):
     def _query_folder(self, query_name: str) -> str:
         return f"{self._home()}/generation-{self._generation_no()}/{query_name}"
 
+    def _progress_folder(self) -> str:
+        folder = self._query_folder("_progress")
+        make_folder(self.spark, folder)
+        return folder
+
     def _home(self) -> str:
         return f"{self.settings.state}/{self.settings.app_id}"
 
 
 @contextmanager
-def running(*applications: Application) -> Iterator[None]:
+def running(*applications: Application, stand_by: bool = False) -> Iterator[None]:
     """Run applications side by side during a block, and stop them all however it ends."""
     ids = [application.settings.app_id for application in applications]
     shared = sorted({app_id for app_id in ids if ids.count(app_id) > 1})
@@ -290,11 +384,18 @@ def running(*applications: Application) -> Iterator[None]:
     started = []
     try:
         for application in applications:
-            application.start()
+            application.start(stand_by)
             started.append(application)
         yield
     finally:
-        _stop_together(started, _GRACE_SECONDS)
+        _stop_together(started)
+
+
+def run_together(*applications: Application) -> None:
+    """Start applications, let them process the input that has arrived, and stop them."""
+    with running(*applications):
+        for application in applications:
+            application.drain()
 
 
 def serve(
@@ -314,7 +415,7 @@ def serve(
                 if error := query.exception():
                     raise error
             leaving = [application for application in active if _is_done(application)]
-            _stop_together(leaving, _GRACE_SECONDS)
+            _stop_together(leaving)
             active = [application for application in active if application not in leaving]
             on_poll()
 
@@ -328,24 +429,17 @@ def _is_done(application: Application) -> bool:
     return all(ended) or application.is_stop_requested
 
 
-def _stop_together(applications: Sequence[Application], grace_seconds: float) -> None:
-    """Stop each query when it is next seen between two batches, or else when the time is up."""
-    deadline = time.monotonic() + grace_seconds
-    waiting = {
-        query: (application, name, _last_batch_id(query))
-        for application in applications
-        for name, query in application.queries.items()
-    }
-    while waiting:
-        for query, (application, name, finished) in list(waiting.items()):
-            status = query.status
-            is_busy = query.isActive and status["isDataAvailable"] and status["isTriggerActive"]
-            is_committed = not is_busy or _last_batch_id(query) != finished
-            if (is_committed and name not in application._handling) or time.monotonic() >= deadline:
-                query.stop()
-                del waiting[query]
-        if waiting:
-            time.sleep(_POLL_SECONDS)
+def _stop_together(applications: Sequence[Application]) -> None:
+    with ExitStack() as held:
+        for application in applications:
+            held.push(application._while_running)
+        stop_between_batches(
+            {
+                query: application.settings.stop_seconds
+                for application in applications
+                for query in application.queries.values()
+            }
+        )
 
 
 @contextmanager
@@ -365,8 +459,3 @@ def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[Non
 def _advance_state(rows: DataFrame) -> None:
     """Read a batch that is not needed again, as Spark saves upstream state only if it is read."""
     rows.write.format("noop").mode("append").save()
-
-
-def _last_batch_id(query: StreamingQuery) -> int | None:
-    progress = query.lastProgress
-    return progress.batchId if progress and progress.numInputRows else None

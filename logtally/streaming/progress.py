@@ -1,88 +1,100 @@
-"""Monitoring: what the queries of running applications have done lately."""
+"""Monitoring: a record of every batch, written to the shared folder as the batch ends."""
 
 import json
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
-from typing import TextIO
+from threading import Condition
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from logtally.sources.files import folder_bytes
-from logtally.sources.records import few_rows
-from logtally.streaming.application import Application
+from logtally.sources.files import write_text
 
 PROGRESS_SCHEMA = """
-    app_id string, job string, query_name string, is_active boolean, sources string,
+    app_id string, job string, query_name string, run_id string, sources string,
     stateful_operators string, batch_id bigint, started_at timestamp, input_rows bigint,
     input_rows_per_second double, processed_rows_per_second double, duration_ms bigint,
-    delay_ms bigint, state_rows bigint, state_bytes bigint, table_bytes bigint
+    delay_ms bigint, state_rows bigint, state_bytes bigint
 """
 
+# Spark drops events when its queue overflows, so nothing waits for one without a limit.
+_EVENT_SECONDS = 60
 
-def progress_report(spark: SparkSession, *applications: Application) -> DataFrame:
-    """One row per recent batch of each query, since the application was last started.
-
-    ``delay_ms`` is the age of the batch's newest record when the batch ended. ``state_rows`` and
-    ``state_bytes`` describe the state that Spark keeps; ``table_bytes`` is the present size of
-    the query's own tables. Spark remembers ``spark.sql.streaming.numRecentProgressUpdates``
-    updates per query.
-    """
-    rows = [row for application in applications for row in recent_batches(application)]
-    return few_rows(spark, rows, PROGRESS_SCHEMA)
-
-
-class ProgressLog:
-    """Writes each batch of some applications once, as a line of JSON, whenever it is called."""
-
-    def __init__(self, applications: Sequence[Application], out: TextIO):
-        self._applications = applications
-        self._out = out
-        self._written: dict[str, dict[str, int]] = defaultdict(dict)
-
-    def __call__(self) -> None:
-        for application in self._applications:
-            written = self._written[application.settings.app_id]
-            for batch in recent_batches(application, after=written):
-                print(json.dumps(batch, default=datetime.isoformat), file=self._out, flush=True)
-                written[batch["query_name"]] = batch["batch_id"]
-
-
-def recent_batches(
-    application: Application, after: Mapping[str, int] | None = None
-) -> Iterator[dict]:
-    """The rows of `progress_report`; with `after`, only those past each query's batch number."""
-    for name, query in application.started:
-        known = (after or {}).get(name, -1)
-        batches = [
-            batch
-            for batch in query.recentProgress
-            if batch.batchId > known and "addBatch" in batch.durationMs
-        ]
-        if not batches:
-            continue
-        table_bytes = folder_bytes(application.spark, application.store(name).root)
-        for batch in batches:
-            started_at = datetime.fromisoformat(batch.timestamp)
-            duration_ms = batch.durationMs["triggerExecution"]
-            ended_ms = int(started_at.timestamp() * 1000) + duration_ms
-            newest = [seen.newest_ms for seen in batch.observedMetrics.values()]
-            operators = batch.stateOperators
-            yield {
-                "app_id": application.settings.app_id,
-                "job": application.job,
-                "query_name": name,
-                "is_active": query.isActive,
-                "sources": ", ".join(source.description for source in batch.sources),
-                "stateful_operators": ", ".join(operator.operatorName for operator in operators),
-                "batch_id": batch.batchId,
-                "started_at": started_at,
-                "input_rows": batch.numInputRows,
-                "input_rows_per_second": batch.inputRowsPerSecond,
-                "processed_rows_per_second": batch.processedRowsPerSecond,
-                "duration_ms": duration_ms,
-                "delay_ms": min((ended_ms - ms for ms in newest if ms is not None), default=None),
-                "state_rows": sum(operator.numRowsTotal for operator in operators),
-                "state_bytes": sum(operator.memoryUsedBytes for operator in operators),
-                "table_bytes": table_bytes,
-            }
+
+class ProgressRecorder(StreamingQueryListener):
+    """Writes one JSON file per batch of an application, and shows the same to its `observers`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        app_id: str,
+        job: str,
+        folder: str,
+        observers: Sequence[Callable[[dict], None]],
+    ):
+        self._session = spark
+        self._identity = {"app_id": app_id, "job": job}
+        self._folder = folder
+        self._observers = observers
+        self._last_recorded: dict[str, int] = {}
+        self._has_recorded = Condition()
+
+    def wait_for(self, queries: Iterable[StreamingQuery]) -> None:
+        """Wait until the batches that the queries have finished are recorded."""
+        finished = [last for query in queries if (last := query.lastProgress) and _has_run(last)]
+
+        def are_recorded() -> bool:
+            return all(self._last_recorded.get(b.name, -1) >= b.batchId for b in finished)
+
+        with self._has_recorded:
+            self._has_recorded.wait_for(are_recorded, _EVENT_SECONDS)
+
+    def onQueryProgress(self, event) -> None:
+        """Record a batch, if it is one of this application's."""
+        batch = event.progress
+        app_id, _, query_name = (batch.name or "").partition("/")
+        if app_id != self._identity["app_id"] or not _has_run(batch):
+            return
+        record = self._identity | {"query_name": query_name} | _describe(batch)
+        file = f"{self._folder}/{query_name}/{batch.batchId // 1000}/{batch.batchId}.json"
+        write_text(self._session, file, json.dumps(record))
+        for observer in self._observers:
+            observer(record)
+        with self._has_recorded:
+            self._last_recorded[batch.name] = batch.batchId
+            self._has_recorded.notify_all()
+
+    def onQueryStarted(self, event) -> None:
+        """Starts are not recorded."""
+
+    def onQueryTerminated(self, event) -> None:
+        """Ends are not recorded."""
+
+
+def _has_run(batch: StreamingQueryProgress) -> bool:
+    return "addBatch" in batch.durationMs
+
+
+def _describe(batch: StreamingQueryProgress) -> dict:
+    duration_ms = batch.durationMs["triggerExecution"]
+    ended_ms = int(datetime.fromisoformat(batch.timestamp).timestamp() * 1000) + duration_ms
+    inputs, operators = batch.observedMetrics.values(), batch.stateOperators
+    # Spark's own figures also count changelogs, and an input once for each of its uses.
+    n_records = sum(seen.n_records for seen in inputs) if inputs else batch.numInputRows
+    share = n_records / max(batch.numInputRows, 1)
+    delays = [ended_ms - seen.newest_ms for seen in inputs if seen.newest_ms is not None]
+    return {
+        "run_id": str(batch.runId),
+        "sources": ", ".join(source.description for source in batch.sources),
+        "stateful_operators": ", ".join(operator.operatorName for operator in operators),
+        "batch_id": batch.batchId,
+        "started_at": batch.timestamp,
+        "input_rows": n_records,
+        "input_rows_per_second": share * batch.inputRowsPerSecond,
+        "processed_rows_per_second": share * batch.processedRowsPerSecond,
+        "duration_ms": duration_ms,
+        "delay_ms": min(delays, default=None),
+        "state_rows": sum(operator.numRowsTotal for operator in operators),
+        "state_bytes": sum(operator.memoryUsedBytes for operator in operators),
+    }

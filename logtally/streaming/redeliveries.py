@@ -1,71 +1,20 @@
-"""Dropping redelivered records from a stream, with one bit of state per offset.
+"""Dropping redelivered records from a stream.
 
-``dropDuplicates`` would keep a state row for every record ever seen, a watermark would lose
-late records, and a high-water mark per partition is right only while records arrive in order.
-A bitmap for each block of offsets is exact in any order and almost free to store.
-
-The functions that run in tasks are nested, so that they are shipped by value and executors need
-not have this package.
+A watermark would lose late records, and a high-water mark per partition is right only while
+records arrive in order. So Spark keeps the position of every record in its state store, on disk.
+That is exact in any order, costs the same for dense and sparse offsets, and stays in the JVM.
 """
 
-import zlib
-
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logtally.sources.records import POSITION
 
-# A block has 2**BLOCK_BITS offsets. That also bounds the records of one group, so the
-# busiest partition of a topic is spread over the cluster. Saved state depends on this value.
-BLOCK_BITS = 16
-
 
 def first_deliveries(records: DataFrame, *columns: str) -> DataFrame:
     """Pass each topic, partition and offset of a stream once, across batches and restarts.
 
-    Only `columns` are kept. Numbers and times among them must not be null, or pandas would turn
-    them into floats.
-    """
-    block_size, kept = 1 << BLOCK_BITS, list(columns)
-
-    def pass_unseen(_block, frames, state):
-        seen = np.zeros(block_size, dtype=bool)
-        if state.exists:
-            seen[:] = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), dtype=np.uint8))
-        for frame in frames:
-            bits, rows = np.unique(frame["log_offset"].to_numpy() % block_size, return_index=True)
-            unseen = rows[~seen[bits]]
-            seen[bits] = True
-            yield frame[kept].take(unseen)
-        state.update((zlib.compress(np.packbits(seen).tobytes(), level=1),))
-
-    rows = records.select(*dict.fromkeys(["topic", *POSITION, *kept]))
-    # Times cross to Python as numbers, because pandas timestamps end in the year 2262.
-    times = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
-    rows = rows.withColumns({name: F.unix_micros(name) for name in times})
-    return (
-        _without_nearby_copies(rows)
-        .withColumn("_block", F.shiftright("log_offset", BLOCK_BITS))
-        .groupBy("_block", "partition_no", "topic")
-        .applyInPandasWithState(
-            pass_unseen, rows[kept].schema, "seen binary", "append", GroupStateTimeout.NoTimeout
-        )
-        .withColumns({name: F.timestamp_micros(name) for name in times})
-    )
-
-
-def _without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch, so that a flood of one record reaches no single task.
-
-    This is the map-side combine that stateful operators lack.
+    Only `columns` are kept. They go through the shuffle, but not into the state.
     """
     identity = ["topic", *POSITION]
-
-    def combine(batches):
-        for batch in batches:
-            is_copy = batch.select(identity).to_pandas(strings_to_categorical=True).duplicated()
-            yield batch.filter(~is_copy.to_numpy())
-
-    return rows.mapInArrow(combine, rows.schema)
+    needed = records.select(*dict.fromkeys([*identity, *columns]))
+    return needed.dropDuplicates(identity).select(*columns)

@@ -9,7 +9,7 @@ read as a stream. The records then come in log order, in batches that are proces
 import math
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 from typing import NamedTuple, TypeVar
@@ -63,15 +63,15 @@ class Replay:
             else:
                 self._sources[name] = self._openings[name] = self._cut(name, log, by)
 
-    def settings(self, job: str) -> Settings:
-        """Settings that read this replay under a new id, with output and state in a work folder."""
+    def settings(self, job: str, **inputs: FolderSource) -> Settings:
+        """Settings with a new id and a new work folder, that read `inputs` or else this replay."""
         # One partition per MiB until every core has one; then one per 64 MiB of a batch.
         cores = self._spark.sparkContext.defaultParallelism
         mebibytes = min(self._size, batch_bytes(self._spark)) // MEBIBYTE + 1
         home = files.work_folder(self._spark, "application")
         return Settings(
             f"{job}-{uuid.uuid4().hex[:8]}",
-            self._sources,
+            inputs or self._sources,
             FolderSink(f"{home}/output"),
             f"{home}/state",
             partitions=max(min(mebibytes, cores), mebibytes // 64),
@@ -84,6 +84,17 @@ class Replay:
             if files.exists(self._spark, waiting):
                 files.move(self._spark, waiting, f"{self._scratch}/{name}/arrived/{slice_no}")
 
+    def deliver_all(self) -> dict[str, FolderSource]:
+        """Let all slices arrive; return sources that take about one slice's bytes per batch."""
+        for slice_no in self.slices:
+            self.deliver(slice_no)
+
+        def paced(source: FolderSource) -> FolderSource:
+            size = files.folder_bytes(self._spark, source.path) // len(self.slices) + 1
+            return replace(source, options=_batches_of(size))
+
+        return {name: one if one.options else paced(one) for name, one in self._sources.items()}
+
     def step_through(self, slices: Iterable[int], *applications: Application) -> None:
         """Deliver slices one by one, each when the running applications are done with the last."""
         for slice_no in slices:
@@ -138,12 +149,24 @@ def run_in_place(job: type[App], spark: SparkSession, folder: str, **logs: str)
     return application
 
 
+def run_side_by_side(job: Callable[..., App], spark: SparkSession, **inputs: Input) -> App:
+    """Run a job whose inputs are all there at once, each read in batches at its own pace."""
+    with replay(spark, **inputs) as feed:
+        application = job(spark, feed.settings("live", **feed.deliver_all()))
+        application.run()
+    return application
+
+
 def in_any_order(spark: SparkSession, folder: str, name: str, schema: str = RECORD_SCHEMA) -> Input:
-    """An archived log for a job that needs no order: in place, unless its files are too few."""
+    """An archived log for a job that needs no order.
+
+    It is read in place if its files make several batches of bounded size, and is sliced otherwise.
+    """
     log = read_archive(spark, folder, name, schema)
-    size = input_bytes(log)
-    has_few_files = size < batch_bytes(spark) and len(log.inputFiles()) < MIN_SLICES
-    first = None if has_few_files else log.select("_metadata.file_name").first()
+    listed = spark.read.load(f"{folder}/{name}.parquet", "binaryFile")
+    size, largest = (n or 0 for n in listed.agg(F.sum("length"), F.max("length")).first())
+    has_small_files = 2 * largest < size and largest <= batch_bytes(spark)
+    first = log.select("_metadata.file_name").first() if has_small_files else None
     if first is None:
         return log
     source = _files_of(spark, folder, name, min(size // MIN_SLICES, batch_bytes(spark)))
@@ -151,6 +174,12 @@ def in_any_order(spark: SparkSession, folder: str, name: str, schema: str = RECO
     return InPlace(source, replace(source, options=only_first), size)
 
 
+def growing(spark: SparkSession, source: FolderSource) -> InPlace:
+    """A topic that others append to while it is read."""
+    source = replace(source, options=_batches_of(batch_bytes(spark)))
+    return InPlace(source, source, input_bytes(source.read(spark)))
+
+
 def all_at_start(spark: SparkSession, folder: str, name: str) -> InPlace:
     """An archived log that is complete from the first start, such as that of a lookup table."""
     source = _files_of(spark, folder, name, batch_bytes(spark))

@@ -1,6 +1,9 @@
 """What every streaming application guarantees: identity, clean stops and exactly-once output."""
 
+import re
+import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 from threading import Event
 
@@ -8,16 +11,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
-from logtally.jobs.color_counter import ColorChangelog
+from logtally.jobs.color_counter import ColorChangelog, ColorCounter
 from logtally.jobs.user_table import CityCounter, UserTableKeeper
 from logtally.jobs.word_counter import TOTALS_LOG, WordCounter
 from logtally.sources.connectors import FolderSink, OutputLog
 from logtally.sources.records import RECORD_SCHEMA
-from logtally.streaming.application import Application, running, serve
-from logtally.streaming.progress import progress_report
-from logtally.streaming.redeliveries import BLOCK_BITS, first_deliveries
+from logtally.streaming.application import AlreadyRunning, Application, running, serve
+from logtally.streaming.redeliveries import first_deliveries
 from logtally.streaming.replay import InPlace, in_any_order, replay, run_replayed
-from tests.support import START, arrive, log_of, record, rows_of
+from tests.support import START, arrive, log_of, record, rows_of, write_rows
 
 ECHO_LOG = OutputLog("echo", RECORD_SCHEMA)
 
@@ -38,7 +40,7 @@ class Echo(Application):
 
 
 def test_redeliveries_are_dropped_in_any_order_and_across_restarts(spark, deploy, tmp_path):
-    offsets = [5, 5 + 2**BLOCK_BITS, 2**BLOCK_BITS - 1, 2**62, -1]
+    offsets = [5, 5 + 2**16, 2**16 - 1, 2**62, -1]
     first = [record(offset, None if offset == 5 else "v") for offset in offsets]
     late = [
         record(4, "an earlier offset"),
@@ -200,9 +202,9 @@ def test_progress_tells_rows_delay_and_state_of_each_batch(spark, deploy, tmp_pa
         for partition, count in enumerate((3, 1)):
             arrive(tmp_path / "records", *(record(no, "v", None, partition) for no in range(count)))
             echo.drain()
-        report = progress_report(spark, echo)
+        report = echo.progress()
     batches = rows_of(report, "app_id", "is_active", "batch_id", "input_rows", "state_rows")
-    assert batches == [("app", True, 0, 3, 1), ("app", True, 1, 1, 2)]
+    assert batches == [("app", True, 0, 3, 3), ("app", True, 1, 1, 4)]
     for started_at, delay_ms in rows_of(report, "started_at", "delay_ms"):
         assert delay_ms / 1000 == pytest.approx((started_at - START).total_seconds(), abs=120)
 
@@ -226,5 +228,74 @@ def test_an_archive_of_many_files_is_streamed_in_place_and_in_several_batches(sp
     echo = run_replayed(Echo, spark, records=source)
     assert echo.published(*log.columns) == rows_of(log)
     assert len(set(echo.published("commit_no"))) >= 3
-    after_restart = rows_of(progress_report(spark, echo), "batch_id")
-    assert after_restart and (0,) not in after_restart
+    first_run, *later_runs = (run for _, run in rows_of(echo.progress(), "batch_id", "run_id"))
+    assert later_runs and first_run not in later_runs
+
+
+def test_one_file_larger_than_a_batch_is_sliced_and_every_batch_reported(spark, tmp_path):
+    session = spark.newSession()
+    write_rows(tmp_path / "log.parquet", [record(no, f"value {no}") for no in range(400)])
+    session.conf.set("spark.logtally.batchBytes", (tmp_path / "log.parquet").stat().st_size // 5)
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", 3)
+    echo = run_replayed(Echo, session, records=in_any_order(session, str(tmp_path), "log"))
+    batches = rows_of(echo.progress(), "run_id", "input_rows")
+    assert len(batches) >= 5 and len({run for run, n_rows in batches if n_rows}) == 2
+    assert sum(n_rows for _, n_rows in batches) == len(echo.published()) == 400
+
+
+def test_redeliveries_are_dropped_without_python(deploy, tmp_path, capsys):
+    counter = deploy(ColorCounter, until_caught_up=False)
+    arrive(tmp_path / "votes", record(0, "ada,red"))
+    with running(counter):
+        counter.drain()
+        counter.queries["counts"].explain()
+    physical = capsys.readouterr().out
+    assert "StreamingDeduplicate" in physical and "StateStoreSave" in physical
+    assert not re.search("EvalPython|InPandas|InArrow", physical)
+
+
+def test_a_stop_waits_for_a_slow_batch(deploy, tmp_path, monkeypatch):
+    echo, publish, has_begun = deploy(Echo, until_caught_up=False), FolderSink.publish, Event()
+
+    def publish_slowly(*arguments):
+        has_begun.set()
+        time.sleep(2)
+        return publish(*arguments)
+
+    monkeypatch.setattr(FolderSink, "publish", publish_slowly)
+    arrive(tmp_path / "records", record(0, "v"))
+    with running(echo):
+        assert has_begun.wait(60)
+    assert rows_of(echo.progress(), "input_rows") == [(1,)]
+
+
+def test_another_session_is_refused_while_the_owner_lives_but_not_for_good(spark, deploy, tmp_path):
+    settings = replace(deploy(Echo, until_caught_up=False).settings, lease_seconds=2)
+    owner, standby = Echo(spark, settings), Echo(spark.newSession(), settings)
+    arrive(tmp_path / "records", record(0, "old"))
+    with running(owner):
+        owner.drain()
+        time.sleep(2 * settings.lease_seconds)
+        files_before = set(tmp_path.rglob("*"))
+        for refused in (standby.start, standby.reset):
+            with pytest.raises(AlreadyRunning):
+                refused()
+        assert set(tmp_path.rglob("*")) == files_before
+
+        owner.queries["echo"].stop()
+        arrive(tmp_path / "records", record(0, "old"), record(1, "new"))
+        with running(standby, stand_by=True):
+            standby.drain()
+            owner.stop()
+            with pytest.raises(AlreadyRunning):
+                owner.start()
+    assert standby.published("msg_value") == [("new",), ("old",)]
+
+
+def test_an_owner_that_was_replaced_publishes_nothing_more(deploy, tmp_path):
+    echo = deploy(Echo, until_caught_up=False)
+    with running(echo), pytest.raises(StreamingQueryException, match="taken over"):
+        (tmp_path / "state" / "app" / "_owners" / "000000002").touch()
+        arrive(tmp_path / "records", record(0, "v"))
+        echo.drain()
+    assert echo.published() == []

@@ -1,6 +1,7 @@
 import json
 import os
 import signal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -89,7 +90,7 @@ def test_a_termination_signal_stops_the_applications(spark, logtally, tmp_path,
         os.kill(os.getpid(), signal.SIGTERM)
 
     (tmp_path / "votes").mkdir()
-    monkeypatch.setattr(cli, "ProgressLog", lambda *_: terminate)
+    monkeypatch.setattr(cli, "serve", partial(cli.serve, on_poll=terminate))
     logtally("start", deployment(tmp_path, until_caught_up=False), "colors", "--poll-seconds", 0.1)
     assert not spark.streams.active
 
@@ -104,6 +105,17 @@ def test_an_exported_log_is_imported_and_caught_up_on(spark, logtally, tmp_path)
     assert rows_of(Store(spark, str(store)).read(TOTALS)) == [("a", 2), ("b", 1)]
 
 
+def test_any_keys_are_looked_up_in_a_user_table_built_in_batches(spark, logtally, tmp_path):
+    log, store, keys, answers = (tmp_path / name for name in ("log", "store", "keys", "answers"))
+    for records in ([record(0, "Ada", "ada"), record(1, "Bo", "bo")], [record(2, None, "bo")]):
+        arrive(log, *records)
+        logtally("catch-up", "users", log, store)
+    assert "|ada|Ada|" in logtally("lookup-users", store, "ada").replace(" ", "")
+    arrive(keys, *({"key": key} for key in ("ada", "bo", "bo", None)), schema="key string")
+    logtally("lookup-users", store, "--keys-table", keys, "--output", answers)
+    assert rows_of(load_table(spark, str(answers))) == [("ada", "Ada"), ("bo", None)]
+
+
 def test_the_example_deployment_can_be_read(spark):
     example = Path(__file__).parents[1] / "examples" / "deployment.toml"
     settings = [app.settings for app in read_deployment(spark, example.read_text())]

@@ -2,22 +2,26 @@
 
 from datetime import UTC, datetime
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logtally.domain import words
 from logtally.jobs import color_counter, word_counter
 from logtally.jobs.balance_keeper import BalanceAlerts, BalanceKeeper
-from logtally.jobs.color_counter import ColorChangelog, ColorCounter
+from logtally.jobs.color_counter import ColorChangelog, ColorCounter, VoteTopicCounter
 from logtally.jobs.purchase_enricher import INNER_LOG, LEFT_LOG, PurchaseEnricher
 from logtally.jobs.rollups import BalanceByColor
 from logtally.jobs.topic_ingest import TopicIngest
 from logtally.jobs.user_table import CityCounter, UserTableKeeper
 from logtally.jobs.word_counter import WordChangelog, WordCounter
-from logtally.sources.connectors import FolderSink
+from logtally.plans import bank
+from logtally.sources.connectors import FolderSink, FolderSource
 from logtally.sources.records import WIRE_SCHEMA
-from logtally.streaming.application import Settings, running
-from tests.support import START, arrive, payment, record, rows_of
+from logtally.streaming.application import AlreadyRunning, Batch, Settings, running
+from logtally.streaming.saved_state import partitions_of
+from tests.support import START, arrive, log_of, payment, record, rows_of, write_rows
 
 
 def feed(application, *batches):
@@ -41,18 +45,88 @@ def test_word_counter_publishes_only_the_totals_that_changed(deploy):
     assert rows_of(counter.lookup(["tick", "Tick"])) == [("Tick", None), ("tick", 3)]
 
 
-def test_word_changelog_publishes_every_step(deploy):
-    changelog = feed(
-        deploy(WordChangelog),
-        [record(0, "counting Some Words")],
-        [record(1, "counting Some again"), record(2, "SOME some Some")],
+def test_word_changelog_publishes_every_step_as_the_batch_rebuild_does(spark, deploy):
+    first = [record(0, "testing Kafka Streams")]
+    second = [record(1, "testing Kafka again"), record(2, "KAFKA kafka Kafka")]
+    streamed = feed(deploy(WordChangelog), first, second).steps()
+    rebuilt = words.count_steps(words.occurrences(log_of(spark, first + second)))
+    for changelog in (streamed, rebuilt):
+        steps = rows_of(changelog, "log_offset", "word_pos", "word", "running_count")
+        assert [step[2:] for step in steps] == [
+            *(("testing", 1), ("kafka", 1), ("streams", 1)),
+            *(("testing", 2), ("kafka", 2), ("again", 1)),
+            *(("kafka", 3), ("kafka", 4), ("kafka", 5)),
+        ]
+
+
+def test_lookups_are_null_before_the_first_batch_and_read_one_partition(deploy, tmp_path):
+    counter, keeper = deploy(WordCounter, "words", False), deploy(BalanceKeeper, "bank")
+    with running(counter):
+        assert rows_of(counter.lookup(["w7"])) == [("w7", None)]
+        arrive(tmp_path / "lines", record(0, " ".join(f"w{no}" for no in range(20))))
+        counter.drain()
+    assert rows_of(keeper.lookup(["ada"])) == [("ada", None, None, None)]
+    wanted = [f"w{no}" for no in range(6)]
+    assert [rows_of(counter.lookup([word])) for word in wanted] == [[(word, 1)] for word in wanted]
+    checkpoint = counter.checkpoint("totals")
+    assert partitions_of(counter.spark, checkpoint, wanted) == [0, 1]
+    assert len(partitions_of(counter.spark, checkpoint, wanted[:1])) == 1
+
+
+def test_a_batch_is_handed_only_the_stored_rows_of_its_keys(deploy, tmp_path, monkeypatch):
+    counter, merge, handed = deploy(ColorCounter, until_caught_up=False), Batch.merge, []
+
+    def count_known_rows(batch, *arguments):
+        handed.append(batch.known.rows.count())
+        return merge(batch, *arguments)
+
+    monkeypatch.setattr(Batch, "merge", count_known_rows)
+    with running(counter):
+        for votes in ([f"user{no},red" for no in range(500)], ["user7,blue", "new,blue"]):
+            numbered = enumerate(votes, 1_000 * len(handed))
+            arrive(tmp_path / "votes", *(record(no, vote) for no, vote in numbered))
+            counter.drain()
+    assert handed == [0, 1]
+    assert rows_of(counter.counts()) == [("blue", 2), ("red", 499)]
+
+
+def test_batches_of_one_run_until_caught_up_see_each_others_changes(deploy, tmp_path):
+    for no, color in enumerate(("red", "green", "blue")):
+        arrive(tmp_path / "votes", record(no, f"ada,{color}"))
+    one_by_one = FolderSource(str(tmp_path / "votes"), options={"maxFilesPerTrigger": "1"})
+    counter = deploy(ColorCounter).with_inputs({"votes": one_by_one})
+    counter.run()
+    assert rows_of(counter.counts()) == [("blue", 1), ("green", 0), ("red", 0)]
+    feed(counter, [record(3, "ada,red")])
+    assert rows_of(counter.counts()) == [("blue", 0), ("green", 0), ("red", 1)]
+
+
+def test_a_second_application_builds_the_user_table_from_the_published_votes(deploy):
+    counter = feed(
+        deploy(ColorCounter),
+        [record(1, "ada,red"), record(0, "ada,green", partition=1), record(2, "bo,mauve")],
+        [record(1, "ada,red"), record(3, ",BLUE")],
     )
-    steps = rows_of(changelog.steps(), "log_offset", "word_pos", "word", "running_count")
-    assert [step[2:] for step in steps] == [
-        *(("counting", 1), ("some", 1), ("words", 1)),
-        *(("counting", 2), ("some", 2), ("again", 1)),
-        *(("some", 3), ("some", 4), ("some", 5)),
+    reader = deploy(VoteTopicCounter, "reader")
+    reader = reader.with_inputs({"votes": counter.output.source(color_counter.VOTES_LOG)})
+    reader.run()
+    assert rows_of(reader.users()) == rows_of(counter.users()) == [("", "blue"), ("ada", "red")]
+    assert rows_of(reader.counts()) == rows_of(counter.counts())
+
+
+def test_balances_may_pass_64_bits_on_the_way_in_any_order(spark, deploy, tmp_path):
+    huge = 9 * 10**18
+    orders = {"a": (1, 1, -1), "b": (1, -1, 1), "c": (-1, 1, 1), "beyond": (1, 1, 1)}
+    steps = [
+        [record(step, payment(orders[key][step] * huge), key, no) for no, key in enumerate(orders)]
+        for step in range(3)
     ]
+    write_rows(tmp_path / "bank_transactions.parquet", [*steps[0], *steps[1], *steps[2]])
+    keeper = feed(deploy(BalanceKeeper), steps[0] + steps[1], steps[2])
+    expected = [("a", huge), ("b", huge), ("beyond", None), ("c", huge)]
+    assert rows_of(keeper.balances(), "customer", "balance") == expected
+    assert rows_of(bank.bank_balance(spark, str(tmp_path)), "customer", "balance") == expected
+    assert str(3 * huge) in dict(rows_of(keeper.balances(), "customer", "balance_json"))["beyond"]
 
 
 def test_color_counts_go_down_to_zero_and_ignore_invalid_or_older_votes(deploy):
@@ -151,12 +225,44 @@ def test_a_reset_from_elsewhere_leaves_a_running_enricher_its_table(spark, deplo
     output = enricher.output
     arrive(tmp_path / "profiles", record(0, "Ada", "ada"))
     with running(enricher):
-        PurchaseEnricher(spark.newSession(), enricher.settings).reset()
+        with pytest.raises(AlreadyRunning):
+            PurchaseEnricher(spark.newSession(), enricher.settings).reset()
         arrive(tmp_path / "purchases", record(0, "p", "ada"))
         enricher.drain()
     assert rows_of(output.read(spark, LEFT_LOG), "msg_value") == [("Purchase=p,UserInfo=Ada",)]
 
 
+@pytest.mark.parametrize("held_back", ["users", "purchases"])
+def test_either_side_of_the_enricher_advances_while_the_other_is_stuck(
+    deploy, tmp_path, monkeypatch, held_back
+):
+    enricher = deploy(PurchaseEnricher, until_caught_up=False, load_first=False)
+    step = "remember" if held_back == "users" else "publish"
+    is_stuck, may_go_on, proceed = Event(), Event(), getattr(Batch, step)
+
+    def get_stuck(*arguments):
+        is_stuck.set()
+        assert may_go_on.wait(120)
+        return proceed(*arguments)
+
+    monkeypatch.setattr(Batch, step, get_stuck)
+    folders = {"users": tmp_path / "profiles", "purchases": tmp_path / "purchases"}
+    (advancing,) = folders.keys() - {held_back}
+    with running(enricher):
+        arrive(folders[held_back], record(0, held_back, "ada"))
+        assert is_stuck.wait(60)
+        for no in range(2):
+            arrive(folders[advancing], record(no, advancing, "ada"))
+            enricher.queries[advancing].processAllAvailable()
+        versions = enricher.store(held_back).version, enricher.store(advancing).version
+        may_go_on.set()
+        enricher.drain()
+    assert versions == (-1, 1)
+    assert set(rows_of(enricher.enriched(LEFT_LOG, "table_version"), "enriched", "table_version")) == {
+        ("Purchase=purchases,UserInfo=null", -1)
+    }
+
+
 def test_both_outputs_of_a_repeated_batch_see_the_same_table(deploy, tmp_path, monkeypatch):
     enricher, publish = deploy(PurchaseEnricher), FolderSink.publish
 

@@ -7,6 +7,8 @@ import pytest
 from logtally.plans import (
     bank,
     bank_sql,
+    chains,
+    chains_sql,
     colors,
     colors_sql,
     customers,
@@ -59,6 +61,7 @@ BATCH = {
     bank.txn_amount_quantiles: bank_sql.DAILY_AMOUNT_QUANTILES,
     bank.balance_forecast: bank_sql.BALANCE_FORECASTS,
     profiles.latest_by_key: profiles_sql.USER_TABLE,
+    profiles.user_table_lookup_job: profiles_sql.BUYER_PROFILES_BEFORE_AND_AFTER,
     profiles.user_lookup: profiles_sql.USER_LOOKUPS,
     profiles.profile_changelog: profiles_sql.PROFILE_CHANGES,
     profiles.profile_history: profiles_sql.PROFILE_VERSIONS,
@@ -95,6 +98,8 @@ STREAMING = {
     purchases.enrich_refresh_stream: purchases_sql.ENRICHED_BY_PHASE,
     customers.balance_by_color_stream: customers_sql.BALANCES_BY_COLOR,
     customers.txn_tier_hourly_stream: customers_sql.HOURLY_TIER_TOTALS,
+    chains.fav_color_chain_job: chains_sql.USERS_OF_VOTE_TOPIC,
+    chains.app_takeover_job: chains_sql.BALANCES_BY_INSTANCE,
     operations.all_jobs_run: operations_sql.JOB_ACCOUNTS,
 }
 SQL = STREAMING | BATCH

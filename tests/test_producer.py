@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.domain.transactions import generate_transactions, parse_transactions
-from logtally.jobs.producer import TRANSACTIONS_LOG, produce, start_producing
+from logtally.jobs.producer import TRANSACTIONS_LOG, produce, start_producing, stop_producing
 from logtally.plans import bank
 from logtally.sources.connectors import FolderSink
 from logtally.sources.records import read_archive
@@ -43,13 +43,23 @@ def test_amounts_depend_on_the_seed_but_not_on_the_partitioning(spark):
 
 def test_a_repeated_run_adds_no_duplicates(spark, tmp_path):
     output = FolderSink(str(tmp_path))
-    for _ in range(2):
-        produce(spark, 10, ["ada", "bo"], START, 1, output)
+    assert [produce(spark, 10, ["ada", "bo"], START, 1, output) for _ in range(2)] == [True, False]
     assert output.read(spark, TRANSACTIONS_LOG).count() == 10
     with pytest.raises(ValueError, match="time zone"):
         produce(spark, 10, ["ada"], START.replace(tzinfo=None), 1, output)
 
 
+def test_other_runs_and_a_resumed_flow_are_added_in_full_at_new_positions(spark, tmp_path):
+    output = FolderSink(str(tmp_path / "output"))
+    runs = [(10, ["ada"], START, 1), (50, ["ada", "bo"], START, 2), (10, ["ada"], START, 1)]
+    assert [produce(spark, *run, output) for run in runs] == [True, True, False]
+    for sent in (4, 11):
+        flow = start_producing(spark, 4, ["ada"], 1, output, str(tmp_path / "flow"), count=11)
+        stop_producing(flow, after=sent)
+    positions = rows_of(output.source(TRANSACTIONS_LOG).read(spark), "partition_no", "log_offset")
+    assert len(set(positions)) == len(positions) == 10 + 50 + 11
+
+
 def test_a_steady_flow_is_stamped_with_the_present_time(spark, tmp_path):
     output, deadline = FolderSink(str(tmp_path / "output")), time.monotonic() + 60
     query = start_producing(spark, 50, ["ada"], 1, output, str(tmp_path / "checkpoint"))

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from logtally.operators.keyed import add_up
+from logtally.operators.sizing import materialize, removes_its_stages
 from logtally.sources import files
 from logtally.sources import store as store_module
 from logtally.sources.records import few_rows
@@ -69,8 +70,16 @@ def test_a_second_writer_and_an_old_version_are_refused(store):
         pass
 
 
+def test_a_large_table_is_not_rewritten_for_small_additions(store, counts, monkeypatch):
+    monkeypatch.setattr(store_module, "COMMITS_PER_COMPACTION", 1)
+    for rows in (counts(**{f"key{no}": no for no in range(20_000)}), counts(a=1), counts(b=1)):
+        with store.commit() as commit:
+            commit.append(COUNTS, rows)
+    assert len(store.folders(COUNTS.name)) == 3
+
+
 def test_a_keyed_table_is_compacted_without_changing_its_rows(store, counts, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_KEYED_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "COMMITS_PER_COMPACTION", 1)
     for version in (98, 99, 100, 101, 350, 351):
         with store.commit(version) as commit:
             commit.merge(COUNTS, counts(every=1, **{f"rest{version % 2}": 1}), add_up("n"))
@@ -99,3 +108,17 @@ def test_scratch_folders_lie_in_the_shared_folder_and_only_they_are_removed(spar
     shared = spark.conf.get(files.CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     assert Path(scratch).parent == Path(kept).parent == Path(shared)
     assert files.exists(spark, kept) and not files.exists(spark, scratch)
+
+
+def test_stages_are_removed_once_their_result_is_stored(counts):
+    stages = []
+
+    @removes_its_stages
+    def doubled(rows):
+        stages.append(materialize(rows))
+        return stages[-1].unionByName(stages[-1])
+
+    result = removes_its_stages(lambda: doubled(doubled(counts(a=1))))()
+    assert rows_of(result) == [("a", 1)] * 4
+    written = [file for stage in stages for file in stage.inputFiles()]
+    assert written and not any(files.exists(result.sparkSession, file) for file in written)

@@ -1,11 +1,14 @@
 """The streaming plans whose results SQL cannot state, against brute force."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
-from logtally.plans import operations, purchases
-from tests.support import read_records, rows_of
+from logtally.jobs.user_table import current_users
+from logtally.plans import bank, chains, chains_sql, operations, profiles, purchases
+from logtally.streaming.replay import run_side_by_side
+from tests.support import assert_matches_sql, read_records, rows_of, write_rows
 
 
 def test_ingest_lands_each_record_once_and_decoded(spark, any_archive):
@@ -19,10 +22,16 @@ def test_ingest_lands_each_record_once_and_decoded(spark, any_archive):
     assert rows_of(operations.topic_ingest_job(spark, any_archive)) == sorted(expected)
 
 
-def test_live_enrichment_gives_each_purchase_one_of_its_buyers_profiles(spark, odd_archive):
-    ever = defaultdict(lambda: {"null"})
-    for row in read_records(odd_archive, "user_profiles"):
-        ever[row["msg_key"]].add(row["msg_value"])
+def test_live_enrichment_uses_exactly_the_table_version_that_it_names(
+    spark, odd_archive, monkeypatch
+):
+    enrichers = []
+
+    def run_and_keep(*arguments, **inputs):
+        enrichers.append(run_side_by_side(*arguments, **inputs))
+        return enrichers[0]
+
+    monkeypatch.setattr(purchases, "run_side_by_side", run_and_keep)
     bought = {
         (row["partition_no"], row["log_offset"], row["msg_key"]): row["msg_value"]
         for row in read_records(odd_archive, "user_purchases")
@@ -31,12 +40,44 @@ def test_live_enrichment_gives_each_purchase_one_of_its_buyers_profiles(spark, o
     rows = rows_of(purchases.enrich_live_stream(spark, odd_archive))
     assert [row[:3] for row in rows] == sorted(bought)
 
-    seen = {}
+    store = enrichers[0].store("users")
+    tables = {
+        version: dict(rows_of(current_users(store.snapshot(version)), "user_name", "profile"))
+        for version in range(-1, store.version + 1)
+    }
+    final = dict(rows_of(profiles.latest_by_key(spark, odd_archive), "user_name", "profile"))
+    assert tables[store.version] == final and store.version >= 2
     for partition, offset, user, version, enriched in rows:
-        profile = enriched.removeprefix(f"Purchase={bought[partition, offset, user]},UserInfo=")
-        assert profile in ever[user]
-        assert seen.setdefault((user, version), profile) == profile
-    assert len({version for _, version in seen}) > 1 and set(seen.values()) != {"null"}
+        profile = tables[version].get(user, "null")
+        assert enriched == f"Purchase={bought[partition, offset, user]},UserInfo={profile}"
+
+
+def test_a_chained_site_holds_what_the_jobs_make_of_the_landed_topics(spark, any_archive, tmp_path):
+    def decoded(row):
+        texts = {name: row[name] for name in ("msg_key", "msg_value") if row[name] is not None}
+        return row | {name: data.decode("utf-8", "replace") for name, data in texts.items()}
+
+    wire = read_records(any_archive, "wire_records")
+    for log in operations.ALL_LOGS:
+        own = [decoded(row) for row in wire if row["topic"] == f"edge.{log}"]
+        write_rows(tmp_path / f"{log}.parquet", own)
+    held = chains.topic_chain_job(spark, any_archive)
+    assert_matches_sql(held, chains_sql.COLLECTED_OUTPUTS, tmp_path)
+
+
+@pytest.mark.parametrize("archive", ["odd_archive", "empty_archive"])
+def test_every_produced_record_is_counted_once_beside_the_archived(request, spark, archive):
+    folder = request.getfixturevalue(archive)
+    count = pq.read_table(f"{folder}/bank_transactions.parquet").num_rows
+    runs = (bank.GENERATED_CUSTOMERS, chains.FLOW_CUSTOMERS)
+    result = chains.txn_produce_consume_job(spark, folder)
+    assert dict(rows_of(result.where("n_produced > 0"), "customer", "n_produced")) == Counter(
+        customers[no % 3] for customers in runs for no in range(count)
+    )
+    archived = result.selectExpr("customer", "n_txns - n_produced AS n", "archived_balance")
+    assert rows_of(archived.where("n != 0 OR archived_balance != 0")) == rows_of(
+        bank.bank_balance(spark, folder), "customer", "n_txns", "balance"
+    )
 
 
 def test_the_progress_report_accounts_for_every_input_row(spark, odd_archive):
