@@ -28,7 +28,7 @@ _QUALIFIERS = frozenset("category has is no tag with without".split())
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_DIGITS = re.compile(r"\d+")
+_SERIAL_NUMBER = re.compile(r"\d{3,}")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -183,9 +183,9 @@ def _fill(node: Node, element: Element, furniture: list, in_link: bool, in_artic
 
 
 def _label(tag: str, attributes: dict[str, str]) -> str:
-    """The tag with its first class or its id, without the numbers that differ between pages."""
+    """The tag with its first class or its id, without a serial number of the page."""
     names = (attributes.get("class") or attributes.get("id") or "").split()
-    return f"{tag}.{_DIGITS.sub('', names[0])}" if names else tag
+    return f"{tag}.{_SERIAL_NUMBER.sub('', names[0])}" if names else tag
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -95,7 +95,7 @@ def link_fingerprints(
     """
     if not 0 <= radius < 64:
         raise ValueError("radius must be between 0 and 63")
-    masks = F.array(*(F.lit(mask).cast("long") for mask in _masks(distinct.count(), radius)))
+    masks = F.array(*(F.lit(mask).cast("long") for mask in bucket_masks(distinct.count(), radius)))
     bucket = ["mask", "key"]
     keyed = distinct.select("fingerprint", F.explode(masks).alias("mask")).withColumn(
         "key", F.col("fingerprint").bitwiseAND(F.col("mask"))
@@ -155,7 +155,7 @@ def _group_members(docs: DataFrame, shingle_words: int, radius: int, scratch: st
     return lookup_join(prints, groups, ["fingerprint"], identity=["document"])
 
 
-def _masks(n_fingerprints: int, radius: int) -> list[int]:
+def bucket_masks(n_fingerprints: int, radius: int) -> list[int]:
     """Bit masks of which one hides all differences of any two fingerprints within the radius.
 
     More parts mean more masks but smaller buckets. Their number changes the cost, not the links.

@@ -196,26 +196,35 @@ def _find_article(page: PageTree, content: Counter) -> Node:
             if claim.tag == tag and (_has_title(claim) or 3 * content[claim] >= content[node])
         ]
         node = max(claims, key=lambda claim: (_has_title(claim), content[claim]), default=node)
-    while node.tag != "article" and node.children and content[node]:
-        heaviest = max(node.children, key=content.__getitem__)
-        has_own_prose = any(
-            content[child] and child.tag in _PROSE - _FRAMES and child.tag != "h1"
-            for child in node.children
-        )
-        is_frame = heaviest.tag in _FRAMES and len(heaviest.blocks()) > 1
-        if not is_frame or content[heaviest] < _DOMINANT * content[node]:
-            titled = [child for child in node.children if _is_titled_text(child, content)]
-            if len(titled) != 1 or has_own_prose or 3 * content[titled[0]] < content[node]:
-                break
-            heaviest = titled[0]
-        elif has_own_prose and not _has_title(heaviest):
-            break
-        if _has_twin(heaviest, content):
-            break
-        node = heaviest
+    while node.tag != "article" and (frame := _frame_of_article(node, content)):
+        node = frame
     return node
 
 
+def _frame_of_article(node: Node, content: Counter) -> Node | None:
+    """The one child that holds the whole article, if there is such a child."""
+    varying = [child for child in node.children if content[child]]
+    frames = [child for child in varying if child.tag in _FRAMES and len(child.blocks()) > 1]
+    has_own_prose = any(child.tag in _PROSE - _FRAMES - {"h1"} for child in varying)
+    titled = [frame for frame in frames if _is_titled_text(frame, content)]
+    if len(titled) == 1 and not _is_only_a_lead(titled[0], frames, content):
+        best, needed_share = titled[0], _DOMINANT if has_own_prose else 0
+    elif frames and not has_own_prose:
+        best, needed_share = max(frames, key=content.get), _DOMINANT
+    else:
+        return None
+    is_whole = content[best] >= needed_share * content[node] and not _has_twin(best, content)
+    return best if is_whole else None
+
+
+def _is_only_a_lead(titled: Node, frames: list[Node], content: Counter) -> bool:
+    """Whether a longer text follows. Comments do not count, as each has a frame of its own."""
+    return any(
+        sum(content[child] for child in frame.children if child.tag == "p") > content[titled]
+        for frame in frames[frames.index(titled) + 1 :]
+    )
+
+
 def _has_title(node: Node) -> bool:
     return any(below.tag == "h1" for below in node.walk())
 
@@ -226,8 +235,10 @@ def _is_titled_text(node: Node, content: Counter) -> bool:
 
 def _has_twin(node: Node, content: Counter) -> bool:
     """Whether a node is one of several sections of the same kind, which belong together."""
-    twins = (other for other in node.parent.children if other.label == node.label)
-    return node.label not in ("div", "td", "tr") and sum(bool(content[t]) for t in twins) > 1
+    if node.tag != "section" and (node.label == node.tag or _has_title(node)):
+        return False
+    alike = [other for other in node.parent.children if other.label == node.label]
+    return sum(content[other] > 0 for other in alike) > 1
 
 
 def _title_before(page: PageTree, article: Node, content: Counter) -> list[Node]:
