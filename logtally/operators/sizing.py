@@ -1,8 +1,8 @@
 """Size checks that choose between a direct plan and one that is safe at any size."""
 
-from collections.abc import Callable
-from contextlib import ExitStack
-from contextvars import ContextVar
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import wraps
 from typing import ParamSpec
 
@@ -20,6 +20,7 @@ BATCH_BYTES = "spark.logtally.batchBytes"
 
 _ROW_GROUP_BYTES = 128 * MEBIBYTE
 _SMALLEST_TASK_BYTES = MEBIBYTE // 2
+_MOST_TASKS = 1 << 30
 
 _NEW_STAGE: ContextVar[Callable[[SparkSession], str] | None] = ContextVar("new_stage", default=None)
 _Arguments = ParamSpec("_Arguments")
@@ -78,14 +79,16 @@ def spread(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Cut lineage with a table in the shared folder, where it outlives any executor.
 
-    Without a `folder` it is a *stage*: it gets a new work folder, which `removes_its_stages`
-    cleans up if the call comes from within such a function.
+    Without a `folder` it gets a new work folder, which lasts until the end of the `stages` block
+    that the call is in, if any.
     """
     spark = rows.sparkSession
     if folder is None:
         new_stage = _NEW_STAGE.get()
         folder = new_stage(spark) if new_stage else work_folder(spark, "result")
-    rows.write.parquet(folder)
+    # Shuffle partitions are set for the largest tables, and would shatter a small one into files.
+    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _SMALLEST_TASK_BYTES)
+    rows.coalesce(min(tasks, _MOST_TASKS)).write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -94,24 +97,29 @@ def reusable(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows if is_cheap_to_read(rows) else materialize(rows, folder)
 
 
+@contextmanager
+def stages() -> Iterator[list[str]]:
+    """List the folders that `materialize` chooses during a block, and remove them at its end."""
+    folders = []
+    with ExitStack() as cleanup:
+
+        def new_stage(spark: SparkSession) -> str:
+            folders.append(cleanup.enter_context(scratch_folder(spark, "stage")))
+            return f"{folders[-1]}/rows"
+
+        cleanup.callback(_NEW_STAGE.reset, _NEW_STAGE.set(new_stage))
+        yield folders
+
+
 def removes_its_stages(compute: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
-    """Let a function that has written stages store its result and then remove them."""
+    """Let a function that has written `stages` store its result and then remove them."""
 
     @wraps(compute)
     def compute_and_clean_up(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
-        stages = []
-        with ExitStack() as cleanup:
-
-            def new_stage(spark: SparkSession) -> str:
-                stages.append(cleanup.enter_context(scratch_folder(spark, "stage")))
-                return f"{stages[-1]}/rows"
-
-            outer = _NEW_STAGE.set(new_stage)
-            try:
-                result = compute(*args, **kwargs)
-            finally:
-                _NEW_STAGE.reset(outer)
-            return materialize(result) if stages else result
+        caller = copy_context()
+        with stages() as written:
+            result = compute(*args, **kwargs)
+            return caller.run(materialize, result) if written else result
 
     return compute_and_clean_up
 
