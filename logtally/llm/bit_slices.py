@@ -13,7 +13,7 @@ from logtally.llm.arrays import enumerate_ranges
 
 LANES = 64
 
-_PLANES_PER_ROUND = 8
+_PLANES_PER_STEP = 8
 _COMPARISONS_AT_ONCE = 1 << 14
 _ALL_LANES = ~np.uint64(0)
 
@@ -66,10 +66,10 @@ def within_radius(
     preset = (1 << width) - 1 - radius
     counter = [np.full_like(lanes, _ALL_LANES if preset >> i & 1 else 0) for i in range(width)]
     comparisons = np.arange(len(queries))
-    for first in range(0, 64, _PLANES_PER_ROUND):
+    for first in range(0, 64, _PLANES_PER_STEP):
         addends = [
             planes[bit][blocks] ^ -((queries >> bit) & 1)
-            for bit in range(first, first + _PLANES_PER_ROUND)
+            for bit in range(first, first + _PLANES_PER_STEP)
         ]
         for place in range(width):
             counter[place], addends = _carry_save(counter[place], addends)

@@ -2,13 +2,15 @@
 
 Equal fingerprints are merged first, so copies cost nothing. The others meet in buckets that lose
 no link: the 64 bits are cut into parts, and two fingerprints within the radius agree in all but
-that many parts (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). A crowded
-bucket is cut into tiles, and each two tiles are a unit of work of bounded size. Tasks compare on
-bit planes (`bit_slices`) and emit only spanning links, which connected components then join up.
+that many parts (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). A huge
+bucket is cut again in the same way. A crowded one is cut into a few tiles, each two of which are a
+unit of work of bounded size. Tasks compare on bit planes (`bit_slices`) and emit only spanning
+links, which connected components then join up.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -22,13 +24,15 @@ from logtally.llm.bit_slices import LANES, spanning_links
 from logtally.llm.corpus import document_key, join_decisions, text_bytes
 from logtally.operators.components import connected_components
 from logtally.operators.lookup import lookup_join
-from logtally.operators.sizing import materialize
+from logtally.operators.sizing import materialize, removes_its_stages, stages
 from logtally.sources.files import scratch_folder
 
 SHINGLE_WORDS = 4
 RADIUS = 4
 
 _SEED = 42
+_BUCKET = ("mask", "key")
+_MOST_TILES = 8
 _HASHES_AT_ONCE = 1 << 15
 _LANES_AT_ONCE = 1 << 17
 # About how many bit-sliced comparisons cost as much as shuffling one row.
@@ -85,36 +89,27 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+@removes_its_stages
 def link_fingerprints(
-    distinct: DataFrame, radius: int = RADIUS, tile_size: int = 8192, folder: str | None = None
+    distinct: DataFrame, radius: int = RADIUS, tile_size: int = 8192
 ) -> DataFrame:
     """Links (``left``, ``right``) with the same components as all pairs within `radius` bits.
 
     `distinct` is a stored table with each ``fingerprint`` once. No task holds much more than two
-    tiles of `tile_size` of a bucket. The sizes of crowded buckets are stored in `folder`.
+    tiles of `tile_size` of a bucket.
     """
     if not 0 <= radius < 64:
         raise ValueError("radius must be between 0 and 63")
-    masks = F.array(*(F.lit(mask).cast("long") for mask in bucket_masks(distinct.count(), radius)))
-    bucket = ["mask", "key"]
-    keyed = distinct.select("fingerprint", F.explode(masks).alias("mask")).withColumn(
-        "key", F.col("fingerprint").bitwiseAND(F.col("mask"))
-    )
-    crowded = (
-        keyed.groupBy(*bucket)
-        .agg(F.ceil(F.count("*") / tile_size).cast("int").alias("n_tiles"))
-        .where("n_tiles > 1")
-    )
     own, other, n_tiles = F.col("own"), F.col("other"), F.coalesce("n_tiles", F.lit(1))
     cells = (
-        lookup_join(keyed, materialize(crowded, folder), bucket, identity=["fingerprint"])
+        _buckets(distinct, radius, tile_size)
         .withColumn("own", F.pmod(F.hash("fingerprint"), n_tiles))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
         .where((own != other) | (n_tiles == 1))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
-        .repartition(*bucket, "low", "high")
-        .groupBy(*bucket, "low", "high")
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
+        .repartition(*_BUCKET, "low", "high")
+        .groupBy(*_BUCKET, "low", "high")
+        .agg(F.sort_array(F.collect_set("fingerprint")).alias("members"))
         .where(F.size("members") > 1)
     )
 
@@ -127,6 +122,45 @@ def link_fingerprints(
     return cells.select("members").mapInArrow(compare, "left bigint, right bigint")
 
 
+def _buckets(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """Each fingerprint with each of its buckets, and the ``n_tiles`` of those that are crowded.
+
+    A bucket of more than `_MOST_TILES` is replaced by finer ones, until none is that large.
+    """
+    masks = F.array(*(F.lit(mask).cast("long") for mask in bucket_masks(distinct.count(), radius)))
+    members, settled = distinct.select("fingerprint", F.explode(masks).alias("mask")), []
+    is_huge = (F.col("n_tiles") > _MOST_TILES) & (64 - F.bit_count("mask") > radius)
+    while True:
+        keyed = members.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        crowded = materialize(
+            keyed.groupBy(*_BUCKET)
+            .agg(F.ceil(F.count("*") / tile_size).cast("int").alias("n_tiles"))
+            .where("n_tiles > 1")
+            .withColumn("finer", F.when(is_huge, _finer_masks(F.col("mask"), radius)))
+        )
+        sized = lookup_join(keyed, crowded, _BUCKET, identity=["fingerprint"])
+        settled.append(sized.where(F.col("finer").isNull()))
+        if crowded.dropna(subset="finer").isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        refined = sized.select("fingerprint", F.explode("finer").alias("mask"))
+        members = materialize(refined.distinct())
+
+
+def _finer_masks(mask: Column, radius: int) -> Column:
+    """The mask with each of ``radius + 1`` parts of its free bits; a link agrees in one of them."""
+    bits = F.transform(
+        F.sequence(F.lit(0), F.lit(63)),
+        lambda place: F.call_function("shiftleft", F.lit(1).cast("long"), place),
+    )
+    free = F.filter(bits, lambda bit: mask.bitwiseAND(bit) == 0)
+
+    def with_part(part_no: Column) -> Column:
+        part = F.filter(free, lambda _, no: no % (radius + 1) == part_no)
+        return F.aggregate(part, mask, lambda finer, bit: finer.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(radius)), with_part)
+
+
 def _group_members(docs: DataFrame, shingle_words: int, radius: int, scratch: str) -> DataFrame:
     """Each row with its group's ``component_id`` and ``first`` document; nulls if it is alone."""
     prints = docs.select(document_key(), fingerprint(shingle_words).alias("fingerprint"))
@@ -137,8 +171,9 @@ def _group_members(docs: DataFrame, shingle_words: int, radius: int, scratch: st
         F.count("*").alias("n"),
     )
     distinct = materialize(distinct, f"{scratch}/distinct")
-    links = link_fingerprints(distinct, radius, folder=f"{scratch}/crowded")
-    components = connected_components(links, "left", "right", f"{scratch}/components")
+    with stages():
+        links = link_fingerprints(distinct, radius)
+        components = connected_components(links, "left", "right", f"{scratch}/components")
     grouped = materialize(
         distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         .where(F.col("component").isNotNull() | (F.col("n") > 1))
@@ -174,7 +209,8 @@ def bucket_masks(n_fingerprints: int, radius: int) -> list[int]:
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[offset:] for offset in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), ">u8")
+    joined = map(b" ".join, shingles)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, joined, repeat(_SEED)), ">u8")
     votes = np.zeros(64, np.int64)
     for first in range(0, len(hashes), _HASHES_AT_ONCE):
         bits = np.unpackbits(hashes[first : first + _HASHES_AT_ONCE].view(np.uint8))

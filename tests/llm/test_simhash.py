@@ -29,7 +29,8 @@ def plain_simhash(text):
 
 
 def close_pairs(prints, radius):
-    return [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & UNSIGNED).bit_count() <= radius]
+    pairs = combinations(prints, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & UNSIGNED).bit_count() <= radius]
 
 
 def groups_of(nodes, links):
@@ -70,12 +71,13 @@ def test_some_mask_hides_any_four_differences(n_fingerprints):
     assert n_fingerprints >> min((mask & UNSIGNED).bit_count() for mask in masks) < 10_000
 
 
-def test_crowded_buckets_are_tiled_without_losing_links(either_spark):
+@pytest.mark.parametrize("tile_size", [70, 2], ids=["tiled", "refined"])
+def test_crowded_buckets_are_split_without_losing_links(either_spark, tile_size):
     walks = random_walks(random.Random(1), 8, 40, 5)
     crowd = random_walks(random.Random(2), 400, 1, 1) & np.uint64(0x318C6318C6318C63)
     prints = np.unique([*walks, *crowd]).view(np.int64).tolist()
     distinct = materialize(table(either_spark, "fingerprint bigint", zip(prints)))
-    links = link_fingerprints(distinct, radius=4, tile_size=70).collect()
+    links = link_fingerprints(distinct, radius=4, tile_size=tile_size).collect()
     assert groups_of(prints, links) == groups_of(prints, close_pairs(prints, 4))
 
 
@@ -89,7 +91,7 @@ def test_groups_equal_brute_force_and_one_row_of_each_stays(either_spark):
     rows += [(499, "many\tcopies"), *ODD_DOCUMENTS]
     prints = {row: plain_simhash(row[1]) for row in rows}
     groups = groups_of(prints.values(), close_pairs(set(prints.values()), 4))
-    first = {row: min(other for other in prints if prints[other] in groups[prints[row]]) for row in rows}
+    first = {row: min(one for one in prints if prints[one] in groups[prints[row]]) for row in rows}
     assert max(map(len, groups.values())) > 5
 
     docs = documents(either_spark, rows)
