@@ -181,7 +181,12 @@ def _unigrams(counts: DataFrame, n_words: int) -> DataFrame:
 
 
 def _interpolate(
-    counts: DataFrame, shorter: DataFrame, length: int, discount: float, min_count: int, scratch: str
+    counts: DataFrame,
+    shorter: DataFrame,
+    length: int,
+    discount: float,
+    min_count: int,
+    scratch: str,
 ) -> DataFrame:
     """The kept n-grams of one length, with probability, gain over backing off, and back-off."""
 
@@ -259,4 +264,5 @@ def _partial_losses(docs: DataFrame, shared: Broadcast, order: int) -> DataFrame
         for group in in_groups(scored, lambda row: row[1] + 64, _GRAMS_AT_ONCE):
             yield pa.RecordBatch.from_struct_array(pa.array(group, row_type))
 
-    return docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(score, _PARTIAL_LOSSES)
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
+    return texts.mapInArrow(score, _PARTIAL_LOSSES)

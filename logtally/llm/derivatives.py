@@ -41,7 +41,7 @@ _CHARSET_DECLARED_WITHIN = 1024
 
 
 def derive_records(records: DataFrame, max_inflated_bytes: int = 256 << 20) -> DataFrame:
-    """One row per derived ``record`` with its main fields; ``source`` has the input's other columns.
+    """One row per derived ``record`` with its main fields; ``source`` has the other columns.
 
     Records that are not responses give no row, and repeated ones give equal rows. A null or
     unreadable record gives one row with only a ``problem``. A payload that cannot be inflated, or
@@ -101,10 +101,11 @@ def _derive(record: bytes, max_inflated_bytes: int) -> list[dict]:
     }
     body = _inflate(_unchunk(payload, http), http, max_inflated_bytes)
     text, page = (None, None) if body is None else _read_body(body, http.get("content-type", ""))
+    block_digest = warc.get("warc-block-digest") or digest_of(block)
     metadata = {
         "warc": {"version": version, "headers": warc_headers},
         "http": {"status_line": status, "headers": http_headers},
-        "block": {"length": len(block), "digest": warc.get("warc-block-digest") or digest_of(block)},
+        "block": {"length": len(block), "digest": block_digest},
         "payload": {"length": len(payload), "digest": common["source_payload_digest"]},
         "digests_ok": common["source_digests_ok"],
         "html": page,

@@ -79,7 +79,8 @@ def dedup_lines(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
     """
     runs = F.coalesce("runs", F.array())
     n_lines = F.aggregate(runs, F.lit(0), lambda total, run: total + run["end"] - run["start"])
-    return join_decisions(docs.select("doc_id", "text"), repeated_runs(docs, length), "left").select(
+    texts = docs.select("doc_id", "text")
+    return join_decisions(texts, repeated_runs(texts, length), "left").select(
         "row.doc_id",
         _remaining_text().alias("text"),
         F.size(runs).cast("long").alias("n_removed_runs"),

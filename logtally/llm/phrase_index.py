@@ -166,7 +166,7 @@ def _search_block(index: DataFrame, block: Broadcast, slop: int) -> DataFrame:
 
 
 class _Postings:
-    """One shard's lists for the searched terms, as one sorted array of ``term << 32 | position``."""
+    """A shard's lists of the searched terms, as one sorted array of ``term << 32 | position``."""
 
     def __init__(self, lists: pa.ListArray):
         self.sizes = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.arrays import arrow_type, ngram_hashes, rows, values
-from logtally.llm.corpus import text_bytes
+from logtally.llm.corpus import broadcast_if_small, text_bytes
 from logtally.llm.hashed_counts import count_buckets
 from logtally.llm.logistic import fit_logistic, sigmoid
 from logtally.operators.sizing import materialize
@@ -103,7 +103,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _labelled_ids(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
     merged = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return merged.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    return docs.select("doc_id").join(broadcast_if_small(merged), "doc_id").distinct()
 
 
 def _sample(docs: DataFrame, labelled: DataFrame, max_per_class: int) -> DataFrame:

@@ -70,7 +70,8 @@ def by_name(headers: Headers) -> dict[str, str]:
 def format_record(headers: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
     """A record with the headers that have a value, and with the block and its length."""
     fields = "".join(f"{name}: {value}\r\n" for name, value in headers if value is not None)
-    return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (fields.encode(), len(block), block)
+    head = f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def digest_of(data: bytes) -> str:

@@ -9,8 +9,10 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 
 def write_tables(spark, folder, texts, labels, items):
-    rows = [(doc_id, text, None, ("a", "b", None)[(doc_id or 0) % 3], None) for doc_id, text in texts]
-    with_clashing_columns(table(spark, DOCUMENTS, rows)).write.parquet(f"{folder}/documents.parquet")
+    sources = ("a", "b", None)
+    rows = [(doc_id, text, None, sources[(doc_id or 0) % 3], None) for doc_id, text in texts]
+    docs = with_clashing_columns(table(spark, DOCUMENTS, rows))
+    docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, "doc_id bigint, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
     table(spark, "item_id bigint, text string", items).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

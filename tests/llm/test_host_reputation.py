@@ -20,7 +20,7 @@ def test_the_longest_fitting_rule_decides(spark):
     cases = {
         None: ("", "", None, "allow"),
         "example.com/en/": ("", "", None, "allow"),
-        "HTTP://É.Example.COM/en/A?u=a://b#c": ("É.example.com", "/en/A", "example.com/en/", "block"),
+        "X://É.Example.COM/en/A?u=a://b#c": ("É.example.com", "/en/A", "example.com/en/", "block"),
         "x://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "x://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "x://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),

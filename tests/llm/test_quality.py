@@ -54,7 +54,8 @@ def test_scores_are_mean_log_ratios_and_decide_what_is_kept(spark):
         return [*words(text), *zip(words(text), words(text)[1:])]
 
     trusted, raw = (
-        Counter(gram for _, text in rows for gram in grams(text)) for rows in (good[:40], good + junk)
+        Counter(gram for _, text in rows for gram in grams(text))
+        for rows in (good[:40], good + junk)
     )
     scale = trusted.total() / raw.total()
     docs = documents(spark, good + junk)

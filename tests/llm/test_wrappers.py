@@ -23,7 +23,7 @@ def extracted(spark, rows):
 def unmarked_page(chance, title, paragraphs):
     """A page whose markup does not say what its parts are."""
     sale = "<div class=k0><p>Today only: half price</p></div>" if chance.random() < 0.3 else ""
-    return f"""{sale}<div class=k1><div>Daily Things</div><div>{"We write it all. " * 40}</div></div>
+    return f"""{sale}<div class=k1><div>Things</div><div>{"We write it all. " * 40}</div></div>
         <div class=k2><div class=k3><h1>{title}</h1><div class=k4>
           {"".join(f"<p>{paragraph}" for paragraph in paragraphs)}
           <p>All rights reserved.</p><div class=k5>Tell your friends</div></div></div>
