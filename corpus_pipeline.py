@@ -5,8 +5,9 @@ that it was given. ``sf_dir`` is the folder of the tables ``documents``, ``label
 ``benchmark``. Nulls, repeated rows and empty tables follow the rules of `logtally.llm`.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logtally.llm import mixing
 from logtally.llm.corpus import read_table
@@ -15,8 +16,8 @@ from logtally.llm.line_dedup import drop_repeated_lines
 from logtally.llm.queries import plan_rotating_mix, toxicity_model
 from logtally.llm.simhash import drop_near_duplicates
 from logtally.llm.toxicity import drop_toxic
-from logtally.operators.sizing import materialize
-from logtally.sources.files import scratch_folder
+from logtally.operators.sizing import materialize, stages
+from logtally.sources.files import scratch_folder, work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +67,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last_stage) = STAGES
-    with scratch_folder(spark, "corpus-pipeline") as scratch:
-        for name, stage in earlier:
-            docs = materialize(stage(spark, docs, sf_dir), f"{scratch}/{name}")
-        return materialize(last_stage(spark, docs, sf_dir), output)
+    with stages():
+        for _, stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir), output or work_folder(spark, "mix"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    arguments = parser.parse_args()
+    session = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    run(session, arguments.tables, arguments.output)
