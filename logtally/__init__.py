@@ -1,3 +1,3 @@
 """Counters, upsert tables, balances and enrichment over keyed record logs, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

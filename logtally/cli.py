@@ -185,7 +185,7 @@ def _parser() -> ArgumentParser:
     start = add("start", _start, "deployment")
     start.add_argument("app_ids", nargs="*", help="by default, all applications")
     start.add_argument("--poll-seconds", type=float, default=5)
-    start.add_argument("--standby", action="store_true", help="wait while another process runs them")
+    start.add_argument("--standby", action="store_true", help="wait while they run elsewhere")
     add("stop", _stop, "deployment").add_argument("app_ids", nargs="*")
     add("reset", _reset, "deployment", "app_id")
     add("lookup", _lookup, "deployment", "app_id").add_argument("keys", nargs="+")

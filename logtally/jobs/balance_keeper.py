@@ -102,7 +102,8 @@ class _BalanceSteps(Application):
     def _start_queries(self) -> None:
         records = self._records("transactions")
         stream = transaction_stream(records, "txn_time", *POSITION)
-        self._each_batch("steps", stream, self._fold, Lookup(BALANCES, keys_of(records, "customer")))
+        lookup = Lookup(BALANCES, keys_of(records, "customer"))
+        self._each_batch("steps", stream, self._fold, lookup)
 
     def _fold(self, batch: Batch) -> None:
         new = batch.rows

@@ -120,7 +120,7 @@ class VoteTopicCounter(_Counter):
 
     def _start_queries(self) -> None:
         keyed = self._records("votes").dropna(subset="msg_key")
-        votes = keyed.select("msg_key", "msg_value", *POSITION).toDF("user_name", "color", *POSITION)
+        votes = keyed.select("msg_key", "msg_value", *POSITION).toDF(*FAVORITES.columns)
         self._each_batch(
             "counts",
             votes,

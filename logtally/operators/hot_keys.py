@@ -138,8 +138,8 @@ def _plan_salts(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -
         most_for_one = max(PROBES_PER_CHUNK, probes.count() // MAX_BROADCAST_ENTRIES)
         n_salts = F.ceil(F.col("count") / PROBES_PER_CHUNK).cast("int").alias(_N_SALTS)
         hot = probes.groupBy(_KEY_HASH).count().where(F.col("count") > most_for_one)
-        salts = hot.select(_KEY_HASH, n_salts).toArrow()
-    return rows.sparkSession.createDataFrame(salts) if salts.num_rows else None
+        salts = _local(hot.select(_KEY_HASH, n_salts))
+    return None if salts.isEmpty() else salts
 
 
 def _count_cuts_up_to(place: Column, rows: DataFrame, most_cuts: int, name: str) -> DataFrame:
@@ -172,4 +172,7 @@ def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _local(plan: DataFrame) -> DataFrame:
-    return plan.sparkSession.createDataFrame(plan.toArrow())
+    """Compute a plan of bounded size once, and hold it as a local table in the JVM."""
+    spark, rows = plan.sparkSession, plan._jdf
+    local = spark._jsparkSession.createDataFrame(rows.collectAsList(), rows.schema())
+    return DataFrame(local, spark)

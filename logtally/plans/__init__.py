@@ -2,7 +2,7 @@
 
 ``sf_dir`` holds one Parquet file or folder per log, named ``<log>.parquet``. A plan that saves a
 table or a model takes its folder as ``output`` or ``model``, and replaces what is there as a
-whole. Everything else goes to a new work folder below ``spark.checkpoint.dir``. Beside each
-module, a ``*_sql`` module states the same results in plain DuckDB SQL, and the tests compare the
-two.
+whole. Everything else goes to a new work folder below ``spark.checkpoint.dir``, where only
+the result stays. Beside each module, a ``*_sql`` module states the same results in plain DuckDB
+SQL, and the tests compare the two.
 """

@@ -7,13 +7,14 @@ USERS_OF_VOTE_TOPIC = f"""
 WITH {VOTES}
 SELECT user_name, color, n_votes, 1::BIGINT AS n_partitions,
        count(*) OVER (PARTITION BY color) AS color_users
-FROM favorites JOIN (SELECT user_name, count(*) AS n_votes FROM votes GROUP BY ALL) USING (user_name)
+FROM favorites
+JOIN (SELECT user_name, count(*) AS n_votes FROM votes GROUP BY ALL) USING (user_name)
 """
 
 BALANCES_BY_INSTANCE = f"""
 WITH {TRANSACTIONS},
 assigned AS (
-    SELECT *, CASE WHEN {is_old("txns", "balance_keeper", "bank_transactions")} THEN 1 ELSE 2 END AS own
+    SELECT *, if({is_old("txns", "balance_keeper", "bank_transactions")}, 1, 2) AS own
     FROM txns
 )
 SELECT instance_no, customer, count(*) AS n_txns, sum(amount)::BIGINT AS balance,

@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from logtally.functions.wire import decode_text
 from logtally.operators.keyed import last_by_key
@@ -164,8 +164,9 @@ class FolderSink:
 
     def read(self, spark: SparkSession, log: OutputLog) -> DataFrame:
         """Everything that was published, in the log's columns, and its batch as `VERSION`."""
-        fields = StructType.fromDDL(log.schema)
-        stored = StructType([StructField(_STORED_AS.get(f.name, f.name), f.dataType) for f in fields])
+        stored = StructType()
+        for column in StructType.fromDDL(log.schema):
+            stored.add(_STORED_AS.get(column.name, column.name), column.dataType)
         return self._batches(spark, log).read(stored.toDDL()).toDF(*log.columns, VERSION)
 
     def read_last(self, spark: SparkSession, log: OutputLog) -> DataFrame:

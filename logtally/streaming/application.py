@@ -169,6 +169,8 @@ class Application(ABC):
 
         While the id has a live owner, raise `AlreadyRunning`, or with `stand_by` wait for its end.
         """
+        if not self._is_alive():
+            self._while_running.close()
         with ExitStack() as held, self._starting():
             self._lease = held.enter_context(self._owned_id(stand_by))
             self.started, self._stop_requests_at_start = [], self._stop_requests()

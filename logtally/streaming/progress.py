@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from logtally.sources.files import write_text
+from logtally.sources.files import exists, write_text
 
 PROGRESS_SCHEMA = """
     app_id string, job string, query_name string, run_id string, sources string,
@@ -58,7 +58,8 @@ class ProgressRecorder(StreamingQueryListener):
             return
         record = self._identity | {"query_name": query_name} | _describe(batch)
         file = f"{self._folder}/{query_name}/{batch.batchId // 1000}/{batch.batchId}.json"
-        write_text(self._session, file, json.dumps(record))
+        if not exists(self._session, file):
+            write_text(self._session, file, json.dumps(record))
         for observer in self._observers:
             observer(record)
         with self._has_recorded:

@@ -258,9 +258,8 @@ def test_either_side_of_the_enricher_advances_while_the_other_is_stuck(
         may_go_on.set()
         enricher.drain()
     assert versions == (-1, 1)
-    assert set(rows_of(enricher.enriched(LEFT_LOG, "table_version"), "enriched", "table_version")) == {
-        ("Purchase=purchases,UserInfo=null", -1)
-    }
+    published = rows_of(enricher.enriched(LEFT_LOG, "table_version"), "enriched", "table_version")
+    assert set(published) == {("Purchase=purchases,UserInfo=null", -1)}
 
 
 def test_both_outputs_of_a_repeated_batch_see_the_same_table(deploy, tmp_path, monkeypatch):

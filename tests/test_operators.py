@@ -194,8 +194,8 @@ def test_lookup_join_deals_a_hot_key_out_to_many_tasks(spark):
 
 @pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (500, 2)], ids=["usual", "flood"])
 def test_copies_are_dropped_within_the_shuffle_of_a_join(tight_spark, capsys, copies, shuffles):
-    rows = skewed_rows(900)
-    facts = few_rows(tight_spark, rows + rows[:1] * copies, shuffled(tight_spark, []).schema.toDDL())
+    rows, schema = skewed_rows(900), shuffled(tight_spark, []).schema.toDDL()
+    facts = few_rows(tight_spark, rows + rows[:1] * copies, schema)
     table = few_rows(tight_spark, [{"key": "hot", "value": "v"}], "key string, value string")
     joined = lookup_join(facts, table, ["key"], drop_copies=True)
     joined.explain()
