@@ -15,7 +15,8 @@ from logtally.llm.host_reputation import Rule, judge_urls
 from logtally.llm.line_dedup import dedup_lines
 from logtally.llm.simhash import near_duplicate_groups
 from logtally.llm.wrappers import extract_main_text, induce_wrappers
-from logtally.operators.sizing import materialize
+from logtally.operators.lookup import lookup_join
+from logtally.operators.sizing import materialize, removes_its_stages
 from logtally.sources.files import scratch_folder
 
 URL_RULES = (
@@ -46,9 +47,9 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract the article of every page, with wrappers learned from the pages of its host."""
     pages = read_table(spark, sf_dir, "pages")
-    return extract_main_text(pages, induce_wrappers(pages)).select(
-        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks"
-    )
+    articles = extract_main_text(pages, induce_wrappers(pages))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return articles.select("page_id", "url", "text", n_chars, "n_template_blocks")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,6 +72,7 @@ def cross_entropy_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         return cross_entropy.score_documents(docs, models)
 
 
+@removes_its_stages
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every URL by `URL_RULES`, or else by the labelled pages around its host.
 
@@ -90,10 +92,14 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     shown = F.regexp_replace(text_or_empty("html"), "<[^<>]*>", "\n")
     for reference, character in _ESCAPES.items():
         shown = F.replace(shown, F.lit(reference), F.lit(character))
-    outcomes = pages.select("url", _longest_line_hash(shown)).join(labelled_lines, "line_hash")
+    page_lines = materialize(pages.select("page_id", "url", _longest_line_hash(shown)))
+    outcomes = lookup_join(
+        page_lines, materialize(labelled_lines), ["line_hash"], "inner", identity=["page_id", "url"]
+    )
     return judge_urls(pages, outcomes, URL_RULES)
 
 
+@removes_its_stages
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell how many words of each document a mix of the corpus's own size takes."""
     measured = materialize(mixing.measure(_documents(spark, sf_dir)))
