@@ -67,14 +67,11 @@ def parse(html: str) -> Element:
     root = Element("body")
     stack, n_open = [root], defaultdict(int)
 
-    def top() -> list:
-        return stack[min(len(stack) - 1, _MAX_DEPTH)].children
-
     def close(tags, barriers=()) -> None:
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in tags:
                 if depth > _MAX_DEPTH:
-                    top().append(Element(stack[depth].tag))
+                    stack[_MAX_DEPTH].children.append(Element(stack[depth].tag))
                 while len(stack) > depth:
                     n_open[stack.pop().tag] -= 1
                 return
@@ -83,27 +80,33 @@ def parse(html: str) -> Element:
 
     for token in _TOKEN.finditer(html.removeprefix("\ufeff")):
         text, raw_tag, raw_source, raw_text, slash, tag, source, stray = token.groups()
+        top = stack[-1]
         if text or stray:
-            top().append(_decode(text or stray))
+            top.children.append(_decode(text or stray))
         elif raw_tag:
-            top().append(element := Element(raw_tag.lower(), raw_source))
+            top.children.append(element := Element(raw_tag.lower(), raw_source))
             element.children.append(_decode(raw_text))
         elif not tag or (tag := tag.lower()) in _TRANSPARENT:
             continue
         elif slash:
-            if n_open[tag]:
+            if tag == top.tag and len(stack) <= _MAX_DEPTH:
+                n_open[stack.pop().tag] -= 1
+            elif n_open[tag]:
                 close((tag,))
             elif tag in _HEADINGS:
                 close(_HEADINGS, BLOCKS)
             elif tag in ("br", "p"):
-                top().append(Element(tag))
+                top.children.append(Element(tag))
         else:
             if n_open["p"] and tag in BLOCKS and tag not in ("br", "option"):
                 close(("p",), UNSEEN)
             if tag in _IMPLIED_ENDS:
                 close(*_IMPLIED_ENDS[tag])
-            top().append(element := Element(tag, source))
+            stack[-1].children.append(element := Element(tag, source))
             if tag not in _VOID and not (source.endswith("/") and tag != "a"):
+                if len(stack) > _MAX_DEPTH:
+                    element = Element(tag)
+                    element.children = stack[-1].children
                 stack.append(element)
                 n_open[tag] += 1
     return root
@@ -138,7 +141,9 @@ def visible_text(root: Element) -> str:
 
 def collapse(pieces: list[str]) -> str:
     """Join the pieces of one block, trimmed and with single spaces."""
-    return " ".join("".join(pieces).split())
+    text = "".join(pieces)
+    # The only printable white space is the plain space, and most blocks have nothing to collapse.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _decode(text: str) -> str:

@@ -6,7 +6,7 @@ from typing import TypedDict
 
 import xxhash
 
-from logtally.llm.markup import BLOCKS, UNSEEN, Element, collapse, parse
+from logtally.llm.markup import BLOCKS, UNSEEN, Element, collapse, descendants, parse
 
 TEXT = "#text"
 
@@ -26,6 +26,7 @@ _FURNITURE_WORDS = frozenset(
 # First words of names that describe an element's state or topic and not its role.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
+_ARTICLE_TAGS = frozenset("article h1 main".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"\d{3,}")
@@ -71,7 +72,7 @@ class PageTree:
         self.root = Node("body", "body", None)
         furniture = []
         _fill(self.root, parse(html or ""), furniture, False, False)
-        n_chars = _prose_chars(self.root)
+        n_chars = _prose_chars(self.root) if furniture else 0
         for node in [node for node in furniture if not _wraps_article(node, n_chars)]:
             node.children = []
         self.nodes = list(self.root.walk())
@@ -145,12 +146,12 @@ def _children(parents: Sequence[int]) -> list[list[int]]:
 
 
 def _fill(node: Node, element: Element, furniture: list, in_link: bool, in_article: bool) -> None:
-    """Give a node the blocks of its element, and note those that are marked as furniture."""
+    """Give a node the blocks of its element, and note furniture that might hold the article."""
     pieces, linked = [], []
 
     def end_run() -> None:
-        if pieces and (text := collapse(pieces)):
-            link_chars = min(len(collapse(linked)), len(text))
+        if text := collapse(pieces):
+            link_chars = min(len(collapse(linked)), len(text)) if linked else 0
             node.children.append(Node(TEXT, TEXT, node, text, link_chars))
         pieces.clear()
         linked.clear()
@@ -168,18 +169,22 @@ def _fill(node: Node, element: Element, furniture: list, in_link: bool, in_artic
             if tag not in BLOCKS:
                 visit(child, in_link or (tag == "a" and "href" in attributes))
                 continue
-            end_run()
+            if pieces:
+                end_run()
             if attributes.get("role") in ("article", "main"):
                 tag = attributes["role"]
             block = Node(tag, _label(tag, attributes), node)
-            _fill(block, child, furniture, in_link, in_article or tag in ("article", "main"))
-            if block.children:
-                node.children.append(block)
-                if _is_furniture(tag, attributes, in_article):
+            is_marked = _is_furniture(tag, attributes, in_article)
+            if not is_marked or any(below.tag in _ARTICLE_TAGS for below in descendants(child)):
+                _fill(block, child, furniture, in_link, in_article or tag in ("article", "main"))
+                if is_marked:
                     furniture.append(block)
+            if is_marked or block.children:
+                node.children.append(block)
 
     visit(element, in_link)
-    end_run()
+    if pieces:
+        end_run()
 
 
 def _label(tag: str, attributes: dict[str, str]) -> str:
@@ -193,6 +198,8 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    if not attributes and tag not in _FURNITURE_TAGS:
+        return False
     marks = {tag} & _FURNITURE_TAGS | {attributes.get("role")} & _FURNITURE_ROLES
     # The id of a heading is usually made from its text.
     own_id = "" if tag[1:].isdigit() else attributes.get("id", "")
