@@ -1,6 +1,6 @@
 """Counting hashed features of two sets of texts."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,17 +12,19 @@ from logtally.llm.corpus import text_bytes
 
 
 def count_buckets(
-    buckets_of: Callable[[bytes], np.ndarray], n_buckets: int, **sides: DataFrame
+    buckets_of: Callable[[bytes], Iterable[np.ndarray]], n_buckets: int, **sides: DataFrame
 ) -> DataFrame:
     """Each ``bucket`` that occurs, with one column per side that counts it in that side's texts.
 
-    A task counts into one array of fixed size, so it shuffles at most a row per bucket.
+    `buckets_of` gives the buckets of a text in one or more pieces. A task counts into one array of
+    fixed size, so it shuffles at most a row per bucket.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_buckets, np.int64)
         for (text,) in rows(batches):
-            np.add.at(counts, buckets_of(text), 1)
+            for piece in buckets_of(text):
+                np.add.at(counts, piece, 1)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": seen, "n": counts[seen]})
 

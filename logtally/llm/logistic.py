@@ -1,4 +1,4 @@
-"""Logistic regression on a bounded sample with binary features."""
+"""Logistic regression on a bounded sample with sparse features."""
 
 from collections import deque
 from collections.abc import Callable
@@ -19,15 +19,15 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def fit_logistic(
     features: pa.ListArray,
-    row_scales: np.ndarray,
+    strengths: pa.ListArray,
     feature_scales: np.ndarray,
     labels: np.ndarray,
     penalty: float,
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias with the least log loss plus L2 `penalty` on the weights.
 
-    `features` lists the feature numbers of each row. A listed feature has the value of its row's
-    scale times its own; all others are 0. Both labels must occur.
+    `features` lists the feature numbers of each row. A listed feature has the value of its entry
+    in `strengths` times its own scale; all others are 0. Both labels must occur.
     """
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -38,11 +38,11 @@ def fit_logistic(
             part = slice(first, first + _ROWS_AT_ONCE)
             row = pc.list_parent_indices(features[part]).to_numpy()
             column = features[part].flatten().to_numpy()
-            sums = np.bincount(row, scaled[column], len(labels[part]))
-            margins = sums * row_scales[part] + bias
+            strength = strengths[part].flatten().to_numpy()
+            margins = np.bincount(row, strength * scaled[column], len(labels[part])) + bias
             errors = sigmoid(margins) - labels[part]
             loss += np.sum(np.logaddexp(0, margins) - labels[part] * margins)
-            pulls = np.bincount(column, (errors * row_scales[part])[row], len(weights))
+            pulls = np.bincount(column, strength * errors[row], len(weights))
             gradient += np.append(pulls * feature_scales, errors.sum())
         return loss, gradient
 

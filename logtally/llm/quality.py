@@ -49,7 +49,7 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, smoothing: float = 10.0)
     """
     n_buckets = 1 << _BUCKET_BITS
     counts = count_buckets(
-        lambda text: _buckets(word_hashes(text.split())), n_buckets, trusted=trusted, raw=raw
+        lambda text: [_buckets(word_hashes(text.split()))], n_buckets, trusted=trusted, raw=raw
     ).toArrow()
     in_trusted, in_raw = counts["trusted"].to_numpy(), counts["raw"].to_numpy()
     ratios = np.zeros(n_buckets)

@@ -1,9 +1,10 @@
 """A linear toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
-See Wang and Manning, "Baselines and Bigrams" (2012). A feature is the presence of a hashed n-gram
-of 3 to 8 characters from within one lower-cased word and the blanks around it. Its value is the
-log of how much more often toxic texts have it than others, and logistic regression on those
-values then corrects naive Bayes for counting overlapping n-grams many times.
+See Wang and Manning, "Baselines and Bigrams" (2012). A feature is a hashed n-gram of 3 to 8
+characters from within one lower-cased word and the blanks around it. Its value is the square root
+of its frequency in the text, times the log of how much more frequent it is in toxic texts than in
+others. Logistic regression on those values then corrects naive Bayes for counting overlapping
+n-grams many times. Frequencies tell a long text full of abuse from one with a few chance n-grams.
 """
 
 import math
@@ -32,6 +33,8 @@ _SEPARATORS_TO_SPACE = bytes(
 )
 # The G statistic that chance exceeds for one feature in a thousand.
 _SIGNIFICANT = 10.83
+# Frequencies are per kilobyte, and padded so that one n-gram does not decide a very short text.
+_USUAL_BYTES, _PADDING_BYTES = 1000, 200
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,8 @@ class ToxicityModel:
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             numbers = _feature_numbers(buckets)
             for texts in batches:
-                sums = [weights[_features(t, numbers)].sum() * _scale(t) for t in values(texts)]
+                found = (_features(text, numbers) for text in values(texts))
+                sums = [(weights[features] * strengths).sum() for features, strengths in found]
                 yield pa.array(sigmoid(np.array(sums, np.float64) + bias))
 
         return toxicity(text_bytes())
@@ -62,13 +66,15 @@ def train_toxicity(
     *,
     max_per_class: int = 5_000,
     max_features: int = 20_000,
+    min_log_ratio: float = 1.5,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Fit a model to the documents that `labels` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     The fit uses at most `max_per_class` whole documents of each class, picked by a hash of the
-    id, and corrects the bias for that. Spark counts their n-grams; the `max_features` with the
-    most significant ratios enter the regression.
+    id, and corrects the bias for that. Spark counts their n-grams. Of those above `min_log_ratio`,
+    the `max_features` most significant enter the regression; lower ratios mostly reflect the
+    languages and topics of the examples.
 
     Labels with a null or without a document are ignored. An id that is labelled both ways is
     toxic, an id with several texts gives its smallest, and copies of a text count once. Unless
@@ -81,12 +87,14 @@ def train_toxicity(
             bias = math.log((n_toxic + 0.5) / (n_clean + 1))
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), bias)
         examples = materialize(_sample(docs, labelled, max_per_class), f"{scratch}/examples")
-        buckets, ratios = _log_count_ratios(examples, max_features, f"{scratch}/counts")
+        buckets, ratios = _log_count_ratios(
+            examples, max_features, min_log_ratio, f"{scratch}/counts"
+        )
         table = _feature_rows(examples, buckets).toArrow().sort_by("draw").combine_chunks()
 
     coefficients, bias = fit_logistic(
         table["features"].chunk(0),
-        table["scale"].to_numpy(),
+        table["strengths"].chunk(0),
         ratios,
         table["toxic"].to_numpy().astype(float),
         penalty,
@@ -122,11 +130,11 @@ def _sample(docs: DataFrame, labelled: DataFrame, max_per_class: int) -> DataFra
 
 
 def _log_count_ratios(
-    examples: DataFrame, max_features: int, folder: str
+    examples: DataFrame, max_features: int, min_log_ratio: float, folder: str
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose counts differ between the classes beyond chance, and their ratios."""
+    """The buckets that are more frequent in toxic texts beyond chance, and their ratios."""
     sides = {"toxic": examples.where("toxic"), "clean": examples.where(~F.col("toxic"))}
-    counts = materialize(count_buckets(_present_buckets, 1 << _BUCKET_BITS, **sides), folder)
+    counts = materialize(count_buckets(_ngram_buckets, 1 << _BUCKET_BITS, **sides), folder)
     toxic, clean = F.col("toxic"), F.col("clean")
     all_toxic, all_clean = (n or 0 for n in counts.agg(F.sum(toxic), F.sum(clean)).first())
     share = (all_toxic + 1) / (all_toxic + all_clean + 2)
@@ -138,7 +146,7 @@ def _log_count_ratios(
     ratio = F.log1p(toxic / share) - F.log1p(clean / (1 - share))
     chosen = (
         counts.withColumn("evidence", 2 * (surprise(toxic, share) + surprise(clean, 1 - share)))
-        .where(F.col("evidence") > _SIGNIFICANT)
+        .where((F.col("evidence") > _SIGNIFICANT) & (ratio > min_log_ratio))
         .orderBy(F.desc("evidence"), "bucket")
         .limit(max_features)
         .select("bucket", ratio.alias("ratio"))
@@ -148,15 +156,14 @@ def _log_count_ratios(
 
 
 def _feature_rows(examples: DataFrame, buckets: np.ndarray) -> DataFrame:
-    schema = "draw bigint, toxic boolean, scale double, features array<int>"
+    schema = "draw bigint, toxic boolean, features array<int>, strengths array<float>"
     row_type = arrow_type(schema)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _feature_numbers(buckets)
         for batch in batches:
             described = [
-                (draw, toxic, _scale(text), _features(text, numbers))
-                for draw, toxic, text in rows([batch])
+                (draw, toxic, *_features(text, numbers)) for draw, toxic, text in rows([batch])
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(described, row_type))
 
@@ -165,7 +172,7 @@ def _feature_rows(examples: DataFrame, buckets: np.ndarray) -> DataFrame:
 
 
 def _ngram_buckets(text: bytes) -> Iterator[np.ndarray]:
-    """The buckets of all n-grams, with repeats, for one overlapping piece of a text at a time."""
+    """The buckets of all n-grams, with repeats, for one piece of a text at a time."""
     words = f" {text.translate(_SEPARATORS_TO_SPACE).decode(errors='replace').lower()} "
     for first in range(0, len(words), _CHARACTERS_AT_ONCE):
         piece = words[first : first + _CHARACTERS_AT_ONCE + _LONGEST - 1]
@@ -175,14 +182,10 @@ def _ngram_buckets(text: bytes) -> Iterator[np.ndarray]:
         for n, hashes in enumerate(ngram_hashes(characters, _LONGEST), start=1):
             if n >= _SHORTEST:
                 in_one_word = in_one_word[:-1] & is_letter[n - 2 : -1]
-                found.append(hashes[in_one_word])
+                found.append(hashes[:_CHARACTERS_AT_ONCE][in_one_word[:_CHARACTERS_AT_ONCE]])
         yield (np.concatenate(found) >> (64 - _BUCKET_BITS)).astype(np.int32)
 
 
-def _present_buckets(text: bytes) -> np.ndarray:
-    return _distinct(np.concatenate([_distinct(piece) for piece in _ngram_buckets(text)]))
-
-
 def _feature_numbers(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per bucket, whether it is a feature (small enough for the CPU cache) and its number."""
     numbers = np.full(1 << _BUCKET_BITS, -1, np.int32)
@@ -190,17 +193,12 @@ def _feature_numbers(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers >= 0, numbers
 
 
-def _features(text: bytes, feature_numbers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def _features(
+    text: bytes, feature_numbers: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of a text's features, and the square root of each one's frequency."""
     is_feature, numbers = feature_numbers
     found = [piece[is_feature.take(piece)] for piece in _ngram_buckets(text)]
-    return numbers[_distinct(np.concatenate(found))]
-
-
-def _distinct(buckets: np.ndarray) -> np.ndarray:
-    ordered = np.sort(buckets)
-    return ordered[np.diff(ordered, prepend=-1) != 0]
-
-
-def _scale(text: bytes) -> float:
-    """Damps the chance features of long texts as an L2 norm would; 1 for a text of a kilobyte."""
-    return math.sqrt(1200 / (len(text) + 200))
+    buckets, counts = np.unique(np.concatenate(found), return_counts=True)
+    size = (len(text) + _PADDING_BYTES) / (_USUAL_BYTES + _PADDING_BYTES)
+    return numbers[buckets], np.sqrt(counts / size)

@@ -48,6 +48,19 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert 0 < scores[2] < scores[1] < 1
 
 
+def test_abuse_throughout_a_long_text_is_not_diluted(spark, model):
+    chance = random.Random(3)
+    abusive = " ".join(f"{prose(chance, 60)} grumpkin" for _ in range(2000))
+    given = documents(spark, [(1, abusive), (2, prose(chance, 120_000))])
+    assert [row.doc_id for row in drop_toxic(given, model).collect()] == [2]
+
+
+def test_a_word_counts_alike_wherever_a_long_text_is_cut_into_pieces(spark, model):
+    places = range((1 << 17) - 12, (1 << 17) + 3)
+    texts = [(at, (" " * at + "grumpkin").ljust(140_000)) for at in (0, *places)]
+    assert documents(spark, texts).select(model.score()).distinct().count() == 1
+
+
 def test_training_does_not_depend_on_partitioning(tight_spark, corpus, model):
     docs, labels = (rows[::-1] for rows in corpus)
     docs, labels = documents(tight_spark, docs).repartition(5), table(tight_spark, LABELS, labels)
@@ -66,16 +79,18 @@ def test_without_evidence_nothing_is_toxic(spark, labels):
 def test_the_regression_ends_where_the_gradient_vanishes():
     chance = np.random.default_rng(1)
     present, labels = chance.random((700, 9)) < 0.4, chance.integers(0, 2, 700).astype(float)
-    row_scales, feature_scales = chance.random(700), chance.normal(size=9)
+    values, feature_scales = present * chance.random((700, 9)), chance.normal(size=9)
     features = pa.array([np.flatnonzero(row) for row in present])
-    weights, bias = fit_logistic(features, row_scales, feature_scales, labels, penalty=2)
-    dense = present * row_scales[:, None] * feature_scales
+    strengths = pa.array([row[listed] for row, listed in zip(values, present)])
+    weights, bias = fit_logistic(features, strengths, feature_scales, labels, penalty=2)
+    dense = values * feature_scales
     errors = sigmoid(dense @ weights + bias) - labels
     assert np.abs([*(dense.T @ errors + 2 * weights), errors.sum()]).max() < 0.1
 
 
-def test_held_out_sample_documents_are_classified_well(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_held_out_sample_documents_are_classified_well(spark, data_dir, sample):
+    folder = str(data_dir / sample)
     scored = queries.toxicity_scores(spark, folder).where("held_out")
     judged = scored.join(read_table(spark, folder, "labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
