@@ -8,7 +8,7 @@ share an id are one item, and an item with a null id hits words without being co
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.llm.corpus import join_decisions
+from logtally.llm.corpus import broadcast_if_small, join_decisions
 from logtally.llm.phrase_index import build_index, document_lengths, search
 from logtally.operators.sizing import materialize
 from logtally.sources.files import scratch_folder
@@ -26,7 +26,8 @@ def contamination(
     with scratch_folder(docs.sparkSession, "decontamination") as scratch:
         index = build_index(docs, f"{scratch}/index")
         matches = search(index, benchmark, window=window, slop=slop, folder=f"{scratch}/matches")
-        report = document_lengths(index).join(_hits(matches), "document", "left")
+        hits = materialize(_hits(matches), f"{scratch}/hits")
+        report = document_lengths(index).join(broadcast_if_small(hits), "document", "left")
         return materialize(
             report.select(
                 "document.doc_id",
@@ -54,8 +55,10 @@ def _hits(matches: DataFrame) -> DataFrame:
         Window.partitionBy("document").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     )
     new_words = F.col("end") - F.greatest("start", F.max("end").over(earlier))
+    # The spans of repeated rows are merged first, so that their copies never gather in one task.
     return (
-        matches.withColumn("new_words", F.greatest(new_words, F.lit(0)))
+        matches.distinct()
+        .withColumn("new_words", F.greatest(new_words, F.lit(0)))
         .groupBy("document")
         .agg(
             F.sum("new_words").alias("n_hit"),

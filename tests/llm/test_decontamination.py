@@ -97,6 +97,12 @@ def test_hits_equal_brute_force_on_odd_rows(either_spark):
     )
 
 
+def test_every_copy_of_a_much_repeated_row_gets_the_hits_of_one(tight_spark):
+    docs = documents(tight_spark, [(1, "a quoted item here")] * 3000 + [(2, "clean")])
+    report = contamination(docs, table(tight_spark, ITEMS, [(7, "quoted item")]))
+    assert ordered(report.collect()) == [(1, 4, 2, ["7"])] * 3000 + [(2, 1, 0, [])]
+
+
 def test_empty_tables_give_no_hits(spark):
     blank, no_items = documents(spark, [(1, None), (2, "...")]), table(spark, ITEMS, [])
     items = table(spark, ITEMS, [(1, "word")])
