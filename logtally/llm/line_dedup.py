@@ -171,7 +171,9 @@ def _extend(outlines: DataFrame, matches: DataFrame, length: RunLength) -> DataF
         for group in in_groups(stretches, lambda _: 1, _LINES_AT_ONCE):
             yield pa.RecordBatch.from_struct_array(pa.array(group, stretch_type))
 
-    return outlines.drop("fingerprints").join(matches, "document").mapInArrow(extend, _STRETCH)
+    # Repeated rows are merged in each task before the join's shuffle, and are extended only once.
+    documents = outlines.drop("fingerprints").dropDuplicates(["document"])
+    return documents.join(matches, "document").mapInArrow(extend, _STRETCH)
 
 
 def _later_stretches(stretches: DataFrame, folder: str) -> DataFrame:

@@ -56,6 +56,12 @@ def test_passages_go_and_clean_texts_stay_untouched(spark):
     )
 
 
+def test_a_much_repeated_row_is_one_document(tight_spark):
+    docs = documents(tight_spark, [(1, "a\nb\nc"), (2, "own\na\nb\nc")] * 2000)
+    result = dedup_lines(docs).groupBy("doc_id", "text", "n_removed_lines").count()
+    assert ordered(result.collect()) == [(1, "a\nb\nc", 0, 2000), (2, "own", 3, 2000)]
+
+
 def test_a_text_of_one_line_again_and_again_keeps_it_once(spark):
     assert dedup_lines(documents(spark, [(1, "\n".join(["again"] * 20_000))])).collect() == [
         (1, "again", 1, 19_999)
