@@ -8,6 +8,7 @@ amounts. Only reports are narrowed, by `in_64_bits`.
 """
 
 import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,25 +91,27 @@ def balances_without_overdraft(
 
 
 def daily_statements(transactions: DataFrame) -> DataFrame:
-    """Per customer and UTC date of ``txn_time``: opening, credits, debits and closing balance."""
-    amount = F.col("amount")
+    """Per customer and UTC date of ``txn_time``: opening, credits, debits and closing balance.
+
+    A figure beyond 64 bits is null; the others of its row, and later rows, are still exact.
+    """
+    amount = wide_amount()
     daily = transactions.groupBy("customer", utc_date(F.col("txn_time")).alias("txn_date")).agg(
         F.count("*").alias("n_txns"),
         F.sum(F.greatest(amount, F.lit(0))).alias("credits"),
-        (-F.sum(F.least(amount, F.lit(0)))).alias("debits"),
+        F.sum(F.greatest(-amount, F.lit(0))).alias("debits"),
     )
     # However busy a customer is, they have one row per date here.
     net = F.col("credits") - F.col("debits")
     closing = F.sum(net).over(Window.partitionBy("customer").orderBy("txn_date"))
-    return daily.select(
-        "customer",
-        "txn_date",
-        "n_txns",
-        (closing - net).alias("opening_balance"),
-        "credits",
-        "debits",
-        closing.alias("closing_balance"),
-    )
+    figures = {
+        "opening_balance": closing - net,
+        "credits": F.col("credits"),
+        "debits": F.col("debits"),
+        "closing_balance": closing,
+    }
+    named = (figure.alias(name) for name, figure in figures.items())
+    return reduce(in_64_bits, figures, daily.select("customer", "txn_date", "n_txns", *named))
 
 
 def forecast(transactions: DataFrame, days_ahead: int = 7, min_days: int = 3) -> DataFrame:
@@ -118,7 +121,7 @@ def forecast(transactions: DataFrame, days_ahead: int = 7, min_days: int = 3) ->
     so a small trend is not lost beside a balance in the billions.
     """
     daily = transactions.groupBy("customer", utc_date(F.col("msg_ts")).alias("day")).agg(
-        F.sum("amount").alias("net")
+        F.sum(wide_amount()).alias("net")
     )
     customer = Window.partitionBy("customer")
     target = F.date_add(F.max("day").over(customer), days_ahead)
@@ -127,7 +130,7 @@ def forecast(transactions: DataFrame, days_ahead: int = 7, min_days: int = 3) ->
         "customer",
         target.alias("forecast_date"),
         F.datediff("day", target).cast("decimal(8)").alias("x"),
-        F.sum("net").over(customer.orderBy("day")).cast("decimal(19)").alias("y"),
+        F.sum("net").over(customer.orderBy("day")).alias("y"),
     )
     x, y, n = F.col("x"), F.col("y"), F.count("*")
     sum_x, sum_y, sum_xx, sum_xy = F.sum(x), F.sum(y), F.sum(x * x), F.sum(x * y)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.domain import profiles
+from logtally.domain.balances import in_64_bits, wide_amount
 from logtally.functions.text import field
 from logtally.operators.as_of import fold_as_of
 from logtally.operators.hot_keys import JoinType
@@ -74,16 +75,20 @@ def with_profile_as_of(purchases: DataFrame, profile_log: DataFrame) -> DataFram
 
 
 def with_balance_as_of(purchases: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add the buyer's ``n_txns`` and ``balance`` from transactions dated up to the purchase."""
+    """Add the buyer's ``n_txns`` and ``balance`` from transactions dated up to the purchase.
+
+    A balance beyond 64 bits is null.
+    """
     events = transactions.withColumnsRenamed({"customer": "user_name", "txn_time": "msg_ts"})
-    return fold_as_of(
+    matched = fold_as_of(
         purchases,
         events,
         "user_name",
         "msg_ts",
         n_txns=running_sum(F.col("amount").isNotNull().cast("int")),
-        balance=running_sum(F.coalesce("amount", F.lit(0))),
+        balance=running_sum(F.coalesce(wide_amount(), F.lit(0))),
     )
+    return in_64_bits(matched)
 
 
 def unmatched_buyers(purchase_log: DataFrame, profile_log: DataFrame) -> DataFrame:

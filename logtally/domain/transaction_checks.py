@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.domain.balances import in_64_bits, wide_amount
 from logtally.domain.transactions import is_ok, parse_transactions
 from logtally.functions.instants import SECONDS_PER_HOUR, utc_date
 from logtally.operators.lookup import lookup_join
@@ -17,23 +18,26 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 def overflows(transactions: DataFrame, *, outline: DataFrame | None = None) -> DataFrame:
     """The customers whose running sum ever leaves 32 bits: where it first does, and how often.
 
-    ``wrapped_balance`` is what a 32-bit sum shows in place of the exact ``balance``.
+    ``wrapped_balance`` is what a 32-bit sum shows in place of the exact ``balance``, which is null
+    if it is beyond 64 bits.
     """
-    sums = scan(transactions, ["customer"], outline=outline, running=running_sum("amount"))
+    sums = scan(transactions, ["customer"], outline=outline, running=running_sum(wide_amount()))
     is_wrong = ~F.col("running").between(_INT_MIN, _INT_MAX)
     customers = sums.groupBy("customer").agg(
         F.min(F.when(is_wrong, in_log_order())).alias("first"),
         F.count_if(is_wrong).alias("n_wrong"),
-        F.sum("amount").alias("balance"),
+        F.sum(wide_amount()).alias("balance"),
     )
-    return customers.where(F.col("n_wrong") > 0).select(
+    wrapped = F.pmod(F.col("balance") - _INT_MIN, 2**32).cast("bigint") + _INT_MIN
+    affected = customers.where(F.col("n_wrong") > 0).select(
         "customer",
         "first.partition_no",
         "first.log_offset",
         "n_wrong",
         "balance",
-        F.shiftright(F.shiftleft("balance", 32), 32).alias("wrapped_balance"),
+        wrapped.alias("wrapped_balance"),
     )
+    return in_64_bits(affected)
 
 
 def lateness(transactions: DataFrame, *, outline: DataFrame | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from logtally.plans import bank, colors, operations, profiles
+from logtally.plans import bank, colors, operations, profiles, purchases
 from logtally.sources.records import COMMITS_SCHEMA
 from tests.support import START, payment, record, rows_of, write_rows
 
@@ -93,3 +93,45 @@ def test_compaction_keeps_last_values_and_deletes_of_the_last_day(spark, archive
     ]
     compacted = profiles.profile_log_compaction(spark, archive(user_profiles=updates))
     assert rows_of(compacted, "msg_key", "msg_value") == [("ada", "new"), ("cy", None)]
+
+
+HUGE = 9 * 10**18
+
+
+@pytest.fixture
+def huge_amounts(archive):
+    """A balance that leaves 64 bits on the second day and is back within them on the third."""
+    paid = [
+        record(no, payment(amount, f"2024-03-0{no + 1}T00:00:00Z"), "ada", time=day(no))
+        for no, amount in enumerate([HUGE, HUGE, -HUGE])
+    ]
+    lowest = record(3, payment(-(2**63)), "bo")
+    bought = [record(no, "product=tea", "ada", time=day(no + 0.5)) for no in range(3)]
+    return archive(bank_transactions=[*paid, lowest], user_purchases=bought)
+
+
+def test_statements_lose_only_the_figures_beyond_64_bits(spark, huge_amounts):
+    assert rows_of(bank.bank_daily_statement(spark, huge_amounts)) == [
+        ("ada", date(2024, 3, 1), 1, 0, HUGE, 0, HUGE),
+        ("ada", date(2024, 3, 2), 1, HUGE, HUGE, 0, None),
+        ("ada", date(2024, 3, 3), 1, None, 0, HUGE, HUGE),
+        ("bo", date(2024, 3, 1), 1, 0, 0, None, -(2**63)),
+    ]
+
+
+def test_the_audit_follows_sums_beyond_64_bits(spark, huge_amounts):
+    assert rows_of(bank.bank_balance_overflow_audit(spark, huge_amounts)) == [
+        ("ada", 0, 0, 3, HUGE, (HUGE + 2**31) % 2**32 - 2**31),
+        ("bo", 0, 3, 1, -(2**63), 0),
+    ]
+
+
+def test_the_forecast_fits_balances_beyond_64_bits(spark, huge_amounts):
+    assert rows_of(bank.balance_forecast(spark, huge_amounts)) == [
+        ("ada", 3, 0.0, date(2024, 3, 10), pytest.approx(4 * HUGE / 3))
+    ]
+
+
+def test_purchases_get_a_balance_again_once_it_is_back_within_64_bits(spark, huge_amounts):
+    matched = purchases.purchase_balance_as_of(spark, huge_amounts)
+    assert rows_of(matched, "log_offset", "balance") == [(0, HUGE), (1, None), (2, HUGE)]
