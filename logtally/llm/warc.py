@@ -7,18 +7,21 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.arrays import arrow_type, in_groups
+from logtally.llm.arrays import arrow_type, in_groups, rows
 
 Headers = list[tuple[str, str]]
 
 _FILE_RECORD = "file string, record_no bigint, record binary"
 _BYTES_AT_ONCE = 8 << 20
+_BLANK_LINE = "\r\n\r\n"
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CONTENT_LENGTH = re.compile(rb"^content-length:\s*(\d{1,18})\s*$", re.IGNORECASE | re.MULTILINE)
@@ -27,30 +30,50 @@ _CONTENT_LENGTH = re.compile(rb"^content-length:\s*(\d{1,18})\s*$", re.IGNORECAS
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The ``file``, ``record_no`` and ``record`` of all records in plain or gzipped files.
 
-    A task holds a file as stored and inflates a record at a time. Where a file is damaged, the
-    rest becomes one empty record, so that the damage shows among the rows.
+    A task holds a file as stored and inflates a record at a time; for large files, see
+    `stream_warc`. Where a file is damaged, the rest becomes one empty record, so that the damage
+    shows among the rows.
     """
     row_type = arrow_type(_FILE_RECORD)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (
-            (file.as_py(), record_no, record)
+        opened = (
+            (file.as_py(), _inflated(content.as_buffer()))
             for batch in batches
             for file, content in zip(*batch.columns)
-            for record_no, record in enumerate(_records_of(content.as_buffer()))
         )
-        for group in in_groups(found, lambda row: len(row[2]), _BYTES_AT_ONCE):
-            yield pa.RecordBatch.from_struct_array(pa.array(group, row_type))
+        return _numbered_records(opened, row_type)
 
     files = spark.read.format("binaryFile").load(path)
     return files.select("path", "content").mapInArrow(split, _FILE_RECORD)
 
 
+def stream_warc(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of `read_warc` for the ``*.gz`` files of a path, which may be of any size.
+
+    Spark inflates each file in one task and passes it on in pieces, cut at blank lines. Records
+    are put together again by their stated length, so memory follows the largest record and not
+    the file. Broken compression fails the job; `read_warc` saves what precedes it.
+    """
+    row_type = arrow_type(_FILE_RECORD)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = (
+            (file, io.BufferedReader(_Rejoined(map(itemgetter(1), pieces))))
+            for file, pieces in groupby(rows(batches), itemgetter(0))
+        )
+        return _numbered_records(opened, row_type)
+
+    cut = spark.read.text(path, lineSep=_BLANK_LINE, pathGlobFilter="*.gz")
+    pieces = cut.select("_metadata.file_path", F.col("value").cast("binary"))
+    return pieces.mapInArrow(split, _FILE_RECORD)
+
+
 def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
     """Write the ``record`` of each row that has one into a new folder, one WARC file per task."""
-    without_ending = F.substring("record", 1, F.length("record") - 4)
+    without_ending = F.substring("record", 1, F.length("record") - len(_BLANK_LINE))
     present = records.where(F.length("record") > 0)
-    present.select(without_ending.cast("string")).write.text(folder, compression, "\r\n\r\n")
+    present.select(without_ending.cast("string")).write.text(folder, compression, _BLANK_LINE)
 
 
 def split_message(message: bytes) -> tuple[str, Headers, bytes]:
@@ -90,10 +113,41 @@ def digest_holds(labelled: str | None, data: bytes) -> bool | None:
     )
 
 
-def _records_of(content: pa.Buffer) -> Iterator[bytes]:
+class _Rejoined(io.RawIOBase):
+    """A file of the given pieces, with a blank line between each two."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        n_read = self._current.readinto(buffer)
+        if not n_read and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(_BLANK_LINE.encode() + piece)
+            n_read = self._current.readinto(buffer)
+        return n_read
+
+
+def _inflated(content: pa.Buffer) -> BinaryIO:
     stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(2)[:2] == b"\x1f\x8b":
-        stream = gzip.GzipFile(fileobj=stream)
+    return gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream
+
+
+def _numbered_records(
+    files: Iterable[tuple[str, BinaryIO]], row_type: pa.DataType
+) -> Iterator[pa.RecordBatch]:
+    found = (
+        (file, record_no, record)
+        for file, stream in files
+        for record_no, record in enumerate(_records_of(stream))
+    )
+    for group in in_groups(found, lambda row: len(row[2]), _BYTES_AT_ONCE):
+        yield pa.RecordBatch.from_struct_array(pa.array(group, row_type))
+
+
+def _records_of(stream: BinaryIO) -> Iterator[bytes]:
     try:
         for line in stream:
             if line.strip():

@@ -2,11 +2,19 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 
 import pytest
 
 from logtally.llm.derivatives import derive_records
-from logtally.llm.warc import by_name, format_record, read_warc, split_message, write_warc
+from logtally.llm.warc import (
+    by_name,
+    format_record,
+    read_warc,
+    split_message,
+    stream_warc,
+    write_warc,
+)
 from tests.llm.corpora import ordered, table, with_clashing_columns
 
 PAGE = "<title>Café</title><meta name=a content=b><p>Crème &amp; <a href='/x?a&amp;b'>more</a><p>2"
@@ -123,3 +131,28 @@ def test_a_cut_file_gives_its_whole_records_and_one_problem(spark, tmp_path):
         (1, None),
         (2, "unreadable record"),
     ]
+
+
+def test_streamed_files_give_the_same_records_whatever_their_payloads(spark, tmp_path):
+    chance = random.Random(1)
+    parts = [b"\r", b"\n", b"\r\n", b"\r\n\r\n", b"\xff\x00", b"x" * 5000, response(0, b"nested")]
+    expected = []
+    for file_no in range(12):
+        blocks = [b"".join(chance.choices(parts, k=chance.randrange(6))) for _ in range(60)]
+        records = [format_record([("WARC-Type", "resource")], block) for block in blocks]
+        (tmp_path / f"{file_no}.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+        expected += [(f"{file_no}.warc.gz", *numbered) for numbered in enumerate(records)]
+    # The damage is made up for the test: the record lacks the last byte of its block.
+    (tmp_path / "short.warc.gz").write_bytes(gzip.compress(response(1, b"text")[:-5]))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+
+    for read in (stream_warc, read_warc):
+        found = read(spark, str(tmp_path)).collect()
+        named = [(file.rpartition("/")[2], no, bytes(record)) for file, no, record in found]
+        assert sorted(named) == sorted([*expected, ("short.warc.gz", 0, b"")])
+
+
+def test_streaming_does_not_pass_over_broken_compression(spark, tmp_path):
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(response(1, PAGE.encode()))[:-40])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        stream_warc(spark, str(tmp_path)).collect()
