@@ -54,7 +54,8 @@ def cut_hot_keys(
         starts = F.sort_array(F.collect_list(F.when(opens_section, place))).alias("_cuts")
         hot = probes.groupBy(_KEY_HASH).agg(F.count("*").alias("_n"), starts)
         hot = hot.where(F.col("_n") >= PROBES_PER_CHUNK)
-        n_probes, most_starts = hot.agg(F.sum("_n"), F.max(F.size(cuts))).first()
+        sizes = hot.agg(F.sum("_n"), F.max("_n"), F.max(F.size(cuts)))
+        n_probes, most_probes, most_starts = sizes.first()
         if not n_probes:
             return None
         # One entry per section, which is some 200 million rows by default.
@@ -74,11 +75,10 @@ def cut_hot_keys(
         plan = (_local if is_small else materialize)(plan.where(F.size(cuts) > 0))
 
     tied = F.size(F.array_distinct(cuts[order[0]])) < F.size(cuts)
-    most_cuts, has_ties = plan.agg(F.max(F.size(cuts)), F.bool_or(tied)).first()
     # One column is much cheaper to search than a struct. It is enough unless it is tied over a
     # whole chunk, and an offset is tied by no more than one record of each partition.
     searched = place
-    if tuple(order[:2]) == LOG_ORDER or not has_ties:
+    if tuple(order[:2]) == LOG_ORDER or plan.where(tied).isEmpty():
         searched, plan = F.col(order[0]), plan.withColumn("_cuts", cuts[order[0]])
 
     sectioned = with_sections(_hashed(rows, keys))
@@ -87,7 +87,7 @@ def cut_hot_keys(
     else:
         sides = (side.withColumnRenamed(_KEY_HASH, "_key") for side in (sectioned, plan))
         planned = salted_join(*sides, ["_key", _SECTION], "left", identity)
-    return _count_cuts_up_to(searched, planned, most_cuts or 0, CHUNK).select(
+    return _count_cuts_up_to(searched, planned, most_probes // PROBES_PER_CHUNK, CHUNK).select(
         *rows.columns,
         (F.shiftleft(F.col(_SECTION).cast("long"), 32) + F.col(CHUNK)).alias(CHUNK),
         (F.col(IS_HOT) | cuts.isNotNull()).alias(IS_HOT),
