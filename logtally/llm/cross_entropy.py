@@ -14,37 +14,41 @@ broadcast; all others are joined. Losses are whole micro-bits, which add up alik
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.arrays import arrow_type, in_groups, rows
-from logtally.llm.corpus import WORD, text_bytes, text_or_empty
+from logtally.llm.arrays import arrow_type, in_groups
 from logtally.llm.hashed_counts import sum_sides
+from logtally.llm.vocabulary import (
+    END,
+    START,
+    Encoded,
+    Vocabulary,
+    build_vocabulary,
+    encoder,
+    is_most_frequent,
+)
 from logtally.operators.lookup import lookup_join
 from logtally.operators.sizing import materialize
 from logtally.sources.files import scratch_folder
 
-# An n-gram is the number whose digits are its word ids. No id is 0, so lengths cannot mix.
-_ID_BITS = 21
-_UNKNOWN, _START, _END, _FIRST_WORD = 1, 2, 3, 4
+# An n-gram is keyed by the number made of the lowest digit of each of its word ids. Those digits
+# count from 1, so lengths cannot mix. Each further digit that the ids need adds a key column.
+_DIGIT_BITS = 21
+_BASE = (1 << _DIGIT_BITS) - 1
 _SIDES = ("target", "background")
 _MICRO = 1_000_000
 _GRAMS_AT_ONCE = 1 << 21
-_PARTIAL_LOSSES = (
-    "doc_id bigint, n_tokens bigint, target bigint, background bigint, rare array<bigint>"
-)
 
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """The shared vocabulary, and a stored table of ``gram``, count ``n`` and both loss terms."""
+    """The shared vocabulary, and a stored table of n-gram keys, count ``n`` and both loss terms."""
 
-    vocabulary: list[bytes]
+    vocabulary: Vocabulary
     order: int
     losses: DataFrame
 
@@ -56,39 +60,32 @@ def train_models(
     order: int = 2,
     discount: float = 0.7,
     min_count: int = 2,
-    min_word_share: float = 5e-6,
     folder: str | None = None,
 ) -> MatchedModels:
     """Count every n-gram of all texts on both sides, and store the models in `folder`.
 
-    The vocabulary has the words that make up `min_word_share` of the target and occur `min_count`
-    times, so never more than ``1 / min_word_share``. All others are counted as the unknown word.
-    A longer n-gram below `min_count` leaves its mass to the shorter ones. A side without any text
-    gets the uniform model.
+    The vocabulary has every word that occurs `min_count` times in the target, however many there
+    are. All others are counted as the unknown word. A longer n-gram below `min_count` leaves its
+    mass to the shorter ones. A side without any text gets the uniform model.
     """
-    if not (1 <= order <= 3 and 0 < discount < 1 and min_count >= 1 and min_word_share >= 1e-6):
-        raise ValueError("need order 1 to 3, discount within (0, 1) and a share of at least 1e-6")
+    if not (1 <= order <= 3 and 0 < discount < 1 and min_count >= 1):
+        raise ValueError("need order 1 to 3, discount within (0, 1) and a positive min_count")
     spark = target.sparkSession
+    vocabulary = build_vocabulary(target, min_count, folder and f"{folder}/words")
+    keys = _keys(vocabulary)
     with scratch_folder(spark, "language-models") as scratch:
-        vocabulary = _vocabulary(target, min_count, min_word_share, f"{scratch}/words")
-        word_ids = spark.sparkContext.broadcast(_word_ids(vocabulary))
-        partial = {
-            side: _count_grams(texts, word_ids, order)
-            for side, texts in zip(_SIDES, (target, background))
-        }
-        counts = materialize(sum_sides("gram", partial), f"{scratch}/counts")
-        word_ids.destroy()
-
-        shorter = materialize(_unigrams(counts, len(vocabulary)), f"{scratch}/grams-1")
-        terms = [_loss_terms(shorter, "gram", "n", "gain")]
+        counts = _count_grams((target, background), vocabulary, order, f"{scratch}/counts")
+        shorter = materialize(_unigrams(counts, vocabulary), f"{scratch}/grams-1")
+        terms = [_loss_terms(shorter, keys, "n", "gain")]
         for length in range(2, order + 1):
-            longer = _interpolate(counts, shorter, length, discount, min_count, scratch)
+            longer = _interpolate(counts, shorter, keys, length, discount, min_count, scratch)
             shorter = materialize(longer, f"{scratch}/grams-{length}")
-            terms.append(_loss_terms(shorter, "gram", "n", "gain"))
-            terms.append(_loss_terms(shorter, "context", None, "backoff").distinct())
+            contexts = [F.col(f"{key}_context").alias(key) for key in keys]
+            terms.append(_loss_terms(shorter, keys, "n", "gain"))
+            terms.append(_loss_terms(shorter, contexts, None, "backoff").distinct())
         totals = (F.sum(name).alias(name) for name in ("n", *_SIDES))
-        losses = reduce(DataFrame.unionByName, terms).groupBy("gram").agg(*totals)
-        return MatchedModels(vocabulary, order, materialize(losses, folder))
+        losses = reduce(DataFrame.unionByName, terms).groupBy(keys).agg(*totals)
+        return MatchedModels(vocabulary, order, materialize(losses, folder and f"{folder}/grams"))
 
 
 def score_documents(
@@ -100,19 +97,13 @@ def score_documents(
     the target and unlike the rest. The end of a text is a token too, so an empty one has a score.
     At most `broadcast_grams` n-grams are broadcast; the scores do not depend on that number.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(
-        (_word_ids(models.vocabulary), *_frequent_grams(models.losses, broadcast_grams))
-    )
-    with scratch_folder(spark, "cross-entropy") as scratch:
-        partial = _partial_losses(docs, shared, models.order)
-        partial = materialize(
-            partial.withColumn("row_no", F.monotonically_increasing_id()), f"{scratch}/partial"
-        )
-        shared.destroy()
-        asked = partial.select("row_no", F.explode("rare").alias("gram"))
+    keys = _keys(models.vocabulary)
+    with scratch_folder(docs.sparkSession, "cross-entropy") as scratch:
+        partial = _partial_losses(docs, models, broadcast_grams, f"{scratch}/partial")
+        asked = partial.select("row_no", F.posexplode(keys[0]).alias("at", keys[0]), *keys[1:])
+        asked = asked.withColumns({key: F.get(key, "at") for key in keys[1:]}).drop("at")
         rest = (
-            lookup_join(asked, models.losses.drop("n"), ["gram"], "inner", identity=asked.columns)
+            lookup_join(asked, models.losses.drop("n"), keys, "inner", identity=asked.columns)
             .groupBy("row_no")
             .agg(*(F.sum(side).alias(f"{side}_rest") for side in _SIDES))
         )
@@ -131,48 +122,71 @@ def score_documents(
         )
 
 
-def _vocabulary(target: DataFrame, min_count: int, min_share: float, folder: str) -> list[bytes]:
-    word = F.explode(F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0)).alias("word")
-    counts = materialize(target.select(word).groupBy("word").count(), folder)
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    known = counts.where(F.col("count") >= max(min_count, total * min_share))
-    return sorted(known.select(F.col("word").cast("binary")).toArrow()["word"].to_pylist())
+def _keys(vocabulary: Vocabulary) -> list[str]:
+    """The key columns of an n-gram, one for each digit of the highest word id."""
+    width = 1
+    while _BASE**width <= vocabulary.highest_id:
+        width += 1
+    return [f"gram_{place}" for place in range(width)]
 
 
-def _word_ids(vocabulary: list[bytes]) -> dict[bytes, int]:
-    return {word: word_id for word_id, word in enumerate(vocabulary, _FIRST_WORD)}
+def _is_narrow(keys: list[str]) -> Column:
+    """Whether all ids of an n-gram have one digit, as those of the frequent words do."""
+    return reduce(lambda so_far, key: so_far & (F.col(key) == 0), keys[1:], F.lit(True))
 
 
-def _grams(words: list[bytes], word_ids: dict[bytes, int], order: int) -> np.ndarray:
-    known = np.fromiter(map(word_ids.get, words, repeat(_UNKNOWN)), np.int64, len(words))
-    ids = np.concatenate([[_START], known, [_END]])
-    by_length = [ids]
+def _grams(word_ids: np.ndarray, order: int, width: int) -> np.ndarray:
+    """The keys of a text's n-grams, with a row per key column."""
+    ids = np.concatenate([[START], word_ids, [END]])
+    digits = np.stack([ids // _BASE**place % _BASE for place in range(width)])
+    digits[0] += 1
+    by_length = [digits]
     for offset in range(1, order):
-        by_length.append(by_length[-1][:-1] << _ID_BITS | ids[offset:])
-    return np.concatenate(by_length)
+        by_length.append(by_length[-1][:, :-1] << _DIGIT_BITS | digits[:, offset:])
+    return np.concatenate(by_length, axis=1)
 
 
-def _count_grams(texts: DataFrame, word_ids: Broadcast, order: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = (_grams(text.split(), word_ids.value, order) for (text,) in rows(batches))
-        for group in in_groups(grams, lambda found: len(found) + 16, _GRAMS_AT_ONCE):
-            gram, n = np.unique(np.concatenate(group), return_counts=True)
-            yield pa.record_batch({"gram": gram, "n": n})
-
-    return texts.select(text_bytes()).mapInArrow(count, "gram bigint, n bigint")
+def _count_grams(
+    sides: tuple[DataFrame, DataFrame], vocabulary: Vocabulary, order: int, folder: str
+) -> DataFrame:
+    keys = _keys(vocabulary)
+    names = [*keys, "n"]
+
+    def count(texts: Encoded) -> Iterator[pa.RecordBatch]:
+        by_text = (_grams(word_ids, order, len(keys)) for _, word_ids in texts)
+        for group in in_groups(by_text, lambda found: found.size + 16, _GRAMS_AT_ONCE):
+            grams = np.concatenate(group, axis=1)
+            is_wide = grams[1:].any(axis=0)
+            narrow, n = np.unique(grams[0][~is_wide], return_counts=True)
+            yield pa.record_batch([narrow, *(np.zeros_like(n) for _ in keys[1:]), n], names)
+            # Wide n-grams have a rare word and seldom repeat, so adding them up is left to Spark.
+            wide = grams.compress(is_wide, axis=1)
+            yield pa.record_batch([*wide, np.ones_like(wide[0])], names)
+
+    schema = ", ".join(f"{name} bigint" for name in names)
+    with encoder(vocabulary) as map_encoded:
+        partial = {
+            side: map_encoded(texts.select("text", F.lit(0).alias("doc_id")), count, schema)
+            for side, texts in zip(_SIDES, sides)
+        }
+        return materialize(sum_sides(keys, partial), folder)
 
 
 def _of_length(counts: DataFrame, length: int) -> DataFrame:
-    lowest, highest = 1 << _ID_BITS * (length - 1), (1 << _ID_BITS * length) - 1
-    return counts.where(F.col("gram").between(lowest, highest))
+    lowest, highest = 1 << _DIGIT_BITS * (length - 1), (1 << _DIGIT_BITS * length) - 1
+    return counts.where(F.col("gram_0").between(lowest, highest))
 
 
-def _unigrams(counts: DataFrame, n_words: int) -> DataFrame:
+def _unigrams(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add-one probabilities of the words, the unknown word and the end. The start is certain."""
-    seen, is_start = _of_length(counts, 1), F.col("gram") == _START
+    keys, n_words = _keys(vocabulary), len(vocabulary)
+    seen, is_start = _of_length(counts, 1), (F.col(keys[0]) == START + 1) & _is_narrow(keys)
     totals = seen.where(~is_start).agg(*(F.sum(side).alias(side) for side in _SIDES)).first()
-    every_id = counts.sparkSession.range(_UNKNOWN, _FIRST_WORD + n_words).toDF("gram")
-    grams = every_id.join(seen, "gram", "left").fillna(0)
+    digits = (
+        (F.expr(f"word_id div {_BASE**place}") % _BASE + int(place == 0)).alias(key)
+        for place, key in enumerate(keys)
+    )
+    grams = vocabulary.ids().select(*digits).join(seen, keys, "left").fillna(0)
     for side in _SIDES:
         share = (F.col(side) + 1) / ((totals[side] or 0) + n_words + 2)
         probability = F.when(is_start, 1.0).otherwise(share)
@@ -183,6 +197,7 @@ def _unigrams(counts: DataFrame, n_words: int) -> DataFrame:
 def _interpolate(
     counts: DataFrame,
     shorter: DataFrame,
+    keys: list[str],
     length: int,
     discount: float,
     min_count: int,
@@ -198,19 +213,18 @@ def _interpolate(
         total = F.greatest(F.sum(side), F.lit(1))
         return F.struct(total.alias("total"), mass.alias("mass")).alias(f"{side}_sums")
 
+    context = {f"{key}_context": F.shiftright(key, _DIGIT_BITS) for key in keys}
+    ending = {f"{key}_ending": F.col(key) % (1 << _DIGIT_BITS * (length - 1)) for key in keys}
     grams = _of_length(counts, length).withColumns(
-        {
-            "context": F.shiftright("gram", _ID_BITS),
-            "ending": F.col("gram") % (1 << _ID_BITS * (length - 1)),
-            "n": F.col("target") + F.col("background"),
-        }
+        {**context, **ending, "n": F.col("target") + F.col("background")}
     )
-    contexts = grams.groupBy("context").agg(*map(context_sums, _SIDES))
+    contexts = grams.groupBy(*context).agg(*map(context_sums, _SIDES))
     contexts = materialize(contexts, f"{scratch}/contexts-{length}")
-    endings = shorter.select(F.col("gram").alias("ending"), *(f"{side}_p" for side in _SIDES))
+    probabilities = [f"{side}_p" for side in _SIDES]
+    endings = shorter.select(*keys, *probabilities).toDF(*ending, *probabilities)
     grams = grams.where(F.greatest(*_SIDES) >= min_count)
-    grams = lookup_join(grams, contexts, ["context"], identity=["gram"])
-    grams = lookup_join(grams, endings, ["ending"], identity=["gram"])
+    grams = lookup_join(grams, contexts, [*context], identity=keys)
+    grams = lookup_join(grams, endings, [*ending], identity=keys)
     for side in _SIDES:
         sums = F.col(f"{side}_sums")
         backoff = 1 - sums["mass"] / sums["total"]
@@ -223,46 +237,51 @@ def _interpolate(
                 f"{side}_p": probability,
             }
         ).drop(f"{side}_sums", side)
-    return grams.drop("ending")
+    return grams.drop(*ending)
 
 
-def _loss_terms(grams: DataFrame, gram: str, count: str | None, factor: str) -> DataFrame:
+def _loss_terms(grams: DataFrame, keys: list, count: str | None, factor: str) -> DataFrame:
     bits = {side: -F.log2(f"{side}_{factor}") for side in _SIDES}
     return grams.select(
-        F.col(gram).alias("gram"),
+        *keys,
         (F.col(count) if count else F.lit(0)).alias("n"),
         *(F.rint(_MICRO * bits[side]).cast("long").alias(side) for side in _SIDES),
     )
 
 
-def _frequent_grams(losses: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most `limit` of the most frequent n-grams, sorted behind a dummy, and their loss terms."""
-    frequency_class = F.floor(4 * F.log2(F.col("n") + 1)).alias("frequency_class")
-    classes = sorted(losses.groupBy(frequency_class).count().collect(), reverse=True)
-    sizes = np.cumsum([size for _, size in classes])
-    fitting = [number for (number, _), size in zip(classes, sizes) if size <= limit]
-    table = losses.where(frequency_class.isin(fitting)).drop("n").toArrow().sort_by("gram")
-    grams, *terms = (np.append(0, table[name].to_numpy()) for name in ("gram", *_SIDES))
+def _frequent_grams(models: MatchedModels, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most `limit` frequent narrow n-grams, sorted behind a dummy, and their loss terms."""
+    narrow = models.losses.where(_is_narrow(_keys(models.vocabulary)))
+    frequent = narrow.where(is_most_frequent(narrow, F.lit(1), limit)).select("gram_0", *_SIDES)
+    table = frequent.toArrow().sort_by("gram_0")
+    grams, *terms = (np.append(0, column.to_numpy()) for column in table.columns)
     return grams, np.stack(terms, axis=1)
 
 
-def _partial_losses(docs: DataFrame, shared: Broadcast, order: int) -> DataFrame:
-    """Per row, the losses of its broadcast n-grams, and its ``rare`` ones for the join."""
-    row_type = arrow_type(_PARTIAL_LOSSES)
-
-    def look_up(doc_id: int | None, text: bytes) -> tuple:
-        word_ids, frequent, terms = shared.value
-        words = text.split()
-        grams = np.sort(_grams(words, word_ids, order))
-        places = np.searchsorted(frequent, grams, side="right") - 1
-        is_frequent = frequent[places] == grams
+def _partial_losses(docs: DataFrame, models: MatchedModels, limit: int, folder: str) -> DataFrame:
+    """Per row, the losses of its broadcast n-grams, and the keys of the others for the join."""
+    keys, order = _keys(models.vocabulary), models.order
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent_grams(models, limit))
+    rare = ", ".join(f"{key} array<bigint>" for key in keys)
+    schema = f"doc_id bigint, n_tokens bigint, target bigint, background bigint, {rare}"
+    row_type = arrow_type(schema)
+
+    def look_up(doc_id: int | None, word_ids: np.ndarray) -> tuple:
+        frequent, terms = shared.value
+        grams = _grams(word_ids, order, len(keys))
+        grams = grams.take(np.argsort(grams[0]), axis=1)
+        places = np.searchsorted(frequent, grams[0], side="right") - 1
+        is_frequent = (frequent[places] == grams[0]) & ~grams[1:].any(axis=0)
         losses = terms.take(places[is_frequent], axis=0).sum(axis=0)
-        return doc_id, len(words) + 1, *losses.tolist(), grams[~is_frequent]
+        return doc_id, len(word_ids) + 1, *losses.tolist(), *grams.compress(~is_frequent, axis=1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scored = (look_up(*row) for row in rows(batches))
-        for group in in_groups(scored, lambda row: row[1] + 64, _GRAMS_AT_ONCE):
+    def score(texts: Encoded) -> Iterator[pa.RecordBatch]:
+        scored = (look_up(*row) for row in texts)
+        for group in in_groups(scored, lambda row: row[1] * len(keys) + 64, _GRAMS_AT_ONCE):
             yield pa.RecordBatch.from_struct_array(pa.array(group, row_type))
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    return texts.mapInArrow(score, _PARTIAL_LOSSES)
+    with encoder(models.vocabulary) as map_encoded:
+        partial = map_encoded(docs, score, schema)
+        partial = materialize(partial.withColumn("row_no", F.monotonically_increasing_id()), folder)
+    shared.destroy()
+    return partial

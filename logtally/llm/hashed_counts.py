@@ -35,7 +35,7 @@ def count_buckets(
     return sum_sides("bucket", partial)
 
 
-def sum_sides(key: str, partial: dict[str, DataFrame]) -> DataFrame:
+def sum_sides(key: str | list[str], partial: dict[str, DataFrame]) -> DataFrame:
     """Sum partial counts ``n`` by `key`, into one column per side that is 0 where it has none."""
     first, second = (counts.withColumn("side", F.lit(name)) for name, counts in partial.items())
     totals = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logtally.llm import queries
 from logtally.llm.corpus import read_table
 from logtally.llm.cross_entropy import score_documents, train_models
+from logtally.operators.sizing import BROADCAST_BYTES
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 
 DISCOUNT = 0.7
@@ -65,6 +66,32 @@ def test_entropies_equal_those_of_textbook_models(request, session, order, broad
         assert found[doc_id, len(grams)] == pytest.approx((own, other, own - other), abs=1e-5)
 
 
+@pytest.mark.parametrize("order, broadcast_limit", [(2, 32 << 20), (3, 2000)])
+def test_a_large_target_keeps_every_word_seen_twice(spark, order, broadcast_limit):
+    session, chance = spark.newSession(), random.Random(order)
+    session.conf.set(BROADCAST_BYTES, broadcast_limit)
+    # Words stored by several tasks get ids far apart, which need more than one key column.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rare = [(n, " ".join(f"r{n}x{at}" for at in range(1000))) for n in range(210)]
+    target = rare * 2 + [(n, prose(chance, 400, vocabulary=30)) for n in range(210, 220)]
+    docs = rare[::7] + target[-3:] + [(300, "w1 r0x0 r0x1 unseen r209x999 w2"), (301, None)]
+    models = train_models(documents(session, target), documents(session, docs), order=order)
+    counts = Counter(word for _, text in target for word in text.encode().split())
+    vocabulary = {word for word, n in counts.items() if n >= 2}
+    assert len(models.vocabulary) == len(vocabulary) > 210_000
+    assert set(models.vocabulary) == vocabulary
+
+    both = [textbook_model(texts, vocabulary, order) for texts in (target, docs)]
+    scored = score_documents(documents(session, docs), models).collect()
+    found = {row.doc_id: row[2:] for row in scored}
+    assert len(scored) == len(docs)
+    for doc_id, text in docs:
+        line = tokens(text, vocabulary)
+        grams = [line[max(at + 1 - order, 0) : at + 1] for at in range(1, len(line))]
+        own, other = (-sum(math.log2(model(g)) for g in grams) / len(grams) for model in both)
+        assert found[doc_id] == pytest.approx((own, other, own - other), abs=1e-5)
+
+
 def test_models_without_text_are_alike(spark):
     nothing = documents(spark, [])
     models = train_models(nothing, nothing)
