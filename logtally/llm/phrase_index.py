@@ -16,13 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.arrays import arrow_type, enumerate_ranges, in_groups, rows
 from logtally.llm.corpus import DOCUMENT_KEY, document_key, text_bytes
 from logtally.operators.sizing import materialize
-from logtally.sources.files import work_folder
+from logtally.sources.files import names_descending, scratch_folder, work_folder
 from logtally.sources.records import few_rows
 
 INDEX_SCHEMA = (
@@ -31,6 +31,7 @@ INDEX_SCHEMA = (
 )
 MATCH_SCHEMA = f"document {DOCUMENT_KEY}, item_id string, start bigint, end bigint"
 
+_BLOCK_SCHEMA = "block binary"
 _SEPARATORS_TO_SPACE = bytes(
     byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256)
 ).lower()
@@ -93,18 +94,23 @@ def search(
     inside. ``start`` and ``end`` count a document's words from 0, the end not included.
     Overlapping matches of an item are returned as one span.
 
-    The items are broadcast in blocks of `block_bytes`, and each block is one pass over the index.
+    Tasks turn the items into stored blocks of phrases, each from about `block_bytes` of text. One
+    block at a time is broadcast, and is one pass over the index.
     """
     if slop < 0 or (window is not None and window < 1):
         raise ValueError("window must be positive, and slop must not be negative")
     spark = index.sparkSession
     folder = folder or work_folder(spark, "matches")
-    wanted = items.select(F.col("item_id").cast("string"), text_bytes()).toLocalIterator()
     found = [few_rows(spark, [], MATCH_SCHEMA)]
-    for block_no, group in enumerate(in_groups(wanted, _row_bytes, block_bytes)):
-        block = spark.sparkContext.broadcast(_phrase_block(group, window))
-        found.append(materialize(_search_block(index, block, slop), f"{folder}/{block_no}"))
-        block.destroy()
+    with scratch_folder(spark, "phrases") as scratch:
+        blocks = f"{scratch}/blocks"
+        _store_phrase_blocks(items, window, block_bytes, blocks)
+        names = (name for name in names_descending(spark, blocks) if name.startswith("block_id="))
+        for block_no, name in enumerate(names):
+            stored = spark.read.schema(_BLOCK_SCHEMA).parquet(f"{blocks}/{name}")
+            block = spark.sparkContext.broadcast(stored.first().block)
+            found.append(materialize(_search_block(index, block, slop), f"{folder}/{block_no}"))
+            block.destroy()
     return reduce(DataFrame.unionByName, found)
 
 
@@ -124,16 +130,38 @@ def _shard(keys: pa.Array, texts: tuple[bytes, ...]) -> pa.RecordBatch:
         "terms": encoded.dictionary,
         "postings": pa.ListArray.from_arrays(offsets, pa.array(positions)),
     }
+    return _one_row(columns)
+
+
+def _one_row(columns: dict[str, pa.Array]) -> pa.RecordBatch:
     return pa.record_batch(
         {name: pa.ListArray.from_arrays([0, len(cell)], cell) for name, cell in columns.items()}
     )
 
 
-def _phrase_block(items: list[Row], window: int | None) -> tuple:
+def _store_phrase_blocks(
+    items: DataFrame, window: int | None, block_bytes: int, folder: str
+) -> None:
+    """Build the blocks in tasks, and write each to a folder of its own below `folder`."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in in_groups(rows(batches), _row_bytes, block_bytes):
+            yield pa.record_batch({"block": [_pack(*_phrase_block(group, window))]})
+
+    wanted = items.select(F.col("item_id").cast("string"), text_bytes())
+    size = wanted.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    # Even a small block costs a whole pass, so a task gets a little less than would fill one.
+    tasks = int(size / (0.9 * max(block_bytes, _ROW_OVERHEAD_BYTES))) + 1
+    blocks = wanted.repartition(tasks, "item_id").mapInArrow(build, _BLOCK_SCHEMA)
+    numbered = blocks.withColumn("block_id", F.monotonically_increasing_id())
+    numbered.write.partitionBy("block_id").parquet(folder)
+
+
+def _phrase_block(items: list[tuple], window: int | None) -> tuple:
     """Item ids, terms, and per phrase length a matrix with rows of item number and term numbers."""
     item_nos, term_nos, by_length = {}, {}, defaultdict(list)
     for item_id, text in items:
-        terms = [term_nos.setdefault(word, len(term_nos)) for word in words_of(bytes(text))]
+        terms = [term_nos.setdefault(word, len(term_nos)) for word in words_of(text)]
         if terms:
             length = min(window or len(terms), len(terms))
             phrases = sliding_window_view(np.array(terms, np.int32), length)
@@ -143,9 +171,25 @@ def _phrase_block(items: list[Row], window: int | None) -> tuple:
     return pa.array(list(item_nos), pa.string()), pa.array(list(term_nos), pa.binary()), matrices
 
 
+def _pack(item_ids: pa.Array, terms: pa.Array, matrices: list[np.ndarray]) -> bytes:
+    """A block as one Arrow row, in which each matrix lies flat under the name of its width."""
+    flat = {str(matrix.shape[1]): pa.array(matrix.ravel()) for matrix in matrices}
+    row, sink = _one_row({"item_ids": item_ids, "terms": terms, **flat}), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, row.schema) as stream:
+        stream.write(row)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(block: bytes) -> tuple:
+    row = pa.ipc.open_stream(block).read_next_batch()
+    widths = row.schema.names[2:]
+    matrices = [row[width].values.to_numpy().reshape(-1, int(width)) for width in widths]
+    return row["item_ids"].values, row["terms"].values, matrices
+
+
 def _search_block(index: DataFrame, block: Broadcast, slop: int) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, terms, matrices = block.value
+        item_ids, terms, matrices = _unpack(block.value)
         for batch in batches:
             for shard in zip(*batch.columns):
                 documents, lengths, own_terms, lists = (cell.values for cell in shard)

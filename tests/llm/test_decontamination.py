@@ -2,8 +2,9 @@ import random
 import re
 
 import pytest
+from pyspark import TaskContext
 
-from logtally.llm import queries, queries_sql
+from logtally.llm import phrase_index, queries, queries_sql
 from logtally.llm.decontamination import contamination, drop_contaminated
 from logtally.llm.phrase_index import build_index, search
 from tests.llm.corpora import ODD_DOCUMENTS, documents, ordered, prose, table
@@ -47,6 +48,20 @@ def test_phrase_and_proximity_matches_equal_brute_force(spark, tmp_path, slop):
     )
 
 
+def test_items_are_split_into_phrases_by_tasks(spark, tmp_path, monkeypatch):
+    index = build_index(documents(spark, [(1, "a0 b0 x b7 c7")]), str(tmp_path / "index"))
+    items = table(spark, ITEMS, [(n, f"a{n} b{n} c{n}") for n in range(8)] + [(8, None)])
+
+    def words_in_a_task(text):
+        if TaskContext.get() is None:
+            raise AssertionError("an item was split outside of a task")
+        return text.split()
+
+    monkeypatch.setattr(phrase_index, "words_of", words_in_a_task)
+    found = search(index, items, window=2, block_bytes=200).select("item_id", "start", "end")
+    assert ordered(found.collect()) == [("0", 0, 2), ("7", 3, 5)]
+
+
 def test_hits_equal_brute_force_on_odd_rows(either_spark):
     chance = random.Random(1)
     long_item = prose(chance, 30).split()
