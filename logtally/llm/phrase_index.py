@@ -145,14 +145,17 @@ def _store_phrase_blocks(
     """Build the blocks in tasks, and write each to a folder of its own below `folder`."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in in_groups(rows(batches), _row_bytes, block_bytes):
+        share = rows(batch.select(["item_id", "text"]) for batch in batches)
+        for group in in_groups(share, _row_bytes, block_bytes):
             yield pa.record_batch({"block": [_pack(*_phrase_block(group, window))]})
 
     wanted = items.select(F.col("item_id").cast("string"), text_bytes())
     size = wanted.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    # Even a small block costs a whole pass, so a task gets a little less than would fill one.
-    tasks = int(size / (0.9 * max(block_bytes, _ROW_OVERHEAD_BYTES))) + 1
-    blocks = wanted.repartition(tasks, "item_id").mapInArrow(build, _BLOCK_SCHEMA)
+    # Even a small block costs a whole pass, so blocks follow the size of the items and never their
+    # partitions: a share is a little less than would fill one.
+    n_shares = int(size / (0.9 * max(block_bytes, _ROW_OVERHEAD_BYTES))) + 1
+    shares = wanted.withColumn("share", F.pmod(F.hash("item_id"), F.lit(n_shares)))
+    blocks = shares.groupBy("share").applyInArrow(build, _BLOCK_SCHEMA)
     numbered = blocks.withColumn("block_id", F.monotonically_increasing_id())
     numbered.write.partitionBy("block_id").parquet(folder)
 

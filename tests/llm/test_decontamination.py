@@ -62,6 +62,22 @@ def test_items_are_split_into_phrases_by_tasks(spark, tmp_path, monkeypatch):
     assert ordered(found.collect()) == [("0", 0, 2), ("7", 3, 5)]
 
 
+def test_a_small_benchmark_is_one_pass_however_many_partitions(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 23)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    index = build_index(documents(session, [(1, "a0 b0 x a5 b5")]), str(tmp_path / "index"))
+    items = table(session, ITEMS, [(n, f"a{n} b{n}") for n in range(6)])
+    # Every shuffle gets many partitions here, also one that asks for a single one.
+    repartition = type(items).repartition
+    monkeypatch.setattr(
+        type(items), "repartition", lambda rows, _, *keys: repartition(rows, 23, *keys)
+    )
+    found = search(index, items, folder=str(tmp_path / "matches")).select("item_id", "start", "end")
+    assert ordered(found.collect()) == [("0", 0, 2), ("5", 3, 5)]
+    assert len(list((tmp_path / "matches").iterdir())) == 1
+
+
 def test_hits_equal_brute_force_on_odd_rows(either_spark):
     chance = random.Random(1)
     long_item = prose(chance, 30).split()
