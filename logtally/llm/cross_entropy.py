@@ -9,19 +9,25 @@ is a plain sum over the n-grams in it: a word carries its unigram loss, a longer
 saves against backing off, and a context the price of backing off from it. So the terms can be
 looked up anywhere. The most frequent n-grams, which would be the hot keys of a join, are
 broadcast; all others are joined. Losses are whole micro-bits, which add up alike in any order.
+
+Counting and that join each move about one n-gram for every two words of the corpus, so both
+shuffle them in `bundles`, and handle one bucket of keys at a time.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.arrays import arrow_type, in_groups
-from logtally.llm.hashed_counts import sum_sides
+from logtally.llm.bundles import bucket_count, bundle_schema, pack, unpack
+from logtally.llm.corpus import broadcast_if_small, text_or_empty
 from logtally.llm.vocabulary import (
     END,
     START,
@@ -31,8 +37,7 @@ from logtally.llm.vocabulary import (
     encoder,
     is_most_frequent,
 )
-from logtally.operators.lookup import lookup_join
-from logtally.operators.sizing import materialize
+from logtally.operators.sizing import broadcast_bytes, chunk_rows, is_cheap_to_read, materialize
 from logtally.sources.files import scratch_folder
 
 # An n-gram is keyed by the number made of the lowest digit of each of its word ids. Those digits
@@ -42,6 +47,16 @@ _BASE = (1 << _DIGIT_BITS) - 1
 _SIDES = ("target", "background")
 _MICRO = 1_000_000
 _GRAMS_AT_ONCE = 1 << 21
+_GRAMS_PER_LOOKUP = 1 << 18
+# A bucket counts as many n-grams as there are words in this much text.
+_BUCKET_TEXT_BYTES = 16 << 20
+# Beside its columns, about what a row takes in the hash table of a broadcast join.
+_ENTRY_OVERHEAD_BYTES = 64
+# A large join is done in slices of its buckets, so that the disk holds one slice's shuffle only.
+_SLICES = 4
+# A scored row is known by the group in which a task handled it, and by its place there.
+_ROW = ("group_no", "place")
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -71,20 +86,25 @@ def train_models(
     if not (1 <= order <= 3 and 0 < discount < 1 and min_count >= 1):
         raise ValueError("need order 1 to 3, discount within (0, 1) and a positive min_count")
     spark = target.sparkSession
-    vocabulary = build_vocabulary(target, min_count, folder and f"{folder}/words")
-    keys = _keys(vocabulary)
-    with scratch_folder(spark, "language-models") as scratch:
-        counts = _count_grams((target, background), vocabulary, order, f"{scratch}/counts")
-        shorter = materialize(_unigrams(counts, vocabulary), f"{scratch}/grams-1")
-        terms = [_loss_terms(shorter, keys, "n", "gain")]
+    with scratch_folder(spark, "language-models") as scratch, _short_lived_shuffles(spark):
+        vocabulary = build_vocabulary(target, min_count, folder and f"{folder}/words")
+        keys = _keys(vocabulary)
+        counts = _count_grams(
+            (target, background), vocabulary, order, min_count, f"{scratch}/counts"
+        )
+        grams, terms = _unigrams(counts, vocabulary), []
         for length in range(2, order + 1):
-            longer = _interpolate(counts, shorter, keys, length, discount, min_count, scratch)
-            shorter = materialize(longer, f"{scratch}/grams-{length}")
-            contexts = [F.col(f"{key}_context").alias(key) for key in keys]
-            terms.append(_loss_terms(shorter, keys, "n", "gain"))
-            terms.append(_loss_terms(shorter, contexts, None, "backoff").distinct())
-        totals = (F.sum(name).alias(name) for name in ("n", *_SIDES))
-        losses = reduce(DataFrame.unionByName, terms).groupBy(keys).agg(*totals)
+            shorter = materialize(grams, f"{scratch}/grams-{length - 1}")
+            contexts = _contexts(counts, keys, length, discount, min_count)
+            contexts = materialize(contexts, f"{scratch}/contexts-{length}")
+            terms.append(
+                _loss_terms(shorter, keys, "n", "gain")
+                .unionByName(_loss_terms(contexts, keys, None, "backoff"))
+                .groupBy(keys)
+                .agg(*(F.sum(name).alias(name) for name in ("n", *_SIDES)))
+            )
+            grams = _interpolate(counts, shorter, contexts, keys, length, discount, min_count)
+        losses = reduce(DataFrame.unionByName, terms, _loss_terms(grams, keys, "n", "gain"))
         return MatchedModels(vocabulary, order, materialize(losses, folder and f"{folder}/grams"))
 
 
@@ -97,22 +117,19 @@ def score_documents(
     the target and unlike the rest. The end of a text is a token too, so an empty one has a score.
     At most `broadcast_grams` n-grams are broadcast; the scores do not depend on that number.
     """
-    keys = _keys(models.vocabulary)
-    with scratch_folder(docs.sparkSession, "cross-entropy") as scratch:
-        partial = _partial_losses(docs, models, broadcast_grams, f"{scratch}/partial")
-        asked = partial.select("row_no", F.posexplode(keys[0]).alias("at", keys[0]), *keys[1:])
-        asked = asked.withColumns({key: F.get(key, "at") for key in keys[1:]}).drop("at")
-        rest = (
-            lookup_join(asked, models.losses.drop("n"), keys, "inner", identity=asked.columns)
-            .groupBy("row_no")
-            .agg(*(F.sum(side).alias(f"{side}_rest") for side in _SIDES))
+    spark = docs.sparkSession
+    with scratch_folder(spark, "cross-entropy") as scratch, _short_lived_shuffles(spark):
+        n_buckets = bucket_count(spark, 2 * models.losses.count() // chunk_rows(spark))
+        partial, asked = _partial_losses(
+            docs, models, broadcast_grams, n_buckets, f"{scratch}/partial"
         )
+        rest = _joined_losses(asked, models, n_buckets, f"{scratch}/rest")
         target, background = (
             (F.col(side) + F.coalesce(f"{side}_rest", F.lit(0))) / _MICRO / F.col("n_tokens")
             for side in _SIDES
         )
         return materialize(
-            partial.join(rest, "row_no", "left").select(
+            partial.join(rest, [*_ROW], "left").select(
                 "doc_id",
                 "n_tokens",
                 target.alias("target_entropy"),
@@ -122,6 +139,26 @@ def score_documents(
         )
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a step's shuffle once its result is stored, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _add_up(rows: pa.Table, keys: list[str], *names: str) -> pa.Table:
+    """The sums of some columns by `keys`, inside a task."""
+    sums = rows.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in names])
+    return sums.select([*keys, *(f"{name}_sum" for name in names)]).rename_columns([*keys, *names])
+
+
 def _keys(vocabulary: Vocabulary) -> list[str]:
     """The key columns of an n-gram, one for each digit of the highest word id."""
     width = 1
@@ -147,29 +184,50 @@ def _grams(word_ids: np.ndarray, order: int, width: int) -> np.ndarray:
 
 
 def _count_grams(
-    sides: tuple[DataFrame, DataFrame], vocabulary: Vocabulary, order: int, folder: str
+    sides: tuple[DataFrame, DataFrame],
+    vocabulary: Vocabulary,
+    order: int,
+    min_count: int,
+    folder: str,
 ) -> DataFrame:
+    """Both sides' counts of each word, and of each longer n-gram with `min_count` on either."""
     keys = _keys(vocabulary)
     names = [*keys, "n"]
+    size = sum(side.agg(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0 for side in sides)
+    n_buckets = bucket_count(sides[0].sparkSession, size * order // _BUCKET_TEXT_BYTES)
+
+    def count_group(group: list[np.ndarray]) -> pa.RecordBatch:
+        grams = np.concatenate(group, axis=1)
+        is_wide = grams[1:].any(axis=0)
+        narrow, n = np.unique(grams[0][~is_wide], return_counts=True)
+        columns = [narrow, *(np.zeros_like(n) for _ in keys[1:]), n]
+        grams = grams.compress(is_wide, axis=1)
+        if grams.size:
+            wide = _add_up(pa.table([*grams, np.ones_like(grams[0])], names), keys, "n")
+            columns = [np.append(own, wide[name].to_numpy()) for name, own in zip(names, columns)]
+        return pack(dict(zip(names, columns)), n_buckets)
 
     def count(texts: Encoded) -> Iterator[pa.RecordBatch]:
         by_text = (_grams(word_ids, order, len(keys)) for _, word_ids in texts)
-        for group in in_groups(by_text, lambda found: found.size + 16, _GRAMS_AT_ONCE):
-            grams = np.concatenate(group, axis=1)
-            is_wide = grams[1:].any(axis=0)
-            narrow, n = np.unique(grams[0][~is_wide], return_counts=True)
-            yield pa.record_batch([narrow, *(np.zeros_like(n) for _ in keys[1:]), n], names)
-            # Wide n-grams have a rare word and seldom repeat, so adding them up is left to Spark.
-            wide = grams.compress(is_wide, axis=1)
-            yield pa.record_batch([*wide, np.ones_like(wide[0])], names)
-
-    schema = ", ".join(f"{name} bigint" for name in names)
+        return map(count_group, in_groups(by_text, lambda found: found.size + 16, _GRAMS_AT_ONCE))
+
+    def total(bundles: pa.Table) -> pa.Table:
+        rows = unpack(bundles, names, n_buckets)
+        n, side_no = rows.pop("n"), rows.pop("side_no")
+        rows |= {side: n * (side_no == number) for number, side in enumerate(_SIDES)}
+        sums = _add_up(pa.table(rows), keys, *_SIDES)
+        most = np.maximum(*(sums[side].to_numpy() for side in _SIDES))
+        return sums.filter((most >= min_count) | (sums["gram_0"].to_numpy() <= _BASE))
+
     with encoder(vocabulary) as map_encoded:
-        partial = {
-            side: map_encoded(texts.select("text", F.lit(0).alias("doc_id")), count, schema)
-            for side, texts in zip(_SIDES, sides)
-        }
-        return materialize(sum_sides(keys, partial), folder)
+        texts = (side.select("text", F.lit(0).alias("doc_id")) for side in sides)
+        first, second = (
+            map_encoded(own, count, bundle_schema(names)).withColumn("side_no", F.lit(number))
+            for number, own in enumerate(texts)
+        )
+        schema = ", ".join(f"{name} bigint" for name in (*keys, *_SIDES))
+        counts = first.unionByName(second).groupBy("bucket").applyInArrow(total, schema)
+        return materialize(counts, folder)
 
 
 def _of_length(counts: DataFrame, length: int) -> DataFrame:
@@ -194,50 +252,63 @@ def _unigrams(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return grams.withColumn("n", F.col("target") + F.col("background"))
 
 
+def _kept(side: str, min_count: int) -> Column:
+    return F.when(F.col(side) >= min_count, F.col(side)).otherwise(0)
+
+
+def _contexts(
+    counts: DataFrame, keys: list[str], length: int, discount: float, min_count: int
+) -> DataFrame:
+    """The contexts of the kept n-grams of one length, with each side's total and back-off."""
+    kept = {side: _kept(side, min_count) for side in _SIDES}
+    masses = (
+        (F.sum(kept[side]) - discount * F.count_if(kept[side] > 0)).alias(f"{side}_mass")
+        for side in _SIDES
+    )
+    context = {key: F.shiftright(key, _DIGIT_BITS) for key in keys}
+    contexts = _of_length(counts, length).withColumns(context).groupBy(keys).agg(*masses)
+    # Something follows each occurrence of a context, so its own count covers the pruned n-grams.
+    totals = {side: F.greatest(side, F.lit(1)) for side in _SIDES}
+    return contexts.join(_of_length(counts, length - 1), keys).select(
+        *keys,
+        (F.col("target") + F.col("background")).alias("n"),
+        *(totals[side].alias(f"{side}_total") for side in _SIDES),
+        *((1 - F.col(f"{side}_mass") / totals[side]).alias(f"{side}_backoff") for side in _SIDES),
+    )
+
+
 def _interpolate(
     counts: DataFrame,
     shorter: DataFrame,
+    contexts: DataFrame,
     keys: list[str],
     length: int,
     discount: float,
     min_count: int,
-    scratch: str,
 ) -> DataFrame:
-    """The kept n-grams of one length, with probability, gain over backing off, and back-off."""
-
-    def kept(side: str) -> Column:
-        return F.when(F.col(side) >= min_count, F.col(side)).otherwise(0)
-
-    def context_sums(side: str) -> Column:
-        mass = F.sum(kept(side)) - discount * F.count_if(kept(side) > 0)
-        total = F.greatest(F.sum(side), F.lit(1))
-        return F.struct(total.alias("total"), mass.alias("mass")).alias(f"{side}_sums")
-
+    """The kept n-grams of one length, with probability and gain over backing off."""
     context = {f"{key}_context": F.shiftright(key, _DIGIT_BITS) for key in keys}
     ending = {f"{key}_ending": F.col(key) % (1 << _DIGIT_BITS * (length - 1)) for key in keys}
-    grams = _of_length(counts, length).withColumns(
-        {**context, **ending, "n": F.col("target") + F.col("background")}
-    )
-    contexts = grams.groupBy(*context).agg(*map(context_sums, _SIDES))
-    contexts = materialize(contexts, f"{scratch}/contexts-{length}")
-    probabilities = [f"{side}_p" for side in _SIDES]
-    endings = shorter.select(*keys, *probabilities).toDF(*ending, *probabilities)
-    grams = grams.where(F.greatest(*_SIDES) >= min_count)
-    grams = lookup_join(grams, contexts, [*context], identity=keys)
-    grams = lookup_join(grams, endings, [*ending], identity=keys)
+    endings = shorter.select(*keys, "n", *(f"{side}_p" for side in _SIDES))
+    grams = _of_length(counts, length)
+    for part, table in ((ending, endings), (context, contexts)):
+        renamed = table.withColumnsRenamed(dict(zip(keys, part)))
+        grams = _join_by_frequency(grams.withColumns(part), renamed, [*part]).drop(*part)
+    columns = [(F.col("target") + F.col("background")).alias("n")]
     for side in _SIDES:
-        sums = F.col(f"{side}_sums")
-        backoff = 1 - sums["mass"] / sums["total"]
-        backed_off = backoff * F.col(f"{side}_p")
-        probability = F.greatest(kept(side) - discount, F.lit(0)) / sums["total"] + backed_off
-        grams = grams.withColumns(
-            {
-                f"{side}_backoff": backoff,
-                f"{side}_gain": probability / backed_off,
-                f"{side}_p": probability,
-            }
-        ).drop(f"{side}_sums", side)
-    return grams.drop(*ending)
+        own = F.greatest(_kept(side, min_count) - discount, F.lit(0)) / F.col(f"{side}_total")
+        backed_off = F.col(f"{side}_backoff") * F.col(f"{side}_p")
+        columns.append((own + backed_off).alias(f"{side}_p"))
+        columns.append(((own + backed_off) / backed_off).alias(f"{side}_gain"))
+    return grams.select(*keys, *columns)
+
+
+def _join_by_frequency(grams: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """An inner join that broadcasts the rows with the highest ``n``, and shuffles the others."""
+    size = F.lit(8 * len(table.columns) + _ENTRY_OVERHEAD_BYTES)
+    in_head = is_most_frequent(table, size, broadcast_bytes(table.sparkSession))
+    head, tail = F.broadcast(table.where(in_head).drop("n")), table.where(~in_head).drop("n")
+    return grams.join(head, on).unionByName(grams.join(head, on, "left_anti").join(tail, on))
 
 
 def _loss_terms(grams: DataFrame, keys: list, count: str | None, factor: str) -> DataFrame:
@@ -258,30 +329,98 @@ def _frequent_grams(models: MatchedModels, limit: int) -> tuple[np.ndarray, np.n
     return grams, np.stack(terms, axis=1)
 
 
-def _partial_losses(docs: DataFrame, models: MatchedModels, limit: int, folder: str) -> DataFrame:
-    """Per row, the losses of its broadcast n-grams, and the keys of the others for the join."""
+def _partial_losses(
+    docs: DataFrame, models: MatchedModels, limit: int, n_buckets: int, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Per row, the losses of its broadcast n-grams; and bundles of the others, for the join."""
     keys, order = _keys(models.vocabulary), models.order
     shared = docs.sparkSession.sparkContext.broadcast(_frequent_grams(models, limit))
-    rare = ", ".join(f"{key} array<bigint>" for key in keys)
-    schema = f"doc_id bigint, n_tokens bigint, target bigint, background bigint, {rare}"
-    row_type = arrow_type(schema)
+    row = "place bigint, doc_id bigint, n_tokens bigint, target bigint, background bigint"
+    schema = f"rows array<struct<{row}>>, bundles array<struct<{bundle_schema([*keys, 'place'])}>>"
+    row_fields = list(arrow_type(row))
 
-    def look_up(doc_id: int | None, word_ids: np.ndarray) -> tuple:
+    def look_up(by_text: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         frequent, terms = shared.value
-        grams = _grams(word_ids, order, len(keys))
-        grams = grams.take(np.argsort(grams[0]), axis=1)
-        places = np.searchsorted(frequent, grams[0], side="right") - 1
-        is_frequent = (frequent[places] == grams[0]) & ~grams[1:].any(axis=0)
-        losses = terms.take(places[is_frequent], axis=0).sum(axis=0)
-        return doc_id, len(word_ids) + 1, *losses.tolist(), *grams.compress(~is_frequent, axis=1)
+        sizes = np.array([own.shape[1] for own in by_text])
+        grams = np.concatenate(by_text, axis=1)
+        by_key = np.argsort(grams[0])
+        entries = np.empty_like(by_key)
+        entries[by_key] = np.searchsorted(frequent, grams[0][by_key], side="right") - 1
+        is_rare = (frequent[entries] != grams[0]) | grams[1:].any(axis=0)
+        entries[is_rare] = 0
+        by_gram = (is_rare, *terms.take(entries, axis=0).T)
+        sums = (np.add.reduceat(own, np.cumsum(sizes) - sizes, dtype=np.int64) for own in by_gram)
+        return grams.compress(is_rare, axis=1), *sums
+
+    def score_group(group: list[tuple]) -> pa.RecordBatch:
+        doc_ids, n_tokens, by_text = zip(*group)
+        parts = map(look_up, in_groups(by_text, np.size, _GRAMS_PER_LOOKUP))
+        grams, n_rare, *losses = (np.concatenate(own, axis=-1) for own in zip(*parts))
+        by_key = np.argsort(grams[0])
+        rare = dict(zip(keys, grams.take(by_key, axis=1)))
+        rare["place"] = np.repeat(np.arange(len(group)), n_rare)[by_key]
+        columns = (np.arange(len(group)), doc_ids, n_tokens, *losses)
+        rows = [pa.array(column, pa.int64()) for column in columns]
+        cells = (
+            pa.StructArray.from_arrays(rows, fields=row_fields),
+            pack(rare, n_buckets).to_struct_array(),
+        )
+        lists = [pa.ListArray.from_arrays([0, len(cell)], cell) for cell in cells]
+        return pa.record_batch(lists, ["rows", "bundles"])
 
     def score(texts: Encoded) -> Iterator[pa.RecordBatch]:
-        scored = (look_up(*row) for row in texts)
-        for group in in_groups(scored, lambda row: row[1] * len(keys) + 64, _GRAMS_AT_ONCE):
-            yield pa.RecordBatch.from_struct_array(pa.array(group, row_type))
+        rows = ((doc_id, len(ids) + 1, _grams(ids, order, len(keys))) for doc_id, ids in texts)
+        return map(score_group, in_groups(rows, lambda row: row[2].size + 64, _GRAMS_AT_ONCE))
 
     with encoder(models.vocabulary) as map_encoded:
-        partial = map_encoded(docs, score, schema)
-        partial = materialize(partial.withColumn("row_no", F.monotonically_increasing_id()), folder)
+        groups = map_encoded(docs, score, schema)
+        groups = groups.withColumn("group_no", F.monotonically_increasing_id())
+        bundles = groups.select("group_no", "rows", F.posexplode_outer("bundles"))
+        # The rows of a group are stored once, beside its first bundle if it has any.
+        rows_once = F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("rows")).alias("rows")
+        stored = materialize(bundles.select("group_no", rows_once, "col.*"), folder)
     shared.destroy()
-    return partial
+    return stored.select("group_no", F.inline("rows")), stored.drop("rows").where("size > 0")
+
+
+def _joined_losses(
+    asked: DataFrame, models: MatchedModels, n_buckets: int, folder: str
+) -> DataFrame:
+    """Per row, the losses of those n-grams in the bundles `asked` that the models have."""
+    keys, answer = _keys(models.vocabulary), ["place", *_SIDES]
+
+    def look_up(bundles: pa.Table, known: pa.Table) -> pa.Table:
+        rows = unpack(bundles.drop_columns("salt"), [*keys, "place"], n_buckets)
+        terms = known.select([*keys, *_SIDES])
+        found = pa.table(rows).join(terms, keys, join_type="inner", use_threads=False)
+        # The sums travel back as they were asked for: in one Spark row per group.
+        by_group = _add_up(found, [*_ROW], *_SIDES).group_by("group_no", use_threads=False)
+        return by_group.aggregate([(name, "list") for name in answer])
+
+    def total(answers: pa.Table) -> pa.Table:
+        found = pa.table({name: pc.list_flatten(answers[f"{name}_list"]) for name in answer})
+        sums = _add_up(found, ["place"], *_SIDES)
+        return sums.add_column(0, "group_no", pa.repeat(answers["group_no"][0], len(sums)))
+
+    # A bucket that is much asked for is dealt out to several tasks, each with a copy of its terms.
+    n_salts = F.ceil(F.sum("size") / (5 * chunk_rows(asked.sparkSession))).alias("n_salts")
+    salts = broadcast_if_small(materialize(asked.groupBy("bucket").agg(n_salts), f"{folder}/salts"))
+    known = models.losses.drop("n").withColumn("bucket", F.col("gram_0") % n_buckets)
+    salted = [
+        rows.join(salts, "bucket").withColumn("salt", salt).drop("n_salts")
+        for rows, salt in (
+            (asked, F.pmod(F.xxhash64("group_no"), F.col("n_salts"))),
+            (known, F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))),
+        )
+    ]
+    lists = ", ".join(f"{name}_list array<bigint>" for name in answer)
+    schema = ", ".join(f"{name} bigint" for name in (*_ROW, *_SIDES))
+    n_slices, slices = 1 if is_cheap_to_read(asked) else _SLICES, []
+    for number in range(n_slices):
+        in_slice = F.col("bucket") % n_slices == number
+        left, right = (rows.where(in_slice).groupBy("bucket", "salt") for rows in salted)
+        answers = left.cogroup(right).applyInArrow(look_up, f"group_no bigint, {lists}")
+        sums = answers.groupBy("group_no").applyInArrow(total, schema)
+        slices.append(materialize(sums, f"{folder}/{number}"))
+    totals = (F.sum(side).alias(f"{side}_rest") for side in _SIDES)
+    return reduce(DataFrame.unionByName, slices).groupBy(*_ROW).agg(*totals)

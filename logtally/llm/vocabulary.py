@@ -63,7 +63,9 @@ def build_vocabulary(texts: DataFrame, min_count: int, folder: str | None = None
         known = materialize(known, f"{scratch}/counts")
         size = F.octet_length("word") + _WORD_OVERHEAD_BYTES
         in_head = is_most_frequent(known, size, broadcast_bytes(spark))
-        head = known.where(in_head).select("word").toArrow()["word"].combine_chunks().sort()
+        # The more frequent a word, the smaller its id, and the fewer bytes it takes in a shuffle.
+        by_rank = [("n", "descending"), ("word", "ascending")]
+        head = known.where(in_head).toArrow().sort_by(by_rank)["word"].combine_chunks()
         word_id = F.monotonically_increasing_id() + _FIRST_WORD + len(head)
         tail = materialize(known.where(~in_head).select("word", word_id.alias("word_id")), folder)
     n_tail, highest = tail.agg(F.count("*"), F.max("word_id")).first()

@@ -1,6 +1,8 @@
 import math
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +94,35 @@ def test_a_large_target_keeps_every_word_seen_twice(spark, order, broadcast_limi
         assert found[doc_id] == pytest.approx((own, other, own - other), abs=1e-5)
 
 
+def test_a_much_repeated_text_scores_alike_by_join_and_by_broadcast(spark, tight_spark):
+    chance = random.Random(4)
+    target = [(n, prose(chance, 40, vocabulary=30)) for n in range(20)]
+    docs = target + [(n, target[0][1]) for n in range(20, 520)]
+    models = train_models(documents(spark, target), documents(spark, target[:10]))
+    joined = score_documents(documents(tight_spark, docs), models, broadcast_grams=0).collect()
+    assert len(joined) == len(docs)
+    assert sorted(joined) == sorted(score_documents(documents(spark, docs), models).collect())
+
+
+def test_training_and_scoring_leave_no_shuffle_on_the_disk(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disks.localDirs()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    chance, before, settings = random.Random(5), shuffle_files(), spark.conf.getAll
+    docs = documents(spark, [(n, prose(chance, 40)) for n in range(50)])
+    scores = score_documents(docs, train_models(docs, docs), broadcast_grams=10)
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert scores.count() == 50
+    assert spark.conf.getAll == settings
+
+
 def test_models_without_text_are_alike(spark):
     nothing = documents(spark, [])
     models = train_models(nothing, nothing)
